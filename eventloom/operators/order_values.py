@@ -1,0 +1,175 @@
+"""How far the order-value guardrail can be trusted: its uncertainty and its outliers."""
+
+import math
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventloom.functions.labels import in_arm, in_experiment
+from eventloom.functions.stats import (
+    COMPARED_DECIMALS,
+    MILLION,
+    from_millionths,
+    ratio,
+    to_millionths,
+    total,
+)
+from eventloom.operators.experiments import AOV_TOLERANCE, of_arm
+from eventloom.operators.joins import lookup_join
+from eventloom.sources.scratch import staged
+from eventloom.vocabulary import ARMS, CONTROL, TREATMENT
+
+# A Poisson(1) draw exceeds this less often than once in ten billion.
+MAX_DRAWS = 12
+BAR_DIGITS = 5
+# Squares of amounts overflow Spark's decimals, so they are summed in two limbs of this base.
+LIMB = 10**9
+EXACT = "decimal(38,0)"
+TRIMMING = "arm string, low long, high long, rounds long, settled boolean"
+
+
+def priced_orders(orders: DataFrame) -> DataFrame:
+    """The orders that have a revenue and belong to an arm of an experiment."""
+    return orders.where(in_experiment() & F.col("revenue").isNotNull())
+
+
+def _poisson_draw(*seeds: str) -> Column:
+    """A Poisson(1) number that depends on the seeds alone, so that a retried task agrees."""
+    uniform = F.xxhash64(*seeds) / float(2**64) + 0.5
+    chances = (math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
+    draw = F
+    for draws, at_most in enumerate(accumulate(chances)):
+        draw = draw.when(uniform < at_most, draws)
+    return draw.otherwise(MAX_DRAWS)
+
+
+def _weighted_aov(arm: str) -> Column:
+    weight = F.col("weight")
+    return ratio(F.sum(weight * F.col(f"{arm}_revenue")), F.sum(weight * F.col(f"{arm}_orders")))
+
+
+def bootstrap_aov_guardrail(
+    orders: DataFrame, resamples: int = 2000, tolerance: float = AOV_TOLERANCE
+) -> DataFrame:
+    """The relative change in order value with a 95 percent interval, from resampling buyers.
+
+    This is the Poisson bootstrap (Chamandy, Muralidharan, Najmi and Naidu, 2012): each buyer draws
+    their own weight in each resample, and every task shuffles just one row per resample.
+    Resample 0 is the data as observed.
+    """
+    buyers = (
+        orders.where(in_arm() & F.col("revenue").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            *[total(of_arm(arm, "revenue")).cast("double").alias(f"{arm}_revenue") for arm in ARMS],
+            *[F.count_if(in_arm(arm)).alias(f"{arm}_orders") for arm in ARMS],
+        )
+        .withColumn("seed", F.xxhash64("user_id"))
+    )
+    observed, change = F.col("resample") == 0, F.col("change")
+    relative = ratio(_weighted_aov(TREATMENT), _weighted_aov(CONTROL)) - 1
+    # Buyers are few bytes but much work, so they are spread by cores and not by size.
+    changes = (
+        buyers.repartition(4 * orders.sparkSession.sparkContext.defaultParallelism, "seed")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("weight", F.when(observed, 1).otherwise(_poisson_draw("seed", "resample")))
+        .groupBy("resample")
+        .agg(F.count("*").alias("buyers"), F.round(relative, 12).alias("change"))
+    )
+    resampled = F.when(~observed, change)
+    estimates = {
+        "ci_low": F.percentile(resampled, 0.025),
+        "ci_high": F.percentile(resampled, 0.975),
+        "breach_probability": F.avg((F.round(resampled, COMPARED_DECIMALS) < -tolerance).cast("int")),
+    }
+    aov_change = F.max(F.when(observed, change))
+    return changes.agg(
+        total(F.when(observed, F.col("buyers"))).alias("buyers"),
+        aov_change.alias("aov_change"),
+        *[F.when(aov_change.isNotNull(), value).alias(name) for name, value in estimates.items()],
+    )
+
+
+def _bars(amounts: DataFrame) -> DataFrame:
+    """Exact moments of the amounts that share their first `BAR_DIGITS` significant digits."""
+    amount, orders = F.col("amount"), F.col("orders")
+    dropped_digits = F.greatest(F.length(F.abs(amount).cast("string")) - BAR_DIGITS, F.lit(0))
+    bar = amount - amount % F.pow(F.lit(10), dropped_digits).cast("long")
+    upper, lower = F.call_function("div", amount, F.lit(LIMB)), amount % LIMB
+    terms = {"sum": amount, "upper": upper * upper, "mixed": upper * lower, "lower": lower * lower}
+    return amounts.groupBy("arm", "rounds", bar.alias("bar")).agg(
+        F.min(amount).alias("least"),
+        F.max(amount).alias("greatest"),
+        F.sum(orders).alias("orders"),
+        *[F.sum(term.cast(EXACT) * orders).alias(name) for name, term in terms.items()],
+    )
+
+
+def _trim_bars(bars: DataFrame, deviations: int) -> DataFrame:
+    """Trim each arm's bars until nothing more goes, or until a cut falls inside a bar."""
+
+    def trim(table: pa.Table) -> pa.Table:
+        bar = table.sort_by("bar").to_pydict()
+        squares = (
+            int(upper) * LIMB**2 + 2 * int(mixed) * LIMB + int(lower)
+            for upper, mixed, lower in zip(bar["upper"], bar["mixed"], bar["lower"], strict=True)
+        )
+        moments = [[0, *accumulate(map(int, part))] for part in (bar["orders"], bar["sum"], squares)]
+        least, greatest = bar["least"], bar["greatest"]
+        first, end, rounds = 0, len(least), bar["rounds"][0]
+        while True:
+            count, amount, square = (running[end] - running[first] for running in moments)
+            # Whole numbers throughout, so an order exactly on the limit is sure to stay.
+            reach = math.isqrt(deviations**2 * (count * square - amount**2))
+            low = max(least[first], -((reach - amount) // count))
+            high = min(greatest[end - 1], (amount + reach) // count)
+            settled = (low, high) == (least[first], greatest[end - 1])
+            rounds += not settled
+            first, end = bisect_left(greatest, low), bisect_right(least, high)
+            if settled or least[first] < low or greatest[end - 1] > high:
+                state = {"low": low, "high": high, "rounds": rounds, "settled": settled}
+                return pa.Table.from_pylist([{"arm": bar["arm"][0], **state}])
+
+    return bars.groupBy("arm").applyInArrow(trim, TRIMMING)
+
+
+def trimmed_aov(orders: DataFrame, deviations: int = 3) -> DataFrame:
+    """Per experiment arm: the average order value before and after repeatedly dropping outliers.
+
+    Each step drops the orders more than `deviations` standard deviations from the mean of those
+    still there, until none goes; `rounds` counts the steps. What is kept is always one interval of
+    amounts, so steps are taken on a histogram of bounded size. The amounts are only counted again
+    when a cut splits one of its bars.
+    """
+    group = ("experiment_key", "variant")
+    amounts = staged(
+        priced_orders(orders)
+        .groupBy(*group, to_millionths(F.col("revenue")).alias("amount"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("arm", F.concat_ws(":", "variant", "experiment_key")),
+        "order-amounts",
+    )
+    is_kept = F.col("amount").between(F.col("low"), F.col("high"))
+    remaining = amounts.withColumn("rounds", F.lit(0))
+    while True:
+        intervals = staged(_trim_bars(_bars(remaining), deviations), "kept-intervals")
+        bounded = lookup_join(amounts, intervals, "arm", "inner")
+        if intervals.where(~F.col("settled")).isEmpty():
+            break
+        remaining = bounded.where(is_kept)
+
+    def mean(count: Column) -> Column:
+        return F.sum(F.col("amount").cast(EXACT) * count).cast("double") / F.sum(count) / MILLION
+
+    kept_orders = F.when(is_kept, F.col("orders"))
+    return bounded.groupBy(*group).agg(
+        F.sum("orders").alias("orders"),
+        mean(F.col("orders")).alias("aov"),
+        F.max("rounds").alias("rounds"),
+        F.sum(kept_orders).alias("kept_orders"),
+        mean(kept_orders).alias("trimmed_aov"),
+        from_millionths(F.max(F.when(is_kept, F.col("amount")))).alias("max_kept"),
+    )
