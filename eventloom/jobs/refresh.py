@@ -1,0 +1,59 @@
+"""Bringing stored models up to date with late or replayed events, without rebuilding them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventloom.jobs.build import ANALYTICS, CONVERSION, ORDERS, RETENTION, Model
+from eventloom.operators import incremental, models
+from eventloom.operators.incremental import Changes
+from eventloom.sources.tables import AppendTable, StateTable
+from eventloom.sources.warehouse import Warehouse
+
+
+def _buyers(orders: DataFrame) -> DataFrame:
+    return models.fct_user_purchases(orders).withColumn("streamed_orders", F.lit(0).cast("long"))
+
+
+USERS = Model(ANALYTICS, "users", models.stg_users, ("user_id",))
+BUYERS = Model(ANALYTICS, "buyers", _buyers, ("user_id",), parent=ORDERS)
+
+
+def catch_up(table: StateTable, source: AppendTable, changes: Changes) -> None:
+    """Merge into `table` whatever was appended to `source` since the version it reflects.
+
+    That version is committed with the rows, so no append is applied twice or skipped.
+    """
+    applied, current = table.source_version(), len(source.commits())
+    if applied < current:
+        history, arrivals = source.read(through=applied), source.read(applied, current)
+        table.merge(changes(table.read(), history, arrivals), current)
+
+
+def _refresh(warehouse: Warehouse, model: Model, changes: Changes) -> DataFrame:
+    table, store = model.table(warehouse), warehouse.events
+    if table.commits():
+        catch_up(table, store, changes)
+    else:
+        version = len(store.commits())
+        table.replace(model.of_events(store.read(through=version)), version)
+    return table.read()
+
+
+def refresh_conversion(warehouse: Warehouse) -> DataFrame:
+    """Build or update the conversion mart and return it as stored."""
+    return _refresh(warehouse, CONVERSION, incremental.conversion_changes)
+
+
+def refresh_retention(warehouse: Warehouse) -> DataFrame:
+    """Build or update the retention mart and return it as stored."""
+    return _refresh(warehouse, RETENTION, incremental.retention_changes)
+
+
+def refresh_users(warehouse: Warehouse) -> DataFrame:
+    """Build or update the stored copy of the user model and return it as stored."""
+    return _refresh(warehouse, USERS, incremental.user_changes)
+
+
+def refresh_buyers(warehouse: Warehouse) -> DataFrame:
+    """Build or update the running totals per buyer and return them as stored."""
+    return _refresh(warehouse, BUYERS, incremental.buyer_changes)

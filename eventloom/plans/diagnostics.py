@@ -1,0 +1,105 @@
+"""Queries that answer a stakeholder's questions about KPIs, promotions and channels."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventloom.operators import attribution, explanation, kpis, promotions, segments, sketches
+from eventloom.plans.models import conversion_daily
+from eventloom.plans.snapshot import AS_OF
+from eventloom.sources.inputs import read_events, read_table
+
+
+def daily_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Exposure, checkouts, conversion and revenue per recent day and variant."""
+    return kpis.daily_kpis(read_events(spark, data_dir), as_of)
+
+
+def yesterday_pulse(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What happened yesterday, in one row."""
+    return kpis.yesterday_pulse(read_events(spark, data_dir), as_of)
+
+
+def variant_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The variants with checkouts on each day of the last week."""
+    return kpis.variant_coverage(conversion_daily(spark, data_dir), as_of)
+
+
+def daily_event_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Events per day over the last 48 hours."""
+    return kpis.daily_event_counts(read_events(spark, data_dir), as_of)
+
+
+def daily_exposure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Exposed users per recent day, summed over variants."""
+    return kpis.daily_exposure(read_events(spark, data_dir), as_of)
+
+
+def raw_vs_exposure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Daily event counts beside daily exposed users."""
+    return kpis.raw_vs_exposure(read_events(spark, data_dir), as_of)
+
+
+def funnel_stage_rates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Exposure-to-checkout and checkout-to-purchase rates over the last week."""
+    return kpis.funnel_stage_rates(kpis.daily_kpis(read_events(spark, data_dir), as_of, days=7))
+
+
+def kpi_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in stage rates and revenue, per variant and overall."""
+    return kpis.kpi_day_over_day(kpis.kpi_history(read_events(spark, data_dir)))
+
+
+def kpi_change_drilldown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per day of the last week: the funnel stage and the segment that moved most."""
+    return kpis.kpi_change_drilldown(read_events(spark, data_dir), as_of)
+
+
+def kpi_change_explanation(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Whether each recent move in revenue is real, noise or a data issue, and its ranked causes."""
+    return explanation.kpi_change_explanation(read_events(spark, data_dir), as_of)
+
+
+def segment_top_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two segments whose conversion moved most on each day."""
+    return segments.segment_top_deltas(read_events(spark, data_dir))
+
+
+def traffic_mix_shift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The week-on-week change in conversion, split into traffic mix and segment rates."""
+    return segments.traffic_mix_shift(read_events(spark, data_dir), as_of)
+
+
+def promo_performance(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, promo_id: str = "PROMO_X"
+) -> DataFrame:
+    """One promotion's viewers, starters, purchasers and revenue over the last 30 days."""
+    return promotions.promo_performance(read_events(spark, data_dir), promo_id, as_of)
+
+
+def promo_vs_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each promotion's revenue and conversion against traffic without a promotion."""
+    return promotions.promo_vs_baseline(read_events(spark, data_dir), as_of)
+
+
+def promo_campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's promotion, by its own tag or by the campaign that last brought the buyer."""
+    campaign_map = read_table(spark, data_dir, "campaign_map")
+    return promotions.promo_campaign_attribution(read_events(spark, data_dir), campaign_map)
+
+
+def approx_promo_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users each two promotions are estimated to share."""
+    return sketches.approx_promo_overlap(read_events(spark, data_dir))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products of each category that most users put in their cart."""
+    return promotions.top_products(read_events(spark, data_dir))
+
+
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traffic channel's share of the credit for first purchases."""
+    return attribution.channel_removal_effect(read_events(spark, data_dir))

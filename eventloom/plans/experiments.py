@@ -1,0 +1,120 @@
+"""Queries that judge experiments."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventloom.jobs.decide import write_decision
+from eventloom.operators import experiments, exposure, order_values, sketches
+from eventloom.plans.models import conversion_daily, fct_orders
+from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT
+from eventloom.sources.files import Folder
+from eventloom.sources.inputs import read_events
+from eventloom.sources.scratch import scratch_path
+
+
+def ship_decision(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whether the treatment ships, by its conversion uplift and the order-value guardrail."""
+    conversion, orders = conversion_daily(spark, data_dir), fct_orders(spark, data_dir)
+    return write_decision(conversion, orders, Folder(spark, scratch_path(spark, "reports")), as_of)
+
+
+def variant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's starters, converters and rate over all days."""
+    return experiments.variant_conversion(conversion_daily(spark, data_dir))
+
+
+def uplift_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion uplift over all days, with its 95 percent interval."""
+    return experiments.uplift_ci(variant_conversion(spark, data_dir))
+
+
+def windowed_uplift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The conversion uplift over the last 30 days, with its 95 percent interval."""
+    return experiments.windowed_uplift(conversion_daily(spark, data_dir), as_of)
+
+
+def aov_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's average order value and number of orders."""
+    return experiments.aov_by_variant(fct_orders(spark, data_dir))
+
+
+def aov_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the treatment lowers the average order value by more than 2 percent."""
+    return experiments.aov_guardrail(aov_by_variant(spark, data_dir))
+
+
+def conversion_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last 30 days of conversion for every variant."""
+    return experiments.conversion_trend(conversion_daily(spark, data_dir), as_of)
+
+
+def conversion_pivot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last 30 days of conversion with one column per variant, for a chart."""
+    return experiments.conversion_pivot(conversion_trend(spark, data_dir, as_of))
+
+
+def experiment_deep_dive(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each variant's recent conversion and uplift beside its order value."""
+    conversion, orders = conversion_daily(spark, data_dir), fct_orders(spark, data_dir)
+    return experiments.experiment_deep_dive(conversion, orders, as_of)
+
+
+def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ship decision for every experiment, each on its own events."""
+    return experiments.experiment_scorecard(read_events(spark, data_dir))
+
+
+def cumulative_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the uplift and its interval settle as the days add up."""
+    return experiments.cumulative_uplift(conversion_daily(spark, data_dir))
+
+
+def segment_uplift(
+    spark: SparkSession, data_dir: str, experiment_key: str = CHECKOUT_EXPERIMENT
+) -> DataFrame:
+    """One experiment's uplift by channel, device and country."""
+    return experiments.segment_uplift(read_events(spark, data_dir), experiment_key)
+
+
+def assign_variant(
+    spark: SparkSession, data_dir: str, experiment_key: str = CHECKOUT_EXPERIMENT
+) -> DataFrame:
+    """A stable arm for every user, from a hash of the experiment key and the user id."""
+    users = read_events(spark, data_dir).select("user_id").distinct()
+    return exposure.assign_variant(users, experiment_key)
+
+
+def experiment_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and in which arm each user entered each experiment, and who crossed arms."""
+    return exposure.experiment_exposures(read_events(spark, data_dir))
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment's users are split evenly between its arms."""
+    return exposure.sample_ratio_check(experiment_exposures(spark, data_dir))
+
+
+def user_level_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's purchase uplift with every user counted once."""
+    return exposure.user_level_uplift(read_events(spark, data_dir))
+
+
+def adjusted_revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's uplift in revenue per user, adjusted for earlier spending."""
+    return exposure.adjusted_revenue_uplift(read_events(spark, data_dir))
+
+
+def bootstrap_aov_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An interval for the change in order value, from resampling buyers."""
+    return order_values.bootstrap_aov_guardrail(fct_orders(spark, data_dir))
+
+
+def trimmed_aov(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's order value after outliers are dropped until none is left."""
+    return order_values.trimmed_aov(fct_orders(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated order-value quantiles per experiment arm."""
+    return sketches.approx_order_value_quantiles(fct_orders(spark, data_dir))

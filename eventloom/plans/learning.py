@@ -1,0 +1,44 @@
+"""Queries that learn from earlier events and score the latest period whose outcome is known."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventloom.functions.clock import DAY, day_of
+from eventloom.learning import clustering, forecast, propensity
+from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT
+from eventloom.sources.inputs import read_events
+
+
+def checkout_conversion_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The predicted chance of a purchase for the last week of checkouts with a known outcome."""
+    last_day = day_of(as_of) - 2 * DAY
+    events = read_events(spark, data_dir)
+    return propensity.checkout_conversion_model(events, last_day - 6 * DAY, last_day)
+
+
+def return_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The predicted chance of a return for the last week of cohorts with a known outcome."""
+    last_day = day_of(as_of) - 8 * DAY
+    return propensity.return_model(read_events(spark, data_dir), last_day - 6 * DAY, last_day)
+
+
+def treatment_effect_model(
+    spark: SparkSession, data_dir: str, experiment_key: str = CHECKOUT_EXPERIMENT
+) -> DataFrame:
+    """Each user's predicted chance of a purchase under either arm of an experiment."""
+    return propensity.treatment_effect_model(read_events(spark, data_dir), experiment_key)
+
+
+def behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user in one of four segments, by their funnel activity."""
+    return clustering.behaviour_segments(read_events(spark, data_dir))
+
+
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The last week's hourly volumes beside those that the weeks before it predicted."""
+    return forecast.hourly_volume_forecast(read_events(spark, data_dir), day_of(as_of) - 7 * DAY)

@@ -1,0 +1,74 @@
+"""Queries for the models and marts, and for following users through their events."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventloom.operators import identity, journeys, marts, models, sketches
+from eventloom.plans.snapshot import AS_OF
+from eventloom.sources.inputs import read_events
+
+
+def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its payload as thirteen typed columns."""
+    return models.stg_events(read_events(spark, data_dir))
+
+
+def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user: first times, country, experiment and arm."""
+    return models.stg_users(read_events(spark, data_dir))
+
+
+def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that carry an order id."""
+    return models.fct_orders(read_events(spark, data_dir))
+
+
+def fct_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's first order, order count and revenue."""
+    return models.fct_user_purchases(fct_orders(spark, data_dir))
+
+
+def activation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openers, signups and their ratio per day and variant."""
+    return marts.activation_daily(read_events(spark, data_dir))
+
+
+def conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkout-to-purchase conversion within 24 hours per day and variant."""
+    return marts.conversion_daily(read_events(spark, data_dir))
+
+
+def retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1 and day-7 retention per first-open cohort and variant."""
+    return marts.retention_cohort(read_events(spark, data_dir))
+
+
+def retention_curve(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each cohort's retention on each of its next 28 days."""
+    return marts.retention_curve(read_events(spark, data_dir), as_of)
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated daily, weekly and 28-day users per variant."""
+    return sketches.approx_active_users(read_events(spark, data_dir))
+
+
+def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's span, entry channel, last step, funnel counts and revenue."""
+    return journeys.session_facts(read_events(spark, data_dir))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users get from their first app open to a purchase, step by step."""
+    return journeys.ordered_funnel(read_events(spark, data_dir))
+
+
+def checkout_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every checkout with the same user's next purchase within 24 hours."""
+    return journeys.checkout_next_purchase(read_events(spark, data_dir))
+
+
+def linked_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of user ids that are connected through shared sessions."""
+    return identity.linked_user_ids(read_events(spark, data_dir))

@@ -1,0 +1,133 @@
+"""Queries that watch freshness, conversion and event volumes."""
+
+from dataclasses import replace
+from datetime import datetime, timedelta
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventloom.functions.clock import DAY
+from eventloom.jobs.monitor import run_monitors
+from eventloom.jobs.refresh import refresh_conversion
+from eventloom.operators import incidents, monitors, operations
+from eventloom.operators.joins import stack_labelled
+from eventloom.operators.monitors import DEFAULT_THRESHOLDS
+from eventloom.plans.models import conversion_daily
+from eventloom.plans.snapshot import AS_OF, working_warehouse
+from eventloom.sources.inputs import read_events, read_table
+
+SENSITIVE_THRESHOLDS = replace(DEFAULT_THRESHOLDS, min_starters=10, z_threshold=0.5, high_z=2.0)
+
+# The runs that monitoring queries report on, each with its distance from as_of and its thresholds.
+# The second shows what touchy monitors would say if nothing more arrived for three days.
+RUNS = {
+    "default": (timedelta(0), DEFAULT_THRESHOLDS),
+    "sensitive": (3 * DAY, SENSITIVE_THRESHOLDS),
+}
+
+
+def _findings(spark: SparkSession, data_dir: str, as_of: datetime) -> dict[str, monitors.Findings]:
+    events, conversion = read_events(spark, data_dir), conversion_daily(spark, data_dir)
+    return {
+        name: monitors.inspect(events, conversion, as_of + delay, thresholds)
+        for name, (delay, thresholds) in RUNS.items()
+    }
+
+
+def freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whether the newest event is recent enough now, and will still be in one and three days."""
+    instants = [as_of + days * DAY for days in (0, 1, 3)]
+    return monitors.freshness(read_events(spark, data_dir), instants)
+
+
+def conversion_zscore(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each arm's latest conversion against its baseline, for both minimum day sizes."""
+    conversion = conversion_daily(spark, data_dir)
+    scores = {
+        thresholds.min_starters: monitors.conversion_zscore(conversion, as_of, thresholds)
+        for _, thresholds in RUNS.values()
+    }
+    return stack_labelled("min_starters", scores)
+
+
+def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the conversion monitor would have alerted, for both minimum day sizes."""
+    conversion = conversion_daily(spark, data_dir)
+    backtests = {
+        size: monitors.anomaly_backtest(conversion, replace(DEFAULT_THRESHOLDS, min_starters=size))
+        for size in (thresholds.min_starters for _, thresholds in RUNS.values())
+    }
+    return stack_labelled("min_starters", backtests)
+
+
+def freshness_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The freshness alert that each monitoring run would raise, without storing it."""
+    runs = _findings(spark, data_dir, as_of)
+    alerts = {name: found.freshness_alerts() for name, found in runs.items()}
+    return stack_labelled("run_name", alerts).drop("details")
+
+
+def anomaly_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The conversion alerts that each monitoring run would raise, without storing them."""
+    runs = _findings(spark, data_dir, as_of)
+    alerts = {name: found.anomaly_alerts() for name, found in runs.items()}
+    return stack_labelled("run_name", alerts).drop("details")
+
+
+def monitoring_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each monitoring run's freshness, z-scores and alerts as one nested record."""
+    runs = _findings(spark, data_dir, as_of)
+    return stack_labelled("run_name", {name: found.summary() for name, found in runs.items()})
+
+
+def monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Do both monitoring runs, with their reports, and return the alerts that they stored."""
+    warehouse = working_warehouse(spark, data_dir)
+    refresh_conversion(warehouse)
+    run_ids = {name: str(uuid4()) for name in RUNS}
+    for name, (delay, thresholds) in RUNS.items():
+        run_monitors(warehouse, run_ids[name], as_of + delay, thresholds)
+    history = monitors.with_alert_subject(warehouse.alerts.read()).select(
+        "subject", "alert_id", "run_id", "created_at", "alert_type", "severity", "measure", "message"
+    )
+    alerts = {name: history.where(F.col("run_id") == run_id) for name, run_id in run_ids.items()}
+    return stack_labelled("run_name", alerts)
+
+
+def hourly_event_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Events per hour and name over the last two days."""
+    return incidents.hourly_event_mix(read_events(spark, data_dir), as_of)
+
+
+def hourly_gap_fill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Purchases per hour over the last 48 hours, with empty hours as zero."""
+    filled = incidents.hourly_gap_fill(read_events(spark, data_dir), as_of)
+    return filled.select("hour", F.col("events").alias("purchases"))
+
+
+def first_missing_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The earliest complete hour of the last 48 that had no purchase."""
+    filled = incidents.hourly_gap_fill(read_events(spark, data_dir), as_of)
+    return incidents.first_missing_hour(filled, as_of)
+
+
+def incident_triage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per event name: whether it is late, and the first recent hour in which it was missing."""
+    return incidents.incident_triage(read_events(spark, data_dir), as_of)
+
+
+def event_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every stretch of three or more hours in which one event name stopped."""
+    return incidents.event_outages(read_events(spark, data_dir), as_of)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed's events arrived, per day of arrival."""
+    return operations.feed_lateness(read_table(spark, data_dir, "event_feed"))
+
+
+def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per past run: the events it first covered, their wait, and its alerts."""
+    runs, alerts = (read_table(spark, data_dir, name) for name in ("run_log", "alert_log"))
+    return operations.run_coverage(read_events(spark, data_dir), runs, alerts)

@@ -1,0 +1,108 @@
+"""Queries that check the data and list what fails."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventloom.jobs.build import check_events, unpublished_models
+from eventloom.operators import journeys, quality, sketches, tracking
+from eventloom.operators.joins import stack_labelled
+from eventloom.operators.model_checks import model_checks
+from eventloom.plans.models import fct_orders, stg_users
+from eventloom.plans.snapshot import AS_OF
+from eventloom.schemas import REQUIRED_COLUMNS
+from eventloom.sources.inputs import read_events, read_table
+from eventloom.vocabulary import PURCHASE_COMPLETED
+
+# The label and the time by which a reader finds a failing row in each model.
+ROW_IDENTITY = {
+    "stg_events": ("event_id", "event_ts"),
+    "fct_orders": ("order_id", "order_ts"),
+    "conversion_daily": ("variant", "event_day"),
+}
+
+
+def quality_suite(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The 21 model checks, each with its number of failures."""
+    return check_events(read_events(spark, data_dir), as_of)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's rows in which a required column is null."""
+    failing = quality.check_not_null(read_table(spark, data_dir, "event_feed"), *REQUIRED_COLUMNS)
+    return failing.select("delivery_id", "received_at", "column_name")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order ids and the delivered event ids that occur more than once."""
+    orders, feed = fct_orders(spark, data_dir), read_table(spark, data_dir, "event_feed")
+    repeated = {
+        "fct_orders.order_id": quality.check_unique(orders, "order_id"),
+        "event_feed.event_id": quality.check_unique(feed, "event_id"),
+    }
+    return stack_labelled("target", repeated)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event names and variants that are outside their lists."""
+    models = unpublished_models(read_events(spark, data_dir))
+    unlisted = {
+        check.target: quality.check_accepted_values(models[check.model], check.column, check.values)
+        for check in model_checks(AS_OF)
+        if isinstance(check, quality.AcceptedValues)
+    }
+    return stack_labelled("target", unlisted)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered purchases whose user is not in the user model."""
+    purchases = (
+        read_table(spark, data_dir, "event_feed")
+        .where(F.col("event_name") == PURCHASE_COMPLETED)
+        .select("delivery_id", "event_id", "event_ts", "user_id")
+    )
+    return quality.check_relationships(purchases, "user_id", stg_users(spark, data_dir), "user_id")
+
+
+def _failing_rows(rows: DataFrame, check: quality.Expression) -> DataFrame:
+    label, time = ROW_IDENTITY[check.model]
+    value = F.lit(None) if check.column == time else F.col(check.column)
+    return quality.check_expression(rows, check.condition).select(
+        F.col(label).alias("row_label"),
+        F.col(time).alias("row_ts"),
+        value.cast("double").alias("value"),
+    )
+
+
+def check_expression(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The model rows that break one of the four configured conditions."""
+    models = unpublished_models(read_events(spark, data_dir))
+    failing = {
+        check.target: _failing_rows(models[check.model], check)
+        for check in model_checks(as_of)
+        if isinstance(check, quality.Expression)
+    }
+    return stack_labelled("target", failing)
+
+
+def tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which each event departs from the tracking plan."""
+    plan = read_table(spark, data_dir, "tracking_plan")
+    return tracking.tracking_violations(read_events(spark, data_dir), plan)
+
+
+def property_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that payloads really carry, with their coverage, JSON types and life span."""
+    plan = read_table(spark, data_dir, "tracking_plan")
+    return tracking.property_drift(read_events(spark, data_dir), plan)
+
+
+def double_fired_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that a device fired again under a new id within a second."""
+    return journeys.double_fired_events(read_events(spark, data_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, products and campaigns that dominate the event log."""
+    return sketches.approx_heavy_keys(read_events(spark, data_dir))

@@ -1,0 +1,32 @@
+"""What the queries return, stated in plain DuckDB SQL with no thought for scale.
+
+There is one file per result. A file reads the input tables by name, and may read other files'
+results the same way if it lists them in a `-- uses:` line.
+"""
+
+import re
+from importlib.resources import files
+
+USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+
+
+def stated_names() -> set[str]:
+    """The names of all results that have a file."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}
+
+
+def _with_inputs(name: str) -> dict[str, str]:
+    """A file's text by its name, after those of everything it reads."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    texts = {}
+    for line in USES.findall(text):
+        for used in line.split(", "):
+            texts |= _with_inputs(used)
+    return texts | {name: text}
+
+
+def expected_sql(name: str) -> str:
+    """One self-contained statement for a result, over views named after the input tables."""
+    parts = ",\n".join(f"{used} AS (\n{text})" for used, text in _with_inputs(name).items())
+    return f"WITH {parts}\nSELECT * FROM {name}"

@@ -1,0 +1,98 @@
+"""Queries that replay a table through a stream, with restarts, and return what it has kept."""
+
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventloom.jobs.refresh import BUYERS
+from eventloom.plans.snapshot import AS_OF, working_warehouse
+from eventloom.schemas import EVENT_COLUMNS
+from eventloom.sources.inputs import read_events, read_table
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming import counters, ingest, ledgers
+from eventloom.streaming.replay import replay_csv_lines, replay_rows
+
+Start = Callable[[Warehouse, DataFrame], StreamingQuery]
+
+
+def _replay_events(spark: SparkSession, data_dir: str, start: Start) -> Warehouse:
+    """Stream all events in an order unrelated to their time, so that most of them come late."""
+    warehouse = working_warehouse(spark, data_dir)
+    replay_rows(read_events(spark, data_dir), F.hash("event_id"), partial(start, warehouse))
+    return warehouse
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, start: Start) -> Warehouse:
+    """Stream the whole feed in the order of its deliveries."""
+    warehouse, feed = working_warehouse(spark, data_dir), read_table(spark, data_dir, "event_feed")
+    replay_rows(feed, F.col("delivery_id"), partial(start, warehouse))
+    return warehouse
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that streaming the feed adds to the store, each with its delivery."""
+    warehouse = _replay_feed(spark, data_dir, ingest.start_feed_ingest)
+    return warehouse.events.read(after=1).select(*EVENT_COLUMNS, "delivery_id")
+
+
+def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each CSV file arriving in a watched folder adds to the store, per event day."""
+    warehouse, lines = working_warehouse(spark, data_dir), read_table(spark, data_dir, "csv_lines")
+    replay_csv_lines(lines, partial(ingest.start_csv_ingest, warehouse))
+    return (
+        warehouse.events.read(after=1)
+        .groupBy("file_id", F.col("event_date").alias("day"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.max("event_ts").alias("max_event_ts"),
+        )
+    )
+
+
+def stream_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's totals, kept current from the feed without counting a retry twice."""
+    return BUYERS.table(_replay_feed(spark, data_dir, ingest.start_buyer_totals)).read()
+
+
+def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live hourly counts per event name from the feed, each event counted once."""
+    live = ledgers.HOURLY_EVENT_MIX
+    return live.table(_replay_feed(spark, data_dir, live.start)).read()
+
+
+def stream_activation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activation mart, kept from a stream of events."""
+    warehouse = _replay_events(spark, data_dir, counters.start_activation)
+    return counters.activation_table(warehouse).read()
+
+
+def stream_tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of each broken tracking rule, kept from a stream of events."""
+    plan = read_table(spark, data_dir, "tracking_plan")
+    warehouse = _replay_events(spark, data_dir, partial(counters.start_violation_counts, plan=plan))
+    return counters.violation_table(warehouse).read()
+
+
+def stream_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion mart, kept from a stream and corrected as late events arrive."""
+    live = ledgers.CONVERSION
+    return live.table(_replay_events(spark, data_dir, live.start)).read()
+
+
+def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits by inactivity, kept from a stream and joined as late events arrive."""
+    live = ledgers.VISITS
+    return live.table(_replay_events(spark, data_dir, live.start)).read()
+
+
+def stream_abandoned_checkouts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The checkouts that no purchase followed within 24 hours, kept from a stream."""
+    warehouse = _replay_events(spark, data_dir, ledgers.UNANSWERED_CHECKOUTS.start)
+    return ledgers.abandoned_checkouts(warehouse, as_of)

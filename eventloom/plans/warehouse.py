@@ -1,0 +1,157 @@
+"""Queries that run a batch job on a working warehouse and return what it left there."""
+
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import datetime
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventloom.functions.clock import utc_midnight
+from eventloom.functions.labels import variant_label
+from eventloom.jobs import build, load, refresh, repair
+from eventloom.jobs.daily import Gate, run_daily
+from eventloom.jobs.drill import rehearse_restarts
+from eventloom.operators import incremental, ingest, operations
+from eventloom.plans.snapshot import AS_OF, waiting_files, working_warehouse
+from eventloom.schemas import EVENT_COLUMNS
+from eventloom.sources.csv_files import read_export, write_events_csv
+from eventloom.sources.inputs import read_events, read_table
+from eventloom.sources.scratch import scratch_path
+from eventloom.sources.warehouse import Warehouse
+
+RUN_FIGURES = (
+    "rows_inserted bigint, stored_events bigint, failed_checks bigint, alerts bigint, "
+    "uplift double, decision string"
+)
+
+
+def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The whole daily job with failed checks stopping it, then its rerun with them warning."""
+    warehouse, inbox = working_warehouse(spark, data_dir), waiting_files(spark, data_dir)
+    run_ids = [str(uuid4()), str(uuid4())]
+    # The run log keeps the failure, and the result is read from there.
+    with suppress(build.ChecksFailed):
+        run_daily(warehouse, inbox, as_of, Gate.STOP, run_id=run_ids[0])
+    run_daily(warehouse, inbox, as_of, Gate.WARN, run_id=run_ids[1])
+    return (
+        warehouse.runs.read()
+        .where(F.col("run_id").isin(run_ids))
+        .withColumn("figures", F.from_json("build_state", RUN_FIGURES))
+        .select(
+            F.array_position(F.lit(run_ids), F.col("run_id")).cast("int").alias("run_no"),
+            "run_id",
+            "status",
+            "rows_loaded",
+            "figures.rows_inserted",
+            "figures.stored_events",
+            "max_event_ts",
+            "figures.failed_checks",
+            "figures.alerts",
+            "figures.uplift",
+            "figures.decision",
+        )
+    )
+
+
+def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The conversion mart and event counts after the daily job was stopped twice and restarted."""
+    warehouse = working_warehouse(spark, data_dir)
+    rehearse_restarts(spark, warehouse.root, waiting_files(spark, data_dir), as_of)
+    volumes = (
+        warehouse.events.read()
+        .groupBy(utc_midnight("event_ts").alias("event_day"), variant_label().alias("variant"))
+        .agg(F.count("*").alias("events"))
+    )
+    mart = build.read_model(warehouse, build.CONVERSION.layer, build.CONVERSION.name)
+    return mart.join(volumes, ["event_day", "variant"])
+
+
+def build_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish and check the seven models, with one row on each."""
+    return build.build_models(working_warehouse(spark, data_dir), as_of).summary()
+
+
+def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable records of the waiting CSV files as typed events."""
+    events, _ = load.read_events_csv(spark, waiting_files(spark, data_dir))
+    return events.select("file_id", *EVENT_COLUMNS)
+
+
+def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything in the waiting CSV files that would have one refused."""
+    parsed = ingest.parse_lines(read_table(spark, data_dir, "csv_lines"))
+    return ingest.load_violations(parsed, file=["file_id"])
+
+
+def load_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after loading the waiting CSV files, with the file that brought each new event."""
+    warehouse = working_warehouse(spark, data_dir)
+    load.load_events_csv(warehouse, waiting_files(spark, data_dir))
+    return warehouse.events.read().select(*EVENT_COLUMNS, "file_id")
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each waiting file's verdict, its rows read and added, and the newest time stored after it."""
+    warehouse = working_warehouse(spark, data_dir)
+    load.load_events_csv(warehouse, waiting_files(spark, data_dir))
+    return warehouse.load_audit.read().drop("load_id", "file")
+
+
+def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the events as time-ordered CSV files and read them back."""
+    exports = scratch_path(spark, "exports")
+    write_events_csv(read_events(spark, data_dir), exports)
+    return read_export(spark, exports)
+
+
+def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the store and tell what became of each delivery."""
+    feed = read_table(spark, data_dir, "event_feed")
+    inserted = load.append_new_events(working_warehouse(spark, data_dir), feed)
+    return ingest.delivery_outcomes(ingest.check_deliveries(feed), inserted)
+
+
+def _before_and_after_feed(
+    spark: SparkSession, data_dir: str, update: Callable[[Warehouse], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    warehouse = working_warehouse(spark, data_dir)
+    before = update(warehouse)
+    load.append_new_events(warehouse, read_table(spark, data_dir, "event_feed"))
+    return before, update(warehouse)
+
+
+def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, update the conversion mart and list the figures that changed."""
+    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_conversion)
+    return incremental.conversion_restatements(before, after)
+
+
+def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the stored user table and tell which users it added or changed."""
+    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_users)
+    return incremental.with_merge_outcome(before, after, ["user_id"])
+
+
+def refresh_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed and update the retention mart, with each cohort's earlier size."""
+    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_retention)
+    cohort = ["cohort_day", "variant"]
+    sizes = before.select(*cohort, F.col("users_in_cohort").alias("users_before"))
+    return after.join(sizes, cohort, "left").fillna({"users_before": 0})
+
+
+def remap_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events with corrected names and show the effect on daily counts."""
+    warehouse, fixes = working_warehouse(spark, data_dir), read_table(spark, data_dir, "name_fixes")
+    corrected = repair.correct_event_names(warehouse, fixes)
+    return operations.renaming_effect(warehouse.events.read(), corrected, fixes)
+
+
+def quarantine_failing_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Set aside the events that fail the model checks and list them with their reasons."""
+    _, set_aside = repair.quarantine_failing_events(working_warehouse(spark, data_dir), as_of)
+    return set_aside.select("event_id", "event_ts", "reason")

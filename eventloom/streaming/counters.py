@@ -1,0 +1,62 @@
+"""Live counts that can only grow, kept in Spark's own state store.
+
+Each batch emits the new totals of the rows it touched. Merging those twice does no harm.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventloom.operators.marts import activation_steps, count_activation
+from eventloom.operators.tracking import daily_violation_counts
+from eventloom.sources.tables import StateTable
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.runner import LIVE, start_batches
+
+DEDUPLICATION_SALTS = 64
+
+
+def activation_table(warehouse: Warehouse) -> StateTable:
+    """The live activation mart."""
+    schema = (
+        "event_day timestamp, variant string, users_opened bigint, users_signed_up bigint, "
+        "activation_rate double"
+    )
+    return warehouse.state_table(LIVE, "activation_daily", schema, ["event_day", "variant"])
+
+
+def violation_table(warehouse: Warehouse) -> StateTable:
+    """The live daily counts of broken tracking rules."""
+    schema = "day date, rule string, violations bigint, events bigint, first_seen_ts timestamp"
+    return warehouse.state_table(LIVE, "tracking_violations", schema, ["day", "rule"])
+
+
+def _start_totals(
+    totals: DataFrame, table: StateTable, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    return start_batches(totals, checkpoint, lambda rows, _: table.merge(rows), every, "update")
+
+
+def start_activation(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep `activation_table` equal to the activation mart of all events so far."""
+    # A streaming deduplication does not combine rows before its shuffle. A salted one in front
+    # thins out a shared account's events on many tasks.
+    steps = (
+        activation_steps(events)
+        .withColumn("salt", F.pmod(F.hash("event_id"), F.lit(DEDUPLICATION_SALTS)))
+        .select("event_day", "variant", "user_id", "event_name", "salt")
+        .dropDuplicates()
+    )
+    checkpoint = warehouse.stream_checkpoint("activation_daily")
+    return _start_totals(count_activation(steps), activation_table(warehouse), checkpoint, every)
+
+
+def start_violation_counts(
+    warehouse: Warehouse, events: DataFrame, plan: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Check each event against the tracking plan and keep `violation_table` current."""
+    counts = daily_violation_counts(events, plan)
+    checkpoint = warehouse.stream_checkpoint("tracking_violations")
+    return _start_totals(counts, violation_table(warehouse), checkpoint, every)

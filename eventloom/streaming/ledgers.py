@@ -1,0 +1,137 @@
+"""Live tables in which a late event can correct or withdraw an earlier row.
+
+Spark's stateful operators cannot take a row back, and its deduplication keeps an arbitrary copy.
+These streams therefore condense each batch into an append-only ledger, and then merge the changes
+that the new ledger rows cause into the table. Both steps can be repeated safely.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventloom.functions.clock import HOUR, micros, micros_between, utc_hour
+from eventloom.functions.labels import named
+from eventloom.functions.payload import with_properties
+from eventloom.jobs.refresh import catch_up
+from eventloom.operators import incremental
+from eventloom.operators.ingest import check_deliveries, first_deliveries
+from eventloom.operators.joins import stack, without_stored
+from eventloom.operators.journeys import visit_fragments
+from eventloom.schemas import MONEY
+from eventloom.sources.tables import StateTable
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.runner import LIVE, STATE, start_batches
+from eventloom.vocabulary import CHECKOUT_STARTED, PURCHASE_COMPLETED
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table kept from a stream: what to remember of a batch, and what that changes."""
+
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    condense: Callable[[DataFrame], DataFrame]
+    changes: incremental.Changes
+
+    def table(self, warehouse: Warehouse) -> StateTable:
+        """Where a warehouse keeps the table."""
+        return warehouse.state_table(LIVE, self.name, self.schema, self.keys)
+
+    def start(
+        self, warehouse: Warehouse, stream: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume keeping the table current."""
+        table = self.table(warehouse)
+        ledger = warehouse.append_table(STATE, self.name, self.condense(stream).schema)
+
+        def apply(batch: DataFrame, token: str) -> None:
+            ledger.append(self.condense(batch), token)
+            catch_up(table, ledger, self.changes)
+
+        return start_batches(stream, warehouse.stream_checkpoint(self.name), apply, every)
+
+
+def _checkouts_and_purchases(events: DataFrame) -> DataFrame:
+    steps = events.where(named(CHECKOUT_STARTED, PURCHASE_COMPLETED))
+    return with_properties(steps, "cart_value").select(
+        "event_id", "event_ts", "user_id", "event_name", "cart_value"
+    )
+
+
+def _delivered_hours(feed: DataFrame) -> DataFrame:
+    is_late = micros_between("event_ts", "received_at") > micros(HOUR)
+    return first_deliveries(
+        check_deliveries(feed).select(
+            "delivery_id",
+            "event_id",
+            "reason",
+            utc_hour("event_ts").alias("hour"),
+            "event_name",
+            is_late.alias("is_late"),
+        )
+    )
+
+
+def _event_mix_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    added = without_stored(arrivals, history, "event_id").withColumns(
+        {"events": F.lit(1), "late_events": F.col("is_late").cast("int")}
+    )
+    return (
+        stack(stored, added)
+        .groupBy("hour", "event_name")
+        .agg(
+            *[F.sum(count).alias(count) for count in ("events", "late_events")],
+            F.count("event_id").alias("added"),
+        )
+        .where(F.col("added") > 0)
+    )
+
+
+# From a stream of events: the 24-hour conversion mart.
+CONVERSION = LiveTable(
+    "conversion_daily",
+    "event_day timestamp, variant string, users_started_checkout bigint, "
+    "users_purchased_24h bigint, checkout_to_purchase_rate_24h double",
+    ("event_day", "variant"),
+    incremental.conversion_milestones,
+    incremental.conversion_changes,
+)
+
+# From a stream of events: each user's visits, which end after 30 minutes without an event.
+VISITS = LiveTable(
+    "user_visits",
+    "user_id string, started_at timestamp, ended_at timestamp, events bigint, "
+    "session_ids bigint, purchases bigint",
+    ("user_id", "started_at"),
+    visit_fragments,
+    incremental.visit_changes,
+)
+
+# From a stream of events: the checkouts that no purchase has followed, expired or still open.
+UNANSWERED_CHECKOUTS = LiveTable(
+    "unanswered_checkouts",
+    f"event_id string, user_id string, checkout_ts timestamp, expired_at timestamp, "
+    f"cart_value {MONEY}",
+    ("event_id",),
+    _checkouts_and_purchases,
+    incremental.unanswered_checkout_changes,
+)
+
+# From the feed: events per hour and name, each counted by its first valid delivery.
+HOURLY_EVENT_MIX = LiveTable(
+    "hourly_event_mix",
+    "hour timestamp, event_name string, events bigint, late_events bigint",
+    ("hour", "event_name"),
+    _delivered_hours,
+    _event_mix_changes,
+)
+
+
+def abandoned_checkouts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The unanswered checkouts whose time to purchase had run out by `as_of`."""
+    return UNANSWERED_CHECKOUTS.table(warehouse).read().where(F.col("expired_at") <= as_of)
