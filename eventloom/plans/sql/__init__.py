@@ -1,7 +1,8 @@
 """What the queries return, stated in plain DuckDB SQL with no thought for scale.
 
-There is one file per result. A file reads the input tables by name, and may read other files'
-results the same way if it lists them in a `-- uses:` line.
+There is one file per result, with all times as UTC timestamps without a zone. A file may read the
+results of the files that it lists in a `-- uses:` line. The name `<result>_over_<events>` stands
+for a result computed from other events than the stored ones.
 """
 
 import re
@@ -16,17 +17,25 @@ def stated_names() -> set[str]:
     return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}
 
 
-def _with_inputs(name: str) -> dict[str, str]:
-    """A file's text by its name, after those of everything it reads."""
+def _statement(parts: dict[str, str], name: str) -> str:
+    named_parts = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH RECURSIVE {named_parts}\nSELECT * FROM {name}\n"
+
+
+def _parts(name: str) -> dict[str, str]:
+    """A result's SQL by its name, after that of everything it reads."""
+    if name not in stated_names():
+        result, events = name.split("_over_")
+        rebased = _parts(result) | {"stored_events": f"SELECT * FROM {events}\n"}
+        return _parts(events) | {name: _statement(rebased, result)}
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    texts = {}
+    parts = {}
     for line in USES.findall(text):
         for used in line.split(", "):
-            texts |= _with_inputs(used)
-    return texts | {name: text}
+            parts |= _parts(used)
+    return parts | {name: text}
 
 
 def expected_sql(name: str) -> str:
     """One self-contained statement for a result, over views named after the input tables."""
-    parts = ",\n".join(f"{used} AS (\n{text})" for used, text in _with_inputs(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return _statement(_parts(name), name)

@@ -1,0 +1,2 @@
+-- uses: verdicts
+SELECT COLUMNS('orders|aov|guardrail') FROM verdicts WHERE scope = 'all'

@@ -1,0 +1,2 @@
+-- uses: verdicts
+SELECT * EXCLUDE (scope) FROM verdicts WHERE experiment_key <> ''

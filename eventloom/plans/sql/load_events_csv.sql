@@ -1,0 +1,2 @@
+-- uses: loaded_events
+SELECT * FROM loaded_events

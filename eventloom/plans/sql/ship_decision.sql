@@ -1,0 +1,2 @@
+-- uses: verdicts
+SELECT * EXCLUDE (scope, experiment_key) FROM verdicts WHERE scope = 'all'

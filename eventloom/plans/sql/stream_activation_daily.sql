@@ -1,0 +1,2 @@
+-- uses: activation_daily
+SELECT * FROM activation_daily

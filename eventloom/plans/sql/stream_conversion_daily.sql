@@ -1,0 +1,2 @@
+-- uses: conversion_daily
+SELECT * FROM conversion_daily
