@@ -4,8 +4,6 @@ Spark's own casts and JSON reader forgive a lot (single quotes, trailing text, p
 each reader first checks the shape. Unreadable text gives null and never fails the job.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,19 +25,6 @@ ISO_INSTANT = (
 ISO_OUTPUT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Quotes within a cell are doubled. A bare empty cell is null and a quoted one the empty string,
-# which the reader only keeps apart if its word for null is one that no cell holds.
-CSV_INPUT = {"escape": '"', "nullValue": f"null-{uuid4().hex}"}
-CSV_OUTPUT = {
-    **ISO_OUTPUT,
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def is_uuid(text: Column) -> Column:
     """Whether the text is 8-4-4-4-12 hexadecimal digits, in either case."""
@@ -51,9 +36,22 @@ def is_snake_case(text: Column) -> Column:
     return text.rlike(SNAKE_CASE)
 
 
-def is_csv_record(line: Column, cells: int) -> Column:
-    """Whether a line is exactly this many cells, each free of quotes or properly quoted."""
-    return line.rlike(rf"\A{CSV_CELL}(?:,{CSV_CELL}){{{cells - 1}}}\z")
+def split_csv_record(line: Column, cells: int) -> Column:
+    """A line's cells as written, or null unless it is exactly that many well-formed ones.
+
+    A cell is well formed if it has no quotes, or is enclosed in them with inner ones doubled.
+    `from_csv` would accept much else, and alters cells that hold certain control characters.
+    """
+    well_formed = line.rlike(rf"\A{CSV_CELL}(?:,{CSV_CELL}){{{cells - 1}}}\z")
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_CELL}),"))
+    return F.when(well_formed, pieces)
+
+
+def read_csv_cell(cell: Column) -> Column:
+    """The text of a well-formed cell. A bare empty cell is null, a quoted one the empty string."""
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
 
 
 def read_integer(text: Column) -> Column:

@@ -46,6 +46,15 @@ class Model:
         schema = self.of_events(warehouse.events.read(through=0)).schema
         return warehouse.state_table(self.layer, self.name, schema, self.keys)
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The model as published, from any session. A table that was never built is an error."""
+        if self.kind == "view":
+            return self.of_events(warehouse.events.read())
+        table = self.table(warehouse)
+        if not table.commits():
+            raise FileNotFoundError(f"{self.layer}.{self.name} is not built in {warehouse.root}")
+        return table.read()
+
 
 ORDERS = Model(ANALYTICS, "fct_orders", models.fct_orders)
 CONVERSION = Model(ANALYTICS, "conversion_daily", marts.conversion_daily, ("event_day", "variant"))
@@ -98,14 +107,8 @@ def materialize(warehouse: Warehouse, model: Model, source: DataFrame, version:
 
 
 def read_model(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
-    """A published model, from any session. A table that was never built is an error."""
-    model = {(model.layer, model.name): model for model in MODELS}[layer, name]
-    if model.kind == "view":
-        return model.of_events(warehouse.events.read())
-    table = model.table(warehouse)
-    if not table.commits():
-        raise FileNotFoundError(f"{layer}.{name} has not been built in {warehouse.root}")
-    return table.read()
+    """One of the seven published models, by its layer and name."""
+    return {(model.layer, model.name): model for model in MODELS}[layer, name].read(warehouse)
 
 
 def publish_models(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventloom.jobs.build import CONVERSION, read_model
+from eventloom.jobs.build import CONVERSION
 from eventloom.jobs.reports import monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds, inspect
 from eventloom.sources.scratch import cached
@@ -33,7 +33,7 @@ def run_monitors(
 
     Returns the row of `monitoring_summary`.
     """
-    conversion = read_model(warehouse, CONVERSION.layer, CONVERSION.name)
+    conversion = CONVERSION.read(warehouse)
     found = inspect(warehouse.events.read(), conversion, as_of, thresholds)
     with cached(found.freshness), cached(found.zscores):
         append_alerts(found.alerts(), run_id, as_of, warehouse.alerts)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.formats import CSV_INPUT, is_csv_record, is_json, is_uuid, read_instant
+from eventloom.functions.formats import (
+    is_json,
+    is_uuid,
+    read_csv_cell,
+    read_instant,
+    split_csv_record,
+)
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
 from eventloom.operators.joins import lookup_join, stack, without_stored
@@ -16,7 +22,6 @@ REFUSED = "REFUSED"
 
 # A file's number and name, in the order in which files are loaded.
 FILE = ("file_id", "file")
-CELLS = ", ".join(f"{column} string" for column in EVENT_COLUMNS)
 
 
 def _event_rules() -> dict[str, Column]:
@@ -35,16 +40,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line that is not eight well-formed cells breaks `bad_record` only, and its columns are null.
     The id stays as it was written.
     """
-    text = F.col("line_text")
-    cells = F.when(is_csv_record(text, len(EVENT_COLUMNS)), F.from_csv(text, CELLS, CSV_INPUT))
+    cells = F.col("cells")
     rules = {
         **_event_rules(),
         "bad_timestamp": F.col("event_ts").isNotNull() & F.col("instant").isNull(),
     }
-    broken = F.when(F.col("cells").isNull(), F.lit(["bad_record"])).otherwise(labels_where(rules))
+    broken = F.when(cells.isNull(), F.lit(["bad_record"])).otherwise(labels_where(rules))
     return (
-        lines.withColumn("cells", cells)
-        .select("*", "cells.*")
+        lines.withColumn("cells", split_csv_record(F.col("line_text"), len(EVENT_COLUMNS)))
+        .withColumns({name: read_csv_cell(cells[at]) for at, name in enumerate(EVENT_COLUMNS)})
         .withColumn("instant", read_instant(F.col("event_ts")))
         .withColumns({"rules": broken, "event_ts": F.col("instant")})
         .drop("line_text", "cells", "instant")

@@ -56,7 +56,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's totals, kept current from the feed without counting a retry twice."""
-    return BUYERS.table(_replay_feed(spark, data_dir, ingest.start_buyer_totals)).read()
+    return BUYERS.read(_replay_feed(spark, data_dir, ingest.start_buyer_totals))
 
 
 def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:

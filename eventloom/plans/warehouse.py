@@ -64,8 +64,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
         .groupBy(utc_midnight("event_ts").alias("event_day"), variant_label().alias("variant"))
         .agg(F.count("*").alias("events"))
     )
-    mart = build.read_model(warehouse, build.CONVERSION.layer, build.CONVERSION.name)
-    return mart.join(volumes, ["event_day", "variant"])
+    return build.CONVERSION.read(warehouse).join(volumes, ["event_day", "variant"])
 
 
 def build_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from eventloom.functions.formats import CSV_INPUT, CSV_OUTPUT
+from eventloom.functions.formats import ISO_OUTPUT
 from eventloom.operators.joins import fits_broadcast
 from eventloom.schemas import EVENT_COLUMNS, EVENTS
 from eventloom.sources.files import Folder
@@ -23,6 +23,17 @@ LINES_PER_PART = 1_000_000
 # Spark numbers part files with five digits; more files would no longer sort by name.
 MAX_EXPORT_FILES = 100_000
 
+# Quotes within a cell are doubled. A bare empty cell is null and a quoted one the empty string.
+EXPORT_FORMAT = {
+    **ISO_OUTPUT,
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _lines(reader: DataFrameReader | DataStreamReader, inbox: Folder) -> DataFrame:
     """Lines are read as text, because Spark's CSV reader skips or repairs what must be refused."""
@@ -115,7 +126,7 @@ def write_events_csv(events: DataFrame, exports: str) -> str:
     else:
         ordered = rows.orderBy(*order)
     unfinished = folder.path_of(f"_writing-{uuid4().hex[:8]}")
-    ordered.write.options(**CSV_OUTPUT).csv(unfinished, header=True)
+    ordered.write.options(**EXPORT_FORMAT).csv(unfinished, nullValue="", emptyValue='""')
     name = f"export-{max(_export_numbers(folder), default=0) + 1:06d}"
     folder.move_in(unfinished, name)
     return folder.path_of(name)
@@ -137,11 +148,11 @@ def current_export(spark: SparkSession, exports: str) -> str:
 
 def read_export(spark: SparkSession, exports: str) -> DataFrame:
     """The events of the `current_export`, exactly as they were written."""
-    return spark.read.options(**CSV_INPUT).csv(
+    # The reader only tells null from the empty string if its word for null is one no cell holds.
+    return spark.read.options(**EXPORT_FORMAT).csv(
         current_export(spark, exports),
         schema=EVENTS,
-        header=True,
         multiLine=True,
-        lineSep="\n",
+        nullValue=f"null-{uuid4().hex}",
         mode="FAILFAST",
     )

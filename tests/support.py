@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -74,11 +75,16 @@ def feed_frame(spark: SparkSession, events: Iterable[Mapping], first_id: int = 1
     return frame(spark, deliveries(events, first_id), FEED)
 
 
-def csv_line(row: Mapping) -> str:
-    """An event as a CSV record with every filled cell quoted."""
-    cells = (row[column] for column in EVENT_COLUMNS)
-    texts = (cell.isoformat() if isinstance(cell, datetime) else cell for cell in cells)
-    return ",".join("" if text is None else '"' + text.replace('"', '""') + '"' for text in texts)
+def csv_line(row: Mapping, quote_all: bool = True) -> str:
+    """An event as a CSV record, with every filled cell quoted or only those that need it."""
+
+    def cell(value) -> str:
+        text = value.isoformat() if isinstance(value, datetime) else value
+        if text is not None and (quote_all or text == "" or set(text) & set('",')):
+            return '"' + text.replace('"', '""') + '"'
+        return text or ""
+
+    return ",".join(cell(row[column]) for column in EVENT_COLUMNS)
 
 
 def write_csv(path: Path, records: Iterable[Mapping | str], ending: str = "\n") -> None:
@@ -95,6 +101,29 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+def stop_before_commit_of(table: str) -> Callable[[str], None]:
+    """A warehouse hook that fails every write to one table at the last moment."""
+
+    def hook(path: str) -> None:
+        if path.endswith(table):
+            raise InterruptedError(f"stopped at {table}")
+
+    return hook
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
