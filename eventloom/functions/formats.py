@@ -12,7 +12,7 @@ from eventloom.schemas import MONEY
 
 # Accepted shapes. \A and \z are used because $ would let a trailing line break through.
 UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
-SNAKE_CASE = r"\A[a-z][a-z0-9]*+(?:_[a-z0-9]++)*+\z"
+SNAKE_CASE = r"[a-z][a-z0-9]*+(?:_[a-z0-9]++)*+"
 INTEGER = r"\A *+[+-]?\d++ *+\z"
 DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
 CSV_CELL = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
@@ -33,7 +33,13 @@ def is_uuid(text: Column) -> Column:
 
 def is_snake_case(text: Column) -> Column:
     """Whether the text is lower-case ASCII words joined by single underscores."""
-    return text.rlike(SNAKE_CASE)
+    return text.rlike(rf"\A{SNAKE_CASE}\z")
+
+
+def are_snake_case(texts: Column) -> Column:
+    """Whether every text of an array `is_snake_case`, found with one match for all of them."""
+    spaced = F.array_join(texts, " ").rlike(rf"\A{SNAKE_CASE}(?: {SNAKE_CASE})*+\z")
+    return (F.size(texts) == 0) | (spaced & ~F.array_join(texts, "").contains(" "))
 
 
 def split_csv_record(line: Column, cells: int) -> Column:

@@ -18,6 +18,11 @@ def named(*names: str) -> Column:
     return F.col("event_name").isin(*names)
 
 
+def time_of(name: str) -> Column:
+    """The event's time if it has this name, else null."""
+    return F.when(named(name), F.col("event_ts"))
+
+
 def in_arm(*arms: str) -> Column:
     """Whether the variant is exactly one of `arms`, by default control or treatment."""
     return F.col("variant").isin(*(arms or ARMS))

@@ -18,82 +18,83 @@ MONEY_PROPERTIES = ("price", "cart_value", "revenue")
 INTEGER_PROPERTIES = ("quantity", "items")
 
 
-def may_have(*names: str) -> Column:
-    """A cheap test that is false only for payloads that cannot hold any of these keys.
+def may_have(events: DataFrame, *names: str) -> Column:
+    """A cheap test that is false only for events that cannot have any of these properties.
 
     It spares the JSON parser most rows. A backslash passes, as a key can be spelt with escapes.
     """
-    payload = F.col("properties")
-    return reduce(or_, [payload.contains(needle) for needle in (*names, "\\")])
+    if "properties" not in events.columns:
+        return reduce(or_, [F.col(name).isNotNull() for name in names])
+    return reduce(or_, [F.col("properties").contains(needle) for needle in (*names, "\\")])
 
 
-def _parse(text: Column, object_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit("]}"))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
-    return F.from_json(wrapped, f"objects array<{object_type}>, flaw string", options)
+def _with_object(rows: DataFrame, text: Column, object_type: str, for_filtering: bool) -> DataFrame:
+    """Add JSON text as the struct or map `_payload`, null unless the text is exactly one object.
 
+    A clean parse in brackets proves that for text without "]". Only the rare other rows are parsed
+    again, by `is_json`.
 
-def _if_valid(text: Column, parsed: Column) -> Column:
-    """The parsed one-element array, if the text is exactly one object.
-
-    A clean parse of text without "]" proves that. Only the rare other rows are parsed again.
+    Spark pushes a filter below the parse by repeating the parse for each mention of a property.
+    `for_filtering` prevents that with an explode, which never changes the number of rows. Its
+    price is that Spark can no longer drop the parse when no property is used.
     """
-    proven = parsed["flaw"].isNull() & ~text.contains("]")
-    single = F.array_size(parsed["objects"]) == 1
-    return F.when(single & (proven | is_json(text)), parsed["objects"])
-
-
-def with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    """Add JSON text as a struct or map column, which is null unless the text is a valid object.
-
-    The explode never changes the number of rows. It keeps later filters from being pushed below
-    the parse, where each mention of a property would parse the payload once more.
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit("]}"))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
+    parsed = F.from_json(wrapped, f"objects array<{object_type}>, flaw string", options)
+    objects = F.col("_payload.objects")
+    proven = F.col("_payload.flaw").isNull() & ~F.col("properties").contains("]")
+    valid = (F.array_size(objects) == 1) & (proven | is_json(F.col("properties")))
+    only = F.explode_outer("_payload") if for_filtering else F.get("_payload", 0)
+    return (
+        rows.withColumn("_payload", parsed)
+        .withColumn("_payload", F.when(valid, objects))
+        .withColumn("_payload", only)
+    )
+
+
+def with_members(events: DataFrame, text: Column) -> DataFrame:
+    """Add the top-level `keys` and `values` of the payload's text, null if it is no valid object.
+
+    Both arrays run backwards, so that the first match of a repeated key is the one that counts.
     """
-    parsed = rows.withColumn("_parsed", _parse(text, object_type))
-    valid = _if_valid(text, F.col("_parsed"))
-    return parsed.withColumn(name, F.explode_outer(valid)).drop("_parsed")
-
+    payload = F.col("_payload")
+    members = {"keys": F.reverse(F.map_keys(payload)), "values": F.reverse(F.map_values(payload))}
+    parsed = _with_object(events, text, "map<string,string>", for_filtering=True)
+    return parsed.withColumns(members).drop("_payload")
 
-def last_value(payload: Column, key: Column) -> Column:
-    """Look a key up in a payload parsed as a map, which keeps every one of its repeated keys."""
-    from_end = F.array_position(F.reverse(F.map_keys(payload)), key).cast("int")
-    return F.get(F.map_values(payload), F.size(payload) - from_end)
 
-
-def _struct_type(names: tuple[str, ...]) -> str:
-    # Read as a string, a bare fraction would pass through a double and lose digits.
-    fields = (f"`{name}`:{'variant' if name in MONEY_PROPERTIES else 'string'}" for name in names)
-    return f"struct<{','.join(fields)}>"
+def member(key: Column) -> Column:
+    """The text of one key, on rows from `with_members`."""
+    return F.get("values", F.array_position("keys", key).cast("int") - 1)
 
 
-def _typed(payload: Column, name: str) -> Column:
+def _typed(name: str) -> Column:
+    value = F.col("_payload")[name]
     if name in MONEY_PROPERTIES:
-        return read_money(payload[name].cast("string"))
+        return read_money(value.cast("string"))
     if name in INTEGER_PROPERTIES:
-        return read_integer(payload[name])
-    return blank_to_null(payload[name])
+        return read_integer(value)
+    return blank_to_null(value)
 
 
-def _unpack(events: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    typed = {name: _typed(F.col("_payload"), name) for name in names}
-    return events.withColumns(typed).drop("_payload")
-
-
-def with_properties(events: DataFrame, *names: str) -> DataFrame:
+def with_properties(events: DataFrame, *names: str, for_filtering: bool = False) -> DataFrame:
     """Add the named properties as typed columns, with at most one parse per event.
 
     Names that are columns already stay as they are, so operators accept raw and staged events.
+    Set `for_filtering` if rows are going to be filtered by one of the properties.
     """
-    missing = tuple(name for name in names if name not in events.columns)
+    missing = [name for name in names if name not in events.columns]
     if not missing:
         return events
-    text = F.when(may_have(*missing), F.col("properties"))
-    return _unpack(with_object(events, "_payload", text, _struct_type(missing)), missing)
+    # Read as a string, a bare fraction would pass through a double and lose digits.
+    fields = (f"`{name}`:{'variant' if name in MONEY_PROPERTIES else 'string'}" for name in missing)
+    text = F.when(may_have(events, *missing), F.col("properties"))
+    parsed = _with_object(events, text, f"struct<{','.join(fields)}>", for_filtering)
+    return parsed.withColumns({name: _typed(name) for name in missing}).drop("_payload")
 
 
-def with_prunable_properties(events: DataFrame, *names: str) -> DataFrame:
-    """Like `with_properties`, for views: a reader that selects none of them parses nothing."""
-    text = F.col("properties")
-    parsed = events.withColumn("_parsed", _parse(text, _struct_type(names)))
-    payload = F.get(_if_valid(text, F.col("_parsed")), 0)
-    return _unpack(parsed.withColumn("_payload", payload).drop("_parsed"), names)
+def having_property(events: DataFrame, name: str, *others: str) -> DataFrame:
+    """The events that have the property `name`, with it and the `others` as columns."""
+    candidates = events.where(may_have(events, name))
+    found = with_properties(candidates, name, *others, for_filtering=True)
+    return found.where(F.col(name).isNotNull())

@@ -13,7 +13,7 @@ from eventloom.jobs.reports import json_report
 from eventloom.jobs.threads import run_together
 from eventloom.operators import ingest
 from eventloom.operators.joins import without_stored
-from eventloom.sources.csv_files import number_records, scan_inbox, with_positions
+from eventloom.sources.csv_files import number_records, scan_inbox, split_offsets, with_positions
 from eventloom.sources.scratch import briefly_staged, cached, staged
 from eventloom.sources.warehouse import Warehouse
 
@@ -34,8 +34,8 @@ class LoadSummary:
 
 def read_events_csv(spark: SparkSession, inbox: str) -> tuple[DataFrame, int]:
     """The readable records of an inbox as typed events, and the number of unreadable ones."""
-    lines = with_positions(scan_inbox(spark, inbox))
-    parsed = number_records(staged(ingest.parse_lines(lines), "csv-lines"))
+    scanned = staged(ingest.parse_lines(with_positions(scan_inbox(spark, inbox))), "csv-lines")
+    parsed = number_records(scanned, staged(split_offsets(scanned), "csv-splits"))
     unreadable = ingest.unreadable_records(parsed).count()
     if unreadable:
         log.warning("%d records in %s are unreadable and were left out", unreadable, inbox)
@@ -53,9 +53,14 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> DataFram
         return rows.withColumn("load_id", F.lit(load_id))
 
     stored = warehouse.events.read_before(load_id)
-    with briefly_staged(ingest.parse_lines(with_positions(lines)), "csv-lines") as scanned:
-        parsed = number_records(scanned)
-        violations = warehouse.refused_lines.append(stamped(ingest.load_violations(parsed)), load_id)
+    with (
+        briefly_staged(ingest.parse_lines(with_positions(lines)), "csv-lines") as scanned,
+        briefly_staged(split_offsets(scanned), "csv-splits") as offsets,
+    ):
+        parsed = number_records(scanned, offsets)
+        violations = warehouse.refused_lines.append(
+            stamped(ingest.load_violations(parsed)), load_id
+        )
         inserted = warehouse.events.append(
             ingest.new_file_events(parsed, violations, stored), load_id
         )

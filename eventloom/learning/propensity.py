@@ -125,7 +125,7 @@ def treatment_examples(events: DataFrame, experiment_key: str) -> DataFrame:
         .select("user_id", "anchor", F.when(F.col(CONTROL), CONTROL).otherwise(TREATMENT).alias("variant"))
     )
     telling = with_properties(
-        events.where(checkout | purchase | may_have("platform")), "platform", "cart_value"
+        events.where(checkout | purchase | may_have(events, "platform")), "platform", "cart_value"
     ).select("user_id", "event_ts", "event_name", "platform", "cart_value")
     ts, anchor = F.col("event_ts"), F.col("anchor")
     bought = purchase & follows_within(anchor, ts, PURCHASE_WINDOW)

@@ -13,10 +13,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.clock import utc_day
+from eventloom.functions.clock import shifted, utc_day
 from eventloom.functions.labels import named, variant_label
 from eventloom.operators.joins import lookup_join, stack
-from eventloom.operators.journeys import unanswered_checkouts, user_visits
+from eventloom.operators.journeys import (
+    PURCHASE_WINDOW,
+    VISIT_GAP,
+    unanswered_checkouts,
+    user_visits,
+)
 from eventloom.operators.marts import (
     RETENTION_OFFSETS,
     cohort_counts,
@@ -136,32 +141,42 @@ def side_by_side(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _recomputed(
-    stored: DataFrame,
-    history: DataFrame,
-    arrivals: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-) -> DataFrame:
-    """Compute the affected users' rows afresh and return how they differ from the stored ones."""
-    fresh = compute(stack(_of_users_in(arrivals, history), arrivals))
+def _differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        side_by_side(_of_users_in(arrivals, stored), fresh, keys)
+        side_by_side(stored, fresh, keys)
         .where(~F.col("before").eqNullSafe(F.col("after")))
         .select(*keys, "after.*", F.col("after").isNull().alias(DELETED))
     )
 
 
+def _within_reach(reach: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The rows of the users in `reach`, from each user's `since` on."""
+    return lookup_join(rows, reach, "user_id", "inner").where(F.col(time) >= F.col("since")).drop("since")
+
+
 def unanswered_checkout_changes(
     stored: DataFrame, history: DataFrame, arrivals: DataFrame
 ) -> DataFrame:
     """For the checkouts without a purchase. A late purchase takes a checkout off the list."""
-    return _recomputed(stored, history, arrivals, unanswered_checkouts, ["event_id"])
+    reach = arrivals.groupBy("user_id").agg(
+        shifted(F.min("event_ts"), -PURCHASE_WINDOW).alias("since")
+    )
+    fresh = unanswered_checkouts(stack(_within_reach(reach, history, "event_ts"), arrivals))
+    return _differences(_within_reach(reach, stored, "checkout_ts"), fresh, ["event_id"])
 
 
 def visit_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For visits, from visit fragments. A late event can extend a visit or join two."""
-    return _recomputed(stored, history, arrivals, user_visits, ["user_id", "started_at"])
+    """For visits, from visit fragments. A late event can extend a visit or join two.
+
+    Visits that ended more than the gap before a user's earliest arrival are left alone.
+    """
+    near_arrivals = arrivals.groupBy("user_id").agg(
+        shifted(F.min("started_at"), -VISIT_GAP).alias("since")
+    )
+    reopened = _within_reach(near_arrivals, stored, "ended_at")
+    reach = reopened.groupBy("user_id").agg(F.min("started_at").alias("since"))
+    fresh = user_visits(stack(_within_reach(reach, history, "started_at"), arrivals))
+    return _differences(reopened, fresh, ["user_id", "started_at"])
 
 
 def conversion_restatements(before: DataFrame, after: DataFrame) -> DataFrame:

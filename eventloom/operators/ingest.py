@@ -14,7 +14,7 @@ from eventloom.functions.formats import (
 )
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
-from eventloom.operators.joins import lookup_join, stack, without_stored
+from eventloom.operators.joins import lookup_join, stack, with_repeat_flag, without_stored
 from eventloom.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 ACCEPTED = "ACCEPTED"
@@ -72,17 +72,14 @@ def unreadable_records(parsed: DataFrame) -> DataFrame:
 
 def load_violations(parsed: DataFrame, file: Sequence[str] = FILE) -> DataFrame:
     """One row per line and broken rule, with `duplicate_id` for an id repeated within a file."""
-    records = _records(parsed)
     line = (*file, "line_no")
-    # An inner explode would add a size filter that parses every line a second time.
-    own = records.select(*line, F.explode_outer("rules").alias("rule"), "event_id")
-    id_in_file = F.to_json(F.struct(*file, F.lower("event_id").alias("id"))).alias("id_in_file")
-    ids = records.where(is_uuid(F.col("event_id"))).select(*line, "event_id", id_in_file)
-    repeated = ids.groupBy("id_in_file").count().where(F.col("count") > 1).drop("count")
-    duplicates = lookup_join(ids, repeated, "id_in_file", "left_semi").select(
-        *line, F.lit("duplicate_id").alias("rule"), "event_id"
+    written_id = F.col("event_id")
+    records = _records(parsed).select(*line, written_id, "rules")
+    is_duplicate = F.col("is_repeated") & is_uuid(written_id)
+    rules = F.concat("rules", labels_where({"duplicate_id": is_duplicate}))
+    return with_repeat_flag(records, [*file, F.lower(written_id)], "line_no").select(
+        *line, F.explode(rules).alias("rule"), written_id
     )
-    return own.where(F.col("rule").isNotNull()).unionByName(duplicates)
 
 
 def first_per_id(events: DataFrame, *order: str) -> DataFrame:

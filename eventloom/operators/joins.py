@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_HASHED_ROW = 32
@@ -21,6 +22,12 @@ def single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return single_row(spark).select(nulls).limit(0)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows.
 
@@ -49,6 +56,10 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sorted(value for value, occurrences in candidates if occurrences >= threshold)
 
 
+def _salts(rows: DataFrame) -> int:
+    return max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
@@ -58,9 +69,8 @@ def salted_join(
     row, which gives a retried task the same output. Pass `hot` to reuse keys found before.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isNull() | F.col(key).isin(list(hot))
-    salts = F.when(is_hot, max(MIN_SALTS, partitions)).otherwise(1)
+    salts = F.when(is_hot, _salts(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
@@ -73,6 +83,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return salted_join(rows, lookup, key, how)
 
 
+def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], unique: str) -> DataFrame:
+    """Add `is_repeated`: whether another row has the same keys. `unique` tells such rows apart.
+
+    Rows first meet in salted groups. Only one row of each group then meets the others of its key.
+    """
+    salted = Window.partitionBy(*keys, F.pmod(F.hash(unique), F.lit(_salts(rows))))
+    stays_behind = F.when(F.col(unique) > F.min(unique).over(salted), F.col(unique))
+    whole_key = Window.partitionBy(*keys, "_stays_behind")
+    return (
+        rows.withColumns({"_copies": F.count("*").over(salted), "_stays_behind": stays_behind})
+        .withColumn("is_repeated", F.sum("_copies").over(whole_key) > 1)
+        .drop("_copies", "_stays_behind")
+    )
+
+
 def without_stored(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The candidates whose key is not in `stored`. The key is unique on both sides.
 

@@ -17,7 +17,7 @@ from eventloom.functions.clock import (
     shifted,
     slot,
 )
-from eventloom.functions.labels import named, variant_label
+from eventloom.functions.labels import named, time_of, variant_label
 from eventloom.functions.payload import with_properties
 from eventloom.functions.stats import money_total, ratio
 from eventloom.operators.joins import hot_keys, salted_join
@@ -98,7 +98,7 @@ def ordered_funnel(
     from then on. Their variant is the greatest on any of their events, as in the user model.
     """
     busy_users = hot_keys(events, "user_id")
-    first_step = F.min(F.when(named(steps[0]), F.col("event_ts")))
+    first_step = F.min(time_of(steps[0]))
     progress = (
         events.groupBy("user_id")
         .agg(F.max("variant").alias("variant"), first_step.alias("started_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.clock import DAY, HOUR, day_of, follows_within, start_of, utc_day
-from eventloom.functions.labels import in_arm, named, variant_label
+from eventloom.functions.labels import in_arm, named, time_of, variant_label
 from eventloom.functions.payload import with_properties
 from eventloom.functions.stats import magnitude, money_total, ratio, total
 from eventloom.operators.joins import stack
@@ -39,8 +39,8 @@ def kpi_history(events: DataFrame, first_day: date | None = None) -> DataFrame:
         with_properties(events, "order_id", "revenue")
         .groupBy("user_id", utc_day("event_ts").alias("day"), variant_label().alias("variant"))
         .agg(
-            F.min(F.when(named(CHECKOUT_STARTED), F.col("event_ts"))).alias("checkout_ts"),
-            F.min(F.when(named(PURCHASE_COMPLETED), F.col("event_ts"))).alias("purchase_ts"),
+            F.min(time_of(CHECKOUT_STARTED)).alias("checkout_ts"),
+            F.min(time_of(PURCHASE_COMPLETED)).alias("purchase_ts"),
             F.sum(F.when(is_order(), F.col("revenue"))).alias("revenue"),
         )
         .withColumn("converted", converted)

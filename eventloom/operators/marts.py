@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.clock import HOUR, day_of, follows_within, utc_day, utc_midnight
 from eventloom.functions.labels import named, variant_label
-from eventloom.functions.payload import with_properties
+from eventloom.functions.payload import may_have, with_properties
 from eventloom.functions.stats import ratio
 from eventloom.vocabulary import (
     APP_OPEN,
@@ -75,12 +75,11 @@ def checkout_starters(
     checkout, purchase = named(CHECKOUT_STARTED) & in_scope, named(PURCHASE_COMPLETED) & in_scope
     relevant = checkout | purchase
     if segments:
-        relevant |= F.coalesce(*segments).isNotNull()
+        relevant |= may_have(events, *segments)
 
     # A user's purchases and other events fold into one extra row, which has no day.
     milestones = (
-        with_properties(events, *segments)
-        .where(relevant)
+        with_properties(events.where(relevant), *segments)
         .groupBy(
             *by,
             "user_id",

@@ -66,7 +66,7 @@ def _judge_purchases(purchases: DataFrame) -> DataFrame:
         has_id & (F.col("revenue").isNull() | (F.col("revenue") < 0)), "bad_revenue"
     ).when(has_id & (F.col("items") <= 0), "bad_items")
     judged = (
-        with_properties(purchases, "order_id", "revenue", "items")
+        with_properties(purchases, "order_id", "revenue", "items", for_filtering=True)
         .withColumn("reason", F.coalesce("reason", order_reason))
         .select(*EVENT_COLUMNS, "reason", "order_id")
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.labels import blank_to_null, named
-from eventloom.functions.payload import with_properties, with_prunable_properties
+from eventloom.functions.labels import blank_to_null, named, time_of
+from eventloom.functions.payload import having_property, with_properties
 from eventloom.vocabulary import APP_OPEN, PURCHASE_COMPLETED, SIGNUP_COMPLETED
 
 # The properties that the staged events expose as columns.
@@ -31,7 +31,7 @@ USER_ATTRIBUTES = ("country", "experiment_key", "variant")
 
 def stg_events(events: DataFrame) -> DataFrame:
     """One row per event, with its payload as thirteen typed columns and no empty variant."""
-    return with_prunable_properties(events, *STAGED_PROPERTIES).select(
+    return with_properties(events, *STAGED_PROPERTIES).select(
         "event_id",
         "event_ts",
         "user_id",
@@ -52,8 +52,8 @@ def stg_users(events: DataFrame) -> DataFrame:
     sightings = with_properties(events, "country").select(
         "user_id",
         F.col("event_ts").alias("first_event_ts"),
-        F.when(named(APP_OPEN), F.col("event_ts")).alias("first_app_open_ts"),
-        F.when(named(SIGNUP_COMPLETED), F.col("event_ts")).alias("signup_completed_ts"),
+        time_of(APP_OPEN).alias("first_app_open_ts"),
+        time_of(SIGNUP_COMPLETED).alias("signup_completed_ts"),
         "country",
         "experiment_key",
         blank_to_null(F.col("variant")).alias("variant"),
@@ -76,8 +76,7 @@ def is_order() -> Column:
 
 def order_events(events: DataFrame, *properties: str) -> DataFrame:
     """The purchase events that carry an order id, with that id and the given properties."""
-    purchases = events.where(named(PURCHASE_COMPLETED))
-    return with_properties(purchases, "order_id", *properties).where(is_order())
+    return having_property(events.where(named(PURCHASE_COMPLETED)), "order_id", *properties)
 
 
 def fct_orders(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.clock import DAY, micros, micros_between, utc_day
 from eventloom.functions.labels import named
-from eventloom.functions.payload import may_have, with_properties
+from eventloom.functions.payload import having_property, may_have, with_properties
 from eventloom.functions.stats import money_total, ratio
 from eventloom.operators.joins import lookup_join
 from eventloom.operators.models import order_events
@@ -47,9 +47,8 @@ def promo_performance(
     events: DataFrame, promo_id: str, as_of: datetime, days: int = 30
 ) -> DataFrame:
     """One promotion's daily numbers. Its revenue counts purchases with or without an order id."""
-    candidates = since(events, as_of - days * DAY).where(may_have("promo_id"))
     tagged = (
-        with_properties(candidates, "promo_id", "revenue")
+        having_property(since(events, as_of - days * DAY), "promo_id", "revenue")
         .where(F.col("promo_id") == promo_id)
         .withColumn("day", utc_day("event_ts"))
     )
@@ -58,30 +57,23 @@ def promo_performance(
 
 def promo_vs_baseline(events: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Each promotion's revenue and purchasers per starter, beside those of untagged events."""
-    at_the_till = named(CHECKOUT_STARTED, PURCHASE_COMPLETED)
-    candidates = since(events, as_of - days * DAY).where(at_the_till | may_have("promo_id"))
-    # Other events only show that a promotion ran. Without their user they fold into one row.
-    tagged = with_properties(candidates, "promo_id", "revenue").withColumn(
-        "user_id", F.when(at_the_till, F.col("user_id"))
+    recent = since(events, as_of - days * DAY)
+    tagged = having_property(recent, "promo_id", "revenue")
+    at_the_till = recent.where(named(CHECKOUT_STARTED, PURCHASE_COMPLETED))
+    untagged = with_properties(at_the_till, "promo_id", "revenue", for_filtering=True).where(
+        F.col("promo_id").isNull()
     )
-    measures = ("starters", "purchasers", "revenue", "conversion")
-    untagged = F.when(F.col("promo_id").isNull(), F.struct(*measures))
-    baseline = F.col("baseline")
-    # The window sees one row per promotion.
+    measures = {name: F.col(name) for name in ("starters", "purchasers", "revenue")}
+    measures["conversion"] = ratio("purchasers", "starters").alias("conversion")
+    baseline = _reach(untagged).select(F.struct(*measures.values())).scalar()
     return (
         _reach(tagged, "promo_id")
-        .withColumn("conversion", ratio("purchasers", "starters"))
-        .withColumn("baseline", F.max(untagged).over(Window.partitionBy()))
-        .where(F.col("promo_id").isNotNull())
+        .withColumn("baseline", baseline)
         .select(
             "promo_id",
-            *measures,
-            *[
-                F.coalesce(baseline[measure], F.lit(0)).alias(f"baseline_{measure}")
-                for measure in ("starters", "purchasers", "revenue")
-            ],
-            baseline["conversion"].alias("baseline_conversion"),
-            (100 * (F.col("conversion") - baseline["conversion"])).alias("gap_pp"),
+            *measures.values(),
+            *[F.col("baseline")[name].alias(f"baseline_{name}") for name in measures],
+            (100 * (measures["conversion"] - F.col("baseline.conversion"))).alias("gap_pp"),
         )
     )
 
@@ -107,11 +99,8 @@ def promo_campaign_attribution(
     orders = order_events(events, "revenue", "promo_id").select(
         "user_id", "event_ts", "event_id", "order_id", "revenue", F.col("promo_id").alias("tag")
     )
-    opens = events.where(named(APP_OPEN) & may_have("utm_campaign"))
-    touches = (
-        with_properties(opens, "utm_campaign")
-        .where(F.col("utm_campaign").isNotNull())
-        .select("user_id", "event_ts", "event_id", "utm_campaign")
+    touches = having_property(events.where(named(APP_OPEN)), "utm_campaign").select(
+        "user_id", "event_ts", "event_id", "utm_campaign"
     )
     touch = F.col("touch")
     in_time = micros_between(touch["event_ts"], "event_ts") <= micros(lookback)
@@ -145,16 +134,13 @@ def top_products(events: DataFrame, k: int = 10) -> DataFrame:
     A product's category is the one most often sent with its views, the smallest on a tie.
     """
     viewed, carted = named(PRODUCT_VIEW), named(ADD_TO_CART)
-    interest = (
-        with_properties(events.where(viewed | carted), "product_id", "category", "price", "quantity")
-        .where(F.col("product_id").isNotNull())
-        .select(
-            "product_id",
-            "user_id",
-            F.when(viewed, F.col("category")).alias("category"),
-            viewed.alias("viewed"),
-            F.when(carted, F.col("price") * F.col("quantity")).alias("value"),
-        )
+    properties = ("product_id", "category", "price", "quantity")
+    interest = having_property(events.where(viewed | carted), *properties).select(
+        "product_id",
+        "user_id",
+        F.when(viewed, F.col("category")).alias("category"),
+        viewed.alias("viewed"),
+        F.when(carted, F.col("price") * F.col("quantity")).alias("value"),
     )
     # Two groupings of one scan: rows per user for the audience, rows per category for the vote.
     partial = interest.groupingSets(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.clock import utc_day
 from eventloom.functions.labels import variant_label
-from eventloom.functions.payload import may_have, with_properties
+from eventloom.functions.payload import having_property, with_properties
 from eventloom.functions.stats import from_millionths, to_millionths
 from eventloom.operators.order_values import priced_orders
 
@@ -100,10 +100,9 @@ def approx_promo_overlap(events: DataFrame) -> DataFrame:
 
     Events and users are never paired. The matrix is filled from one sketch per promotion.
     """
-    tagged = with_properties(events.where(may_have("promo_id")), "promo_id")
     # The window sees one row per promotion.
     audiences = (
-        tagged.where(F.col("promo_id").isNotNull())
+        having_property(events, "promo_id")
         .groupBy("promo_id")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), THETA_BITS).alias("audience"))
         .withColumn("number", F.row_number().over(Window.orderBy("promo_id")))

@@ -4,87 +4,80 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.clock import utc_day
-from eventloom.functions.formats import is_snake_case, read_integer, read_money
-from eventloom.functions.labels import blank_to_null
-from eventloom.functions.payload import last_value, with_object
-from eventloom.operators.joins import fits_broadcast
+from eventloom.functions.formats import are_snake_case, is_snake_case, read_integer, read_money
+from eventloom.functions.labels import blank_to_null, labels_where
+from eventloom.functions.payload import member, with_members
+from eventloom.operators.joins import lookup_join
 
-TEXT_MAP = "map<string,string>"
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "s"
-PLAN_COPIES = 256
 
 
-def _violation(rule: Column, key: Column | str = "") -> Column:
-    return F.struct(rule.alias("rule"), F.lit(key).alias("property"))
+def _event_rules() -> dict[str, Column]:
+    return {
+        "name_style": ~is_snake_case(F.col("event_name")),
+        "unknown_event": F.col("property").isNull(),
+        "not_object": F.col("keys").isNull(),
+    }
 
 
-def _declared_property_violation(declared: Column) -> Column:
-    text = blank_to_null(last_value(F.col("payload"), declared["property"]))
-    kind = declared["value_type"]
-    allowed = F.coalesce(F.array_contains(declared["allowed_values"], text), F.lit(False))
-    rule = (
-        F.when(text.isNull(), F.when(declared["is_required"], "missing"))
+def _property_rule() -> Column:
+    """The rule that the payload breaks for the declared `property`, if any."""
+    text, kind = blank_to_null(member(F.col("property"))), F.col("value_type")
+    allowed = F.coalesce(F.array_contains("allowed_values", text), F.lit(False))
+    return (
+        F.when(text.isNull(), F.when(F.col("is_required") & F.col("keys").isNotNull(), "missing"))
         .when((kind == "numeric") & read_money(text).isNull(), "bad_type")
         .when((kind == "int") & read_integer(text).isNull(), "bad_type")
         .when((kind == "enum") & ~allowed, "bad_value")
     )
-    return _violation(rule, declared["property"])
 
 
-def _with_declarations(events: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the properties `declared` for each event's name. `events` may be a stream."""
-    declaration = F.struct("property", "value_type", "is_required", "allowed_values")
-    by_name = plan.groupBy("event_name").agg(F.collect_list(declaration).alias("declared"))
-    if fits_broadcast(plan):
-        return events.join(F.broadcast(by_name), "event_name", "left")
-    # A handful of names hold all events, so every name is treated as hot.
-    spread = events.withColumn("copy", F.pmod(F.hash("event_id"), F.lit(PLAN_COPIES)))
-    copies = by_name.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PLAN_COPIES - 1))))
-    return spread.join(copies, ["event_name", "copy"], "left").drop("copy")
+def _violation(rule: Column | str, key: Column | str) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(key).alias("property"))
 
 
-def with_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add each event's `violations`, an array of rule and property. Works on streams too.
+def tracking_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row per event, broken rule and property, with the event's time.
 
     Rules on the event: `name_style`, `unknown_event` and `not_object`. Rules on a property:
     `key_style`, `missing`, `bad_type` and `bad_value`. Undeclared keys only need to be snake case.
     """
-    payload, declared = F.col("payload"), F.col("declared")
-    of_event = F.array(
-        _violation(F.when(~is_snake_case(F.col("event_name")), "name_style")),
-        _violation(F.when(declared.isNull(), "unknown_event")),
-        _violation(F.when(payload.isNull(), "not_object")),
+    # An event meets each declaration of its name. The first one also answers for the whole event.
+    is_first = F.row_number().over(Window.partitionBy("event_name").orderBy("property")) == 1
+    declarations = plan.withColumn("is_first", is_first)
+    for_event = F.coalesce("is_first", F.lit(True))
+    members = with_members(events, F.col("properties")).select(
+        "event_id", "event_ts", "event_name", "keys", "values"
     )
-    of_keys = F.transform(
-        F.filter(F.map_keys(payload), lambda key: ~is_snake_case(key)),
-        lambda key: _violation(F.lit("key_style"), key),
+    event_rules, keys = labels_where(_event_rules()), F.coalesce("keys", F.array())
+    # Lambdas are interpreted and slow, so they only see the rows that this compiled filter keeps.
+    suspect = _property_rule().isNotNull() | (
+        for_event & ((F.size(event_rules) > 0) | ~are_snake_case(keys))
+    )
+    odd_keys = F.array_distinct(F.filter(keys, lambda key: ~is_snake_case(key)))
+    of_event = F.concat(
+        F.transform(event_rules, lambda rule: _violation(rule, "")),
+        F.transform(odd_keys, lambda key: _violation("key_style", key)),
+    )
+    of_property = F.array(_violation(_property_rule(), F.col("property")))
+    return (
+        lookup_join(members, declarations, "event_name")
+        .where(suspect)
+        .withColumn("found", F.when(for_event, F.concat(of_event, of_property)).otherwise(of_property))
+        .select("event_id", "event_ts", F.inline_outer("found"))
+        .where(F.col("rule").isNotNull())
     )
-    of_declared = F.when(payload.isNotNull(), F.transform(declared, _declared_property_violation))
-    candidates = F.flatten(F.array_compact(F.array(of_event, of_keys, of_declared)))
-    violations = F.array_distinct(F.filter(candidates, lambda found: found["rule"].isNotNull()))
-    parsed = with_object(events, "payload", F.col("properties"), TEXT_MAP)
-    return _with_declarations(parsed, plan).select(*events.columns, violations.alias("violations"))
-
-
-def tracking_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row per event, broken rule and property."""
-    # An inner explode would add a size filter that evaluates all rules a second time.
-    found = with_violations(events, plan).select("event_id", F.inline_outer("violations"))
-    return found.where(F.col("rule").isNotNull())
 
 
 def daily_violation_counts(events: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per day and rule: violations, events with one, and the first of them. Works on streams."""
-    rules = F.col("violations")["rule"]
+    """Per day and rule: the violations, the events that have one, and the first of those."""
     return (
-        with_violations(events, plan)
-        .withColumn("rule", F.explode_outer(F.array_distinct(rules)))
-        .where(F.col("rule").isNotNull())
+        tracking_violations(events, plan)
         .groupBy(utc_day("event_ts").alias("day"), "rule")
         .agg(
-            F.sum(F.size(rules) - F.size(F.array_remove(rules, F.col("rule")))).alias("violations"),
-            F.count("*").alias("events"),
+            F.count("*").alias("violations"),
+            F.count_distinct("event_id").alias("events"),
             F.min("event_ts").alias("first_seen_ts"),
         )
     )
@@ -94,16 +87,15 @@ def property_drift(events: DataFrame, plan: DataFrame) -> DataFrame:
     """Per event name and top-level key: how often it occurs, as which JSON types, and when."""
     # Parsed to text, "1" and 1 look alike. A mark at the start of every string keeps them apart.
     marked = F.regexp_replace("properties", JSON_STRING, f'"{STRING_MARK}$1"')
-    payload = F.col("payload")
     # The added null key counts every object, empty ones too, and is what coverage divides by.
-    keys = F.array_append(F.array_distinct(F.map_keys(payload)), F.lit(None).cast("string"))
+    keys = F.array_append(F.array_distinct("keys"), F.lit(None).cast("string"))
     first_character = F.col("first_character")
     is_string = first_character == STRING_MARK
     is_other = first_character.isin("t", "f", "[", "{")
     profile = (
-        with_object(events, "payload", marked, TEXT_MAP)
+        with_members(events, marked)
         .withColumn("key", F.explode(keys))
-        .withColumn("first_character", F.substring(last_value(payload, F.col("key")), 1, 1))
+        .withColumn("first_character", F.substring(member(F.col("key")), 1, 1))
         .groupBy("event_name", F.substr("key", F.lit(2)).alias("property"))
         .agg(
             F.count("*").alias("events"),

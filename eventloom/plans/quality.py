@@ -89,7 +89,7 @@ def check_expression(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which each event departs from the tracking plan."""
     plan = read_table(spark, data_dir, "tracking_plan")
-    return tracking.tracking_violations(read_events(spark, data_dir), plan)
+    return tracking.tracking_violations(read_events(spark, data_dir), plan).drop("event_ts")
 
 
 def property_drift(spark: SparkSession, data_dir: str) -> DataFrame:

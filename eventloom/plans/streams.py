@@ -13,7 +13,7 @@ from eventloom.plans.snapshot import AS_OF, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.inputs import read_events, read_table
 from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming import counters, ingest, ledgers
+from eventloom.streaming import activation, ingest, ledgers
 from eventloom.streaming.replay import replay_csv_lines, replay_rows
 
 Start = Callable[[Warehouse, DataFrame], StreamingQuery]
@@ -67,15 +67,14 @@ def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activation mart, kept from a stream of events."""
-    warehouse = _replay_events(spark, data_dir, counters.start_activation)
-    return counters.activation_table(warehouse).read()
+    warehouse = _replay_events(spark, data_dir, activation.start_activation)
+    return activation.activation_table(warehouse).read()
 
 
 def stream_tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of each broken tracking rule, kept from a stream of events."""
-    plan = read_table(spark, data_dir, "tracking_plan")
-    warehouse = _replay_events(spark, data_dir, partial(counters.start_violation_counts, plan=plan))
-    return counters.violation_table(warehouse).read()
+    live = ledgers.violation_counts(read_table(spark, data_dir, "tracking_plan"))
+    return live.table(_replay_events(spark, data_dir, live.start)).read()
 
 
 def stream_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:

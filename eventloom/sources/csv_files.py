@@ -7,18 +7,19 @@ as a folder of parts, each with its own header. The last number in the entry's n
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from eventloom.functions.formats import ISO_OUTPUT
-from eventloom.operators.joins import fits_broadcast
+from eventloom.operators.joins import fits_broadcast, stack
 from eventloom.schemas import EVENT_COLUMNS, EVENTS
 from eventloom.sources.files import Folder
 
 HEADER = ",".join(EVENT_COLUMNS)
 LAST_NUMBER = r"((?<==)-\d+|\d+)\D*\z"
+SPLIT = ["part", "split_start"]
 LINES_PER_PART = 1_000_000
 # Spark numbers part files with five digits; more files would no longer sort by name.
 MAX_EXPORT_FILES = 100_000
@@ -66,50 +67,66 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Turn stored positions into `line_no`: 1 for a header, and from 2 up for a file's records.
+def _headers() -> Column:
+    return (F.col("split_start") == 0).cast("int")
 
-    Only one row per input split is sorted, so a huge file is still numbered by many tasks.
+
+def split_offsets(lines: DataFrame) -> DataFrame:
+    """Per input split of the stored lines: its first position and the file's records before it.
+
+    Only these rows are sorted, so even a huge file is numbered by many tasks.
     """
-    split = ["part", "split_start"]
-    headers = (F.col("split_start") == 0).cast("int")
-    earlier = Window.partitionBy("file").orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
-    records_before = F.coalesce(F.sum(F.col("lines") - headers).over(earlier), F.lit(0))
-    splits = (
-        lines.groupBy("file", *split)
+    earlier = Window.partitionBy("file").orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    records_before = F.coalesce(F.sum(F.col("lines") - _headers()).over(earlier), F.lit(0))
+    return (
+        lines.groupBy("file", *SPLIT)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .select(*split, "first_position", records_before.alias("records_before"))
+        .select(*SPLIT, "first_position", records_before.alias("records_before"))
     )
-    index = F.col("position") - F.col("first_position") - headers
+
+
+def number_records(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn stored positions into `line_no`: 1 for a header, and from 2 up for a file's records."""
+    index = F.col("position") - F.col("first_position") - _headers()
     return (
-        lines.join(F.broadcast(splits) if fits_broadcast(splits) else splits, split)
+        lines.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, SPLIT)
         .withColumn("line_no", F.when(index < 0, 1).otherwise(F.col("records_before") + index + 2))
-        .drop(*split, "position", "first_position", "records_before")
+        .drop(*SPLIT, "position", "first_position", "records_before")
     )
 
 
-def unpack_lines(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write a table of CSV lines out as the files it stands for, into a new folder.
-
-    A line feed within a line is written as a carriage return. The line thus stays one record,
-    which is still refused for holding a line break.
-    """
+def _write_parts(lines: DataFrame, folder: str, lines_per_part: int) -> None:
     part = F.greatest(F.floor(F.col("line_no") / lines_per_part), F.lit(0))
     placed = lines.withColumn("part", F.format_string("%013d", part))
+    # Written as a carriage return, a line feed leaves the line one record that is still refused.
     records = placed.where(F.col("line_no") != 1).withColumn(
-        "line_text", F.translate("line_text", "\n", "\r")
+        "line_text", F.replace("line_text", F.lit("\n"), F.lit("\r"))
     )
     headers = placed.select("file_id", "part").distinct().withColumn("line_text", F.lit(HEADER))
     (
-        headers.unionByName(records, allowMissingColumns=True)
+        stack(headers, records)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy("file_id", "part")
-        .text(inbox, lineSep="\r\n")
+        .text(folder, lineSep="\r\n")
     )
 
 
+def unpack_lines(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write a table of CSV lines out as the files it stands for, named `file_id=<number>.csv`.
+
+    A file with more lines than one task should write becomes a folder of parts instead.
+    """
+    spark = lines.sparkSession
+    target, written = Folder(spark, inbox), Folder(spark, f"{inbox}/_writing-{uuid4().hex[:8]}")
+    _write_parts(lines, written.path, lines_per_part)
+    for name in written.names():
+        whole = Folder(spark, written.path_of(name))
+        first, *others = (Folder(spark, whole.path_of(part)) for part in whole.names())
+        target.move_in(whole.path if others else first.path_of(*first.names()), f"{name}.csv")
+
+
 def write_events_csv(events: DataFrame, exports: str) -> str:
     """Export events as CSV files that ascend in time by name, and return their folder.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from eventloom.operators.joins import single_row, stack
+from eventloom.operators.joins import no_rows, stack
 from eventloom.schemas import DELETED
 from eventloom.sources.files import Folder
 
@@ -96,9 +96,6 @@ class Table:
             ]
         )
 
-    def _empty(self) -> DataFrame:
-        return self._conformed(single_row(self.spark).limit(0), self.schema)
-
 
 class AppendTable(Table):
     """A table that only grows."""
@@ -118,7 +115,7 @@ class AppendTable(Table):
         if written:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             parts.append(reader.parquet(*written))
-        return stack(*parts).select(self.schema.names) if parts else self._empty()
+        return stack(*parts).select(self.schema.names) if parts else no_rows(self.spark, self.schema)
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The rows added after one version and up to another; by default all of them."""
@@ -181,7 +178,7 @@ class StateTable(Table):
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them, whatever is written later."""
         full, merges = self._current()
-        base = self._scan(full, self.schema) if full else self._empty()
+        base = self._scan(full, self.schema) if full else no_rows(self.spark, self.schema)
         if not merges:
             return base
         changes = stack(

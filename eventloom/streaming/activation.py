@@ -1,0 +1,42 @@
+"""The live activation mart. Its counts can only grow, so Spark's own state store keeps them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventloom.operators.marts import activation_steps, count_activation
+from eventloom.sources.tables import StateTable
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.runner import LIVE, start_batches
+
+SCHEMA = (
+    "event_day timestamp, variant string, users_opened bigint, users_signed_up bigint, "
+    "activation_rate double"
+)
+DEDUPLICATION_SALTS = 64
+
+
+def activation_table(warehouse: Warehouse) -> StateTable:
+    """Where a warehouse keeps the live activation mart."""
+    return warehouse.state_table(LIVE, "activation_daily", SCHEMA, ["event_day", "variant"])
+
+
+def start_activation(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep `activation_table` equal to the activation mart of all events so far.
+
+    Each batch emits the new totals of the rows it touched, and merging those twice does no harm.
+    """
+    # A streaming deduplication does not combine rows before its shuffle. A salted one in front
+    # thins out a shared account's events on many tasks.
+    steps = (
+        activation_steps(events)
+        .withColumn("salt", F.pmod(F.hash("event_id"), F.lit(DEDUPLICATION_SALTS)))
+        .select("event_day", "variant", "user_id", "event_name", "salt")
+        .dropDuplicates()
+    )
+    table, checkpoint = activation_table(warehouse), warehouse.stream_checkpoint("activation_daily")
+    return start_batches(
+        count_activation(steps), checkpoint, lambda totals, _: table.merge(totals), every, "update"
+    )

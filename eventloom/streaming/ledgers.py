@@ -5,11 +5,12 @@ These streams therefore condense each batch into an append-only ledger, and then
 that the new ledger rows cause into the table. Both steps can be repeated safely.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,14 +20,17 @@ from eventloom.functions.payload import with_properties
 from eventloom.jobs.refresh import catch_up
 from eventloom.operators import incremental
 from eventloom.operators.ingest import check_deliveries, first_deliveries
-from eventloom.operators.joins import stack, without_stored
+from eventloom.operators.joins import no_rows, stack, without_stored
 from eventloom.operators.journeys import visit_fragments
+from eventloom.operators.tracking import daily_violation_counts
 from eventloom.schemas import MONEY
 from eventloom.sources.tables import StateTable
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.runner import LIVE, STATE, start_batches
 from eventloom.vocabulary import CHECKOUT_STARTED, PURCHASE_COMPLETED
 
+Fold = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -47,7 +51,8 @@ class LiveTable:
     ) -> StreamingQuery:
         """Start or resume keeping the table current."""
         table = self.table(warehouse)
-        ledger = warehouse.append_table(STATE, self.name, self.condense(stream).schema)
+        remembered = self.condense(no_rows(warehouse.spark, stream.schema))
+        ledger = warehouse.append_table(STATE, self.name, remembered.schema)
 
         def apply(batch: DataFrame, token: str) -> None:
             ledger.append(self.condense(batch), token)
@@ -77,19 +82,26 @@ def _delivered_hours(feed: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
+    """The stored rows that `added` touches, with each measure folded over both."""
+    return (
+        stack(stored, added.withColumn("touched", F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.max("touched").alias("touched"), *[fold(n).alias(n) for n, fold in folds.items()])
+        .where("touched")
+    )
+
+
 def _event_mix_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
     added = without_stored(arrivals, history, "event_id").withColumns(
         {"events": F.lit(1), "late_events": F.col("is_late").cast("int")}
     )
-    return (
-        stack(stored, added)
-        .groupBy("hour", "event_name")
-        .agg(
-            *[F.sum(count).alias(count) for count in ("events", "late_events")],
-            F.count("event_id").alias("added"),
-        )
-        .where(F.col("added") > 0)
-    )
+    return _added_up(stored, added, ("hour", "event_name"), events=F.sum, late_events=F.sum)
+
+
+def _violation_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    folds = {"violations": F.sum, "events": F.sum, "first_seen_ts": F.min}
+    return _added_up(stored, arrivals, ("day", "rule"), **folds)
 
 
 # From a stream of events: the 24-hour conversion mart.
@@ -132,6 +144,17 @@ HOURLY_EVENT_MIX = LiveTable(
 )
 
 
+def violation_counts(plan: DataFrame) -> LiveTable:
+    """From a stream of events: daily counts of each rule of this tracking plan that was broken."""
+    return LiveTable(
+        "tracking_violations",
+        "day date, rule string, violations bigint, events bigint, first_seen_ts timestamp",
+        ("day", "rule"),
+        partial(daily_violation_counts, plan=plan),
+        _violation_changes,
+    )
+
+
 def abandoned_checkouts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The unanswered checkouts whose time to purchase had run out by `as_of`."""
     return UNANSWERED_CHECKOUTS.table(warehouse).read().where(F.col("expired_at") <= as_of)

@@ -4,6 +4,7 @@ The data arrives in several waves. The stream is started for each wave and stops
 it off, so every wave after the first resumes from nothing but saved state.
 """
 
+import re
 from collections.abc import Callable
 from math import ceil
 
@@ -28,8 +29,8 @@ def _new_folders(rows: DataFrame) -> tuple[Folder, Folder]:
 def _deliver(
     waiting: Folder, inbox: Folder, start: Callable[[], StreamingQuery], waves: int
 ) -> None:
-    """Move the entries, which are named `<column>=<number>`, into the inbox in ascending order."""
-    names = sorted(waiting.names(), key=lambda name: int(name.partition("=")[2]))
+    """Move the entries into the inbox in the order of the number in their names."""
+    names = sorted(waiting.names(), key=lambda name: int(re.search(r"-?\d+", name)[0]))
     per_wave = ceil(len(names) / waves)
     inbox.create()
     for wave in range(waves):

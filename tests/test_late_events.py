@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from eventloom.jobs import refresh
 from eventloom.schemas import EVENTS, FEED
 from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming import counters, ingest, ledgers
+from eventloom.streaming import activation, ingest, ledgers
 from eventloom.streaming.runner import watch_parquet
 from tests.support import at, deliveries, event, frame, stop_before_commit_of, tuples
 
@@ -83,10 +83,10 @@ def test_a_checkout_is_abandoned_once_expired_unless_a_purchase_turns_up(warehou
 
 
 def test_a_user_counts_once_across_batches_and_a_crash(warehouse, send):
-    send(counters.start_activation, [event("05 10:00", "u", "app_open")])
+    send(activation.start_activation, [event("05 10:00", "u", "app_open")])
     again = [event("05 09:00", user, "app_open") for user in ("u", "v")]
-    send(counters.start_activation, again, crash_at="live/activation_daily")
-    assert tuples(counters.activation_table(warehouse).read()) == [(at("05"), "control", 2, 0, 0.0)]
+    send(activation.start_activation, again, crash_at="live/activation_daily")
+    assert tuples(activation.activation_table(warehouse).read()) == [(at("05"), "control", 2, 0, 0.0)]
 
 
 @pytest.mark.parametrize("crash_at", ["raw/events", "raw/invalid_deliveries", "analytics/buyers"])
