@@ -82,7 +82,7 @@ def _decide(args: Namespace) -> None:
     """Judge the experiment from the published models."""
     warehouse = _warehouse(args)
     conversion, orders = (model.read(warehouse) for model in (build.CONVERSION, build.ORDERS))
-    verdict = write_decision(conversion, orders, warehouse.reports(args.run_id), args.as_of)
+    verdict = write_decision(warehouse, conversion, orders, args.run_id, args.as_of)
     print(decision_report(verdict.first(), args.as_of))
 
 
@@ -91,6 +91,11 @@ def _export(args: Namespace) -> None:
     print(write_events_csv(_warehouse(args).events.read(), args.exports))
 
 
+def _unused(args: Namespace) -> None:
+    """List the folders of replaced tables and unfinished writes. Nothing is removed."""
+    print(*_warehouse(args).unused_folders(), sep="\n")
+
+
 def _list(_args: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -138,6 +143,7 @@ def _parser() -> ArgumentParser:
     command(_monitor, "warehouse", timed, identified, monitored)
     command(_decide, "warehouse", timed, identified)
     command(_export, "warehouse exports")
+    command(_unused, "warehouse")
     command(_list)
     query = command(_query, "", timed)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -31,7 +31,7 @@ def total(values: Column | str) -> Column:
 
 def money_total(amounts: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, 0 if there is nothing to add."""
-    return total(amounts).cast(MONEY_TOTAL)
+    return total(amounts).try_cast(MONEY_TOTAL)
 
 
 def money_mean(amounts: Column | str) -> Column:

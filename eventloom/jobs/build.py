@@ -8,19 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.stats import total
 from eventloom.jobs.threads import run_together
 from eventloom.operators import marts, models
-from eventloom.operators.joins import stack
 from eventloom.operators.model_checks import model_checks
 from eventloom.operators.quality import quality_suite
 from eventloom.sources.tables import StateTable
-from eventloom.sources.warehouse import Warehouse
+from eventloom.sources.warehouse import ANALYTICS, OPS, STAGING, Warehouse
 from eventloom.vocabulary import FAIL
 
-STAGING = "staging"
-ANALYTICS = "analytics"
-
 
 @dataclass(frozen=True)
 class Model:
@@ -163,5 +160,5 @@ def build_models(warehouse: Warehouse, as_of: datetime) -> Build:
     """Publish every model, whatever the checks will say, then check them and keep the results."""
     published = publish_models(warehouse)
     results = quality_suite(published, model_checks(as_of))
-    table = warehouse.state_table("ops", "check_results", results.schema)
+    table = warehouse.state_table(OPS, "check_results", results.schema)
     return Build(published, table.replace(results))

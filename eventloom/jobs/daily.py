@@ -8,13 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
+from eventloom.frames import single_row
 from eventloom.jobs.build import CONVERSION, ORDERS, ChecksFailed, build_models, failed_checks
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.load import load_events_csv
 from eventloom.jobs.monitor import run_monitors
 from eventloom.jobs.reports import json_report
 from eventloom.jobs.threads import run_together
-from eventloom.operators.joins import single_row
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.sources.warehouse import Warehouse
 from eventloom.vocabulary import FAILED, RUNNING, SUCCESS
@@ -64,8 +64,8 @@ def _steps(warehouse: Warehouse, inbox: str, run: Run, gate: Gate, thresholds: T
     load = load_events_csv(warehouse, inbox, run.run_id)
     run.refused_files = load.refused_files
     run.rows_loaded, run.rows_inserted = load.rows_loaded, load.rows_inserted
-    store = warehouse.events.read().agg(F.count("*"), F.max("event_ts"))
-    run.stored_events, run.max_event_ts = store.first()
+    run.stored_events, newest = warehouse.events.read().agg(F.count("*"), F.max("event_ts")).first()
+    run.max_event_ts = newest.astimezone(UTC) if newest else None
 
     build = build_models(warehouse, run.as_of)
     failed = failed_checks(build.checks)
@@ -78,7 +78,7 @@ def _steps(warehouse: Warehouse, inbox: str, run: Run, gate: Gate, thresholds: T
     summary, verdict = run_together(
         warehouse.spark,
         lambda: run_monitors(warehouse, run.run_id, run.as_of, thresholds),
-        lambda: write_decision(conversion, orders, warehouse.reports(run.run_id), run.as_of).first(),
+        lambda: write_decision(warehouse, conversion, orders, run.run_id, run.as_of).first(),
     )
     run.alerts = len(summary.alerts)
     run.uplift, run.decision = verdict.uplift, verdict.decision

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 
 from eventloom.jobs.reports import decision_report
 from eventloom.operators.experiments import ship_decision
-from eventloom.sources.files import Folder
+from eventloom.sources.warehouse import ANALYTICS, Warehouse
 
 
 def write_decision(
-    conversion: DataFrame, orders: DataFrame, reports: Folder, as_of: datetime
+    warehouse: Warehouse, conversion: DataFrame, orders: DataFrame, run_id: str, as_of: datetime
 ) -> DataFrame:
-    """Compute the one row of `ship_decision`, write `ab_test_decision.md` and return the row.
-
-    The result is the very row that was reported; using it does not read the events again.
-    """
-    verdict = conversion.sparkSession.createDataFrame(ship_decision(conversion, orders).toArrow())
-    reports.write_text("ab_test_decision.md", decision_report(verdict.first(), as_of))
-    return verdict
+    """Publish the verdict as `analytics.ship_decision`, report it, and return it as stored."""
+    verdict = ship_decision(conversion, orders)
+    stored = warehouse.state_table(ANALYTICS, "ship_decision", verdict.schema).replace(verdict)
+    report = decision_report(stored.first(), as_of)
+    warehouse.reports(run_id).write_text("ab_test_decision.md", report)
+    return stored

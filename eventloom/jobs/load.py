@@ -94,7 +94,7 @@ def append_new_events(warehouse: Warehouse, feed: DataFrame, token: str | None =
 
         def insert() -> DataFrame:
             firsts = ingest.first_deliveries(checked)
-            return events.append(without_stored(firsts, events.read(), "event_id"), token)
+            return events.append(ingest.new_events(firsts, events.read()), token)
 
         def set_aside() -> None:
             rejected = ingest.invalid_deliveries(checked)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.jobs.build import ANALYTICS, CONVERSION, ORDERS, RETENTION, Model
+from eventloom.jobs.build import CONVERSION, ORDERS, RETENTION, Model
 from eventloom.operators import incremental, models
 from eventloom.operators.incremental import Changes
 from eventloom.sources.tables import AppendTable, StateTable
-from eventloom.sources.warehouse import Warehouse
+from eventloom.sources.warehouse import ANALYTICS, Warehouse
 
 
 def _buyers(orders: DataFrame) -> DataFrame:

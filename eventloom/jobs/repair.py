@@ -10,13 +10,13 @@ from eventloom.jobs.threads import run_together
 from eventloom.operators.model_checks import with_quarantine_reason
 from eventloom.operators.operations import remap_event_names
 from eventloom.schemas import EVENTS
-from eventloom.sources.warehouse import Warehouse
+from eventloom.sources.warehouse import RAW, Warehouse
 
 
 def correct_event_names(warehouse: Warehouse, name_fixes: DataFrame) -> DataFrame:
     """Write `raw.corrected_events`, the store with its wrong names fixed, and return it."""
     corrected = remap_event_names(warehouse.events.read(), name_fixes)
-    return warehouse.state_table("raw", "corrected_events", EVENTS).replace(corrected)
+    return warehouse.state_table(RAW, "corrected_events", EVENTS).replace(corrected)
 
 
 def quarantine_failing_events(warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +26,8 @@ def quarantine_failing_events(warehouse: Warehouse, as_of: datetime) -> tuple[Da
     """
     judged = with_quarantine_reason(warehouse.events.read(), as_of)
     is_kept = F.col("reason").isNull()
-    kept_table = warehouse.state_table("raw", "kept_events", EVENTS)
-    quarantine = warehouse.state_table("raw", "quarantined_events", f"{EVENTS}, reason string")
+    kept_table = warehouse.state_table(RAW, "kept_events", EVENTS)
+    quarantine = warehouse.state_table(RAW, "quarantined_events", f"{EVENTS}, reason string")
     kept, set_aside = run_together(
         warehouse.spark,
         lambda: kept_table.replace(judged.where(is_kept)),

@@ -38,7 +38,7 @@ def json_report(record: Any) -> str:
 
 def monitoring_report(summary: Row, as_of: datetime) -> str:
     """The row of `monitoring_summary` as Markdown."""
-    alerts = [f"- {alert.message} ({alert.alert_type}, {alert.severity})" for alert in summary.alerts]
+    alerts = [f"- {message} ({kind}, {severity})" for kind, severity, message in summary.alerts]
     freshness = [
         summary.status,
         _shown(summary.max_event_ts),
@@ -57,7 +57,9 @@ def monitoring_report(summary: Row, as_of: datetime) -> str:
     ]
     sections = {
         "Alerts": "\n".join(alerts) or "No alerts.",
-        "Freshness": _table(["Status", "Newest event", "Hours behind", "Hours allowed"], [freshness]),
+        "Freshness": _table(
+            ["Status", "Newest event", "Hours behind", "Hours allowed"], [freshness]
+        ),
         "Conversion against its baseline": _table(
             ["Arm", "Day", "Starters", "Rate", "Baseline", "Deviation", "z-score"], scores
         ),

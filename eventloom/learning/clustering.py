@@ -94,8 +94,8 @@ def behaviour_segments(events: DataFrame, k: int = 4) -> DataFrame:
 
     Users are clustered on ln(1 + count). The same events always give the same segments.
     """
-    counts = [F.count_if(named(name)).alias(count) for count, name in zip(COUNTS, FUNNEL, strict=True)]
-    users = staged(events.groupBy("user_id").agg(*counts), "user-activity")
+    activity = events.groupBy("user_id").agg(*[F.count_if(named(name)) for name in FUNNEL])
+    users = staged(activity.toDF("user_id", *COUNTS), "user-activity")
     with cached(users.groupBy(*COUNTS).agg(F.count("*").alias("users"))) as points:
         centres = _centres(points, k)
     return users.withColumn("segment", _nearest(centres) if len(centres) else F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.clock import DAY, HOUR, elapsed, follows_within, shifted, start_of, utc_day
-from eventloom.functions.labels import in_arm, named, variant_label
+from eventloom.functions.labels import in_arm, named, time_of, variant_label
 from eventloom.functions.payload import may_have, with_properties
 from eventloom.learning.classifier import fit_classifier
 from eventloom.operators.joins import hot_keys, salted_join
@@ -111,32 +111,49 @@ def return_model(events: DataFrame, first_day: date, last_day: date, days: int =
     return scored.select("user_id", "cohort_day", "label", "probability")
 
 
-def treatment_examples(events: DataFrame, experiment_key: str) -> DataFrame:
-    """Per user who stayed in one arm and checked out in it: their first checkout's outcome."""
-    checkout, purchase = named(CHECKOUT_STARTED), named(PURCHASE_COMPLETED)
-    anchors = (
+def _first_checkouts(events: DataFrame, experiment_key: str) -> DataFrame:
+    """The users who stayed in one arm and checked out in it, with that first time as `anchor`."""
+    arm = F.when(F.col(CONTROL), CONTROL).otherwise(TREATMENT)
+    return (
         events.where((F.col("experiment_key") == experiment_key) & in_arm())
         .groupBy("user_id")
         .agg(
-            *[F.bool_or(in_arm(arm)).alias(arm) for arm in ARMS],
-            F.min(F.when(checkout, F.col("event_ts"))).alias("anchor"),
+            *[F.bool_or(in_arm(name)).alias(name) for name in ARMS],
+            F.min(time_of(CHECKOUT_STARTED)).alias("anchor"),
         )
         .where((F.col(CONTROL) != F.col(TREATMENT)) & F.col("anchor").isNotNull())
-        .select("user_id", "anchor", F.when(F.col(CONTROL), CONTROL).otherwise(TREATMENT).alias("variant"))
+        .select("user_id", "anchor", arm.alias("variant"))
+    )
+
+
+def treatment_examples(events: DataFrame, experiment_key: str) -> DataFrame:
+    """Per user of an experiment: whether their first checkout led to a purchase, and features.
+
+    `device` is `platform` as a feature. It leaves out a purchase at the very instant of the
+    checkout, which would give the outcome away.
+    """
+    checkout, purchase = named(CHECKOUT_STARTED), named(PURCHASE_COMPLETED)
+    telling = events.where(checkout | purchase | may_have(events, "platform"))
+    telling = with_properties(telling, "platform", "cart_value").select(
+        "user_id", "event_ts", "event_name", "platform", "cart_value"
     )
-    telling = with_properties(
-        events.where(checkout | purchase | may_have(events, "platform")), "platform", "cart_value"
-    ).select("user_id", "event_ts", "event_name", "platform", "cart_value")
     ts, anchor = F.col("event_ts"), F.col("anchor")
+
+    def platform_on(rows: Column) -> Column:
+        return F.coalesce(F.max(F.when(rows, F.col("platform"))), F.lit(UNKNOWN))
+
     bought = purchase & follows_within(anchor, ts, PURCHASE_WINDOW)
+    anchors = _first_checkouts(events, experiment_key)
     return (
         salted_join(telling, anchors, "user_id", "inner", hot_keys(events, "user_id"))
         .groupBy("user_id", "variant")
         .agg(
-            F.coalesce(F.max(F.when(ts <= anchor, F.col("platform"))), F.lit(UNKNOWN)).alias("platform"),
+            platform_on(ts <= anchor).alias("platform"),
             F.bool_or(bought).cast("int").alias("label"),
+            platform_on((ts <= anchor) & ~bought).alias("device"),
             F.max(F.when(checkout & (ts == anchor), F.col("cart_value"))).alias("cart_value"),
         )
+        .withColumns(_cart_features())
     )
 
 
@@ -144,13 +161,12 @@ def treatment_effect_model(events: DataFrame, experiment_key: str) -> DataFrame:
     """Each user's predicted chance to buy under either arm; the difference is their `effect`."""
 
     def under(arm: Column, users: DataFrame) -> DataFrame:
-        return users.withColumns({"arm": arm, "platform_arm": F.concat_ws(":", "platform", arm)})
+        return users.withColumns({"arm": arm, "device_arm": F.concat_ws(":", "device", arm)})
 
-    cart = _cart_features()
-    users = staged(treatment_examples(events, experiment_key).withColumns(cart), "experiment-users")
-    features = ("platform", "arm", "platform_arm", *cart)
+    users = staged(treatment_examples(events, experiment_key), "experiment-users")
+    features = ("device", "arm", "device_arm", *_cart_features())
     model = fit_classifier(under(F.col("variant"), users), features)
     for arm in ARMS:
         users = model.score(under(F.lit(arm), users), f"p_{arm}")
-    effect = (F.col("p_treatment") - F.col("p_control")).alias("effect")
-    return users.select("user_id", "variant", "platform", "label", "p_control", "p_treatment", effect)
+    chances = users.select("user_id", "variant", "platform", "label", "p_control", "p_treatment")
+    return chances.withColumn("effect", F.col("p_treatment") - F.col("p_control"))

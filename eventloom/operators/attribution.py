@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.labels import named
-from eventloom.operators.joins import hot_keys, salted_join, stack
+from eventloom.operators.joins import hot_keys, salted_join
 from eventloom.operators.journeys import first_purchases, timeline_of
 from eventloom.operators.timeline import with_previous
 from eventloom.sources.scratch import cached
@@ -87,7 +88,8 @@ def channel_removal_effect(events: DataFrame, named_channels: int = 10) -> DataF
     counts the steps of all paths. The chain they define has a dozen states, whatever the data.
     """
     with cached(_path_opens(events)) as opens:
-        by_frequency = opens.dropna().groupBy("referrer").count().orderBy(F.desc("count"), "referrer")
+        counts = opens.where(F.col("referrer").isNotNull()).groupBy("referrer").count()
+        by_frequency = counts.orderBy(F.desc("count"), "referrer")
         frequent = [row.referrer for row in by_frequency.take(named_channels)]
         channel = F.when(F.col("referrer").isin(frequent), F.col("referrer")).otherwise(OTHER)
         transitions = _transitions(opens.withColumn("channel", channel)).collect()

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import DAY, utc_day
 from eventloom.functions.labels import in_arm
 from eventloom.functions.stats import (
@@ -24,7 +25,6 @@ from eventloom.functions.stats import (
     ratio,
     total,
 )
-from eventloom.operators.joins import stack
 from eventloom.operators.marts import checkout_starters, conversion_daily
 from eventloom.operators.models import fct_orders
 from eventloom.operators.segments import count_by_segment

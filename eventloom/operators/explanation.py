@@ -111,10 +111,9 @@ def _effects(before: Column, after: Column) -> list[Column]:
     """
 
     def filled(own: Column, other: Column) -> list[Column]:
-        return [
-            F.coalesce(own[index], F.lit(0.0) if cause == "traffic_mix" else other[index], F.lit(0.0))
-            for index, cause in enumerate(CAUSES)
-        ]
+        stand_ins = {cause: other[index] for index, cause in enumerate(CAUSES)}
+        stand_ins["traffic_mix"] = F.lit(0.0)
+        return [F.coalesce(own[at], stand_ins[cause], F.lit(0)) for at, cause in enumerate(CAUSES)]
 
     old, new = filled(before, after), filled(after, before)
     return [
@@ -123,6 +122,28 @@ def _effects(before: Column, after: Column) -> list[Column]:
     ]
 
 
+def _daily_effects(channel_days: DataFrame) -> DataFrame:
+    """Per day: its revenue, the previous day's, their variance, and one column for each cause."""
+    # Each row serves as its own day's `after` and as the next day's `before`.
+    is_before = F.col("age") == 1
+    paired = (
+        channel_days.withColumns({"factors": F.array(*_factors()), "age": F.explode(F.lit([0, 1]))})
+        .groupBy(F.date_add("day", "age").alias("day"), "channel")
+        .agg(
+            F.max(F.when(is_before, F.col("factors"))).alias("before"),
+            F.max(F.when(~is_before, F.col("factors"))).alias("after"),
+            total(F.when(~is_before, F.col("revenue"))).alias("revenue"),
+            total(F.when(is_before, F.col("revenue"))).alias("previous_revenue"),
+            F.sum("variance").alias("variance"),
+        )
+    )
+    effects = zip(CAUSES, _effects(F.col("before"), F.col("after")), strict=True)
+    return paired.groupBy("day").agg(
+        *[F.sum(name).alias(name) for name in ("revenue", "previous_revenue", "variance")],
+        *[F.sum(effect).alias(cause) for cause, effect in effects],
+    )
+
+
 def kpi_change_explanation(
     events: DataFrame, as_of: datetime, days: int = 7, z: float = Z_95
 ) -> DataFrame:
@@ -134,40 +155,26 @@ def kpi_change_explanation(
     """
     today = day_of(as_of)
     first_day = today - days * DAY
-    recent = since(events, start_of(first_day) - DAY).where(F.col("event_ts") < start_of(today) + DAY)
-    # Each row serves as its own day's `after` and as the next day's `before`.
-    sides = (
-        _channel_days(recent)
-        .withColumns({"factors": F.array(*_factors()), "age": F.explode(F.lit([0, 1]))})
-        .withColumn("day", F.date_add("day", "age"))
-        .where(F.col("day").between(first_day, today))
-    )
-    is_before = F.col("age") == 1
-    paired = sides.groupBy("day", "channel").agg(
-        F.max(F.when(is_before, F.col("factors"))).alias("before"),
-        F.max(F.when(~is_before, F.col("factors"))).alias("after"),
-        total(F.when(~is_before, F.col("revenue"))).alias("revenue"),
-        total(F.when(is_before, F.col("revenue"))).alias("previous_revenue"),
-        F.sum("variance").alias("variance"),
-    )
-    effects = zip(CAUSES, _effects(F.col("before"), F.col("after")), strict=True)
-    daily = paired.groupBy("day").agg(
-        *[F.sum(name).alias(name) for name in ("revenue", "previous_revenue", "variance")],
-        *[F.sum(effect).alias(cause) for cause, effect in effects],
-    )
+    recent = since(events, start_of(first_day - DAY))
     change = F.col("revenue") - F.col("previous_revenue")
     z_score = ratio(change, F.sqrt("variance"))
+    is_complete = F.col("day") < today
+    verdict = (
+        F.when(~is_complete | (ratio("lost_events", change) >= 0.5), DATA_ISSUE)
+        .when(F.abs(z_score) >= z, REAL)
+        .otherwise(NOISE)
+    )
     findings = {
         "revenue_change": change,
         "z_score": z_score,
-        "day_is_complete": F.col("day") < today,
-        "verdict": F.when((F.col("day") == today) | (ratio("lost_events", change) >= 0.5), DATA_ISSUE)
-        .when(F.abs(z_score) >= z, REAL)
-        .otherwise(NOISE),
+        "day_is_complete": is_complete,
+        "verdict": verdict,
     }
     largest_first = Window.partitionBy("day").orderBy(magnitude(F.col("effect")).desc(), "cause")
     return (
-        daily.withColumns(findings)
+        _daily_effects(_channel_days(recent))
+        .where(F.col("day").between(first_day, today))
+        .withColumns(findings)
         .unpivot(["day", "revenue", "previous_revenue", *findings], list(CAUSES), "cause", "effect")
         .withColumn("rank", F.row_number().over(largest_first))
     )

@@ -33,13 +33,15 @@ def _large_star(links: DataFrame, hubs: Sequence) -> DataFrame:
 def _small_star(links: DataFrame, hubs: Sequence) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("peer") == F.col("smallest"), F.col("node")).otherwise(F.col("peer"))
-    return _with_smallest_peer(links, hubs).select(moved.alias("node"), F.col("smallest").alias("peer"))
+    return _with_smallest_peer(links, hubs).select(moved, "smallest").toDF("node", "peer")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    neighbours = _both_ways(links).groupBy("node").agg(
-        F.min("peer").alias("smallest"), F.count("*").alias("degree")
+    neighbours = (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.min("peer").alias("smallest"), F.count("*").alias("degree"))
     )
     return neighbours.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 

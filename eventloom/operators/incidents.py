@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import single_row, stack
 from eventloom.functions.clock import (
     DAY,
     HOUR,
@@ -17,7 +18,6 @@ from eventloom.functions.clock import (
     utc_hour,
 )
 from eventloom.functions.labels import named
-from eventloom.operators.joins import single_row, stack
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS
 from eventloom.operators.periods import since
 from eventloom.vocabulary import EVENT_NAMES, PURCHASE_COMPLETED

@@ -13,9 +13,10 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import shifted, utc_day
-from eventloom.functions.labels import named, variant_label
-from eventloom.operators.joins import lookup_join, stack
+from eventloom.functions.labels import named
+from eventloom.operators.joins import lookup_join
 from eventloom.operators.journeys import (
     PURCHASE_WINDOW,
     VISIT_GAP,
@@ -76,9 +77,7 @@ def conversion_milestones(events: DataFrame) -> DataFrame:
     """The few events that decide conversion: each user's first checkout and purchase of a day."""
     return (
         _steps(events, CHECKOUT_STARTED, PURCHASE_COMPLETED)
-        .groupBy(
-            "user_id", "event_name", variant_label().alias("variant"), utc_day("event_ts").alias("day")
-        )
+        .groupBy("user_id", "event_name", "variant", utc_day("event_ts").alias("day"))
         .agg(F.min("event_ts").alias("event_ts"))
         .drop("day")
     )
@@ -151,7 +150,8 @@ def _differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Da
 
 def _within_reach(reach: DataFrame, rows: DataFrame, time: str) -> DataFrame:
     """The rows of the users in `reach`, from each user's `since` on."""
-    return lookup_join(rows, reach, "user_id", "inner").where(F.col(time) >= F.col("since")).drop("since")
+    of_those_users = lookup_join(rows, reach, "user_id", "inner")
+    return of_those_users.where(F.col(time) >= F.col("since")).drop("since")
 
 
 def unanswered_checkout_changes(

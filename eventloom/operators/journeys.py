@@ -89,6 +89,27 @@ def double_fired_events(events: DataFrame, within: timedelta = SECOND) -> DataFr
     )
 
 
+def _funnel_report(progress: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Count the users of each variant by the `depth` they reached."""
+    users = [F.count_if(F.col("depth") > index) for index in range(len(steps))]
+    previous = [F.lit(0), *users]
+    report = [
+        F.struct(
+            F.lit(index + 1).alias("step"),
+            F.lit(name).alias("event_name"),
+            users[index].alias("users"),
+            ratio(users[index], previous[index]).alias("rate_from_previous"),
+            ratio(users[index], users[0]).alias("rate_from_start"),
+        )
+        for index, name in enumerate(steps)
+    ]
+    return (
+        progress.groupBy("variant")
+        .agg(F.array(*report).alias("report"))
+        .select("variant", F.inline("report"))
+    )
+
+
 def ordered_funnel(
     events: DataFrame, steps: Sequence[str] = FUNNEL, horizon: timedelta = 7 * DAY
 ) -> DataFrame:
@@ -117,22 +138,7 @@ def ordered_funnel(
             .agg(F.min(F.when(in_turn & in_time, F.col("event_ts"))).alias("reached_at"))
             .withColumn("depth", F.col("depth") + F.col("reached_at").isNotNull().cast("int"))
         )
-    users = [F.count_if(F.col("depth") > index) for index in range(len(steps))]
-    report = [
-        F.struct(
-            F.lit(index + 1).alias("step"),
-            F.lit(name).alias("event_name"),
-            users[index].alias("users"),
-            ratio(users[index], users[index - 1] if index else F.lit(0)).alias("rate_from_previous"),
-            ratio(users[index], users[0]).alias("rate_from_start"),
-        )
-        for index, name in enumerate(steps)
-    ]
-    return (
-        progress.groupBy("variant")
-        .agg(F.array(*report).alias("report"))
-        .select("variant", F.inline("report"))
-    )
+    return _funnel_report(progress, steps)
 
 
 def with_next_purchase(

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import DAY, HOUR, day_of, follows_within, start_of, utc_day
 from eventloom.functions.labels import in_arm, named, time_of, variant_label
 from eventloom.functions.payload import with_properties
 from eventloom.functions.stats import magnitude, money_total, ratio, total
-from eventloom.operators.joins import stack
 from eventloom.operators.marts import CONVERSION_HOURS
 from eventloom.operators.models import is_order
 from eventloom.operators.periods import since
@@ -32,7 +32,8 @@ def kpi_history(events: DataFrame, first_day: date | None = None) -> DataFrame:
     first purchase keeps a later checkout from converting.
     """
     if first_day:
-        events = events.where((F.col("event_ts") >= start_of(first_day)) | named(PURCHASE_COMPLETED))
+        is_recent = F.col("event_ts") >= start_of(first_day)
+        events = events.where(is_recent | named(PURCHASE_COMPLETED))
     first_purchase = F.min("purchase_ts").over(Window.partitionBy("user_id"))
     converted = follows_within("checkout_ts", first_purchase, CONVERSION_HOURS * HOUR)
     user_days = (
@@ -179,7 +180,7 @@ def yesterday_pulse(events: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def kpi_change_drilldown(events: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
-    """Per recent day: volumes, the funnel stage that moved more, and the segment that moved most."""
+    """Per recent day: volumes, and the funnel stage and the segment that moved most."""
     first_day = _days_before(as_of, days)
     stages = ("exposure_to_checkout", "checkout_to_purchase")
     entry_move, purchase_move = (magnitude(F.col(f"{stage}_change_pp")) for stage in stages)

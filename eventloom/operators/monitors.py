@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import DAY, HOUR, elapsed, utc_day
 from eventloom.functions.formats import to_json_text
 from eventloom.functions.labels import in_arm
 from eventloom.functions.stats import magnitude, population_deviation, ratio
-from eventloom.operators.joins import stack
 from eventloom.vocabulary import FAIL, PASS
 
 HIGH = "high"

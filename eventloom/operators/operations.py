@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import DAY, HOUR, SECOND, elapsed, micros, micros_between, utc_day
 from eventloom.functions.stats import total
-from eventloom.operators.joins import lookup_join, stack
+from eventloom.operators.joins import lookup_join
 from eventloom.operators.monitors import HIGH
 from eventloom.operators.percentiles import exact_percentiles
 from eventloom.vocabulary import SUCCESS
@@ -33,13 +34,14 @@ def feed_lateness(feed: DataFrame, percents: Sequence[int] = (50, 99)) -> DataFr
         F.count_if(delay > micros(HOUR)).alias("over_1h"),
         F.count_if(delay > micros(DAY)).alias("over_24h"),
         F.count_distinct(past_day).alias("past_days_touched"),
-        F.max(delay).alias("longest"),
+        F.max(delay).alias("max"),
     )
+    delays = [*[f"p{percent}" for percent in percents], "max"]
     percentiles = exact_percentiles(deliveries, "received_day", "delay", percents)
-    return counts.join(percentiles, "received_day").select(
-        *counts.drop("longest").columns,
-        *[(F.col(f"p{percent}") / micros(SECOND)).alias(f"p{percent}_seconds") for percent in percents],
-        (F.col("longest") / micros(SECOND)).alias("max_seconds"),
+    return (
+        counts.join(percentiles, "received_day")
+        .withColumns({f"{name}_seconds": F.col(name) / micros(SECOND) for name in delays})
+        .drop(*delays)
     )
 
 
@@ -99,7 +101,7 @@ def remap_event_names(events: DataFrame, name_fixes: DataFrame) -> DataFrame:
 
 
 def renaming_effect(original: DataFrame, corrected: DataFrame, name_fixes: DataFrame) -> DataFrame:
-    """Per day and name: the events before and after `remap_event_names`, and those renamed to it."""
+    """Per day and name: the events before and after the fixes, and those renamed to it."""
     keys = (utc_day("event_ts").alias("day"), "event_name")
     before = original.groupBy(*keys).agg(F.count("*").alias("events_before"))
     after = corrected.groupBy(*keys).agg(F.count("*").alias("events_after"))

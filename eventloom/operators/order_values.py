@@ -40,10 +40,8 @@ def _poisson_draw(*seeds: str) -> Column:
     """A Poisson(1) number that depends on the seeds alone, so that a retried task agrees."""
     uniform = F.xxhash64(*seeds) / float(2**64) + 0.5
     chances = (math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
-    draw = F
-    for draws, at_most in enumerate(accumulate(chances)):
-        draw = draw.when(uniform < at_most, draws)
-    return draw.otherwise(MAX_DRAWS)
+    cases = [F.when(uniform < at_most, draws) for draws, at_most in enumerate(accumulate(chances))]
+    return F.coalesce(*cases, F.lit(MAX_DRAWS))
 
 
 def _weighted_aov(arm: str) -> Column:
@@ -80,10 +78,11 @@ def bootstrap_aov_guardrail(
         .agg(F.count("*").alias("buyers"), F.round(relative, 12).alias("change"))
     )
     resampled = F.when(~observed, change)
+    breaches = F.round(resampled, COMPARED_DECIMALS) < -tolerance
     estimates = {
         "ci_low": F.percentile(resampled, 0.025),
         "ci_high": F.percentile(resampled, 0.975),
-        "breach_probability": F.avg((F.round(resampled, COMPARED_DECIMALS) < -tolerance).cast("int")),
+        "breach_probability": F.avg(breaches.cast("int")),
     }
     aov_change = F.max(F.when(observed, change))
     return changes.agg(
@@ -117,7 +116,8 @@ def _trim_bars(bars: DataFrame, deviations: int) -> DataFrame:
             int(upper) * LIMB**2 + 2 * int(mixed) * LIMB + int(lower)
             for upper, mixed, lower in zip(bar["upper"], bar["mixed"], bar["lower"], strict=True)
         )
-        moments = [[0, *accumulate(map(int, part))] for part in (bar["orders"], bar["sum"], squares)]
+        sums = map(int, bar["sum"])
+        moments = [[0, *accumulate(part)] for part in (bar["orders"], sums, squares)]
         least, greatest = bar["least"], bar["greatest"]
         first, end, rounds = 0, len(least), bar["rounds"][0]
         while True:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.clock import DAY, micros, micros_between, utc_day
 from eventloom.functions.labels import named
-from eventloom.functions.payload import having_property, may_have, with_properties
+from eventloom.functions.payload import having_property, with_properties
 from eventloom.functions.stats import money_total, ratio
 from eventloom.operators.joins import lookup_join
 from eventloom.operators.models import order_events
@@ -28,7 +28,11 @@ def _reach(events: DataFrame, *keys: str) -> DataFrame:
 
     Flags per user give the three distinct counts without shuffling each event three times.
     """
-    steps = {"viewers": PRODUCT_VIEW, "starters": CHECKOUT_STARTED, "purchasers": PURCHASE_COMPLETED}
+    steps = {
+        "viewers": PRODUCT_VIEW,
+        "starters": CHECKOUT_STARTED,
+        "purchasers": PURCHASE_COMPLETED,
+    }
     return (
         events.groupBy(*keys, "user_id")
         .agg(
@@ -107,9 +111,8 @@ def promo_campaign_attribution(
     touched = as_of_join(orders, touches, "user_id", "touch").withColumn(
         "utm_campaign", F.when(in_time, touch["utm_campaign"])
     )
-    periods = campaign_map.groupBy("utm_campaign").agg(
-        F.collect_list(F.struct("valid_from", "mapping_id", "valid_to", "promo_id")).alias("periods")
-    )
+    period = F.struct("valid_from", "mapping_id", "valid_to", "promo_id")
+    periods = campaign_map.groupBy("utm_campaign").agg(F.collect_list(period).alias("periods"))
     tag, mapped = F.col("tag"), F.col("mapped")
     return (
         lookup_join(touched, periods, "utm_campaign")

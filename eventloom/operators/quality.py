@@ -10,9 +10,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
-from eventloom.operators.joins import salted_join, stack
+from eventloom.operators.joins import salted_join
 from eventloom.vocabulary import FAIL, PASS
 
 

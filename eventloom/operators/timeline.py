@@ -10,8 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack
 from eventloom.functions.clock import slot
-from eventloom.operators.joins import stack
 
 SLICE = timedelta(minutes=10)
 

@@ -61,10 +61,11 @@ def tracking_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
         F.transform(odd_keys, lambda key: _violation("key_style", key)),
     )
     of_property = F.array(_violation(_property_rule(), F.col("property")))
+    found = F.when(for_event, F.concat(of_event, of_property)).otherwise(of_property)
     return (
         lookup_join(members, declarations, "event_name")
         .where(suspect)
-        .withColumn("found", F.when(for_event, F.concat(of_event, of_property)).otherwise(of_property))
+        .withColumn("found", found)
         .select("event_id", "event_ts", F.inline_outer("found"))
         .where(F.col("rule").isNotNull())
     )

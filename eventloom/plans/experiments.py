@@ -1,22 +1,22 @@
 """Queries that judge experiments."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.jobs.decide import write_decision
 from eventloom.operators import experiments, exposure, order_values, sketches
 from eventloom.plans.models import conversion_daily, fct_orders
-from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT
-from eventloom.sources.files import Folder
+from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT, working_warehouse
 from eventloom.sources.inputs import read_events
-from eventloom.sources.scratch import scratch_path
 
 
 def ship_decision(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the treatment ships, by its conversion uplift and the order-value guardrail."""
     conversion, orders = conversion_daily(spark, data_dir), fct_orders(spark, data_dir)
-    return write_decision(conversion, orders, Folder(spark, scratch_path(spark, "reports")), as_of)
+    warehouse = working_warehouse(spark, data_dir)
+    return write_decision(warehouse, conversion, orders, str(uuid4()), as_of)
 
 
 def variant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack_labelled
 from eventloom.functions.clock import DAY
 from eventloom.jobs.monitor import run_monitors
 from eventloom.jobs.refresh import refresh_conversion
 from eventloom.operators import incidents, monitors, operations
-from eventloom.operators.joins import stack_labelled
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS
 from eventloom.plans.models import conversion_daily
 from eventloom.plans.snapshot import AS_OF, working_warehouse
@@ -25,6 +25,16 @@ RUNS = {
     "default": (timedelta(0), DEFAULT_THRESHOLDS),
     "sensitive": (3 * DAY, SENSITIVE_THRESHOLDS),
 }
+ALERT_COLUMNS = (
+    "subject",
+    "alert_id",
+    "run_id",
+    "created_at",
+    "alert_type",
+    "severity",
+    "measure",
+    "message",
+)
 
 
 def _findings(spark: SparkSession, data_dir: str, as_of: datetime) -> dict[str, monitors.Findings]:
@@ -88,9 +98,7 @@ def monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     run_ids = {name: str(uuid4()) for name in RUNS}
     for name, (delay, thresholds) in RUNS.items():
         run_monitors(warehouse, run_ids[name], as_of + delay, thresholds)
-    history = monitors.with_alert_subject(warehouse.alerts.read()).select(
-        "subject", "alert_id", "run_id", "created_at", "alert_type", "severity", "measure", "message"
-    )
+    history = monitors.with_alert_subject(warehouse.alerts.read()).select(*ALERT_COLUMNS)
     alerts = {name: history.where(F.col("run_id") == run_id) for name, run_id in run_ids.items()}
     return stack_labelled("run_name", alerts)
 

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack_labelled
 from eventloom.jobs.build import check_events, unpublished_models
 from eventloom.operators import journeys, quality, sketches, tracking
-from eventloom.operators.joins import stack_labelled
 from eventloom.operators.model_checks import model_checks
 from eventloom.plans.models import fct_orders, stg_users
 from eventloom.plans.snapshot import AS_OF

@@ -1,6 +1,10 @@
 -- uses: checkout_starters
 WITH arms AS (SELECT * FROM checkout_starters WHERE variant IN ('control', 'treatment'))
-SELECT * EXCLUDE (p, q, margin), q - p AS uplift, q - p - margin AS ci_low, q - p + margin AS ci_high
+SELECT
+    * EXCLUDE (p, q, margin),
+    q - p AS uplift,
+    q - p - margin AS ci_low,
+    q - p + margin AS ci_high
 FROM (
     SELECT
         d.day,

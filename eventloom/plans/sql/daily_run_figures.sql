@@ -7,7 +7,8 @@ WITH runs AS (
 ),
 findings AS (
     SELECT
-        (SELECT count(*) FROM raised_alerts_over_loaded_events WHERE run_name = 'default') AS alerts,
+        (SELECT count(*) FROM raised_alerts_over_loaded_events WHERE run_name = 'default')
+            AS alerts,
         uplift,
         decision
     FROM ship_decision_over_loaded_events

@@ -5,7 +5,9 @@ WITH touched AS (
     FROM order_events AS o
     LEFT JOIN (FROM typed_events WHERE event_name = 'app_open' AND utm_campaign IS NOT NULL) AS t
         ON t.user_id = o.user_id AND t.event_ts BETWEEN o.event_ts - INTERVAL 7 DAY AND o.event_ts
-    QUALIFY row_number() OVER (PARTITION BY o.event_id ORDER BY t.event_ts DESC, t.event_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY o.event_id ORDER BY t.event_ts DESC, t.event_id DESC
+    ) = 1
 )
 SELECT
     t.event_id,
@@ -21,4 +23,6 @@ LEFT JOIN campaign_map AS m
     ON m.utm_campaign = t.utm_campaign
     AND m.valid_from <= t.touched_at
     AND coalesce(m.valid_to, 'infinity') > t.touched_at
-QUALIFY row_number() OVER (PARTITION BY t.event_id ORDER BY m.valid_from DESC, m.mapping_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY t.event_id ORDER BY m.valid_from DESC, m.mapping_id DESC
+) = 1

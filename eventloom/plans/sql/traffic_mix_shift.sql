@@ -8,8 +8,10 @@ FROM (
     SELECT
         dimension,
         segment,
-        count(earlier) / nullif(sum(count(earlier)) OVER (PARTITION BY dimension), 0) AS share_before,
-        count(later) / nullif(sum(count(later)) OVER (PARTITION BY dimension), 0) AS share_after,
+        count(earlier) / nullif(sum(count(earlier)) OVER (PARTITION BY dimension), 0)
+            AS share_before,
+        count(later) / nullif(sum(count(later)) OVER (PARTITION BY dimension), 0)
+            AS share_after,
         avg(earlier) AS rate_before,
         avg(later) AS rate_after
     FROM (

@@ -6,8 +6,10 @@ SELECT
     sum(users_purchased) / nullif(sum(users_started_checkout), 0) AS conversion,
     max(checkout_to_purchase_rate_24h) FILTER (variant = 'control') AS control_conversion,
     max(checkout_to_purchase_rate_24h) FILTER (variant = 'treatment') AS treatment_conversion,
-    (SELECT conversion_change_pp FROM kpi_day_over_day WHERE scope = 'overall' AND day = '2025-06-28')
-        AS conversion_change_pp,
+    (
+        SELECT conversion_change_pp FROM kpi_day_over_day
+        WHERE scope = 'overall' AND day = '2025-06-28'
+    ) AS conversion_change_pp,
     (
         coalesce(sum(revenue), 0)
         - (SELECT coalesce(sum(revenue), 0) FROM kpi_history WHERE day = '2025-06-27')

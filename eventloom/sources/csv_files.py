@@ -5,6 +5,7 @@ as a folder of parts, each with its own header. The last number in the entry's n
 `file_id`, which sets the order of loading.
 """
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from eventloom.frames import stack
 from eventloom.functions.formats import ISO_OUTPUT
-from eventloom.operators.joins import fits_broadcast, stack
+from eventloom.operators.joins import fits_broadcast
 from eventloom.schemas import EVENT_COLUMNS, EVENTS
 from eventloom.sources.files import Folder
 
@@ -150,8 +152,8 @@ def write_events_csv(events: DataFrame, exports: str) -> str:
 
 
 def _export_numbers(folder: Folder) -> list[int]:
-    numbers = (name.removeprefix("export-") for name in folder.names() if name.startswith("export-"))
-    return [int(number) for number in numbers if number.isdigit()]
+    matches = (re.fullmatch(r"export-(\d+)", name) for name in folder.names())
+    return [int(match[1]) for match in matches if match]
 
 
 def current_export(spark: SparkSession, exports: str) -> str:

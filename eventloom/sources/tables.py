@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from eventloom.operators.joins import no_rows, stack
+from eventloom.frames import conformed, no_rows, stack
 from eventloom.schemas import DELETED
 from eventloom.sources.files import Folder
 
@@ -65,6 +65,18 @@ class Table:
         self._known = known + [Commit(**json.loads(self._log.read_text(name))) for name in unread]
         return self._known
 
+    def current_commits(self) -> list[Commit]:
+        """The last commit that replaced the table, if there is one, and all since."""
+        commits = self.commits()
+        replacements = [index for index, commit in enumerate(commits) if commit.replaces]
+        return commits[max(replacements, default=0) :]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and of unfinished writes, running ones included."""
+        needed = {commit.folder for commit in self.current_commits()}
+        folder = Folder(self.spark, self.path)
+        return [folder.path_of(name) for name in folder.names() if name not in needed]
+
     def attach(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
         if self.commits():
@@ -84,18 +96,6 @@ class Table:
         self._record(version, commit)
         return commit
 
-    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """The rows with exactly the columns of the schema; missing ones are null."""
-        present = set(rows.columns)
-        return rows.select(
-            [
-                (F.col(field.name) if field.name in present else F.lit(None))
-                .cast(field.dataType)
-                .alias(field.name)
-                for field in schema
-            ]
-        )
-
 
 class AppendTable(Table):
     """A table that only grows."""
@@ -106,6 +106,8 @@ class AppendTable(Table):
         return rows
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            return no_rows(self.spark, self.schema)
         attached = [commit.folder for commit in commits if commit.attached]
         written = [f"{self.path}/{commit.folder}" for commit in commits if not commit.attached]
         parts = [
@@ -115,7 +117,7 @@ class AppendTable(Table):
         if written:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             parts.append(reader.parquet(*written))
-        return stack(*parts).select(self.schema.names) if parts else no_rows(self.spark, self.schema)
+        return stack(*parts).select(self.schema.names)
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The rows added after one version and up to another; by default all of them."""
@@ -133,7 +135,7 @@ class AppendTable(Table):
         earlier = [commit for commit in self.commits() if token and commit.token == token]
         if earlier:
             return self._scan(earlier)
-        rows = self._conformed(self._with_partition_columns(rows), self.schema)
+        rows = conformed(self._with_partition_columns(rows), self.schema)
         if self.partition_by:
             # Few files for a quiet partition, many tasks for a busy one.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -164,21 +166,16 @@ class StateTable(Table):
         commits = self.commits()
         return commits[-1].source_version if commits else 0
 
-    def _current(self) -> tuple[Commit | None, list[Commit]]:
-        """The last full copy and the merges since."""
-        full, merges = None, []
-        for commit in self.commits():
-            full, merges = (commit, []) if commit.replaces else (full, [*merges, commit])
-        return full, merges
-
     def _scan(self, commit: Commit, schema: StructType) -> DataFrame:
         folder = commit.folder if commit.attached else f"{self.path}/{commit.folder}"
         return self.spark.read.schema(schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them, whatever is written later."""
-        full, merges = self._current()
-        base = self._scan(full, self.schema) if full else no_rows(self.spark, self.schema)
+        current = self.current_commits()
+        merges = [commit for commit in current if not commit.replaces]
+        full_copy = [self._scan(commit, self.schema) for commit in current if commit.replaces]
+        base = full_copy[0] if full_copy else no_rows(self.spark, self.schema)
         if not merges:
             return base
         changes = stack(
@@ -195,13 +192,13 @@ class StateTable(Table):
     def replace(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Replace all rows and return them as stored."""
         commit = Commit(replaces=True, source_version=source_version)
-        return self._scan(self._write(self._conformed(rows, self.schema), commit), self.schema)
+        return self._scan(self._write(conformed(rows, self.schema), commit), self.schema)
 
     def merge(self, changes: DataFrame, source_version: int = 0) -> None:
-        """Insert or update rows by their non-null key; a row with `DELETED` true removes its key."""
+        """Insert or update rows by their non-null key; a row marked `DELETED` removes its key."""
         if not self.keys:
             raise ValueError(f"a table without keys can only be replaced: {self.path}")
-        rows = self._conformed(changes, self._change_schema).fillna({DELETED: False})
+        rows = conformed(changes, self._change_schema).fillna({DELETED: False})
         self._write(rows, Commit(source_version=source_version))
-        if len(self._current()[1]) >= MAX_PENDING_MERGES:
+        if len(self.current_commits()) > MAX_PENDING_MERGES:
             self.replace(self.read(), source_version)

@@ -9,10 +9,22 @@ from pyspark.sql.types import StructType
 from eventloom import schemas
 from eventloom.functions.clock import utc_day
 from eventloom.sources.files import Folder
-from eventloom.sources.tables import AppendTable, StateTable
+from eventloom.sources.tables import AppendTable, StateTable, Table
+
+# The layers: events as they came, views on them, facts and marts, the platform's own records,
+# the tables that streams keep, and what those streams remember.
+RAW = "raw"
+STAGING = "staging"
+ANALYTICS = "analytics"
+OPS = "ops"
+LIVE = "live"
+STATE = "state"
+STORED_LAYERS = (RAW, ANALYTICS, OPS, LIVE, STATE)
 
 # Beside the event: the CSV file or the feed delivery that brought it, and its UTC day.
-STORED_EVENTS = f"{schemas.EVENTS}, file string, file_id bigint, delivery_id bigint, event_date date"
+STORED_EVENTS = (
+    f"{schemas.EVENTS}, file string, file_id bigint, delivery_id bigint, event_date date"
+)
 INVALID_DELIVERIES = f"{schemas.FEED}, reason string"
 REFUSED_LINES = (
     "load_id string, file string, file_id bigint, line_no bigint, rule string, event_id string"
@@ -33,7 +45,7 @@ class EventStore(AppendTable):
 
 
 class Warehouse:
-    """Tables addressed by layer (raw, analytics, ops) and name. Each appears with its first write.
+    """Tables addressed by layer and name. Each appears with its first write.
 
     All state is in the folder, so a new instance carries on where a crashed process stopped.
     `before_commit` is handed to every table.
@@ -57,6 +69,13 @@ class Warehouse:
         path = f"{self.root}/{layer}/{name}"
         return StateTable(self.spark, path, schema, keys, self._before_commit)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table needs. They can be removed while no job is running."""
+        layers = [Folder(self.spark, f"{self.root}/{layer}") for layer in STORED_LAYERS]
+        paths = [layer.path_of(name) for layer in layers for name in layer.names()]
+        tables = [Table(self.spark, path, StructType()) for path in paths]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def reports(self, run_id: str) -> Folder:
         """The folder for one run's reports."""
         return Folder(self.spark, f"{self.root}/reports/{run_id}")
@@ -68,29 +87,30 @@ class Warehouse:
     @cached_property
     def events(self) -> EventStore:
         """Every event, once."""
-        return EventStore(self.spark, f"{self.root}/raw/events", STORED_EVENTS, self._before_commit)
+        path = f"{self.root}/{RAW}/events"
+        return EventStore(self.spark, path, STORED_EVENTS, self._before_commit)
 
     @cached_property
     def invalid_deliveries(self) -> AppendTable:
         """Feed deliveries that could not be stored, with the reason."""
-        return self.append_table("raw", "invalid_deliveries", INVALID_DELIVERIES)
+        return self.append_table(RAW, "invalid_deliveries", INVALID_DELIVERIES)
 
     @cached_property
     def refused_lines(self) -> AppendTable:
         """Why CSV files were refused: one row per line and broken rule."""
-        return self.append_table("ops", "refused_lines", REFUSED_LINES)
+        return self.append_table(OPS, "refused_lines", REFUSED_LINES)
 
     @cached_property
     def load_audit(self) -> AppendTable:
         """One row per load and CSV file."""
-        return self.append_table("ops", "load_audit", LOAD_AUDIT)
+        return self.append_table(OPS, "load_audit", LOAD_AUDIT)
 
     @cached_property
     def alerts(self) -> AppendTable:
         """The alert history."""
-        return self.append_table("ops", "alert_log", schemas.ALERT_LOG)
+        return self.append_table(OPS, "alert_log", schemas.ALERT_LOG)
 
     @cached_property
     def runs(self) -> StateTable:
         """The history of the daily job."""
-        return self.state_table("ops", "run_log", schemas.RUN_LOG, keys=["run_id"])
+        return self.state_table(OPS, "run_log", schemas.RUN_LOG, keys=["run_id"])

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.operators.marts import activation_steps, count_activation
 from eventloom.sources.tables import StateTable
-from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming.runner import LIVE, start_batches
+from eventloom.sources.warehouse import LIVE, Warehouse
+from eventloom.streaming.runner import start_batches
 
 SCHEMA = (
     "event_day timestamp, variant string, users_opened bigint, users_signed_up bigint, "

@@ -14,19 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventloom.frames import no_rows, stack
 from eventloom.functions.clock import HOUR, micros, micros_between, utc_hour
 from eventloom.functions.labels import named
 from eventloom.functions.payload import with_properties
 from eventloom.jobs.refresh import catch_up
 from eventloom.operators import incremental
 from eventloom.operators.ingest import check_deliveries, first_deliveries
-from eventloom.operators.joins import no_rows, stack, without_stored
+from eventloom.operators.joins import without_stored
 from eventloom.operators.journeys import visit_fragments
 from eventloom.operators.tracking import daily_violation_counts
 from eventloom.schemas import MONEY
 from eventloom.sources.tables import StateTable
-from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming.runner import LIVE, STATE, start_batches
+from eventloom.sources.warehouse import LIVE, STATE, Warehouse
+from eventloom.streaming.runner import start_batches
 from eventloom.vocabulary import CHECKOUT_STARTED, PURCHASE_COMPLETED
 
 Fold = Callable[[str], Column]

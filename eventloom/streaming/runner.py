@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-# The warehouse layer for tables that streams keep, and the one for their working state.
-LIVE = "live"
-STATE = "state"
-
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""

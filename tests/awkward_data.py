@@ -173,8 +173,9 @@ class _Maker:
             for line_no, text in enumerate([HEADER, *lines], 1)
         ]
 
-    def maybe_instant(self) -> datetime | None:
-        return None if self.chance(0.2) else self.instant()
+    def campaign_period(self, number: int) -> tuple:
+        campaign, start = self.pick(["spring", "summer"]), self.instant(number % 12)
+        return number, campaign, f"P{number}", start, None if self.chance(0.2) else self.instant()
 
     def runs(self) -> list[dict]:
         return [
@@ -212,10 +213,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             ("add_to_cart", "add_to_cart"),
             ("never_sent", "app_open"),
         ],
-        "campaign_map": [
-            (n, make.pick(["spring", "summer"]), f"P{n}", make.instant(n % 12), make.maybe_instant())
-            for n in range(40)
-        ],
+        "campaign_map": [make.campaign_period(number) for number in range(40)],
         "run_log": make.runs(),
         "alert_log": [
             {

@@ -75,7 +75,8 @@ def test_a_job_that_was_killed_twice_ends_as_an_undisturbed_one(spark, warehouse
     for model in build.MODELS:
         published = build.read_model(warehouse, model.layer, model.name)
         assert_same_rows(published, model.of_events(frame(spark, EVENTS)))
-    earlier_runs, earlier_alerts = (read_table(spark, shop_data, n) for n in ("run_log", "alert_log"))
+    earlier_runs = read_table(spark, shop_data, "run_log")
+    earlier_alerts = read_table(spark, shop_data, "alert_log")
     assert earlier_runs.exceptAll(warehouse.runs.read()).isEmpty()
     new_runs = warehouse.runs.read().exceptAll(earlier_runs)
     assert tuples(new_runs, "status") == [("RUNNING",), ("RUNNING",), ("SUCCESS",)]
@@ -99,6 +100,8 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, inbox, tmp_path, caps
     assert printed("backfill", tmp_path / "feed") == "1 events added\n"
     assert "**DO_NOT_SHIP**" in printed("decide")
     assert "export-000001" in printed("export", tmp_path / "exports")
+    (first_verdict,) = printed("unused").split()
+    assert "analytics/ship_decision/batch=000001" in first_verdict
 
 
 def test_queries_can_be_listed_and_run(spark, shop_data, tmp_path, capsys):

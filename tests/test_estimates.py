@@ -14,12 +14,10 @@ from pytest import approx
 from eventloom.functions.clock import DAY
 from eventloom.operators import attribution, order_values, sketches
 from eventloom.plans import diagnostics, experiments, models, quality
-from tests.support import assert_same_rows, event, frame, only, records, stated, tuples
+from tests.support import assert_same_rows, event, frame, only, stated, tuples
 
 ARMS = ("control", "treatment")
-PRICED = (
-    "SELECT * FROM result WHERE revenue IS NOT NULL AND variant IN ('control', 'treatment')"
-)
+PRICED = "SELECT * FROM result WHERE revenue IS NOT NULL AND variant IN ('control', 'treatment')"
 ORDERS = "experiment_key string, variant string, user_id string, revenue decimal(18,6)"
 
 
@@ -102,8 +100,9 @@ def test_the_bootstrap_agrees_with_drawing_buyers_and_is_repeatable(spark, shop_
     for order in stated("fct_orders", shop_data, PRICED):
         totals[order["user_id"]][ARMS.index(order["variant"])] += (float(order["revenue"]), 1)
     buyers = np.array([totals[user] for user in sorted(totals)])
-    draws = np.random.default_rng(0).multinomial(len(buyers), [1 / len(buyers)] * len(buyers), 20_000)
-    sums = np.tensordot(np.vstack([np.ones(len(buyers)), draws]), buyers, 1)
+    once_each = np.ones(len(buyers))
+    draws = np.random.default_rng(0).multinomial(len(buyers), once_each / len(buyers), 20_000)
+    sums = np.tensordot(np.vstack([once_each, draws]), buyers, 1)
     values = sums[..., 0] / sums[..., 1]
     observed, *changes = values[:, 1] / values[:, 0] - 1
 
@@ -159,7 +158,7 @@ def test_trimming_is_exact_on_limits_within_bars_and_at_extreme_amounts(spark):
         "many steps": ["0"] * 12 + [str(4**power) for power in range(19)],
     }
     groups = {key: [Decimal(text) for text in texts] for key, texts in groups.items()}
-    orders = [(key, "control", "u", amount) for key, amounts in groups.items() for amount in amounts]
+    orders = [(key, "control", "u", amount) for key in groups for amount in groups[key]]
     assert_same_rows(
         order_values.trimmed_aov(frame(spark, orders, ORDERS)),
         [trimmed_by_hand(key, "control", amounts) for key, amounts in groups.items()],
@@ -197,7 +196,7 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, data):
         for _ in range(3000):
             worth = {**chance, True: 1, removed: 0}
             chance = {
-                source: sum(n * worth.get(target, 0) for target, n in onward.items()) / onward.total()
+                source: sum(n * worth.get(to, 0) for to, n in onward.items()) / onward.total()
                 for source, onward in steps.items()
             }
         return chance.get(None)

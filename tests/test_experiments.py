@@ -85,7 +85,7 @@ def test_a_larger_share_moves_nobody_out_of_treatment(spark):
 
 def test_an_uneven_split_is_a_mismatch(spark):
     arms = ["control"] * 60 + ["treatment"] * 20
-    events = frame(spark, [event("01 10:00", f"u{n}", "app_open", arm) for n, arm in enumerate(arms)])
+    events = frame(spark, [event("01", f"u{n}", "app_open", arm) for n, arm in enumerate(arms)])
     check = only(exposure.sample_ratio_check(exposure.experiment_exposures(events)))
     assert (check["chi_square"], check["mismatch"]) == (20.0, True)
 

@@ -22,7 +22,8 @@ def shop_day(day, search=480, social=480, checkout_every=1, price=50, silent_hou
             if number // 24 % checkout_every == 0:
                 rows.append(event(when, user, "checkout_started"))
                 if channel == "search" and hour not in silent_hours:
-                    rows.append(event(when, user, "purchase_completed", order_id=user, revenue=price))
+                    order = {"order_id": user, "revenue": price}
+                    rows.append(event(when, user, "purchase_completed", **order))
     return rows
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import clock, formats
 from eventloom.functions.payload import with_properties
 from eventloom.operators.models import STAGED_PROPERTIES, stg_events
-from tests.support import assert_same_rows, at, event, frame, records
+from tests.support import assert_same_rows, at, event, frame, records, tuples
 
 
 def applied(spark, reader, texts):
@@ -84,7 +84,9 @@ def test_money_keeps_all_eighteen_digits_and_rounds_half_up(spark):
         '"1e-999999999"': None,
         "true": None,
     }
-    payloads = {f'{{"revenue":{text}}}': value and Decimal(value) for text, value in expected.items()}
+    payloads = {
+        f'{{"revenue":{text}}}': value and Decimal(value) for text, value in expected.items()
+    }
     assert property_of(spark, "revenue", payloads) == payloads
 
 
@@ -133,6 +135,6 @@ def test_snake_case(spark):
 
 def test_days_and_hours_are_utc_also_before_the_epoch(spark):
     rows = frame(spark, [(datetime(1969, 12, 31, 23, 59, 59, 999999, UTC),)], "ts timestamp")
-    assert records(rows.select(clock.utc_day("ts").alias("d"), clock.utc_hour("ts").alias("h"))) == [
-        {"d": date(1969, 12, 31), "h": datetime(1969, 12, 31, 23, tzinfo=UTC)}
+    assert tuples(rows, clock.utc_day("ts"), clock.utc_hour("ts")) == [
+        (date(1969, 12, 31), datetime(1969, 12, 31, 23, tzinfo=UTC))
     ]

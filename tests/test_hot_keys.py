@@ -52,7 +52,8 @@ def test_only_keys_that_would_burden_a_task_are_hot(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     per_key = frame(spark, [(7, "a"), (7, "b"), (5000, "c"), (None, "d")], "key long, tag string")
-    assert_same_rows(joins.salted_join(skewed, per_key, "key", how), skewed.join(per_key, "key", how))
+    salted = joins.salted_join(skewed, per_key, "key", how)
+    assert_same_rows(salted, skewed.join(per_key, "key", how))
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):

@@ -58,13 +58,15 @@ def test_a_late_first_purchase_withdraws_a_streamed_conversion(warehouse, send):
         return tuples(live.table(warehouse).read(), "users_started_checkout", "users_purchased_24h")
 
     assert converted(event("05 11:00", "u", "purchase_completed")) == []
-    assert converted(event("05 10:00", "u", "checkout_started"), "live/conversion_daily") == [(1, 1)]
+    checkout = event("05 10:00", "u", "checkout_started")
+    assert converted(checkout, crash_at="live/conversion_daily") == [(1, 1)]
     assert converted(event("01 10:00", "u", "purchase_completed")) == [(1, 0)]
 
 
 def test_a_late_event_joins_two_visits(warehouse, send):
     live = ledgers.VISITS
-    send(live.start, [event(f"05 {hour}:00", "u", "app_open", session_id=hour) for hour in ("10", "11")])
+    hours = ("10", "11")
+    send(live.start, [event(f"05 {hour}:00", "u", "app_open", session_id=hour) for hour in hours])
     assert live.table(warehouse).read().count() == 2
     send(live.start, [event("05 10:30", "u", "purchase_completed", session_id="10")])
     assert tuples(live.table(warehouse).read()) == [("u", at("05 10:00"), at("05 11:00"), 3, 2, 1)]
@@ -86,7 +88,8 @@ def test_a_user_counts_once_across_batches_and_a_crash(warehouse, send):
     send(activation.start_activation, [event("05 10:00", "u", "app_open")])
     again = [event("05 09:00", user, "app_open") for user in ("u", "v")]
     send(activation.start_activation, again, crash_at="live/activation_daily")
-    assert tuples(activation.activation_table(warehouse).read()) == [(at("05"), "control", 2, 0, 0.0)]
+    mart = activation.activation_table(warehouse).read()
+    assert tuples(mart) == [(at("05"), "control", 2, 0, 0.0)]
 
 
 @pytest.mark.parametrize("crash_at", ["raw/events", "raw/invalid_deliveries", "analytics/buyers"])
@@ -110,9 +113,10 @@ def test_a_stream_can_keep_running(spark, warehouse, tmp_path):
     inbox = tmp_path / "arrivals"
     inbox.mkdir()
     live = ledgers.CONVERSION
-    query = live.start(warehouse, watch_parquet(spark, str(inbox), EVENTS), every="100 milliseconds")
+    frame(spark, [event("05 10:00", "u", "checkout_started")]).write.parquet(str(tmp_path / "a"))
+    stream = watch_parquet(spark, str(inbox), EVENTS)
+    query = live.start(warehouse, stream, every="100 milliseconds")
     try:
-        frame(spark, [event("05 10:00", "u", "checkout_started")]).write.parquet(str(tmp_path / "a"))
         (tmp_path / "a").rename(inbox / "a")
         query.processAllAvailable()
         query.processAllAvailable()

@@ -133,7 +133,8 @@ def test_predicted_effects_match_each_platforms_observed_one(spark, large_shop_d
 
 
 def scatter(points, segments):
-    return sum(points[segments == s].var(axis=0).sum() * (segments == s).sum() for s in set(segments))
+    groups = (points[segments == segment] for segment in set(segments))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 def plain_k_means(points, seed):

@@ -13,6 +13,10 @@ from tests.support import frame, tuples
 SCHEMA = "key int, value string"
 
 
+def files_of(table):
+    return [file.replace("file://", "file:") for file in table.read().inputFiles()]
+
+
 def refuse(_path):
     raise OSError("stopped before the commit")
 
@@ -45,6 +49,8 @@ def test_an_interrupted_write_stays_invisible(spark, tmp_path):
     reader = table.read()
     table.replace(frame(spark, [(2, "new")], SCHEMA))
     assert (tuples(reader), tuples(table.read())) == ([(1, "old")], [(2, "new")])
+    assert len(table.unused_folders()) == 2
+    assert not any(file.startswith(tuple(table.unused_folders())) for file in files_of(table))
 
 
 def test_the_later_of_two_overlapping_writers_fails(spark, tmp_path):
