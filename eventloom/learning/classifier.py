@@ -13,8 +13,9 @@ from eventloom.sources.scratch import cached
 
 # Text features are hashed, so the model's size does not depend on what devices send.
 HASHED_FEATURES = 1024
-# The ridge penalty weighs as much as this many examples. It fades as the data grows.
-PRIOR_EXAMPLES = 10.0
+# The ridge penalty is a normal prior with this deviation on each weight. Features are not
+# standardised for it, so a rare value gets little weight until it has the examples to earn more.
+PRIOR_DEVIATION = 0.4
 MIN_PROBABILITY = 1e-4
 
 
@@ -48,7 +49,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
             regression = LogisticRegression(
                 featuresCol="_features",
                 probabilityCol="_probabilities",
-                regParam=PRIOR_EXAMPLES / count,
+                regParam=1 / (PRIOR_DEVIATION**2 * count),
+                standardization=False,
                 tol=1e-5,
             ).fit(hasher.transform(training))
     return Classifier(hasher, regression, (positives + 1) / (count + 2))

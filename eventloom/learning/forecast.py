@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.clock import DAY, HOUR, slot, start_of, utc_day
@@ -12,7 +12,41 @@ from eventloom.operators.incidents import filled_hours
 from eventloom.vocabulary import EVENT_NAMES
 
 # In the current level, each day counts this much of the day after it.
-LEVEL_DECAY = 0.7
+LEVEL_DECAY = 0.6
+# Growth or decline is carried forward at no more than this rate per day.
+MAX_DAILY_GROWTH = 0.03
+
+
+def _overall(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy())
+
+
+def _with_day_factor(grid: DataFrame) -> DataFrame:
+    """Add how busy each day is by its weekday and by long-run growth, as `factor`.
+
+    A weekday is compared with the week around it, so growth is not taken for a weekly pattern.
+    """
+    offset, past, usual = F.col("offset"), F.col("past"), F.col("usual")
+    trading_since = _overall(F.min(F.when(past > 0, offset)))
+    week_around = F.avg(past).over(Window.orderBy("offset").rangeBetween(-3, 3))
+    weekday = Window.partitionBy(F.pmod(offset, F.lit(7)))
+    weekly = ratio(F.avg(F.when(usual.isNotNull(), past)).over(weekday), F.avg(usual).over(weekday))
+    slope = F.coalesce(_overall(F.regr_slope(F.log(usual), offset)), F.lit(0.0))
+    growth = F.least(F.greatest(slope, F.lit(-MAX_DAILY_GROWTH)), F.lit(MAX_DAILY_GROWTH))
+    return grid.withColumn(
+        "usual", F.when(offset.between(trading_since + 3, -4), week_around)
+    ).withColumn("factor", F.coalesce(weekly, F.lit(1.0)) * F.exp(growth * offset))
+
+
+def _expected(cells_per_day: int) -> Column:
+    offset, past, factor = F.col("offset"), F.col("past"), F.col("factor")
+    recency = F.when(offset < 0, F.pow(F.lit(LEVEL_DECAY), -offset))
+    level = ratio(_overall(F.sum(recency * past)), _overall(F.sum(recency * factor)))
+    hour_share, name_share = (
+        ratio(F.sum(past).over(Window.partitionBy(part)), _overall(F.sum(past)))
+        for part in (F.pmod(slot("hour", HOUR), F.lit(24)), "event_name")
+    )
+    return F.coalesce(cells_per_day * level * factor * hour_share * name_share, F.lit(0.0))
 
 
 def hourly_volume_forecast(
@@ -24,44 +58,18 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Per name and hour from `first_day` on: the actual `events` and those `expected` beforehand.
 
-    The forecast is the current daily level, times the weekday's factor, the hour's share of a day
-    and the name's share of all events. A weekday's factor compares it with the week around it, so
-    that growth is not mistaken for a weekly pattern.
-
-    Events are counted once. The windows then work on a grid of names and hours of fixed size.
+    The forecast is the current daily level, times the day's factor, the hour's share of a day and
+    the name's share of all events. Events are counted once; the windows then work on a grid of
+    names and hours whose size the arguments fix.
     """
     start = start_of(first_day)
-    offset, past = F.col("offset"), F.col("past")
-    grid = (
-        filled_hours(events, names, start - history_days * DAY, start + days * DAY)
-        .withColumn("offset", F.datediff(utc_day("hour"), F.lit(first_day)))
-        .withColumn("past", F.when(offset < 0, F.col("events")))
-    )
-    everything = Window.partitionBy()
-    weekday = Window.partitionBy(F.pmod(offset, F.lit(7)))
-    hour_of_day = Window.partitionBy(F.pmod(slot("hour", HOUR), F.lit(24)))
-    by_day = Window.orderBy("offset")
-
-    trading_since = F.min(F.when(past > 0, offset)).over(everything)
-    week_around = F.sum(past).over(by_day.rangeBetween(-3, 3)) / 7
-    grid = grid.withColumn("usual", F.when(offset.between(trading_since + 3, -4), week_around))
-
-    compared = F.when(F.col("usual").isNotNull(), past)
-    cells_per_day = 24 * len(names)
-    factor = ratio(F.avg(compared).over(weekday) * cells_per_day, F.avg("usual").over(weekday))
-    grid = grid.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
-
-    recency = F.when(offset < 0, F.pow(F.lit(LEVEL_DECAY), -offset))
-    level = cells_per_day * ratio(
-        F.sum(recency * past).over(everything), F.sum(recency * F.col("factor")).over(everything)
-    )
-    hour_share, name_share = (
-        ratio(F.sum(past).over(part), F.sum(past).over(everything))
-        for part in (hour_of_day, Window.partitionBy("event_name"))
+    offset = F.datediff(utc_day("hour"), F.lit(first_day))
+    grid = filled_hours(events, names, start - history_days * DAY, start + days * DAY).withColumns(
+        {"offset": offset, "past": F.when(offset < 0, F.col("events"))}
     )
-    expected = F.coalesce(level * F.col("factor") * hour_share * name_share, F.lit(0.0))
     return (
-        grid.withColumn("expected", expected)
-        .where(offset >= 0)
+        _with_day_factor(grid)
+        .withColumn("expected", _expected(24 * len(names)))
+        .where(F.col("offset") >= 0)
         .select("event_name", "hour", "events", "expected")
     )
