@@ -20,10 +20,10 @@ def _name_based_uuid(*parts: str) -> Column:
 
 def append_alerts(alerts: DataFrame, run_id: str, as_of: datetime, history: AppendTable) -> None:
     """Stamp a run's alerts and add them to the history, unless it has alerts of that run."""
-    stamped = alerts.withColumns({"run_id": F.lit(run_id), "created_at": F.lit(as_of)})
-    earlier = history.read().where(F.col("run_id") == run_id)
-    fresh = stamped.join(earlier, "run_id", "left_anti")
-    history.append(fresh.withColumn("alert_id", _name_based_uuid("run_id", "subject")), run_id)
+    if history.read().where(F.col("run_id") == run_id).isEmpty():
+        stamped = alerts.withColumns({"run_id": F.lit(run_id), "created_at": F.lit(as_of)})
+        identified = stamped.withColumn("alert_id", _name_based_uuid("run_id", "subject"))
+        history.append(identified, token=run_id)
 
 
 def run_monitors(

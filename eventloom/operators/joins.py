@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Key = str | Sequence[str]
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_HASHED_ROW = 32
 
@@ -21,11 +23,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that are too frequent for one task, from a fixed-size sketch."""
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(rows: DataFrame, key: Key) -> list[int]:
+    """The hashes of the keys, null included, that are too frequent for one task.
+
+    They come from a fixed-size sketch, in a job that reads the key and shuffles no rows.
+    """
     most = round(1 / HOT_SHARE)
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(10 * most))
-    row_count, candidates = rows.where(F.col(key).isNotNull()).agg(F.count("*"), frequent).first()
+    hashed = F.xxhash64(*_columns(key))
+    frequent = F.call_function("approx_top_k", hashed, F.lit(most), F.lit(10 * most))
+    row_count, candidates = rows.agg(F.count("*"), frequent).first()
     threshold = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
     return sorted(value for value, occurrences in candidates if occurrences >= threshold)
 
@@ -35,19 +45,23 @@ def _salts(rows: DataFrame) -> int:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame, per_key: DataFrame, key: Key, how: str = "inner", hot: list[int] | None = None
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key, spreading each hot key over all tasks.
 
-    Only hot keys and null are salted, so the other side hardly grows. The salt is a hash of the
-    row, which gives a retried task the same output. Pass `hot` to reuse keys found before.
+    Only hot keys are salted, so the other side hardly grows. The salt is a hash of the row and of
+    its partition's number: exact copies spread too, and a retried task gives the same output.
+    Pass `hot` to reuse `hot_keys` found before. In a right join, a hot key also appears once for
+    each salt that it has no row under.
     """
+    columns = _columns(key)
     hot = hot_keys(rows, key) if hot is None else hot
-    is_hot = F.col(key).isNull() | F.col(key).isin(list(hot))
-    salts = F.when(is_hot, _salts(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    if not hot:
+        return rows.join(per_key, columns, how)
+    salts = F.when(F.xxhash64(*columns).isin(hot), _salts(rows)).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*columns, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:

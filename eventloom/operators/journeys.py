@@ -61,8 +61,7 @@ def double_fired_events(events: DataFrame, within: timedelta = SECOND) -> DataFr
     """Events that repeat the one before them, in user, session, name and payload, `within` time.
 
     Only a digest of those four is shuffled. Time is cut into stretches, and an event near the end
-    of one is also sent to the next, so that no stretch needs another. A burst of copies with one
-    timestamp is split further by the first characters of their ids.
+    of one is also sent to the next, so that no stretch needs another.
     """
     stretch = 60 * within
     content = F.to_json(F.array("user_id", "session_id", "event_name", "properties"))
@@ -73,13 +72,8 @@ def double_fired_events(events: DataFrame, within: timedelta = SECOND) -> DataFr
         "event_id",
         "event_name",
     ).withColumn("stretch", F.explode(F.sequence(own, reached)))
-    chained = with_previous(
-        marks,
-        keys=["content", "stretch"],
-        value=F.struct("event_ts", "event_id"),
-        name="previous",
-        slices=[F.col("event_ts"), F.substring("event_id", 1, 3)],
-    )
+    position = F.struct("event_ts", "event_id")
+    chained = with_previous(marks, ["content", "stretch"], position, "previous", brief=True)
     gap = micros_between("previous.event_ts", "event_ts")
     return chained.where((F.col("stretch") == own) & (gap <= micros(within))).select(
         "event_id",

@@ -2,6 +2,7 @@
 
 A window partitioned by user would hand a shared account's whole history to one task. Here each key
 is cut into slices that are ordered in parallel, and only one row per slice meets the other slices.
+Events that share an instant are folded or split before that, so a burst of copies is no burden.
 """
 
 from collections.abc import Sequence
@@ -12,27 +13,18 @@ from pyspark.sql import functions as F
 
 from eventloom.frames import stack
 from eventloom.functions.clock import slot
+from eventloom.operators.joins import hot_keys, salted_join
 
 SLICE = timedelta(minutes=10)
 
 
-def as_of_join(
-    probes: DataFrame, targets: DataFrame, key: str, name: str, forward: bool = False
-) -> DataFrame:
-    """Give each probe the nearest target with its key, as the struct column `name`.
-
-    That is the latest target at or before the probe's `event_ts` and, on equal times, the one with
-    the greatest `event_id`. With `forward` it is the earliest at or after it, with the smallest id.
-    The struct holds all columns of the target but the key, and is null if there is none.
-    """
+def _sweep(probes: DataFrame, matches: DataFrame, key: str, name: str, forward: bool) -> DataFrame:
+    """Order probes and matches together within each slice, after the match that carries into it."""
     nearest = F.min if forward else F.max
     towards_probe = F.desc_nulls_first if forward else F.asc_nulls_first
-    details = [column for column in targets.columns if column not in (key, "event_ts", "event_id")]
-    marks = stack(
-        probes.withColumn("_is_probe", F.lit(True)),
-        targets.select(key, "event_ts", F.struct("event_ts", "event_id", *details).alias(name)),
-    ).withColumn("_slice", slot("event_ts", SLICE))
-
+    marks = stack(probes.withColumn("_is_probe", F.lit(True)), matches).withColumn(
+        "_slice", slot("event_ts", SLICE)
+    )
     other_slices = (
         Window.partitionBy(key)
         .orderBy(towards_probe("_slice"))
@@ -45,8 +37,7 @@ def as_of_join(
         .where(F.col("_has_probe") & F.col(name).isNotNull())
         .drop("_has_probe")
     )
-
-    # The carried row has no time and sorts first; on equal times targets sort before probes.
+    # The carried row has no time and sorts first; on equal times matches sort before probes.
     own_slice = (
         Window.partitionBy(key, "_slice")
         .orderBy(towards_probe("event_ts"), F.asc_nulls_first("_is_probe"))
@@ -60,28 +51,57 @@ def as_of_join(
     )
 
 
+def as_of_join(
+    probes: DataFrame, targets: DataFrame, key: str, name: str, forward: bool = False
+) -> DataFrame:
+    """Give each probe the nearest target with its key, as the struct column `name`.
+
+    That is the latest target at or before the probe's `event_ts` and, on equal times, the one with
+    the greatest `event_id`. With `forward` it is the earliest at or after it, with the smallest id.
+    The struct holds all columns of the target but the key, and is null if there is none.
+
+    Only if some instant is hot are both sides first folded to one row per instant, as that costs
+    three more shuffles.
+    """
+    instant = [key, "event_ts"]
+    details = [column for column in targets.columns if column not in (*instant, "event_id")]
+    matches = targets.select(*instant, F.struct("event_ts", "event_id", *details).alias(name))
+    bursts = hot_keys(stack(probes.select(instant), targets.select(instant)), instant)
+    if not bursts:
+        return _sweep(probes, matches, key, name, forward)
+    folded = matches.groupBy(instant).agg((F.min if forward else F.max)(name).alias(name))
+    found = _sweep(probes.select(instant).distinct(), folded, key, name, forward)
+    return salted_join(probes, found, instant, "inner", bursts).select(*probes.columns, name)
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], value: Column, name: str, slices: Sequence[Column] = ()
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, brief: bool = False
 ) -> DataFrame:
     """Add `value` of the row just before, by `event_ts` and then `event_id`, within `keys`.
 
-    The result equals a plain `lag`. `slices` must cut each key into consecutive stretches of that
-    order, by default of ten minutes. Only the first row of each stretch looks across stretches.
+    The result equals a plain `lag`. Rows first look among those with their instant and the same
+    start of the id, then within their slice, then within the key. Only the first row of a group
+    goes on to the next wider one, and takes the group's last value along. Set `brief` if no key
+    spans more time than a slice, which saves a shuffle.
     """
     order = ("event_ts", "event_id")
-    own_slice = Window.partitionBy(*keys, *(slices or [slot("event_ts", SLICE)])).orderBy(*order)
-    whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = rows.withColumns(
-        {
-            name: F.lag(value).over(own_slice),
-            "_tail": F.last(value).over(whole_slice),
-            "_settled": F.when(F.row_number().over(own_slice) > 1, F.xxhash64(*order)),
-        }
-    )
-    # Settled rows scatter by their hash; the first rows of a key share the null and meet.
-    first_rows = Window.partitionBy(*keys, "_settled").orderBy(*order)
-    across = F.when(F.col("_settled").isNull(), F.lag("_tail").over(first_rows))
-    return inside.withColumn(name, across.otherwise(F.col(name))).drop("_tail", "_settled")
+    burst = [F.col("event_ts"), F.substring("event_id", 1, 3)]
+    widening = [burst, []] if brief else [burst, [slot("event_ts", SLICE)], []]
+    unknown, settled = F.lit(None), F.col("_settled")
+    rows = rows.withColumns({name: unknown, "_last": value, "_settled": unknown.cast("int")})
+    for scope in widening:
+        # Settled rows scatter by their hash. The others share a null, and meet.
+        group = Window.partitionBy(*keys, *scope, settled).orderBy(*order)
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        settles = F.when(F.row_number().over(group) > 1, F.hash(*order))
+        rows = rows.withColumns(
+            {
+                name: F.when(settled.isNull(), F.lag("_last").over(group)).otherwise(F.col(name)),
+                "_last": F.last("_last").over(whole_group),
+                "_settled": F.coalesce(settled, settles),
+            }
+        )
+    return rows.drop("_last", "_settled")
 
 
 def on_previous_day(value: Column | str, keys: Sequence[str] = ()) -> Column:

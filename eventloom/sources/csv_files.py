@@ -22,7 +22,7 @@ from eventloom.sources.files import Folder
 HEADER = ",".join(EVENT_COLUMNS)
 LAST_NUMBER = r"((?<==)-\d+|\d+)\D*\z"
 SPLIT = ["part", "split_start"]
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 # Spark numbers part files with five digits; more files would no longer sort by name.
 MAX_EXPORT_FILES = 100_000
 

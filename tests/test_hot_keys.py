@@ -45,7 +45,8 @@ def skewed(spark):
 
 
 def test_only_keys_that_would_burden_a_task_are_hot(skewed):
-    assert joins.hot_keys(skewed, "key") == [7]
+    burdens = skewed.where("key = 7 OR key IS NULL").select(F.xxhash64("key")).distinct()
+    assert joins.hot_keys(skewed, "key") == [hashed for (hashed,) in tuples(burdens)]
     assert joins.hot_keys(skewed.limit(0), "key") == []
 
 
@@ -56,17 +57,33 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted, skewed.join(per_key, "key", how))
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task of the last stage produces."""
+    settings = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}
+    with session_settings(rows.sparkSession, settings):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
-    per_key = spark.range(9000).toDF("key")
-    settings = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        joined = joins.salted_join(skewed, per_key, "key", "left")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 2 * sum(sizes) / 8
+    joined = joins.salted_join(skewed, spark.range(9000).toDF("key"), "key", "left")
+    assert largest_share(joined) < 1 / 4
+
+
+def test_a_salted_join_spreads_exact_copies(spark):
+    copies = spark.range(5000, numPartitions=200).select(F.least("id", F.lit(0)).alias("key"))
+    assert largest_share(joins.salted_join(copies, spark.range(9).toDF("key"), "key")) < 1 / 3
+
+
+def test_the_as_of_join_spreads_a_burst_at_one_instant(spark):
+    burst = frame(spark, [("hot", at("01"), uuid_of(n)) for n in range(3000)], MARKS)
+    assert largest_share(timeline.as_of_join(burst, burst, "user_id", "found")) < 1 / 3
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_the_as_of_join_finds_what_a_search_finds(spark, forward):
+@pytest.mark.parametrize("burst_size", [3, 1000])
+def test_the_as_of_join_finds_what_a_search_finds(spark, monkeypatch, burst_size, forward):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", burst_size)
     probes, targets = marks(1, 500), marks(2, 200)
 
     def nearest(user, when):
