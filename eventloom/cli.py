@@ -9,10 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from eventloom.jobs import build, load, refresh
+from eventloom.jobs import build, load
 from eventloom.jobs.daily import Gate, run_daily
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.monitor import run_monitors
+from eventloom.jobs.published import CONVERSION, ORDERS, open_to_sql
 from eventloom.jobs.reports import decision_report, json_report, monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.plans.catalog import all_queries
@@ -46,7 +47,8 @@ def _attach(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> None:
     """Load, build, check, monitor and decide, and record the run."""
-    run = run_daily(_warehouse(args), args.inbox, args.as_of, args.gate, _thresholds(args))
+    warehouse, thresholds = _warehouse(args), _thresholds(args)
+    run = run_daily(warehouse, args.inbox, args.as_of, args.gate, thresholds, args.incremental)
     print(json_report(run))
 
 
@@ -56,17 +58,16 @@ def _load(args: Namespace) -> None:
 
 
 def _backfill(args: Namespace) -> None:
-    """Merge a Parquet feed of replayed events and update the conversion and retention marts."""
+    """Merge a Parquet feed of replayed events into the store and into all published models."""
     warehouse = _warehouse(args)
     added = load.append_new_events(warehouse, warehouse.spark.read.schema(FEED).parquet(args.feed))
-    refresh.refresh_conversion(warehouse)
-    refresh.refresh_retention(warehouse)
+    build.refresh_models(warehouse)
     print(f"{added.count()} events added")
 
 
 def _build(args: Namespace) -> None:
     """Publish the seven models and check them."""
-    built = build.build_models(_warehouse(args), args.as_of)
+    built = build.build_models(_warehouse(args), args.as_of, args.incremental)
     _show(built.summary())
     if failed := build.failed_checks(built.checks):
         raise build.ChecksFailed(failed)
@@ -81,7 +82,7 @@ def _monitor(args: Namespace) -> None:
 def _decide(args: Namespace) -> None:
     """Judge the experiment from the published models."""
     warehouse = _warehouse(args)
-    conversion, orders = (model.read(warehouse) for model in (build.CONVERSION, build.ORDERS))
+    conversion, orders = CONVERSION.read(warehouse), ORDERS.read(warehouse)
     verdict = write_decision(warehouse, conversion, orders, args.run_id, args.as_of)
     print(decision_report(verdict.first(), args.as_of))
 
@@ -91,6 +92,13 @@ def _export(args: Namespace) -> None:
     print(write_events_csv(_warehouse(args).events.read(), args.exports))
 
 
+def _sql(args: Namespace) -> None:
+    """Show the first rows of a Spark SQL query on views such as analytics_fct_orders."""
+    warehouse = _warehouse(args)
+    open_to_sql(warehouse)
+    _show(warehouse.spark.sql(args.statement))
+
+
 def _unused(args: Namespace) -> None:
     """List the folders of replaced tables and unfinished writes. Nothing is removed."""
     print(*_warehouse(args).unused_folders(), sep="\n")
@@ -119,7 +127,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("eventloom", description="Product analytics over an event log.")
     commands = parser.add_subparsers(required=True)
 
-    timed, identified, monitored = (ArgumentParser(add_help=False) for _ in range(3))
+    timed, identified, monitored, built = (ArgumentParser(add_help=False) for _ in range(4))
+    built.add_argument("--incremental", action="store_true", help="merge instead of rebuilding")
     timed.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
     identified.add_argument("--run-id", default=str(uuid4()), help="default: a new UUID")
     for name, default in vars(DEFAULT_THRESHOLDS).items():
@@ -135,14 +144,15 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_attach, "warehouse events")
-    daily = command(_daily, "warehouse inbox", timed, monitored)
+    daily = command(_daily, "warehouse inbox", timed, built, monitored)
     daily.add_argument("--gate", type=Gate, choices=list(Gate), default=Gate.STOP)
     command(_load, "warehouse inbox")
     command(_backfill, "warehouse feed")
-    command(_build, "warehouse", timed)
+    command(_build, "warehouse", timed, built)
     command(_monitor, "warehouse", timed, identified, monitored)
     command(_decide, "warehouse", timed, identified)
     command(_export, "warehouse exports")
+    command(_sql, "warehouse statement")
     command(_unused, "warehouse")
     command(_list)
     query = command(_query, "", timed)

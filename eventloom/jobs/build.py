@@ -1,6 +1,6 @@
 """Publishing the seven models in a warehouse and checking what was published."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,63 +10,14 @@ from pyspark.sql import functions as F
 
 from eventloom.frames import stack
 from eventloom.functions.stats import total
+from eventloom.jobs.published import MODELS, Model
 from eventloom.jobs.threads import run_together
-from eventloom.operators import marts, models
 from eventloom.operators.model_checks import model_checks
 from eventloom.operators.quality import quality_suite
-from eventloom.sources.tables import StateTable
-from eventloom.sources.warehouse import ANALYTICS, OPS, STAGING, Warehouse
+from eventloom.sources.warehouse import OPS, Warehouse
 from eventloom.vocabulary import FAIL
 
 
-@dataclass(frozen=True)
-class Model:
-    """A model, built from the event store or from its `parent` model."""
-
-    layer: str
-    name: str
-    build: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...] = ()
-    parent: "Model | None" = None
-
-    @property
-    def kind(self) -> str:
-        """Staging models are views; all others are tables."""
-        return "view" if self.layer == STAGING else "table"
-
-    def of_events(self, events: DataFrame) -> DataFrame:
-        """The model's rows, computed straight from events."""
-        return self.build(self.parent.of_events(events) if self.parent else events)
-
-    def table(self, warehouse: Warehouse) -> StateTable:
-        """Where a warehouse keeps the model."""
-        schema = self.of_events(warehouse.events.read(through=0)).schema
-        return warehouse.state_table(self.layer, self.name, schema, self.keys)
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The model as published, from any session. A table that was never built is an error."""
-        if self.kind == "view":
-            return self.of_events(warehouse.events.read())
-        table = self.table(warehouse)
-        if not table.commits():
-            raise FileNotFoundError(f"{self.layer}.{self.name} is not built in {warehouse.root}")
-        return table.read()
-
-
-ORDERS = Model(ANALYTICS, "fct_orders", models.fct_orders)
-CONVERSION = Model(ANALYTICS, "conversion_daily", marts.conversion_daily, ("event_day", "variant"))
-RETENTION = Model(ANALYTICS, "retention_cohort", marts.retention_cohort, ("cohort_day", "variant"))
-MODELS = (
-    Model(STAGING, "stg_events", models.stg_events),
-    Model(STAGING, "stg_users", models.stg_users),
-    ORDERS,
-    Model(ANALYTICS, "fct_user_purchases", models.fct_user_purchases, parent=ORDERS),
-    Model(ANALYTICS, "activation_daily", marts.activation_daily),
-    CONVERSION,
-    RETENTION,
-)
-
-
 def unpublished_models(events: DataFrame) -> dict[str, DataFrame]:
     """All models of a set of events by name, as lazy plans."""
     return {model.name: model.of_events(events) for model in MODELS}
@@ -90,31 +41,13 @@ class ChecksFailed(Exception):
         super().__init__(f"failed checks: {', '.join(failed)}")
 
 
-def materialize(warehouse: Warehouse, model: Model, source: DataFrame, version: int) -> DataFrame:
-    """Build a model from `source`, which reflects this version of the store, and publish it.
-
-    A table replaces its predecessor in one step. Both kinds are open to SQL as `<layer>_<name>`.
-    """
-    rows = model.build(source)
-    if model.kind == "table":
-        table = warehouse.state_table(model.layer, model.name, rows.schema, model.keys)
-        rows = table.replace(rows, version)
-    rows.createOrReplaceTempView(f"{model.layer}_{model.name}")
-    return rows
-
-
-def read_model(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
-    """One of the seven published models, by its layer and name."""
-    return {(model.layer, model.name): model for model in MODELS}[layer, name].read(warehouse)
-
-
-def publish_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish all models from one version of the store, each after its parent."""
-    version = len(warehouse.events.commits())
+def rebuild_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Build all models from one version of the store, each after its parent."""
+    version = warehouse.events.version()
     events = warehouse.events.read(through=version)
 
     def publish(model: Model, source: DataFrame) -> dict[str, DataFrame]:
-        published = {model.name: materialize(warehouse, model, source, version)}
+        published = {model.name: model.materialize(warehouse, source, version)}
         for child in MODELS:
             if child.parent is model:
                 published |= publish(child, published[model.name])
@@ -125,6 +58,13 @@ def publish_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: rows for branch in results for name, rows in branch.items()}
 
 
+def refresh_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Bring all models to where a rebuild would, by merging in only the newly stored events."""
+    updates = [partial(model.refresh, warehouse) for model in MODELS]
+    refreshed = run_together(warehouse.spark, *updates)
+    return {model.name: rows for model, rows in zip(MODELS, refreshed, strict=True)}
+
+
 @dataclass(frozen=True)
 class Build:
     """The published models by name, and one row for each check that was run on them."""
@@ -156,9 +96,11 @@ class Build:
         )
 
 
-def build_models(warehouse: Warehouse, as_of: datetime) -> Build:
+def build_models(warehouse: Warehouse, as_of: datetime, incremental: bool = False) -> Build:
     """Publish every model, whatever the checks will say, then check them and keep the results."""
-    published = publish_models(warehouse)
+    published = refresh_models(warehouse) if incremental else rebuild_models(warehouse)
+    for model in MODELS:
+        published[model.name].createOrReplaceTempView(model.sql_name)
     results = quality_suite(published, model_checks(as_of))
     table = warehouse.state_table(OPS, "check_results", results.schema)
     return Build(published, table.replace(results))

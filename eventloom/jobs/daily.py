@@ -9,10 +9,11 @@ from uuid import uuid4
 from pyspark.sql import functions as F
 
 from eventloom.frames import single_row
-from eventloom.jobs.build import CONVERSION, ORDERS, ChecksFailed, build_models, failed_checks
+from eventloom.jobs.build import Build, ChecksFailed, build_models, failed_checks
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.load import load_events_csv
 from eventloom.jobs.monitor import run_monitors
+from eventloom.jobs.published import CONVERSION, ORDERS
 from eventloom.jobs.reports import json_report
 from eventloom.jobs.threads import run_together
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
@@ -60,20 +61,25 @@ def _finish(warehouse: Warehouse, run: Run, status: str) -> None:
     _record(warehouse, run)
 
 
-def _steps(warehouse: Warehouse, inbox: str, run: Run, gate: Gate, thresholds: Thresholds) -> None:
+def _load(warehouse: Warehouse, run: Run, inbox: str) -> None:
     load = load_events_csv(warehouse, inbox, run.run_id)
     run.refused_files = load.refused_files
     run.rows_loaded, run.rows_inserted = load.rows_loaded, load.rows_inserted
     run.stored_events, newest = warehouse.events.read().agg(F.count("*"), F.max("event_ts")).first()
     run.max_event_ts = newest.astimezone(UTC) if newest else None
 
-    build = build_models(warehouse, run.as_of)
+
+def _pass_gate(run: Run, build: Build, gate: Gate) -> None:
     failed = failed_checks(build.checks)
     run.failed_checks = len(failed)
     if failed and gate == Gate.STOP:
         raise ChecksFailed(failed)
     run.notes = f"warning, {ChecksFailed(failed)}" if failed else "all checks passed"
 
+
+def _monitor_and_decide(
+    warehouse: Warehouse, run: Run, build: Build, thresholds: Thresholds
+) -> None:
     conversion, orders = build.models[CONVERSION.name], build.models[ORDERS.name]
     summary, verdict = run_together(
         warehouse.spark,
@@ -90,6 +96,7 @@ def run_daily(
     as_of: datetime,
     gate: Gate = Gate.STOP,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    incremental: bool = False,
     run_id: str | None = None,
 ) -> Run:
     """Run the whole job once. A refused file does not stop it.
@@ -101,7 +108,10 @@ def run_daily(
     run = Run(run_id or str(uuid4()), as_of)
     _record(warehouse, run)
     try:
-        _steps(warehouse, inbox, run, Gate(gate), thresholds)
+        _load(warehouse, run, inbox)
+        build = build_models(warehouse, as_of, incremental)
+        _pass_gate(run, build, Gate(gate))
+        _monitor_and_decide(warehouse, run, build, thresholds)
     except Exception:
         run.notes = traceback.format_exc()
         _finish(warehouse, run, FAILED)

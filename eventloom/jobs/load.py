@@ -52,7 +52,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> DataFram
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn("load_id", F.lit(load_id))
 
-    stored = warehouse.events.read_before(load_id)
+    version = warehouse.events.version_before(load_id)
+    stored = warehouse.events.read(through=version)
     with (
         briefly_staged(ingest.parse_lines(with_positions(lines)), "csv-lines") as scanned,
         briefly_staged(split_offsets(scanned), "csv-splits") as offsets,
@@ -62,7 +63,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> DataFram
             stamped(ingest.load_violations(parsed)), load_id
         )
         inserted = warehouse.events.append(
-            ingest.new_file_events(parsed, violations, stored), load_id
+            ingest.new_file_events(parsed, violations, stored), load_id, version
         )
         audit = ingest.load_audit(parsed, violations, inserted, stored)
         return warehouse.load_audit.append(stamped(audit), load_id)
@@ -93,8 +94,9 @@ def append_new_events(warehouse: Warehouse, feed: DataFrame, token: str | None =
     with cached(ingest.check_deliveries(feed)) as checked:
 
         def insert() -> DataFrame:
-            firsts = ingest.first_deliveries(checked)
-            return events.append(ingest.new_events(firsts, events.read()), token)
+            version = events.version()
+            new = ingest.new_events(ingest.first_deliveries(checked), events.read(through=version))
+            return events.append(new, token, version)
 
         def set_aside() -> None:
             rejected = ingest.invalid_deliveries(checked)

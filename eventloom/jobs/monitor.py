@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventloom.jobs.build import CONVERSION
+from eventloom.jobs.published import CONVERSION
 from eventloom.jobs.reports import monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds, inspect
 from eventloom.sources.scratch import cached

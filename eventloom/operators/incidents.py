@@ -83,13 +83,19 @@ def incident_triage(
     names: Sequence[str] = EVENT_NAMES,
     late_after_hours: float = DEFAULT_THRESHOLDS.freshness_hours,
 ) -> DataFrame:
-    """Per event name: is it late, how much came in the last 48 hours, and when was it missing?"""
+    """Per event name: is it late, how much came in the last 48 hours, and when was it missing?
+
+    Older data is only searched for the names that did not occur in those hours.
+    """
+    start = as_of - 48 * HOUR
+    recent = since(events, start).where(named(*names))
+    heard = {row.event_name for row in recent.select("event_name").distinct().collect()}
     recency = (
-        events.where(named(*names))
+        stack(recent, events.where(named(*[name for name in names if name not in heard])))
         .groupBy("event_name")
         .agg(
             F.max("event_ts").alias("last_event_ts"),
-            F.count_if(F.col("event_ts") >= as_of - 48 * HOUR).alias("events_48h"),
+            F.count_if(F.col("event_ts") >= start).alias("events_48h"),
         )
     )
     gaps = first_missing_hour(hourly_gap_fill(events, as_of, names, hours=48), as_of, hours=48)

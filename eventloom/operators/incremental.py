@@ -25,16 +25,16 @@ from eventloom.operators.journeys import (
 )
 from eventloom.operators.marts import (
     RETENTION_OFFSETS,
+    activation_daily,
     cohort_counts,
     conversion_daily,
+    with_activation_rate,
     with_conversion_rate,
     with_retention_rates,
 )
 from eventloom.operators.models import combine_users, fct_orders, fct_user_purchases, stg_users
 from eventloom.schemas import DELETED
-from eventloom.vocabulary import APP_OPEN, CHECKOUT_STARTED, PURCHASE_COMPLETED
-
-Changes = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+from eventloom.vocabulary import APP_OPEN, CHECKOUT_STARTED, PURCHASE_COMPLETED, SIGNUP_COMPLETED
 
 
 def _of_users_in(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _count_changes(
     keys: Sequence[str],
     measures: Sequence[str],
 ) -> DataFrame:
-    """Update a mart to which each user adds counts of their own. The first measure is its size.
+    """Update a mart to which each user adds counts of their own.
 
     The affected users are counted twice in one pass: without the arrivals, to take their old
     share out, and with them, to put the new one in.
@@ -65,7 +65,7 @@ def _count_changes(
         .groupBy(*keys)
         .agg(moved.alias("moved"), *[F.sum(weight * F.col(name)).alias(name) for name in measures])
         .where("moved")
-        .select(*keys, *measures, (F.col(measures[0]) == 0).alias(DELETED))
+        .select(*keys, *measures, (F.greatest(*measures) == 0).alias(DELETED))
     )
 
 
@@ -73,6 +73,21 @@ def _steps(events: DataFrame, *names: str) -> DataFrame:
     return events.where(named(*names)).select("user_id", "event_name", "variant", "event_ts")
 
 
+def activation_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For the activation mart. An open or signup counts unless its user had one that day."""
+    names = (APP_OPEN, SIGNUP_COMPLETED)
+    return with_activation_rate(
+        _count_changes(
+            stored,
+            _steps(history, *names),
+            _steps(arrivals, *names),
+            activation_daily,
+            keys=("event_day", "variant"),
+            measures=("users_opened", "users_signed_up"),
+        )
+    )
+
+
 def conversion_milestones(events: DataFrame) -> DataFrame:
     """The few events that decide conversion: each user's first checkout and purchase of a day."""
     return (
@@ -117,6 +132,11 @@ def user_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFrame) ->
     return combine_users(stack(_of_users_in(arrivals, stored), stg_users(arrivals)))
 
 
+def order_changes(_stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For the order table, which only grows."""
+    return fct_orders(arrivals)
+
+
 def buyer_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For the buyer table, with the orders added since its last rebuild in `streamed_orders`."""
     added = fct_user_purchases(fct_orders(arrivals))

@@ -12,7 +12,7 @@ from eventloom.functions.payload import with_properties
 from eventloom.functions.stats import magnitude, money_total, ratio, total
 from eventloom.operators.marts import CONVERSION_HOURS
 from eventloom.operators.models import is_order
-from eventloom.operators.periods import since
+from eventloom.operators.periods import newest_event, since
 from eventloom.operators.segments import segment_top_deltas
 from eventloom.operators.timeline import on_previous_day
 from eventloom.schemas import MONEY_TOTAL
@@ -165,7 +165,7 @@ def yesterday_pulse(events: DataFrame, as_of: datetime) -> DataFrame:
         money_total(F.when(rows, F.col("revenue"))) for rows in (yesterday, day_before)
     )
     conversion = _pooled_conversion(yesterday)
-    newest = events.agg(F.max("event_ts").alias("max_event_ts"))
+    newest = newest_event(events, start_of(day))
     return stack(daily_kpis(events, as_of, days=2), newest).agg(
         F.lit(day).alias("day"),
         total(F.when(yesterday, F.col("users_exposed"))).alias("users_exposed"),

@@ -2,6 +2,8 @@
 
 Each one first reduces the events to at most one row per user, day and variant. However busy a user
 is, what follows sees no more rows for them than the calendar has days under each variant.
+
+Wherever a function takes `by`, it treats each value of those columns as an event log of its own.
 """
 
 from collections.abc import Sequence
@@ -33,26 +35,30 @@ def activation_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def count_activation(steps: DataFrame) -> DataFrame:
+def with_activation_rate(counts: DataFrame) -> DataFrame:
+    """Complete the two counts of the activation mart with their ratio."""
+    return counts.withColumn("activation_rate", ratio("users_signed_up", "users_opened"))
+
+
+def count_activation(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count each user once per day, variant and step. Works on batches and on streams."""
-    return (
-        steps.select("event_day", "variant", "user_id", "event_name")
+    return with_activation_rate(
+        steps.select(*by, "event_day", "variant", "user_id", "event_name")
         .dropDuplicates()
-        .groupBy("event_day", "variant")
+        .groupBy(*by, "event_day", "variant")
         .agg(
             F.count_if(named(APP_OPEN)).alias("users_opened"),
             F.count_if(named(SIGNUP_COMPLETED)).alias("users_signed_up"),
         )
-        .withColumn("activation_rate", ratio("users_signed_up", "users_opened"))
     )
 
 
-def activation_daily(events: DataFrame) -> DataFrame:
+def activation_daily(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per day and variant: users who opened the app, users who signed up, and their ratio.
 
     The two are counted independently, so the rate can exceed 1. It is null without openers.
     """
-    return count_activation(activation_steps(events))
+    return count_activation(activation_steps(events), by)
 
 
 def checkout_starters(
@@ -67,9 +73,8 @@ def checkout_starters(
     The day's first checkout converts if the user's first purchase ever, under any variant, comes
     at or after it and within the window. A repeat purchase never converts.
 
-    `by` treats each value of these columns as an event log of its own. `scope` limits the
-    checkouts and purchases that count. `segments` adds, for each of these properties, the greatest
-    value on any of the user's events, in scope or not.
+    `scope` limits the checkouts and purchases that count. `segments` adds, for each of these
+    properties, the greatest value on any of the user's events, in scope or not.
     """
     in_scope = F.lit(True) if scope is None else scope
     checkout, purchase = named(CHECKOUT_STARTED) & in_scope, named(PURCHASE_COMPLETED) & in_scope

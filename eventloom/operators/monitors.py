@@ -12,6 +12,7 @@ from eventloom.functions.clock import DAY, HOUR, elapsed, utc_day
 from eventloom.functions.formats import to_json_text
 from eventloom.functions.labels import in_arm
 from eventloom.functions.stats import magnitude, population_deviation, ratio
+from eventloom.operators.periods import newest_event
 from eventloom.vocabulary import FAIL, PASS
 
 HIGH = "high"
@@ -56,7 +57,7 @@ def freshness(
     """For each instant, whether the newest event is recent enough. An empty table fails."""
     lag = elapsed("max_event_ts", "as_of", HOUR)
     return (
-        events.agg(F.max("event_ts").alias("max_event_ts"))
+        newest_event(events, min(instants) - threshold_hours * HOUR)
         .withColumn("as_of", F.explode(F.lit(list(instants))))
         .select(
             "as_of",

@@ -18,3 +18,12 @@ def since(events: DataFrame, instant: datetime) -> DataFrame:
     if "event_date" in events.columns:
         return recent.where(F.col("event_date") >= day_of(instant))
     return recent
+
+
+def newest_event(events: DataFrame, expected_since: datetime) -> DataFrame:
+    """One row with the `max_event_ts` of all events, null if there are none.
+
+    Older data is only read if nothing has come since the given instant.
+    """
+    recent = since(events, expected_since)
+    return (events if recent.isEmpty() else recent).agg(F.max("event_ts").alias("max_event_ts"))

@@ -33,9 +33,11 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
     return _occurrences(filled, column).where(F.col("occurrences") > 1)
 
 
-def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Each `value` outside the list, with its `occurrences`."""
-    return _occurrences(rows.where(~F.col(column).isin(*values)), column)
+def check_accepted_values(
+    rows: DataFrame, column: str, values: Sequence, where: Column | str = "true"
+) -> DataFrame:
+    """Each `value` outside the list, with its `occurrences` among the rows that `where` keeps."""
+    return _occurrences(rows.where(where).where(~F.col(column).isin(*values)), column)
 
 
 def check_relationships(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventloom.frames import stack_labelled
 from eventloom.functions.clock import DAY
 from eventloom.jobs.monitor import run_monitors
-from eventloom.jobs.refresh import refresh_conversion
+from eventloom.jobs.published import CONVERSION
 from eventloom.operators import incidents, monitors, operations
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS
 from eventloom.plans.models import conversion_daily
@@ -94,7 +94,7 @@ def monitoring_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 def monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Do both monitoring runs, with their reports, and return the alerts that they stored."""
     warehouse = working_warehouse(spark, data_dir)
-    refresh_conversion(warehouse)
+    CONVERSION.refresh(warehouse)
     run_ids = {name: str(uuid4()) for name in RUNS}
     for name, (delay, thresholds) in RUNS.items():
         run_monitors(warehouse, run_ids[name], as_of + delay, thresholds)

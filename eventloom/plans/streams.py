@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventloom.jobs.refresh import BUYERS
+from eventloom.jobs.published import BUYERS
 from eventloom.plans.snapshot import AS_OF, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.inputs import read_events, read_table
@@ -79,7 +79,7 @@ def stream_tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion mart, kept from a stream and corrected as late events arrive."""
-    live = ledgers.CONVERSION
+    live = ledgers.DAILY_CONVERSION
     return live.table(_replay_events(spark, data_dir, live.start)).read()
 
 

@@ -1,6 +1,5 @@
 """Queries that run a batch job on a working warehouse and return what it left there."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 from uuid import uuid4
@@ -10,16 +9,16 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.clock import utc_midnight
 from eventloom.functions.labels import variant_label
-from eventloom.jobs import build, load, refresh, repair
+from eventloom.jobs import build, load, repair
 from eventloom.jobs.daily import Gate, run_daily
 from eventloom.jobs.drill import rehearse_restarts
+from eventloom.jobs.published import ACTIVATION, CONVERSION, RETENTION, USERS, Model
 from eventloom.operators import incremental, ingest, operations
 from eventloom.plans.snapshot import AS_OF, waiting_files, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.csv_files import read_export, write_events_csv
 from eventloom.sources.inputs import read_events, read_table
 from eventloom.sources.scratch import scratch_path
-from eventloom.sources.warehouse import Warehouse
 
 RUN_FIGURES = (
     "rows_inserted bigint, stored_events bigint, failed_checks bigint, alerts bigint, "
@@ -64,7 +63,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
         .groupBy(utc_midnight("event_ts").alias("event_day"), variant_label().alias("variant"))
         .agg(F.count("*").alias("events"))
     )
-    return build.CONVERSION.read(warehouse).join(volumes, ["event_day", "variant"])
+    return CONVERSION.read(warehouse).join(volumes, ["event_day", "variant"])
 
 
 def build_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -113,29 +112,35 @@ def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before_and_after_feed(
-    spark: SparkSession, data_dir: str, update: Callable[[Warehouse], DataFrame]
+    spark: SparkSession, data_dir: str, model: Model
 ) -> tuple[DataFrame, DataFrame]:
     warehouse = working_warehouse(spark, data_dir)
-    before = update(warehouse)
+    before = model.refresh(warehouse)
     load.append_new_events(warehouse, read_table(spark, data_dir, "event_feed"))
-    return before, update(warehouse)
+    return before, model.refresh(warehouse)
 
 
 def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, update the conversion mart and list the figures that changed."""
-    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_conversion)
+    before, after = _before_and_after_feed(spark, data_dir, CONVERSION)
     return incremental.conversion_restatements(before, after)
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored user table and tell which users it added or changed."""
-    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_users)
-    return incremental.with_merge_outcome(before, after, ["user_id"])
+    before, after = _before_and_after_feed(spark, data_dir, USERS)
+    return incremental.with_merge_outcome(before, after, USERS.keys)
+
+
+def refresh_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, update the activation mart and tell which rows it added or changed."""
+    before, after = _before_and_after_feed(spark, data_dir, ACTIVATION)
+    return incremental.with_merge_outcome(before, after, ACTIVATION.keys)
 
 
 def refresh_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed and update the retention mart, with each cohort's earlier size."""
-    before, after = _before_and_after_feed(spark, data_dir, refresh.refresh_retention)
+    before, after = _before_and_after_feed(spark, data_dir, RETENTION)
     cohort = ["cohort_day", "variant"]
     sizes = before.select(*cohort, F.col("users_in_cohort").alias("users_before"))
     return after.join(sizes, cohort, "left").fillna({"users_before": 0})

@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry with this name."""
+        return self._files.exists(self._new_path(self.path_of(name)))
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._root)
@@ -65,5 +69,5 @@ class Folder:
     def move_in(self, source: str, name: str) -> None:
         """Move a file or folder of the same file system here. The name must be free."""
         target = self._new_path(self.path_of(name))
-        if self._files.exists(target) or not self._files.rename(self._new_path(source), target):
+        if self.has(name) or not self._files.rename(self._new_path(source), target):
             raise FileExistsError(f"cannot move {source} to {self.path_of(name)}")

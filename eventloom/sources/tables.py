@@ -21,6 +21,9 @@ from eventloom.sources.files import Folder
 
 MAX_PENDING_MERGES = 16
 
+# From a table's rows, the source rows behind them and those added since, to the rows to merge.
+Changes = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -37,6 +40,10 @@ class Commit:
     source_version: int = 0
 
 
+def _marker(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """The commit log that both kinds of table share.
 
@@ -59,11 +66,16 @@ class Table:
         self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first. Their number is the table's version."""
-        known = self._known
-        unread = self._log.names()[len(known) :]
-        self._known = known + [Commit(**json.loads(self._log.read_text(name))) for name in unread]
-        return self._known
+        """All commits, oldest first. Only those not seen before are read."""
+        known = list(self._known)
+        while self._log.has(name := _marker(len(known) + 1)):
+            known.append(Commit(**json.loads(self._log.read_text(name))))
+        self._known = known
+        return known
+
+    def version(self) -> int:
+        """The number of commits, which is 0 for a table that was never written."""
+        return len(self.commits())
 
     def current_commits(self) -> list[Commit]:
         """The last commit that replaced the table, if there is one, and all since."""
@@ -79,16 +91,17 @@ class Table:
 
     def attach(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        if self.commits():
+        if self.version():
             raise ValueError(f"only a new table can take over existing data: {self.path}")
         self._record(0, Commit(Folder(self.spark, path).path, attached=True, replaces=True))
 
     def _record(self, version: int, commit: Commit) -> None:
-        self._log.publish_text(f"{version + 1:010d}.json", json.dumps(asdict(commit)))
+        self._log.publish_text(_marker(version + 1), json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> Commit:
-        """Write and commit rows. Fails if another writer committed in the meantime."""
-        version = len(self.commits())
+    def _write(
+        self, rows: DataFrame, commit: Commit, version: int, partition_by: Sequence[str] = ()
+    ) -> Commit:
+        """Write rows and commit them on top of a version. Fails if the table has moved past it."""
         commit = replace(commit, folder=f"batch={version + 1:06d}-{uuid4().hex[:8]}")
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{commit.folder}")
         if self._before_commit:
@@ -98,13 +111,16 @@ class Table:
 
 
 class AppendTable(Table):
-    """A table that only grows."""
+    """A table that only grows. A subclass may partition it and lay out its files."""
 
     partition_by: Sequence[str] = ()
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
@@ -123,27 +139,28 @@ class AppendTable(Table):
         """The rows added after one version and up to another; by default all of them."""
         return self._scan(self.commits()[after:through])
 
-    def read_before(self, token: str) -> DataFrame:
-        """The rows that were there before the append with this token; all, if it is yet to come."""
-        return self._scan(list(takewhile(lambda commit: commit.token != token, self.commits())))
+    def version_before(self, token: str) -> int:
+        """The version on which the append with this token was made, or would be made now."""
+        return len(list(takewhile(lambda commit: commit.token != token, self.commits())))
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, token: str | None = None, version: int | None = None
+    ) -> DataFrame:
         """Add rows and return them as stored.
 
         If the token was used before, nothing is written and that append's rows are returned.
+        Rows that were checked against one `version` of the table are only added to that version.
         """
         earlier = [commit for commit in self.commits() if token and commit.token == token]
         if earlier:
             return self._scan(earlier)
-        rows = conformed(self._with_partition_columns(rows), self.schema)
-        if self.partition_by:
-            # Few files for a quiet partition, many tasks for a busy one.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return self._scan([self._write(rows, Commit(token=token), self.partition_by)])
+        rows = self._laid_out(conformed(self._with_partition_columns(rows), self.schema))
+        version = self.version() if version is None else version
+        return self._scan([self._write(rows, Commit(token=token), version, self.partition_by)])
 
 
 class StateTable(Table):
-    """A table that is replaced whole or, if it has `keys`, changed row by row.
+    """A table that is replaced whole or changed row by row. Without `keys`, merges only add rows.
 
     A merge writes only the changed rows, and readers lay them over the last full copy. After
     `MAX_PENDING_MERGES` of them a new full copy is written.
@@ -184,6 +201,8 @@ class StateTable(Table):
                 for age, commit in enumerate(reversed(merges))
             ]
         )
+        if not self.keys:
+            return stack(base, changes).select(self.schema.names)
         newest = F.min_by(F.struct(*self._change_schema.names), "_age").alias("row")
         changed = changes.groupBy(self.keys).agg(newest).select("row.*").where(~F.col(DELETED))
         untouched = base.join(changes, self.keys, "left_anti")
@@ -192,13 +211,22 @@ class StateTable(Table):
     def replace(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Replace all rows and return them as stored."""
         commit = Commit(replaces=True, source_version=source_version)
-        return self._scan(self._write(conformed(rows, self.schema), commit), self.schema)
+        written = self._write(conformed(rows, self.schema), commit, self.version())
+        return self._scan(written, self.schema)
 
     def merge(self, changes: DataFrame, source_version: int = 0) -> None:
         """Insert or update rows by their non-null key; a row marked `DELETED` removes its key."""
-        if not self.keys:
-            raise ValueError(f"a table without keys can only be replaced: {self.path}")
         rows = conformed(changes, self._change_schema).fillna({DELETED: False})
-        self._write(rows, Commit(source_version=source_version))
+        self._write(rows, Commit(source_version=source_version), self.version())
         if len(self.current_commits()) > MAX_PENDING_MERGES:
             self.replace(self.read(), source_version)
+
+    def catch_up(self, source: AppendTable, changes: Changes) -> None:
+        """Merge in whatever was appended to `source` since the version that the table reflects.
+
+        That version is committed with the rows, so no append is applied twice or skipped.
+        """
+        applied, current = self.source_version(), source.version()
+        if applied < current:
+            history, arrivals = source.read(through=applied), source.read(applied, current)
+            self.merge(changes(self.read(), history, arrivals), current)

@@ -36,13 +36,19 @@ LOAD_AUDIT = (
 
 
 class EventStore(AppendTable):
-    """The append-only events, partitioned by day."""
+    """The append-only events, partitioned by day and sorted by name within each file."""
 
     partition_by = ("event_date",)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("event_date", utc_day("event_ts"))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        # A quiet day gets one file and a busy day many. Most readers want few names, and can
+        # skip the pages of the others.
+        balanced = rows.hint("rebalance", "event_date")
+        return balanced.sortWithinPartitions("event_date", "event_name")
+
 
 class Warehouse:
     """Tables addressed by layer and name. Each appears with its first write.

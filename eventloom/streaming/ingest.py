@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.jobs.load import append_new_events, load_lines
-from eventloom.jobs.refresh import refresh_buyers
+from eventloom.jobs.published import BUYERS
 from eventloom.sources.csv_files import watch_inbox
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.runner import start_batches
@@ -37,7 +37,7 @@ def start_buyer_totals(
 
     def apply(batch: DataFrame, token: str) -> None:
         append_new_events(warehouse, batch, token)
-        refresh_buyers(warehouse)
+        BUYERS.refresh(warehouse)
 
-    refresh_buyers(warehouse)
+    BUYERS.refresh(warehouse)
     return start_batches(feed, warehouse.stream_checkpoint("buyer_totals"), apply, every)

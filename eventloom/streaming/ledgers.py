@@ -18,14 +18,13 @@ from eventloom.frames import no_rows, stack
 from eventloom.functions.clock import HOUR, micros, micros_between, utc_hour
 from eventloom.functions.labels import named
 from eventloom.functions.payload import with_properties
-from eventloom.jobs.refresh import catch_up
 from eventloom.operators import incremental
 from eventloom.operators.ingest import check_deliveries, first_deliveries
 from eventloom.operators.joins import without_stored
 from eventloom.operators.journeys import visit_fragments
 from eventloom.operators.tracking import daily_violation_counts
 from eventloom.schemas import MONEY
-from eventloom.sources.tables import StateTable
+from eventloom.sources.tables import Changes, StateTable
 from eventloom.sources.warehouse import LIVE, STATE, Warehouse
 from eventloom.streaming.runner import start_batches
 from eventloom.vocabulary import CHECKOUT_STARTED, PURCHASE_COMPLETED
@@ -41,7 +40,7 @@ class LiveTable:
     schema: str
     keys: tuple[str, ...]
     condense: Callable[[DataFrame], DataFrame]
-    changes: incremental.Changes
+    changes: Changes
 
     def table(self, warehouse: Warehouse) -> StateTable:
         """Where a warehouse keeps the table."""
@@ -57,7 +56,7 @@ class LiveTable:
 
         def apply(batch: DataFrame, token: str) -> None:
             ledger.append(self.condense(batch), token)
-            catch_up(table, ledger, self.changes)
+            table.catch_up(ledger, self.changes)
 
         return start_batches(stream, warehouse.stream_checkpoint(self.name), apply, every)
 
@@ -106,7 +105,7 @@ def _violation_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFra
 
 
 # From a stream of events: the 24-hour conversion mart.
-CONVERSION = LiveTable(
+DAILY_CONVERSION = LiveTable(
     "conversion_daily",
     "event_day timestamp, variant string, users_started_checkout bigint, "
     "users_purchased_24h bigint, checkout_to_purchase_rate_24h double",

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from eventloom import cli
-from eventloom.jobs import build
 from eventloom.jobs.daily import run_daily
 from eventloom.jobs.drill import rehearse_restarts
+from eventloom.jobs.published import MODELS, read_model
 from eventloom.plans.catalog import all_queries
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.inputs import read_table, table_path
@@ -72,8 +72,8 @@ def test_a_job_that_was_killed_twice_ends_as_an_undisturbed_one(spark, warehouse
     run = rehearse_restarts(spark, warehouse.root, inbox, NOW)
 
     assert_same_rows(warehouse.events.read().select(*EVENT_COLUMNS), EVENTS)
-    for model in build.MODELS:
-        published = build.read_model(warehouse, model.layer, model.name)
+    for model in MODELS:
+        published = read_model(warehouse, model.layer, model.name)
         assert_same_rows(published, model.of_events(frame(spark, EVENTS)))
     earlier_runs = read_table(spark, shop_data, "run_log")
     earlier_alerts = read_table(spark, shop_data, "alert_log")
@@ -89,7 +89,7 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, inbox, tmp_path, caps
         return capsys.readouterr().out
 
     frame(spark, EVENTS[:1]).write.parquet(str(tmp_path / "history"))
-    late = event("01 10:30", "a", "purchase_completed")
+    late = event("01 10:30", "a", "purchase_completed", order_id="replayed", revenue=20)
     feed_frame(spark, [late]).write.parquet(str(tmp_path / "feed"))
 
     printed("attach", tmp_path / "history")
@@ -99,6 +99,7 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, inbox, tmp_path, caps
     assert "**SHIP**" in printed("decide")
     assert printed("backfill", tmp_path / "feed") == "1 events added\n"
     assert "**DO_NOT_SHIP**" in printed("decide")
+    assert "replayed" in printed("sql", "SELECT order_id FROM analytics_fct_orders")
     assert "export-000001" in printed("export", tmp_path / "exports")
     (first_verdict,) = printed("unused").split()
     assert "analytics/ship_decision/batch=000001" in first_verdict

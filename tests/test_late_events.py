@@ -5,13 +5,26 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from eventloom.jobs import refresh
+from eventloom.jobs.build import build_models
+from eventloom.jobs.published import BUYERS, MODELS, RETENTION
+from eventloom.plans.snapshot import AS_OF
 from eventloom.schemas import EVENTS, FEED
+from eventloom.sources.inputs import read_events
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import activation, ingest, ledgers
 from eventloom.streaming.runner import watch_parquet
-from tests.support import at, deliveries, event, frame, stop_before_commit_of, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliveries,
+    event,
+    frame,
+    stated,
+    stop_before_commit_of,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -34,24 +47,34 @@ def send(spark, warehouse, tmp_path):
 def test_a_late_open_moves_a_user_and_removes_the_emptied_cohort(spark, warehouse):
     def refreshed(*events):
         warehouse.events.append(frame(spark, events))
-        return tuples(refresh.refresh_retention(warehouse), "cohort_day", "users_retained_d7")
+        return tuples(RETENTION.refresh(warehouse), "cohort_day", "users_retained_d7")
 
     assert refreshed(event("08 10:00", "u", "app_open")) == [(date(2025, 6, 8), 0)]
     assert refreshed(event("01 10:00", "u", "app_open")) == [(date(2025, 6, 1), 1)]
     assert refreshed() == [(date(2025, 6, 1), 1)]
 
 
+def test_incremental_builds_end_where_a_rebuild_does(spark, warehouse, awkward_data):
+    events = read_events(spark, awkward_data)
+    for wave in range(3):
+        warehouse.events.append(events.where(F.pmod(F.hash("event_id"), F.lit(3)) == wave))
+        build = build_models(warehouse, AS_OF, incremental=wave > 0)
+    for model in MODELS:
+        assert_same_rows(model.read(warehouse), stated(model.name, awkward_data))
+    assert_same_rows(build.summary(), stated("build_models", awkward_data))
+
+
 def test_a_refresh_catches_up_on_several_appends_exactly_once(spark, warehouse):
-    refresh.refresh_buyers(warehouse)
+    BUYERS.refresh(warehouse)
     for day in ("03", "02"):
         order = event(day, "u", "purchase_completed", order_id="o", revenue=5)
         warehouse.events.append(frame(spark, [order]))
     for _ in range(2):
-        assert tuples(refresh.refresh_buyers(warehouse)) == [("u", at("02"), 2, Decimal(10), 2)]
+        assert tuples(BUYERS.refresh(warehouse)) == [("u", at("02"), 2, Decimal(10), 2)]
 
 
 def test_a_late_first_purchase_withdraws_a_streamed_conversion(warehouse, send):
-    live = ledgers.CONVERSION
+    live = ledgers.DAILY_CONVERSION
 
     def converted(row, crash_at=None):
         send(live.start, [row], crash_at=crash_at)
@@ -95,10 +118,10 @@ def test_a_user_counts_once_across_batches_and_a_crash(warehouse, send):
 @pytest.mark.parametrize("crash_at", ["raw/events", "raw/invalid_deliveries", "analytics/buyers"])
 def test_a_crash_between_the_writes_of_a_batch_loses_and_doubles_nothing(warehouse, send, crash_at):
     order = event("05 10:00", "u", "purchase_completed", order_id="o", revenue=5)
-    refresh.refresh_buyers(warehouse)
+    BUYERS.refresh(warehouse)
     feed = deliveries([order, order, order | {"user_id": None}])
     send(ingest.start_buyer_totals, feed, FEED, crash_at)
-    assert tuples(refresh.BUYERS.read(warehouse), "orders_count", "total_revenue") == [(1, 5)]
+    assert tuples(BUYERS.read(warehouse), "orders_count", "total_revenue") == [(1, 5)]
     assert tuples(warehouse.events.read(), "delivery_id") == [(1,)]
     assert tuples(warehouse.invalid_deliveries.read(), "reason") == [("missing_user_id",)]
 
@@ -112,7 +135,7 @@ def test_a_new_stream_is_not_mistaken_for_a_repeat_of_another(warehouse, send):
 def test_a_stream_can_keep_running(spark, warehouse, tmp_path):
     inbox = tmp_path / "arrivals"
     inbox.mkdir()
-    live = ledgers.CONVERSION
+    live = ledgers.DAILY_CONVERSION
     frame(spark, [event("05 10:00", "u", "checkout_started")]).write.parquet(str(tmp_path / "a"))
     stream = watch_parquet(spark, str(inbox), EVENTS)
     query = live.start(warehouse, stream, every="100 milliseconds")

@@ -7,7 +7,7 @@ import pytest
 
 from eventloom.functions.clock import DAY, SECOND
 from eventloom.jobs.monitor import run_monitors
-from eventloom.jobs.refresh import refresh_conversion
+from eventloom.jobs.published import CONVERSION
 from eventloom.operators import incidents, monitors
 from tests.support import at, event, frame, only, records, tuples
 
@@ -67,7 +67,7 @@ def test_a_flat_baseline_gives_no_score(spark):
 
 
 def test_an_empty_store_raises_one_alert_however_often_the_run_is_repeated(warehouse):
-    refresh_conversion(warehouse)
+    CONVERSION.refresh(warehouse)
     for run_id in ("first", "first", "second"):
         run_monitors(warehouse, run_id, NOW)
 
@@ -85,6 +85,18 @@ def test_monitoring_needs_a_built_mart(warehouse):
         run_monitors(warehouse, "run", NOW)
 
 
+def test_events_from_long_ago_still_give_the_newest_time(spark):
+    events = frame(spark, [event("01 12:00", "u", "app_open"), event("02 12:00", "u", "app_open")])
+    assert only(monitors.freshness(events, [NOW]))["lag_hours"] == 28 * 24
+    live = events.union(frame(spark, [event(NOW, "u", "add_to_cart")]))
+    triage = incidents.incident_triage(live, NOW, ["app_open", "add_to_cart", "product_view"])
+    assert tuples(triage, "event_name", "last_event_ts", "is_late", "events_48h") == [
+        ("add_to_cart", NOW, False, 1),
+        ("app_open", at("02 12:00"), True, 0),
+        ("product_view", None, True, 0),
+    ]
+
+
 def test_outages_need_three_complete_hours_and_report_the_other_traffic(spark):
     opens = [event(f"30 {hour:02}:10", "u", "app_open") for hour in (0, 3, 7, 12)]
     others = [event(f"30 {hour:02}:59", "u", "debug ping") for hour in (3, 4, 6, 7, 11)]

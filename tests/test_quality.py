@@ -24,6 +24,7 @@ def test_nulls_fail_only_the_null_check(spark, numbers):
     assert tuples(quality.check_not_null(numbers, "n")) == [(None, "n")] * 2
     assert tuples(quality.check_unique(numbers, "n")) == [(7, 2)]
     assert tuples(quality.check_accepted_values(numbers, "n", [0])) == [(-1, 1), (7, 2)]
+    assert tuples(quality.check_accepted_values(numbers, "n", [0], where="n < 5")) == [(-1, 1)]
     assert tuples(quality.check_expression(numbers, "n >= 0")) == [(-1,)]
     assert tuples(quality.check_relationships(numbers, "n", parent, "id")) == [(-1,), (7,), (7,)]
 

@@ -35,7 +35,7 @@ def test_a_token_is_written_once(spark, tmp_path):
     reopened = AppendTable(spark, str(tmp_path), SCHEMA)
     assert tuples(reopened.append(frame(spark, [(2, "b")], SCHEMA), "batch")) == [(1, "a")]
     assert tuples(reopened.read()) == [(1, "a")]
-    assert tuples(reopened.read_before("batch")) == []
+    assert (reopened.version_before("batch"), reopened.version_before("next")) == (0, 1)
 
 
 def test_an_interrupted_write_stays_invisible(spark, tmp_path):
@@ -63,6 +63,14 @@ def test_the_later_of_two_overlapping_writers_fails(spark, tmp_path):
     assert tuples(slow.read()) == [(1, "fast")]
 
 
+def test_rows_checked_against_an_older_version_are_refused(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame(spark, [(1, "a")], SCHEMA)
+    table.append(rows, version=0)
+    with pytest.raises(FileExistsError):
+        table.append(rows, version=0)
+    assert tuples(table.read()) == [(1, "a")]
+
+
 def test_merges_insert_update_delete_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
     table = StateTable(spark, str(tmp_path), SCHEMA, ["key"])
