@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.operators.merging import frequent_values
+
 Key = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -32,12 +34,9 @@ def hot_keys(rows: DataFrame, key: Key) -> list[int]:
 
     They come from a fixed-size sketch, in a job that reads the key and shuffles no rows.
     """
-    most = round(1 / HOT_SHARE)
-    hashed = F.xxhash64(*_columns(key))
-    frequent = F.call_function("approx_top_k", hashed, F.lit(most), F.lit(10 * most))
-    row_count, candidates = rows.agg(F.count("*"), frequent).first()
-    threshold = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
-    return sorted(value for value, occurrences in candidates if occurrences >= threshold)
+    hashes = rows.select(F.lit(0).alias("all"), F.xxhash64(*_columns(key)).alias("hash"))
+    hot = frequent_values(hashes, "all", "hash", HOT_SHARE)
+    return sorted(row.hash for row in hot.where(F.col("occurrences") >= MIN_HOT_ROWS).collect())
 
 
 def _salts(rows: DataFrame) -> int:

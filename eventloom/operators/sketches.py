@@ -9,6 +9,7 @@ from eventloom.functions.clock import utc_day
 from eventloom.functions.labels import variant_label
 from eventloom.functions.payload import having_property, with_properties
 from eventloom.functions.stats import from_millionths, to_millionths
+from eventloom.operators.merging import frequent_values, sketch_by
 from eventloom.operators.order_values import priced_orders
 
 # Sketch sizes. Both kinds of distinct count have a standard error below 0.6 percent.
@@ -16,24 +17,22 @@ HLL_BITS = 15
 THETA_BITS = 16
 # Quantiles are off by about 0.1 percentile points at most.
 KLL_SIZE = 4000
-# Counts of frequent values are off by about 0.02 percent of all rows at most.
-TRACKED_VALUES = 10_000
 
 
 def approx_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Per day and variant: distinct users in each trailing window, given in calendar days."""
+    labelled = events.withColumns({"day": utc_day("event_ts"), "variant": variant_label()})
     # Hashed first, because the sketch would skip an empty string.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), HLL_BITS)
     age = F.col("age")
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("users")))).alias(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(
             f"users_{days}d"
         )
         for days in windows
     ]
     return (
-        events.groupBy(utc_day("event_ts").alias("day"), variant_label().alias("variant"))
-        .agg(users.alias("users"))
+        sketch_by(labelled, ["day", "variant"], users, F.hll_union_agg)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
         .groupBy(F.date_add("day", age).alias("day"), "variant")
         .agg(F.bool_or(age == 0).alias("has_events"), *estimates)
@@ -46,21 +45,19 @@ def approx_order_value_quantiles(
     orders: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Per experiment arm and percentile: a revenue of that arm which lies close to it by rank."""
+    arm = ("experiment_key", "variant")
     sketch = F.kll_sketch_agg_bigint(to_millionths(F.col("revenue")), KLL_SIZE)
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     by_percentile = F.map_from_arrays(
         F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
     )
     return (
-        priced_orders(orders)
-        .groupBy("experiment_key", "variant")
-        .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
+        sketch_by(priced_orders(orders), arm, sketch, F.kll_merge_agg_bigint)
         .select("*", F.explode(by_percentile).alias("percentile", "amount"))
         .select(
-            "experiment_key",
-            "variant",
+            *arm,
             "percentile",
-            "orders",
+            F.col("rows").alias("orders"),
             from_millionths(F.col("amount")).alias("revenue"),
         )
     )
@@ -75,20 +72,9 @@ def approx_heavy_keys(
 
     None of those is missed. A value with a little less, down to four fifths of it, may show too.
     """
-    cutoff = 0.9 * share
-    most = round(1 / cutoff) + 1
-    frequent = F.call_function(
-        "approx_top_k", F.col("key_value"), F.lit(most), F.lit(max(TRACKED_VALUES, 40 * most))
-    )
-    return (
-        with_properties(events, *keys)
-        .unpivot([], list(keys), "key_type", "key_value")
-        .dropna()
-        .groupBy("key_type")
-        .agg(F.count("*").alias("total"), frequent.alias("frequent"))
-        .select("key_type", F.inline("frequent").alias("key_value", "events"), "total")
-        .where(F.col("events") >= cutoff * F.col("total"))
-    )
+    values = with_properties(events, *keys).unpivot([], list(keys), "key_type", "key_value")
+    heavy = frequent_values(values, "key_type", "key_value", 0.9 * share)
+    return heavy.withColumnsRenamed({"occurrences": "events", "rows": "total"})
 
 
 def _size(sketch: Column | str) -> Column:
@@ -100,13 +86,15 @@ def approx_promo_overlap(events: DataFrame) -> DataFrame:
 
     Events and users are never paired. The matrix is filled from one sketch per promotion.
     """
-    # The window sees one row per promotion.
-    audiences = (
-        having_property(events, "promo_id")
-        .groupBy("promo_id")
-        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), THETA_BITS).alias("audience"))
-        .withColumn("number", F.row_number().over(Window.orderBy("promo_id")))
+    sketches = sketch_by(
+        having_property(events, "promo_id"),
+        ["promo_id"],
+        F.theta_sketch_agg(F.xxhash64("user_id"), THETA_BITS),
+        lambda sketch: F.theta_union_agg(sketch, THETA_BITS),
     )
+    # The window sees one row per promotion.
+    number = F.row_number().over(Window.orderBy("promo_id"))
+    audiences = sketches.select("promo_id", "sketch", number)
     firsts = audiences.toDF("promo_a", "a", "number")
     seconds = (
         audiences.toDF("promo_b", "b", "number")

@@ -14,7 +14,7 @@ from pytest import approx
 from eventloom.functions.clock import DAY
 from eventloom.operators import attribution, order_values, sketches
 from eventloom.plans import diagnostics, experiments, models, quality
-from tests.support import assert_same_rows, event, frame, only, stated, tuples
+from tests.support import assert_same_rows, event, frame, only, records, stated, tuples
 
 ARMS = ("control", "treatment")
 PRICED = "SELECT * FROM result WHERE revenue IS NOT NULL AND variant IN ('control', 'treatment')"
@@ -95,6 +95,25 @@ def test_overlaps_hold_for_audiences_larger_than_a_sketch(spark):
     assert sizes == approx([400_000, 300_000, 600_000, 100_000], rel=0.03)
 
 
+def test_estimates_hold_when_full_sketches_of_many_tasks_are_merged(spark):
+    size = 2_000_000
+    user = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' ELSE string(id) END"
+    rows = spark.range(size, numPartitions=40).selectExpr(
+        f"{user} AS user_id",
+        "timestamp_seconds(0) AS event_ts",
+        "'k' AS experiment_key",
+        "'control' AS variant",
+        "cast(id AS decimal(18,6)) AS revenue",
+    )
+    assert tuples(sketches.approx_heavy_keys(rows, ["user_id"])) == [
+        ("user_id", "heavy", approx(size / 200, abs=size / 1000), size)
+    ]
+    users = size * (1 - 1 / 200 - 1 / 260)
+    assert only(sketches.approx_active_users(rows))["users_28d"] == approx(users, rel=0.02)
+    for row in records(sketches.approx_order_value_quantiles(rows)):
+        assert 100 * float(row["revenue"]) / size == approx(row["percentile"], abs=0.3)
+
+
 def test_the_bootstrap_agrees_with_drawing_buyers_and_is_repeatable(spark, shop_data):
     totals = defaultdict(lambda: np.zeros((2, 2)))
     for order in stated("fct_orders", shop_data, PRICED):

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import clock, formats
 from eventloom.functions.payload import with_properties
+from eventloom.operators import tracking
+from eventloom.operators.ingest import parse_lines, readable_events
 from eventloom.operators.models import STAGED_PROPERTIES, stg_events
-from tests.support import assert_same_rows, at, event, frame, records, tuples
+from eventloom.schemas import CSV_LINES, TRACKING_PLAN
+from tests.support import assert_same_rows, at, csv_line, event, frame, records, tuples
 
 
 def applied(spark, reader, texts):
@@ -108,6 +111,18 @@ def test_staged_events_and_single_properties_agree(spark):
     )
 
 
+def test_very_long_text_full_of_escapes_is_read_whole(spark):
+    payload = json.dumps({"note": 'a"\\,]' * 100_000, "country": "LT"})
+    row = event("01 10:00", "u", "a_" * 100_000 + "a", properties=payload)
+    lines = frame(spark, [(1, 2, csv_line(row))], CSV_LINES)
+    events = readable_events(parse_lines(lines)).drop("file_id")
+    assert_same_rows(events, [row])
+    assert tuples(stg_events(events), "country") == [("LT",)]
+    no_plan = frame(spark, [], TRACKING_PLAN)
+    assert tuples(tracking.tracking_violations(events, no_plan), "rule") == [("unknown_event",)]
+    assert tuples(tracking.property_drift(events, no_plan), "strings") == [(1,), (1,)]
+
+
 def test_instants(spark):
     expected = {
         "2025-06-03T12:00:00Z": at("03 12:00"),
