@@ -1,8 +1,8 @@
 """Grouping users by their funnel activity with k-means.
 
 Users with equal counts are one weighted point, which shrinks the work by orders of magnitude.
-MLlib's k-means ignores weights when it picks its starting centres and takes none from the caller.
-It would spend a segment on a single shared account, so the iteration is written out here.
+MLlib's k-means ignores weights when it picks its starting centres and takes none from the caller,
+so a single shared account could claim a segment. The steps are therefore written out here.
 """
 
 import numpy as np
@@ -22,45 +22,56 @@ SETTLED = 1e-3
 
 
 def _seeding_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007): heavy points are sure to be in it."""
+    """Positions and weights of a priority sample (Duffield, Lund and Thorup, 2007).
+
+    Heavy points are sure to be in it, and light ones stand in for those left out.
+    """
     uniform = (F.pmod(F.xxhash64(*COUNTS), F.lit(2**40)) + 1) / 2**40
     ranked = points.withColumn("priority", F.col("users") / uniform)
-    rows = np.array(ranked.orderBy(F.desc("priority"), *COUNTS).take(SEEDING_POINTS + 1))
-    rows = rows.reshape(-1, len(ranked.columns))
-    threshold = rows[-1, -1] if len(rows) > SEEDING_POINTS else 0.0
-    sample = rows[:SEEDING_POINTS]
-    return np.log1p(sample[:, : len(COUNTS)]), np.maximum(sample[:, -2], threshold)
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    rows = ranked.orderBy(F.desc("priority"), *COUNTS).take(SEEDING_POINTS + 1)
+    threshold = rows.pop().priority if len(rows) > SEEDING_POINTS else 0.0
+    positions = np.log1p([[row[count] for count in COUNTS] for row in rows])
+    return positions, np.array([max(row.users, threshold) for row in rows])
+
+
+def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((positions[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _seeding_run(
+    positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means++ on the sample. It stops short of a step that would empty a cluster."""
+    centres, pull = positions[:0], weights
+    while len(centres) < k:
+        centres = np.vstack([centres, random.choice(positions, p=pull / pull.sum())])
+        pull = weights * _squared_distances(positions, centres).min(axis=1)
+    nearest = _squared_distances(positions, centres).argmin(axis=1)
+    for _ in range(MAX_STEPS):
+        moved = np.array([np.average(positions, 0, weights * (nearest == n)) for n in range(k)])
+        nearest = _squared_distances(positions, moved).argmin(axis=1)
+        if np.allclose(moved, centres) or len(set(nearest)) < k:
+            break
+        centres = moved
+    return centres
 
-    def run() -> np.ndarray:
-        centres, pull = points[:0], weights
-        while len(centres) < k:
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_STEPS):
-            shares = np.eye(k)[distances(centres).argmin(axis=1)].T * weights
-            moved = shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.allclose(moved, centres) or len(set(distances(moved).argmin(axis=1))) < k:
-                break
-            centres = moved
-        return centres
 
-    runs = [run() for _ in range(SEEDING_STARTS)]
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
+    """The best of several runs on a sample, least active first; every point, if there are few."""
+    positions, weights = _seeding_sample(points)
+    best = positions
+    if len(positions) > k:
+        random = np.random.default_rng(0)
+        runs = [_seeding_run(positions, weights, k, random) for _ in range(SEEDING_STARTS)]
+        best = min(runs, key=lambda run: weights @ _squared_distances(positions, run).min(axis=1))
+    return np.array(sorted(best, key=sum))
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    point = [F.log1p(count) for count in COUNTS]
+    position = [F.log1p(count) for count in COUNTS]
     distances = F.array(
         *[
-            sum((value - float(at)) ** 2 for value, at in zip(point, centre, strict=True))
+            sum((value - float(at)) ** 2 for value, at in zip(position, centre, strict=True))
             for centre in centres
         ]
     )
@@ -75,27 +86,28 @@ def _means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.array([row[1:] for row in rows], dtype=float)
 
 
-def _centres(points: DataFrame, k: int) -> np.ndarray:
-    sample, weights = _seeding_sample(points)
-    centres = sample if len(sample) <= k else _starting_centres(sample, weights, k)
-    centres = usable = centres[np.argsort(centres.sum(axis=1), kind="stable")]
-    for _ in range(MAX_STEPS if len(sample) > k else 0):
+def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Step until the centres rest, and return the last ones that all had members."""
+    populated = centres
+    for _ in range(MAX_STEPS):
         moved = _means(points, centres)
-        if len(moved) < k:
+        if len(moved) < len(centres):
             break
-        usable, centres = centres, moved
-        if np.abs(moved - usable).max() < SETTLED:
+        populated, centres = centres, moved
+        if np.abs(centres - populated).max() < SETTLED:
             break
-    return usable
+    return populated
 
 
 def behaviour_segments(events: DataFrame, k: int = 4) -> DataFrame:
     """Each user's funnel counts and their `segment`, numbered from least to most active.
 
-    Users are clustered on ln(1 + count). The same events always give the same segments.
+    Users are clustered on ln(1 + count). A sample only picks where to start; the centres then
+    settle on all users. The same events always give the same segments.
     """
     activity = events.groupBy("user_id").agg(*[F.count_if(named(name)) for name in FUNNEL])
     users = staged(activity.toDF("user_id", *COUNTS), "user-activity")
     with cached(users.groupBy(*COUNTS).agg(F.count("*").alias("users"))) as points:
-        centres = _centres(points, k)
-    return users.withColumn("segment", _nearest(centres) if len(centres) else F.lit(0))
+        start = _starting_centres(points, k)
+        segment = _nearest(_settled(points, start)) if len(start) else F.lit(0)
+    return users.withColumn("segment", segment)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.labels import blank_to_null, named, time_of
+from eventloom.functions.labels import blank_to_null, in_experiment, named, time_of
 from eventloom.functions.payload import having_property, with_properties
 from eventloom.vocabulary import APP_OPEN, PURCHASE_COMPLETED, SIGNUP_COMPLETED
 
@@ -93,6 +93,11 @@ def fct_orders(events: DataFrame) -> DataFrame:
     )
 
 
+def priced_orders(orders: DataFrame) -> DataFrame:
+    """The orders that have a revenue and belong to an arm of an experiment."""
+    return orders.where(in_experiment() & F.col("revenue").isNotNull())
+
+
 def fct_user_purchases(orders: DataFrame) -> DataFrame:
     """One row per buyer: first order time, number of orders and revenue in whatever currency."""
     return orders.groupBy("user_id").agg(

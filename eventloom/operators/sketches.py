@@ -10,7 +10,7 @@ from eventloom.functions.labels import variant_label
 from eventloom.functions.payload import having_property, with_properties
 from eventloom.functions.stats import from_millionths, to_millionths
 from eventloom.operators.merging import frequent_values, sketch_by
-from eventloom.operators.order_values import priced_orders
+from eventloom.operators.models import priced_orders
 
 # Sketch sizes. Both kinds of distinct count have a standard error below 0.6 percent.
 HLL_BITS = 15

@@ -1,4 +1,4 @@
-"""How far the order-value guardrail can be trusted: its uncertainty and its outliers."""
+"""Average order value without the outliers, so that bulk purchases do not decide a guardrail."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -8,88 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.labels import in_arm, in_experiment
-from eventloom.functions.stats import (
-    COMPARED_DECIMALS,
-    MILLION,
-    from_millionths,
-    ratio,
-    to_millionths,
-    total,
-)
-from eventloom.operators.experiments import AOV_TOLERANCE, of_arm
+from eventloom.functions.stats import MILLION, from_millionths, to_millionths
 from eventloom.operators.joins import lookup_join
+from eventloom.operators.models import priced_orders
 from eventloom.sources.scratch import staged
-from eventloom.vocabulary import ARMS, CONTROL, TREATMENT
 
-# A Poisson(1) draw exceeds this less often than once in ten billion.
-MAX_DRAWS = 12
+# Amounts that agree in this many leading digits share a bar. Below 1,000 each cent has its own.
 BAR_DIGITS = 5
 # Squares of amounts overflow Spark's decimals, so they are summed in two limbs of this base.
 LIMB = 10**9
 EXACT = "decimal(38,0)"
-TRIMMING = "arm string, low long, high long, rounds long, settled boolean"
-
-
-def priced_orders(orders: DataFrame) -> DataFrame:
-    """The orders that have a revenue and belong to an arm of an experiment."""
-    return orders.where(in_experiment() & F.col("revenue").isNotNull())
-
-
-def _poisson_draw(*seeds: str) -> Column:
-    """A Poisson(1) number that depends on the seeds alone, so that a retried task agrees."""
-    uniform = F.xxhash64(*seeds) / float(2**64) + 0.5
-    chances = (math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
-    cases = [F.when(uniform < at_most, draws) for draws, at_most in enumerate(accumulate(chances))]
-    return F.coalesce(*cases, F.lit(MAX_DRAWS))
-
-
-def _weighted_aov(arm: str) -> Column:
-    weight = F.col("weight")
-    return ratio(F.sum(weight * F.col(f"{arm}_revenue")), F.sum(weight * F.col(f"{arm}_orders")))
-
-
-def bootstrap_aov_guardrail(
-    orders: DataFrame, resamples: int = 2000, tolerance: float = AOV_TOLERANCE
-) -> DataFrame:
-    """The relative change in order value with a 95 percent interval, from resampling buyers.
-
-    This is the Poisson bootstrap (Chamandy, Muralidharan, Najmi and Naidu, 2012): each buyer draws
-    their own weight in each resample, and every task shuffles just one row per resample.
-    Resample 0 is the data as observed.
-    """
-    buyers = (
-        orders.where(in_arm() & F.col("revenue").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            *[total(of_arm(arm, "revenue")).cast("double").alias(f"{arm}_revenue") for arm in ARMS],
-            *[F.count_if(in_arm(arm)).alias(f"{arm}_orders") for arm in ARMS],
-        )
-        .withColumn("seed", F.xxhash64("user_id"))
-    )
-    observed, change = F.col("resample") == 0, F.col("change")
-    relative = ratio(_weighted_aov(TREATMENT), _weighted_aov(CONTROL)) - 1
-    # Buyers are few bytes but much work, so they are spread by cores and not by size.
-    changes = (
-        buyers.repartition(4 * orders.sparkSession.sparkContext.defaultParallelism, "seed")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("weight", F.when(observed, 1).otherwise(_poisson_draw("seed", "resample")))
-        .groupBy("resample")
-        .agg(F.count("*").alias("buyers"), F.round(relative, 12).alias("change"))
-    )
-    resampled = F.when(~observed, change)
-    breaches = F.round(resampled, COMPARED_DECIMALS) < -tolerance
-    estimates = {
-        "ci_low": F.percentile(resampled, 0.025),
-        "ci_high": F.percentile(resampled, 0.975),
-        "breach_probability": F.avg(breaches.cast("int")),
-    }
-    aov_change = F.max(F.when(observed, change))
-    return changes.agg(
-        total(F.when(observed, F.col("buyers"))).alias("buyers"),
-        aov_change.alias("aov_change"),
-        *[F.when(aov_change.isNotNull(), value).alias(name) for name, value in estimates.items()],
-    )
+# Per arm: the amounts still kept, in millionths, the steps taken, and whether trimming has ended.
+KEPT_INTERVAL = "arm string, low long, high long, rounds long, settled boolean"
 
 
 def _bars(amounts: DataFrame) -> DataFrame:
@@ -122,7 +52,8 @@ def _trim_bars(bars: DataFrame, deviations: int) -> DataFrame:
         first, end, rounds = 0, len(least), bar["rounds"][0]
         while True:
             count, amount, square = (running[end] - running[first] for running in moments)
-            # Whole numbers throughout, so an order exactly on the limit is sure to stay.
+            # An order x stays if |count * x - amount| <= reach. That is the deviation rule in
+            # whole numbers, so an order exactly on the limit is sure to stay.
             reach = math.isqrt(deviations**2 * (count * square - amount**2))
             low = max(least[first], -((reach - amount) // count))
             high = min(greatest[end - 1], (amount + reach) // count)
@@ -133,7 +64,7 @@ def _trim_bars(bars: DataFrame, deviations: int) -> DataFrame:
                 state = {"low": low, "high": high, "rounds": rounds, "settled": settled}
                 return pa.Table.from_pylist([{"arm": bar["arm"][0], **state}])
 
-    return bars.groupBy("arm").applyInArrow(trim, TRIMMING)
+    return bars.groupBy("arm").applyInArrow(trim, KEPT_INTERVAL)
 
 
 def trimmed_aov(orders: DataFrame, deviations: int = 3) -> DataFrame:

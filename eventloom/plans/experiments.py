@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.jobs.decide import write_decision
-from eventloom.operators import experiments, exposure, order_values, sketches
+from eventloom.operators import bootstrap, experiments, exposure, sketches, trimming
 from eventloom.plans.models import conversion_daily, fct_orders
 from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT, working_warehouse
 from eventloom.sources.inputs import read_events
@@ -107,12 +107,12 @@ def adjusted_revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_aov_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """An interval for the change in order value, from resampling buyers."""
-    return order_values.bootstrap_aov_guardrail(fct_orders(spark, data_dir))
+    return bootstrap.bootstrap_aov_guardrail(fct_orders(spark, data_dir))
 
 
 def trimmed_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's order value after outliers are dropped until none is left."""
-    return order_values.trimmed_aov(fct_orders(spark, data_dir))
+    return trimming.trimmed_aov(fct_orders(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pytest import approx
 
 from eventloom.functions.clock import DAY
-from eventloom.operators import attribution, order_values, sketches
+from eventloom.operators import attribution, bootstrap, sketches, trimming
 from eventloom.plans import diagnostics, experiments, models, quality
 from tests.support import assert_same_rows, event, frame, only, records, stated, tuples
 
@@ -132,12 +132,12 @@ def test_the_bootstrap_agrees_with_drawing_buyers_and_is_repeatable(spark, shop_
     assert 0.95 < np.mean(np.less(changes, found["ci_high"])) < 0.995
     assert found["breach_probability"] == approx(np.mean(np.less(changes, -0.02)), abs=0.06)
     shuffled = experiments.fct_orders(spark, shop_data).repartition(3)
-    assert only(order_values.bootstrap_aov_guardrail(shuffled)) == found
+    assert only(bootstrap.bootstrap_aov_guardrail(shuffled)) == found
 
 
 def test_the_bootstrap_has_no_answer_without_both_arms(spark):
     orders = frame(spark, [("k", "control", "u", Decimal(5))], ORDERS)
-    assert tuples(order_values.bootstrap_aov_guardrail(orders)) == [(1, None, None, None, None)]
+    assert tuples(bootstrap.bootstrap_aov_guardrail(orders)) == [(1, None, None, None, None)]
 
 
 def trimmed_by_hand(key, variant, revenues):
@@ -179,7 +179,7 @@ def test_trimming_is_exact_on_limits_within_bars_and_at_extreme_amounts(spark):
     groups = {key: [Decimal(text) for text in texts] for key, texts in groups.items()}
     orders = [(key, "control", "u", amount) for key in groups for amount in groups[key]]
     assert_same_rows(
-        order_values.trimmed_aov(frame(spark, orders, ORDERS)),
+        trimming.trimmed_aov(frame(spark, orders, ORDERS)),
         [trimmed_by_hand(key, "control", amounts) for key, amounts in groups.items()],
     )
 

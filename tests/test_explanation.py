@@ -43,6 +43,7 @@ def top_finding(spark, **change):
         ({"price": 30}, "order_value", "real"),
         ({"price": 51}, "order_value", "noise"),
         ({"silent_hours": range(8, 16)}, "lost_events", "data_issue"),
+        ({"silent_hours": range(24)}, "lost_events", "data_issue"),
     ],
 )
 def test_the_planted_cause_ranks_first(spark, change, cause, verdict):

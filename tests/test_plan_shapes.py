@@ -43,6 +43,13 @@ def test_marts_scan_once_filter_in_the_scan_and_skip_the_payload(spark, shop_dat
     assert "properties" not in text
 
 
+@pytest.mark.parametrize(
+    "name", ["approx_active_users", "check_relationships", "ordered_funnel", "user_level_uplift"]
+)
+def test_queries_that_need_no_property_do_not_read_the_payload(plan, name):
+    assert "properties" not in plan(name)
+
+
 @pytest.mark.parametrize("name", ["stg_events", "fct_orders", "promo_performance", "top_products"])
 def test_a_payload_is_parsed_for_its_properties_only_once(plan, name):
     assert plan(name).count("from_json(StructField(objects") == 1
