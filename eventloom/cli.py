@@ -19,7 +19,7 @@ from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.plans.catalog import all_queries
 from eventloom.schemas import FEED
 from eventloom.session import build_session
-from eventloom.sources.csv_files import write_events_csv
+from eventloom.sources.exports import write_events_csv
 from eventloom.sources.warehouse import Warehouse
 
 

@@ -16,7 +16,7 @@ from eventloom.jobs.published import ACTIVATION, CONVERSION, RETENTION, USERS, M
 from eventloom.operators import incremental, ingest, operations
 from eventloom.plans.snapshot import AS_OF, waiting_files, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
-from eventloom.sources.csv_files import read_export, write_events_csv
+from eventloom.sources.exports import read_export, write_events_csv
 from eventloom.sources.inputs import read_events, read_table
 from eventloom.sources.scratch import scratch_path
 

@@ -1,11 +1,10 @@
-"""Event CSV files: reading an inbox line by line, and exporting the store.
+"""Reading an inbox of event CSV files line by line.
 
 Each entry of an inbox is one delivered file. A file too large to be written in one piece may come
 as a folder of parts, each with its own header. The last number in the entry's name is its
 `file_id`, which sets the order of loading.
 """
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,28 +13,14 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from eventloom.frames import stack
-from eventloom.functions.formats import ISO_OUTPUT
 from eventloom.operators.joins import fits_broadcast
-from eventloom.schemas import EVENT_COLUMNS, EVENTS
+from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.files import Folder
 
 HEADER = ",".join(EVENT_COLUMNS)
 LAST_NUMBER = r"((?<==)-\d+|\d+)\D*\z"
 SPLIT = ["part", "split_start"]
 LINES_PER_PART = 250_000
-# Spark numbers part files with five digits; more files would no longer sort by name.
-MAX_EXPORT_FILES = 100_000
-
-# Quotes within a cell are doubled. A bare empty cell is null and a quoted one the empty string.
-EXPORT_FORMAT = {
-    **ISO_OUTPUT,
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, inbox: Folder) -> DataFrame:
@@ -127,51 +112,3 @@ def unpack_lines(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_P
         whole = Folder(spark, written.path_of(name))
         first, *others = (Folder(spark, whole.path_of(part)) for part in whole.names())
         target.move_in(whole.path if others else first.path_of(*first.names()), f"{name}.csv")
-
-
-def write_events_csv(events: DataFrame, exports: str) -> str:
-    """Export events as CSV files that ascend in time by name, and return their folder.
-
-    The files are written aside and then become the `current_export` in one step. Earlier exports
-    stay readable for those who are in the middle of one.
-    """
-    spark = events.sparkSession
-    folder = Folder(spark, exports)
-    # With the id in the order, a flood of events with one timestamp still splits over files.
-    order = ("event_ts", "event_id")
-    rows = events.select(*EVENT_COLUMNS)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_EXPORT_FILES:
-        ordered = rows.repartitionByRange(MAX_EXPORT_FILES, *order).sortWithinPartitions(*order)
-    else:
-        ordered = rows.orderBy(*order)
-    unfinished = folder.path_of(f"_writing-{uuid4().hex[:8]}")
-    ordered.write.options(**EXPORT_FORMAT).csv(unfinished, nullValue="", emptyValue='""')
-    name = f"export-{max(_export_numbers(folder), default=0) + 1:06d}"
-    folder.move_in(unfinished, name)
-    return folder.path_of(name)
-
-
-def _export_numbers(folder: Folder) -> list[int]:
-    matches = (re.fullmatch(r"export-(\d+)", name) for name in folder.names())
-    return [int(match[1]) for match in matches if match]
-
-
-def current_export(spark: SparkSession, exports: str) -> str:
-    """The folder of the newest finished export."""
-    folder = Folder(spark, exports)
-    numbers = _export_numbers(folder)
-    if not numbers:
-        raise FileNotFoundError(f"there is no export in {folder.path}")
-    return folder.path_of(f"export-{max(numbers):06d}")
-
-
-def read_export(spark: SparkSession, exports: str) -> DataFrame:
-    """The events of the `current_export`, exactly as they were written."""
-    # The reader only tells null from the empty string if its word for null is one no cell holds.
-    return spark.read.options(**EXPORT_FORMAT).csv(
-        current_export(spark, exports),
-        schema=EVENTS,
-        multiLine=True,
-        nullValue=f"null-{uuid4().hex}",
-        mode="FAILFAST",
-    )

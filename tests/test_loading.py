@@ -14,6 +14,7 @@ from eventloom.jobs import load
 from eventloom.operators import ingest
 from eventloom.schemas import CSV_LINES, EVENT_COLUMNS
 from eventloom.sources import csv_files
+from eventloom.sources.exports import current_export, read_export, write_events_csv
 from eventloom.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
@@ -127,8 +128,8 @@ def test_any_cell_text_survives_parsing(spark):
 
 def test_any_cell_text_survives_an_export(spark, tmp_path):
     events = events_with_all_short_texts('",\\ #a\t\r\n\0\uffffé🎁')
-    csv_files.write_events_csv(frame(spark, events), str(tmp_path))
-    assert_same_rows(csv_files.read_export(spark, str(tmp_path)), events)
+    write_events_csv(frame(spark, events), str(tmp_path))
+    assert_same_rows(read_export(spark, str(tmp_path)), events)
 
 
 def test_an_export_is_ordered_and_lossless(spark, tmp_path):
@@ -138,9 +139,9 @@ def test_an_export_is_ordered_and_lossless(spark, tmp_path):
         for n, text in enumerate(texts)
     ] + [event("01 10:00", "u", "app_open", None)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folder = csv_files.write_events_csv(frame(spark, events), str(tmp_path))
+        folder = write_events_csv(frame(spark, events), str(tmp_path))
 
-    assert_same_rows(csv_files.read_export(spark, str(tmp_path)), events)
+    assert_same_rows(read_export(spark, str(tmp_path)), events)
     files = sorted(Path(urlparse(folder).path).glob("*.csv"))
     times = []
     for file in files:
@@ -152,9 +153,10 @@ def test_an_export_is_ordered_and_lossless(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first_and_can_be_loaded(spark, warehouse, tmp_path):
     events, exports = opens(5), str(tmp_path / "exports")
-    csv_files.write_events_csv(frame(spark, events[:3]), exports)
-    csv_files.write_events_csv(frame(spark, events[2:]), exports)
-    load.load_events_csv(warehouse, csv_files.current_export(spark, exports))
+    write_events_csv(frame(spark, events[:3]), exports)
+    write_events_csv(frame(spark, events[2:]), exports)
+    write_csv(tmp_path / "exports/export-000003/interrupted.csv", events[:1])
+    load.load_events_csv(warehouse, current_export(spark, exports))
     assert_same_rows(stored(warehouse), events[2:])
 
 

@@ -79,3 +79,11 @@ def test_a_small_batch_is_checked_against_the_store_without_shuffling_it(spark,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         text = plan_of(joins.without_stored(batch, read_events(spark, shop_data), "event_id"))
     assert "hashpartitioning" not in text
+
+
+@pytest.mark.parametrize(
+    "name", ["behaviour_segments", "linked_user_ids", "return_model", "trimmed_aov", "upsert_users"]
+)
+def test_results_of_several_steps_rest_on_files_and_not_on_executor_memory(spark, plan, name):
+    assert not re.search("InMemoryTableScan|ExistingRDD", plan(name))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
