@@ -17,7 +17,7 @@ from eventloom.jobs.published import CONVERSION, ORDERS, open_to_sql
 from eventloom.jobs.reports import decision_report, json_report, monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.plans.catalog import all_queries
-from eventloom.schemas import FEED
+from eventloom.schemas import EVENT_COLUMNS, FEED
 from eventloom.session import build_session
 from eventloom.sources.exports import write_events_csv
 from eventloom.sources.warehouse import Warehouse
@@ -42,7 +42,11 @@ def _show(rows: DataFrame) -> None:
 
 def _attach(args: Namespace) -> None:
     """Start a new warehouse from an existing Parquet table of events, without copying it."""
-    _warehouse(args).events.attach(args.events)
+    warehouse = _warehouse(args)
+    missing = set(EVENT_COLUMNS) - set(warehouse.spark.read.parquet(args.events).columns)
+    if missing:
+        raise ValueError(f"{args.events} lacks the columns {sorted(missing)}")
+    warehouse.events.attach(args.events)
 
 
 def _daily(args: Namespace) -> None:

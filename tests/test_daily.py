@@ -105,6 +105,12 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, inbox, tmp_path, caps
     assert "analytics/ship_decision/batch=000001" in first_verdict
 
 
+def test_a_table_without_the_event_columns_is_not_attached(warehouse, shop_data):
+    with pytest.raises(ValueError, match="event_id"):
+        cli.main(["attach", warehouse.root, table_path(shop_data, "run_log")])
+    assert warehouse.events.version() == 0
+
+
 def test_queries_can_be_listed_and_run(spark, shop_data, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

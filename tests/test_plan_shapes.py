@@ -8,7 +8,7 @@ from eventloom.operators import joins, marts, models
 from eventloom.operators.periods import since
 from eventloom.plans.catalog import all_queries
 from eventloom.sources.inputs import read_events
-from tests.support import at, event, frame, session_settings
+from tests.support import at, event, frame, records, session_settings
 
 ANALYSES = {
     f"eventloom.plans.{topic}"
@@ -74,11 +74,14 @@ def test_a_look_back_prunes_the_stores_partitions(spark, warehouse):
     assert recent.count() == 1
 
 
-def test_a_small_batch_is_checked_against_the_store_without_shuffling_it(spark, shop_data):
-    batch = frame(spark, [event("01", "u", "app_open")])
+def test_of_the_store_only_ids_that_may_be_in_the_batch_are_shuffled(spark, shop_data):
+    stored = read_events(spark, shop_data)
+    batch = frame(spark, [event("01", "u", "app_open"), *records(stored.limit(2))])
+    assert joins.likely_among(stored, batch, "event_id").count() == 2
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        text = plan_of(joins.without_stored(batch, read_events(spark, shop_data), "event_id"))
-    assert "hashpartitioning" not in text
+        text = plan_of(joins.without_stored(batch, stored, "event_id"))
+    above_the_scan = text[: text.index("FileScan")]
+    assert "Exchange" not in above_the_scan[above_the_scan.index("BroadcastHashJoin") :]
 
 
 @pytest.mark.parametrize(
