@@ -9,18 +9,40 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from eventloom.jobs import build, load
+from eventloom.jobs import build, load, repair
 from eventloom.jobs.daily import Gate, run_daily
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.monitor import run_monitors
 from eventloom.jobs.published import CONVERSION, ORDERS, open_to_sql
 from eventloom.jobs.reports import decision_report, json_report, monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
+from eventloom.operators.operations import renaming_effect
 from eventloom.plans.catalog import all_queries
-from eventloom.schemas import EVENT_COLUMNS, FEED
+from eventloom.schemas import EVENT_COLUMNS, EVENTS, FEED, NAME_FIXES
 from eventloom.session import build_session
 from eventloom.sources.exports import write_events_csv
 from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.activation import start_activation
+from eventloom.streaming.ingest import start_buyer_totals, start_csv_ingest, start_feed_ingest
+from eventloom.streaming.ledgers import (
+    DAILY_CONVERSION,
+    HOURLY_EVENT_MIX,
+    UNANSWERED_CHECKOUTS,
+    VISITS,
+)
+from eventloom.streaming.runner import watch_parquet
+
+# Each stream, with the schema of the Parquet files that it watches for. The first reads CSV files.
+STREAMS = {
+    "csv": (start_csv_ingest, None),
+    "feed": (start_feed_ingest, FEED),
+    "buyers": (start_buyer_totals, FEED),
+    "event-mix": (HOURLY_EVENT_MIX.start, FEED),
+    "activation": (start_activation, EVENTS),
+    "conversion": (DAILY_CONVERSION.start, EVENTS),
+    "checkouts": (UNANSWERED_CHECKOUTS.start, EVENTS),
+    "visits": (VISITS.start, EVENTS),
+}
 
 
 def _instant(text: str) -> datetime:
@@ -96,6 +118,28 @@ def _export(args: Namespace) -> None:
     print(write_events_csv(_warehouse(args).events.read(), args.exports))
 
 
+def _fix_names(args: Namespace) -> None:
+    """Write a copy of the store with wrong event names corrected, and show what changed."""
+    warehouse = _warehouse(args)
+    fixes = warehouse.spark.read.schema(NAME_FIXES).parquet(args.fixes)
+    corrected = repair.correct_event_names(warehouse, fixes)
+    _show(renaming_effect(warehouse.events.read(), corrected, fixes).where("renamed_to > 0"))
+
+
+def _quarantine(args: Namespace) -> None:
+    """Write the events that pass the model checks and those that fail them as two tables."""
+    _, set_aside = repair.quarantine_failing_events(_warehouse(args), args.as_of)
+    _show(set_aside.groupBy("reason").count())
+
+
+def _stream(args: Namespace) -> None:
+    """Work off the files that have arrived in a folder; with --every, keep watching it."""
+    warehouse = _warehouse(args)
+    start, schema = STREAMS[args.name]
+    source = watch_parquet(warehouse.spark, args.folder, schema) if schema else args.folder
+    start(warehouse, source, args.every).awaitTermination()
+
+
 def _sql(args: Namespace) -> None:
     """Show the first rows of a Spark SQL query on views such as analytics_fct_orders."""
     warehouse = _warehouse(args)
@@ -115,7 +159,7 @@ def _list(_args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a ready-made query on a data folder; show its first rows or write all of them."""
+    """Run a ready-made query on a data folder or warehouse; show its first rows or write all."""
     query = all_queries()[args.name]
     given = {name: getattr(args, name) for name in ("as_of", "experiment_key", "promo_id")}
     takes = signature(query).parameters
@@ -140,7 +184,7 @@ def _parser() -> ArgumentParser:
         monitored.add_argument(option, type=type(default), default=default, help=f"{default=}")
 
     def command(run: Callable[[Namespace], None], arguments: str = "", *shared: ArgumentParser):
-        name, text = run.__name__.lstrip("_"), run.__doc__
+        name, text = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         added = commands.add_parser(name, help=text, description=text, parents=shared)
         added.set_defaults(run=run)
         for argument in arguments.split():
@@ -156,6 +200,11 @@ def _parser() -> ArgumentParser:
     command(_monitor, "warehouse", timed, identified, monitored)
     command(_decide, "warehouse", timed, identified)
     command(_export, "warehouse exports")
+    command(_fix_names, "warehouse fixes")
+    command(_quarantine, "warehouse", timed)
+    stream = command(_stream, "warehouse folder")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help='the time between batches, such as "10 minutes"')
     command(_sql, "warehouse statement")
     command(_unused, "warehouse")
     command(_list)

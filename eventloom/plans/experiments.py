@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.jobs.decide import write_decision
 from eventloom.operators import bootstrap, experiments, exposure, sketches, trimming
 from eventloom.plans.models import conversion_daily, fct_orders
-from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT, working_warehouse
+from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT
 from eventloom.sources.inputs import read_events
+from eventloom.sources.scratch import scratch_path
+from eventloom.sources.warehouse import Warehouse
 
 
 def ship_decision(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the treatment ships, by its conversion uplift and the order-value guardrail."""
     conversion, orders = conversion_daily(spark, data_dir), fct_orders(spark, data_dir)
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_path(spark, "decision"))
     return write_decision(warehouse, conversion, orders, str(uuid4()), as_of)
 
 

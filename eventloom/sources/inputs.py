@@ -1,8 +1,14 @@
-"""Reading a data folder: one Parquet file or folder per table, named after it."""
+"""Reading a data folder: one Parquet file or folder per table, named after it.
+
+A warehouse can serve as a data folder. Its store, run log and alerts then stand for those tables.
+"""
+
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom import schemas
+from eventloom.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "raw_events": schemas.EVENTS,
@@ -14,6 +20,11 @@ SCHEMAS = {
     "run_log": schemas.RUN_LOG,
     "alert_log": schemas.ALERT_LOG,
 }
+WAREHOUSE_TABLES = {
+    "raw_events": attrgetter("events"),
+    "run_log": attrgetter("runs"),
+    "alert_log": attrgetter("alerts"),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +34,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
+    warehouse = Warehouse(spark, data_dir)
+    if name in WAREHOUSE_TABLES and warehouse.events.version():
+        return WAREHOUSE_TABLES[name](warehouse).read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

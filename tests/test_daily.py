@@ -10,9 +10,20 @@ from eventloom.jobs.daily import run_daily
 from eventloom.jobs.drill import rehearse_restarts
 from eventloom.jobs.published import MODELS, read_model
 from eventloom.plans.catalog import all_queries
-from eventloom.schemas import EVENT_COLUMNS
-from eventloom.sources.inputs import read_table, table_path
-from tests.support import assert_same_rows, at, event, feed_frame, frame, only, tuples, write_csv
+from eventloom.schemas import EVENT_COLUMNS, NAME_FIXES
+from eventloom.sources.inputs import read_events, read_table, table_path
+from eventloom.streaming.ledgers import VISITS
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    feed_frame,
+    frame,
+    only,
+    stated,
+    tuples,
+    write_csv,
+)
 
 # Late enough for the events below to be stale.
 NOW = at("05 12:00")
@@ -105,6 +116,28 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, inbox, tmp_path, caps
     assert "analytics/ship_decision/batch=000001" in first_verdict
 
 
+def test_streams_and_repairs_run_from_the_command_line(spark, warehouse, inbox, tmp_path, capsys):
+    write_csv(Path(inbox, "2.csv"), [event("01 12:00", "a", "AppOpen")])
+    frame(spark, EVENTS).write.parquet(str(tmp_path / "arrivals"))
+    frame(spark, [("AppOpen", "app_open")], NAME_FIXES).write.parquet(str(tmp_path / "fixes"))
+
+    cli.main(["stream", warehouse.root, inbox, "csv"])
+    cli.main(["stream", warehouse.root, str(tmp_path / "arrivals"), "visits"])
+    assert (warehouse.events.read().count(), VISITS.table(warehouse).read().count()) == (5, 4)
+    cli.main(["fix-names", warehouse.root, str(tmp_path / "fixes")])
+    assert "app_open" in capsys.readouterr().out
+    cli.main(["quarantine", warehouse.root])
+    assert "unknown_name" in capsys.readouterr().out
+
+
+def test_queries_give_the_same_results_on_a_warehouse(spark, warehouse, awkward_data):
+    warehouse.events.append(read_events(spark, awkward_data))
+    warehouse.runs.attach(table_path(awkward_data, "run_log"))
+    warehouse.alerts.attach(table_path(awkward_data, "alert_log"))
+    for name in ("stg_events", "yesterday_pulse", "incident_triage", "run_coverage"):
+        assert_same_rows(all_queries()[name](spark, warehouse.root), stated(name, awkward_data))
+
+
 def test_a_table_without_the_event_columns_is_not_attached(warehouse, shop_data):
     with pytest.raises(ValueError, match="event_id"):
         cli.main(["attach", warehouse.root, table_path(shop_data, "run_log")])
