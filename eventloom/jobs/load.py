@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from eventloom.operators import ingest
 from eventloom.operators.joins import without_stored
 from eventloom.sources.csv_files import number_records, scan_inbox, split_offsets, with_positions
 from eventloom.sources.scratch import briefly_staged, cached, staged
+from eventloom.sources.tables import AppendTable
 from eventloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,37 +44,39 @@ def read_events_csv(spark: SparkSession, inbox: str) -> tuple[DataFrame, int]:
     return ingest.readable_events(parsed), unreadable
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> DataFrame:
+def load_lines(warehouse: Warehouse, lines: DataFrame, token: str, load_id: str = "") -> DataFrame:
     """Load freshly scanned CSV lines and return their rows of the load audit.
 
     A file with any violation is refused whole. All accepted files enter the store in one commit.
-    Every write carries the load id, so repeating an interrupted load completes it.
+    The token must stand for exactly these lines; repeating an interrupted load under it completes
+    that load. The records that are kept carry `load_id`, or else the token.
     """
 
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("load_id", F.lit(load_id))
+    def keep(table: AppendTable, rows: DataFrame) -> DataFrame:
+        return table.append(rows.withColumn("load_id", F.lit(load_id or token)), token)
 
-    version = warehouse.events.version_before(load_id)
+    version = warehouse.events.version_before(token)
     stored = warehouse.events.read(through=version)
     with (
         briefly_staged(ingest.parse_lines(with_positions(lines)), "csv-lines") as scanned,
         briefly_staged(split_offsets(scanned), "csv-splits") as offsets,
     ):
         parsed = number_records(scanned, offsets)
-        violations = warehouse.refused_lines.append(
-            stamped(ingest.load_violations(parsed)), load_id
-        )
-        inserted = warehouse.events.append(
-            ingest.new_file_events(parsed, violations, stored), load_id, version
-        )
-        audit = ingest.load_audit(parsed, violations, inserted, stored)
-        return warehouse.load_audit.append(stamped(audit), load_id)
+        violations = keep(warehouse.refused_lines, ingest.load_violations(parsed))
+        new = ingest.new_file_events(parsed, violations, stored)
+        inserted = warehouse.events.append(new, token, version)
+        return keep(warehouse.load_audit, ingest.load_audit(parsed, violations, inserted, stored))
 
 
 def load_events_csv(warehouse: Warehouse, inbox: str, load_id: str | None = None) -> LoadSummary:
-    """Load the CSV files of a folder, audit each one and write `load_summary.json`."""
-    load_id = load_id or str(uuid4())
-    audit = load_lines(warehouse, scan_inbox(warehouse.spark, inbox), load_id)
+    """Load the CSV files of a folder, audit each one and write `load_summary.json`.
+
+    Under an earlier load's id, that load is completed if the folder still has the same files.
+    A file must not be edited in place in between.
+    """
+    load_id, lines = load_id or str(uuid4()), scan_inbox(warehouse.spark, inbox)
+    token = sha256("\n".join([load_id, *sorted(lines.inputFiles())]).encode()).hexdigest()
+    audit = load_lines(warehouse, lines, token, load_id)
     figures = audit.agg(
         F.count("*"),
         F.count_if(F.col("status") == ingest.REFUSED),

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from eventloom.frames import stack
 from eventloom.operators.joins import fits_broadcast
 from eventloom.schemas import EVENT_COLUMNS
-from eventloom.sources.files import Folder
+from eventloom.sources.files import WATCH_ALL_FILES, Folder
 
 HEADER = ",".join(EVENT_COLUMNS)
 LAST_NUMBER = r"((?<==)-\d+|\d+)\D*\z"
@@ -46,7 +46,7 @@ def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """`scan_inbox` as a stream. Files must appear whole, as they do when moved into place."""
-    return _lines(spark.readStream, Folder(spark, inbox))
+    return _lines(spark.readStream.options(**WATCH_ALL_FILES), Folder(spark, inbox))
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -96,6 +96,7 @@ def _write_parts(lines: DataFrame, folder: str, lines_per_part: int) -> None:
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy("file_id", "part")
+        .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
 

@@ -5,6 +5,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How streams watch a folder. By default Spark skips files a week older than the newest it saw.
+WATCH_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its fully qualified form."""

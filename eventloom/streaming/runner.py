@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventloom.sources.files import WATCH_ALL_FILES
+
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(schema).options(**WATCH_ALL_FILES).parquet(folder)
 
 
 def start_batches(

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import os
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
@@ -16,6 +17,7 @@ from eventloom.schemas import CSV_LINES, EVENT_COLUMNS
 from eventloom.sources import csv_files
 from eventloom.sources.exports import current_export, read_export, write_events_csv
 from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.ingest import start_csv_ingest
 from tests.support import (
     assert_same_rows,
     at,
@@ -86,6 +88,28 @@ def test_repeating_an_interrupted_load_completes_it(spark, warehouse, tmp_path,
     assert_same_rows(stored(warehouse), events)
 
 
+def test_a_faulty_file_that_arrives_before_a_retry_is_still_refused(spark, warehouse, tmp_path):
+    sound, beside_a_fault = opens(2)
+    write_csv(tmp_path / "inbox/1.csv", [sound])
+    stopping = Warehouse(spark, warehouse.root, stop_before_commit_of("raw/events"))
+    with pytest.raises(InterruptedError):
+        load.load_events_csv(stopping, str(tmp_path / "inbox"), "load")
+    write_csv(tmp_path / "inbox/2.csv", [beside_a_fault, "not,a,record"])
+    assert load.load_events_csv(warehouse, str(tmp_path / "inbox"), "load").refused_files == 1
+    assert_same_rows(stored(warehouse), [sound])
+    assert tuples(warehouse.refused_lines.read(), "file", "rule") == [("2.csv", "bad_record")]
+
+
+def test_a_watched_folder_also_loads_a_file_written_long_ago(warehouse, tmp_path):
+    events = opens(2)
+    for number, row in enumerate(events):
+        write_csv(tmp_path / f"inbox/{number}.csv", [row])
+        written_at = (at("30") - number * timedelta(days=400)).timestamp()
+        os.utime(tmp_path / f"inbox/{number}.csv", (written_at, written_at))
+        start_csv_ingest(warehouse, str(tmp_path / "inbox")).awaitTermination()
+    assert_same_rows(stored(warehouse), events)
+
+
 def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, warehouse, tmp_path):
     lines = [csv_line(row) for row in opens(400)]
     blank_lines = [2, 57, 58, 401]
