@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
 They wire the operators, jobs and streams to the tables of the folder, which they never change.
-Those that write do so in a new warehouse under the shared scratch folder. `sql/` states in plain
-DuckDB SQL what each exact query returns, and the tests hold the two together.
+Those that write do so in a new warehouse under the shared scratch folder. Beside each exact query
+a file states in plain DuckDB SQL what it returns, and the tests hold the two together.
 """

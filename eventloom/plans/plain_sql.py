@@ -1,20 +1,28 @@
 """What the queries return, stated in plain DuckDB SQL with no thought for scale.
 
-There is one file per result, with all times as UTC timestamps without a zone. A file may read the
-results of the files that it lists in a `-- uses:` line. The name `<result>_over_<events>` stands
-for a result computed from other events than the stored ones.
+Each result has a file beside its query, with all times as UTC timestamps without a zone. A file
+may read the results that it lists in a `-- uses:` line, and whatever those read. The name
+`<result>_over_<events>` stands for a result computed from other events than the stored ones.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
+@cache
+def _files() -> dict[str, Traversable]:
+    topics = [entry for entry in files(__package__).iterdir() if entry.is_dir()]
+    found = [file for topic in topics for file in topic.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file for file in found}
+
+
 def stated_names() -> set[str]:
     """The names of all results that have a file."""
-    names = (entry.name for entry in files(__name__).iterdir())
-    return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}
+    return set(_files())
 
 
 def _statement(parts: dict[str, str], name: str) -> str:
@@ -28,7 +36,7 @@ def _parts(name: str) -> dict[str, str]:
         result, events = name.split("_over_")
         rebased = _parts(result) | {"stored_events": f"SELECT * FROM {events}\n"}
         return _parts(events) | {name: _statement(rebased, result)}
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     parts = {}
     for line in USES.findall(text):
         for used in line.split(", "):

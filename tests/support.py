@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventloom.plans.sql import expected_sql
+from eventloom.plans.plain_sql import expected_sql
 from eventloom.schemas import EVENT_COLUMNS, EVENTS, FEED
 from eventloom.sources.csv_files import HEADER
 from eventloom.sources.inputs import SCHEMAS, table_path

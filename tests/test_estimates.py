@@ -231,3 +231,9 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, data):
 def test_channels_get_no_credit_if_nobody_buys(spark):
     events = frame(spark, [event("01 10:00", "u", "app_open", referrer="search")])
     assert tuples(attribution.channel_removal_effect(events)) == [("search", 1, 0.0, None, None)]
+
+
+def test_a_sole_channel_gets_all_the_credit(spark):
+    opens = [event("01 10:00", user, "app_open") for user in ("buyer", "browser")]
+    events = frame(spark, [*opens, event("01 10:00", "buyer", "purchase_completed")])
+    assert tuples(attribution.channel_removal_effect(events)) == [("other", 2, 0.5, 1.0, 1.0)]
