@@ -7,6 +7,7 @@ from pytest import approx
 
 from eventloom.jobs.reports import decision_report
 from eventloom.operators import experiments, exposure
+from eventloom.operators.marts import conversion_daily
 from tests.support import at, event, frame, only, records, tuples
 
 
@@ -52,6 +53,17 @@ def test_only_a_known_fall_of_over_two_percent_blocks_a_win(spark, order_values,
     assert decide(spark, CLEAR_WIN, order_values).decision == decision
 
 
+def test_an_interval_that_touches_zero_does_not_ship(spark):
+    verdict = decide(spark, [(0, 50), (0, 50)])
+    assert (verdict.ci_low, verdict.decision) == (0.0, "DO_NOT_SHIP")
+
+
+def test_the_trend_keeps_its_oldest_day_only_at_midnight(spark):
+    conversion = conversion_daily(frame(spark, [event("01 10:00", "u", "checkout_started")]))
+    trends = (experiments.conversion_trend(conversion, at(now), 9) for now in ("10", "10 00:01"))
+    assert [trend.count() for trend in trends] == [1, 0]
+
+
 def test_swapping_the_arms_mirrors_the_interval(spark):
     win, loss = decide(spark, CLEAR_WIN), decide(spark, CLEAR_WIN[::-1])
     assert (win.ci_low, win.ci_high) == approx((0.018620, 0.041380), abs=1e-6)
@@ -104,3 +116,14 @@ def test_spending_habits_are_taken_out_of_the_revenue_uplift(spark):
     assert result["raw_uplift"] == approx(105)
     assert result["theta"] == approx(2 + 250 / 3500)
     assert result["ci_high"] - result["ci_low"] < 7
+
+
+def test_new_customers_need_no_adjustment_and_a_lone_one_gives_no_interval(spark):
+    orders = [("a", "control", 10), ("b", "control", 20), ("c", "treatment", 45)]
+    rows = [
+        event("09 10:00", user, "purchase_completed", arm, order_id=user, revenue=revenue)
+        for user, arm, revenue in orders
+    ]
+    assert tuples(exposure.adjusted_revenue_uplift(frame(spark, rows))) == [
+        ("new_checkout", 2, 1, 0.0, 30.0, 30.0, None, None)
+    ]

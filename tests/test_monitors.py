@@ -60,6 +60,12 @@ def test_alert_details_hold_the_score_row_and_its_threshold(spark):
     }
 
 
+def test_the_baseline_holds_the_days_that_began_within_its_window(spark):
+    history = mart(spark, [0.2, 0.3] * 25)
+    scores = (monitors.conversion_zscore(history, now) for now in (at("30"), NOW))
+    assert [only(score)["baseline_days"] for score in scores] == [45, 44]
+
+
 def test_a_flat_baseline_gives_no_score(spark):
     flat = mart(spark, [0.22] * 29 + [0.23]).repartition(4)
     assert tuples(monitors.conversion_zscore(flat, NOW), "std_rate", "z_score") == [(0.0, None)]
