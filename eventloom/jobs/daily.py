@@ -103,7 +103,7 @@ def run_daily(
 
     A failure is recorded in the run log and raised again. A run whose process dies stays RUNNING
     there, and the next run picks up from what was committed. Only a successful run writes
-    `run_summary.json`.
+    `run.json`.
     """
     run = Run(run_id or str(uuid4()), as_of)
     _record(warehouse, run)
@@ -117,5 +117,5 @@ def run_daily(
         _finish(warehouse, run, FAILED)
         raise
     _finish(warehouse, run, SUCCESS)
-    warehouse.reports(run.run_id).write_text("run_summary.json", json_report(run))
+    warehouse.reports(run.run_id).write_text("run.json", json_report(run))
     return run

@@ -16,5 +16,5 @@ def write_decision(
     verdict = ship_decision(conversion, orders)
     stored = warehouse.state_table(ANALYTICS, "ship_decision", verdict.schema).replace(verdict)
     report = decision_report(stored.first(), as_of)
-    warehouse.reports(run_id).write_text("ab_test_decision.md", report)
+    warehouse.reports(run_id).write_text("decision.md", report)
     return stored

@@ -69,7 +69,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, token: str, load_id: str
 
 
 def load_events_csv(warehouse: Warehouse, inbox: str, load_id: str | None = None) -> LoadSummary:
-    """Load the CSV files of a folder, audit each one and write `load_summary.json`.
+    """Load the CSV files of a folder, audit each one and write `load.json`.
 
     Under an earlier load's id, that load is completed if the folder still has the same files.
     A file must not be edited in place in between.
@@ -85,7 +85,7 @@ def load_events_csv(warehouse: Warehouse, inbox: str, load_id: str | None = None
         F.max("max_event_ts"),
     ).first()
     summary = LoadSummary(load_id, *figures)
-    warehouse.reports(load_id).write_text("load_summary.json", json_report(summary))
+    warehouse.reports(load_id).write_text("load.json", json_report(summary))
     return summary
 
 

@@ -38,5 +38,5 @@ def run_monitors(
     with cached(found.freshness), cached(found.zscores):
         append_alerts(found.alerts(), run_id, as_of, warehouse.alerts)
         summary = found.summary().first()
-    warehouse.reports(run_id).write_text("monitoring_report.md", monitoring_report(summary, as_of))
+    warehouse.reports(run_id).write_text("monitoring.md", monitoring_report(summary, as_of))
     return summary

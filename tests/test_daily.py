@@ -50,12 +50,12 @@ def test_a_first_run_creates_the_warehouse_and_all_its_reports(spark, warehouse,
     assert logged["max_event_ts"] == at("01 11:00")
     reports = warehouse.reports(run.run_id)
     assert reports.names() == [
-        "ab_test_decision.md",
-        "load_summary.json",
-        "monitoring_report.md",
-        "run_summary.json",
+        "decision.md",
+        "load.json",
+        "monitoring.md",
+        "run.json",
     ]
-    summary = json.loads(reports.read_text("run_summary.json"))
+    summary = json.loads(reports.read_text("run.json"))
     assert (summary["alerts"], summary["uplift"], summary["decision"]) == (1, 1.0, "SHIP")
     assert tuples(spark.sql("SELECT order_id FROM analytics_fct_orders")) == [("o1",)]
 
@@ -67,7 +67,7 @@ def test_failed_checks_stop_the_run_before_monitors_and_decision(warehouse, inbo
     logged = only(warehouse.runs.read())
     assert logged["status"] == "FAILED"
     assert "stg_events.event_name accepted_values" in logged["notes"]
-    assert warehouse.reports(logged["run_id"]).names() == ["load_summary.json"]
+    assert warehouse.reports(logged["run_id"]).names() == ["load.json"]
     assert warehouse.alerts.read().isEmpty()
 
 

@@ -65,7 +65,7 @@ def test_files_load_in_order_and_all_or_nothing(spark, warehouse, tmp_path):
         (3, "duplicate_id"),
         (4, "bad_record"),
     ]
-    written = json.loads(warehouse.reports("first").read_text("load_summary.json"))
+    written = json.loads(warehouse.reports("first").read_text("load.json"))
     assert (written["rows_loaded"], written["refused_files"]) == (4, summary.refused_files)
 
     again = load.load_events_csv(warehouse, str(inbox))

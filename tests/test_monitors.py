@@ -81,7 +81,7 @@ def test_an_empty_store_raises_one_alert_however_often_the_run_is_repeated(wareh
     assert [alert["run_id"] for alert in alerts] == ["first", "second"]
     assert len({UUID(alert["alert_id"]) for alert in alerts}) == 2
     assert json.loads(alerts[0]["details"])["lag_hours"] is None
-    report = warehouse.reports("first").read_text("monitoring_report.md")
+    report = warehouse.reports("first").read_text("monitoring.md")
     assert "no events found in raw.events (threshold 24.0h)" in report
     assert "## Freshness" in report
 
