@@ -7,6 +7,7 @@ each reader first checks the shape. Unreadable text gives null and never fails t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventloom.functions import deep_json
 from eventloom.functions.clock import HOUR, MINUTE, micros
 from eventloom.schemas import MONEY
 
@@ -14,7 +15,8 @@ from eventloom.schemas import MONEY
 UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 SNAKE_CASE = r"[a-z][a-z0-9]*+(?:_[a-z0-9]++)*+"
 INTEGER = r"\A *+[+-]?\d++ *+\z"
-DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
+SCIENTIFIC = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)[eE]([+-]?\d++) *+\z"
 CSV_CELL = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 ISO_INSTANT = (
     r"\A((?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
@@ -24,6 +26,7 @@ ISO_INSTANT = (
 # How times are written to CSV and JSON.
 ISO_OUTPUT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+MAX_DECIMAL_DIGITS = 38
 
 
 def is_uuid(text: Column) -> Column:
@@ -67,7 +70,16 @@ def read_integer(text: Column) -> Column:
 
 def read_money(text: Column) -> Column:
     """A decimal number, exponent allowed, rounded half up to six places."""
-    return F.when(text.rlike(DECIMAL), text.try_cast(MONEY))
+    exponent = F.regexp_extract(text, SCIENTIFIC, 1).try_cast("double")
+    # A cast would write out every digit. Beyond this, a number rounds to 0 or is out of range.
+    reach = F.length(text) + MAX_DECIMAL_DIGITS
+    is_zero = exponent.isNotNull() & text.rlike(r"\A[ +0.-]++[eE]")
+    return (
+        F.when(text.rlike(DECIMAL), text)
+        .when(is_zero | (exponent < -reach), "0")
+        .when(exponent <= reach, text)
+        .try_cast(MONEY)
+    )
 
 
 def read_instant(text: Column) -> Column:
@@ -80,8 +92,8 @@ def read_instant(text: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(wall_clock) - offset)
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, of any type. False for null.
+def parses_as_json(text: Column) -> Column:
+    """Whether Spark's reader finds the text to be exactly one JSON value. False for null.
 
     The parser stops at the end of the first value, so the text is read inside brackets, where
     anything after it is an error. Only a stray "]" could close those early; text that has one
@@ -94,6 +106,12 @@ def is_json(text: Column) -> Column:
     return F.array_size(in_brackets).eqNullSafe(1) & (~text.contains("]") | in_braces.isNotNull())
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any type and size. False for null."""
+    beyond_limits = F.when(deep_json.may_exceed_limits(text), deep_json.is_valid(text))
+    return parses_as_json(text) | beyond_limits.otherwise(False)
+
+
 def to_json_text(*fields: Column | str) -> Column:
     """The fields as one compact JSON object, with nulls kept and times in ISO 8601."""
     return F.to_json(F.struct(*fields), {**ISO_OUTPUT, "ignoreNullFields": "false"})

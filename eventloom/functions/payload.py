@@ -4,19 +4,27 @@ A property is a top-level key. It is null if the payload is no valid JSON object
 missing, JSON null, the empty string or an unreadable number. Of repeated keys the last one wins.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.formats import STRICT_JSON, is_json, read_integer, read_money
+from eventloom.functions import deep_json
+from eventloom.functions.formats import STRICT_JSON, parses_as_json, read_integer, read_money
 from eventloom.functions.labels import blank_to_null
 
 # The properties that hold numbers. Every other property is text.
 MONEY_PROPERTIES = ("price", "cart_value", "revenue")
 INTEGER_PROPERTIES = ("quantity", "items")
 
+# Spark's reader passes bare fractions through a double. To keep their own text, they are put in
+# quotes first, behind a mark that no payload holds. Short whole numbers are safe and are skipped.
+SKIPPED = r'''[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])'''
+NEXT_NUMBER = rf"\G((?:{SKIPPED})*+)({deep_json.NUMBER})(?=\s*+[,\]}}])"
+NUMBER_MARK = f"~{uuid4().hex[:12]}~"
+
 
 def may_have(events: DataFrame, *names: str) -> Column:
     """A cheap test that is false only for events that cannot have any of these properties.
@@ -28,28 +36,55 @@ def may_have(events: DataFrame, *names: str) -> Column:
     return reduce(or_, [F.col("properties").contains(needle) for needle in (*names, "\\")])
 
 
-def _with_object(rows: DataFrame, text: Column, object_type: str, for_filtering: bool) -> DataFrame:
-    """Add JSON text as the struct or map `_payload`, null unless the text is exactly one object.
+def _unmarked(value: Column) -> Column:
+    """A value's text with its numbers bare again, whether it is one or holds some."""
+    bare = F.regexp_replace(value, f'"?{NUMBER_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(NUMBER_MARK), bare).otherwise(value)
 
-    A clean parse in brackets proves that for text without "]". Only the rare other rows are parsed
-    again, by `is_json`.
 
-    Spark pushes a filter below the parse by repeating the parse for each mention of a property.
-    `for_filtering` prevents that with an explode, which never changes the number of rows. Its
-    price is that Spark can no longer drop the parse when no property is used.
+def _with_object(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
+    """Add JSON text as the struct or map `_payload`, null unless it reads as exactly one object.
+
+    A clean parse in brackets proves that for text without "]". Only the rare other rows are parsed
+    again.
     """
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit("]}"))
+    quoted = F.regexp_replace(text, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    wrapped = F.concat(F.lit('{"objects":['), quoted, F.lit("]}"))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
     parsed = F.from_json(wrapped, f"objects array<{object_type}>, flaw string", options)
-    objects = F.col("_payload.objects")
-    proven = F.col("_payload.flaw").isNull() & ~F.col("properties").contains("]")
-    valid = (F.array_size(objects) == 1) & (proven | is_json(F.col("properties")))
-    only = F.explode_outer("_payload") if for_filtering else F.get("_payload", 0)
-    return (
-        rows.withColumn("_payload", parsed)
-        .withColumn("_payload", F.when(valid, objects))
-        .withColumn("_payload", only)
-    )
+    objects, payload = F.col("_payload.objects"), F.col("properties")
+    is_whole = ~payload.contains("]") | parses_as_json(payload)
+    valid = (F.array_size(objects) == 1) & F.col("_payload.flaw").isNull() & is_whole
+    return rows.withColumn("_payload", parsed).withColumn("_payload", F.when(valid, objects[0]))
+
+
+def _fenced(value: Column) -> Column:
+    """The value behind an explode that never changes the number of rows.
+
+    Spark pushes a filter below a parse by repeating the parse for each mention of a property. The
+    explode prevents that. Its price is that Spark can no longer drop a parse that nothing uses.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def _backwards(keys: Column, values: Column) -> Column:
+    return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
+
+
+def _members_beyond_limits(text: Column) -> Column:
+    """An array with the one pair of `keys` and `values` of a long text; null for others."""
+
+    def paired(parts: Column) -> Column:
+        keys = F.filter(parts, lambda _, place: place % 2 == 0)
+        values = F.filter(parts, lambda _, place: place % 2 == 1)
+        return F.when(parts.isNotNull(), _backwards(keys, values))
+
+    found = F.transform(F.array(deep_json.members(text)), paired)
+    return F.when(deep_json.may_exceed_limits(text), found)
+
+
+def _value(keys: Column, values: Column, key: Column | str) -> Column:
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
 def with_members(events: DataFrame, text: Column) -> DataFrame:
@@ -58,27 +93,40 @@ def with_members(events: DataFrame, text: Column) -> DataFrame:
     Both arrays run backwards, so that the first match of a repeated key is the one that counts.
     """
     payload = F.col("_payload")
-    members = {"keys": F.reverse(F.map_keys(payload)), "values": F.reverse(F.map_values(payload))}
-    parsed = _with_object(events, text, "map<string,string>", for_filtering=True)
-    return parsed.withColumns(members).drop("_payload")
+    usual = F.when(payload.isNotNull(), _backwards(F.map_keys(payload), F.map_values(payload)))
+    return (
+        _with_object(events, text, "map<string,string>")
+        .withColumn("_payload", _fenced(F.coalesce(usual, _members_beyond_limits(text)[0])))
+        .withColumns({"keys": payload["keys"], "values": payload["values"]})
+        .drop("_payload")
+    )
 
 
 def member(key: Column) -> Column:
     """The text of one key, on rows from `with_members`."""
-    return F.get("values", F.array_position("keys", key).cast("int") - 1)
+    return _unmarked(_value(F.col("keys"), F.col("values"), key))
 
 
+@cache
 def _typed(name: str) -> Column:
     value = F.col("_payload")[name]
     if name in MONEY_PROPERTIES:
-        return read_money(value.cast("string"))
+        return read_money(F.replace(value, F.lit(NUMBER_MARK)))
     if name in INTEGER_PROPERTIES:
-        return read_integer(value)
-    return blank_to_null(value)
+        return read_integer(F.replace(value, F.lit(NUMBER_MARK)))
+    return blank_to_null(_unmarked(value))
+
+
+@cache
+def _fields_beyond_limits(*names: str) -> Column:
+    def fields(found: Column) -> Column:
+        return F.struct([_value(found["keys"], found["values"], key).alias(key) for key in names])
+
+    return F.transform(_members_beyond_limits(F.col("properties")), fields)[0]
 
 
 def with_properties(events: DataFrame, *names: str, for_filtering: bool = False) -> DataFrame:
-    """Add the named properties as typed columns, with at most one parse per event.
+    """Add the named properties as typed columns, with one parse per ordinary event at most.
 
     Names that are columns already stay as they are, so operators accept raw and staged events.
     Set `for_filtering` if rows are going to be filtered by one of the properties.
@@ -86,11 +134,15 @@ def with_properties(events: DataFrame, *names: str, for_filtering: bool = False)
     missing = [name for name in names if name not in events.columns]
     if not missing:
         return events
-    # Read as a string, a bare fraction would pass through a double and lose digits.
-    fields = (f"`{name}`:{'variant' if name in MONEY_PROPERTIES else 'string'}" for name in missing)
-    text = F.when(may_have(events, *missing), F.col("properties"))
-    parsed = _with_object(events, text, f"struct<{','.join(fields)}>", for_filtering)
-    return parsed.withColumns({name: _typed(name) for name in missing}).drop("_payload")
+    mentions = may_have(events, *missing)
+    fields = ",".join(f"`{name}`:string" for name in missing)
+    payload = F.coalesce("_payload", F.when(mentions, _fields_beyond_limits(*missing)))
+    return (
+        _with_object(events, F.when(mentions, F.col("properties")), f"struct<{fields}>")
+        .withColumn("_payload", _fenced(payload) if for_filtering else payload)
+        .withColumns({name: _typed(name) for name in missing})
+        .drop("_payload")
+    )
 
 
 def having_property(events: DataFrame, name: str, *others: str) -> DataFrame:

@@ -11,6 +11,12 @@ from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its odd time zone shows up any code that takes UTC for granted."""
@@ -31,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_data() -> str:
     """A folder with two months of a shop's events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_data() -> str:
     """Ten times as much, for estimates and models that need numbers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

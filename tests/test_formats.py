@@ -2,16 +2,17 @@
 
 import json
 import random
+import re
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from eventloom.functions import clock, formats
+from eventloom.functions import clock, deep_json, formats
 from eventloom.functions.payload import with_properties
 from eventloom.operators import tracking
 from eventloom.operators.ingest import parse_lines, readable_events
-from eventloom.operators.models import STAGED_PROPERTIES, stg_events
+from eventloom.operators.models import fct_orders, stg_events
 from eventloom.schemas import CSV_LINES, TRACKING_PLAN
 from tests.support import assert_same_rows, at, csv_line, event, frame, records, tuples
 
@@ -46,9 +47,10 @@ def mutated_json(count):
         yield text
 
 
-def test_json_validity_agrees_with_a_strict_parser(spark):
+@pytest.mark.parametrize("is_valid", [formats.is_json, deep_json.is_valid])
+def test_json_validity_agrees_with_a_strict_parser(spark, is_valid):
     texts = set(mutated_json(6000))
-    assert applied(spark, formats.is_json, texts) == {t: bool(strictly_parsed(t)) for t in texts}
+    assert applied(spark, is_valid, texts) == {t: bool(strictly_parsed(t)) for t in texts}
 
 
 def test_a_property_is_only_read_from_a_valid_object(spark):
@@ -66,6 +68,11 @@ def test_text_properties(spark):
         '{"promo_id":"A","promo_id":null}': None,
         '{"\\u0070romo_id":"A"}': "A",
         '{"promo_id":40417}': "40417",
+        '{"promo_id":10000000.5}': "10000000.5",
+        '{"promo_id": 1e400 }': "1e400",
+        '{"promo_id":12345678901234567.2}': "12345678901234567.2",
+        '{"promo_id":[1.50,"1.5",-0]}': '[1.50,"1.5",-0]',
+        '{"promo_id":"A",1.5:2}': None,
         '{"promo_id":{"z":1,"a":[true]}}': '{"z":1,"a":[true]}',
         '{"context":{"promo_id":"A"}}': None,
         '{"Promo_ID":"A"}': None,
@@ -84,7 +91,13 @@ def test_money_keeps_all_eighteen_digits_and_rounds_half_up(spark):
         "1000000000000": None,
         '"19,99"': None,
         '"١٢"': None,
-        '"1e-999999999"': None,
+        '"1e-999999999"': "0",
+        '"1e-10000"': "0",
+        f"1e-{'9' * 400}": "0",
+        '"0e50"': "0",
+        "1e2147483647": None,
+        f"0.{'0' * 2000}5e2001": "5",
+        "1.23456789012123456e11": "123456789012.123456",
         "true": None,
     }
     payloads = {
@@ -99,16 +112,92 @@ def test_whole_numbers_are_digits_only(spark):
     assert property_of(spark, "items", payloads) == payloads
 
 
-def test_staged_events_and_single_properties_agree(spark):
-    rows = [event("01 10:00", "u", "app_open", properties=text) for text in mutated_json(300)]
-    events = frame(spark, rows).withColumn(
-        "properties", F.regexp_replace("properties", '"a"', '"country"')
-    )
-    columns = ("event_id", *STAGED_PROPERTIES)
-    assert_same_rows(
-        stg_events(events).select(*columns),
-        with_properties(events, *STAGED_PROPERTIES).select(*columns),
+class Bare(str):
+    """A JSON number, as it was written."""
+
+
+def json_text(value):
+    if isinstance(value, tuple):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(item)}" for key, item in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return str(value) if isinstance(value, Bare) else json.dumps(value, ensure_ascii=False)
+
+
+def read_by_python(payload):
+    """The order id, revenue and items of a payload, by way of `json` and `Decimal` alone."""
+    if not any(isinstance(value, dict) for value in strictly_parsed(payload)):
+        return None, None, None
+    pairs = json.loads(payload, parse_float=Bare, parse_int=Bare, object_pairs_hook=tuple)
+    order_id, revenue, items = (
+        "" if value is None else str(value) if isinstance(value, str) else json_text(value)
+        for value in map(dict(pairs).get, ("order_id", "revenue", "items"))
     )
+    amount = count = None
+    if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", revenue):
+        if abs(Decimal(revenue)) < Decimal("999999999999.9999995"):
+            amount = Decimal(revenue).quantize(Decimal("1e-6"), ROUND_HALF_UP)
+    if re.fullmatch(r" *[+-]?\d+ *", items) and -(2**31) <= int(items) < 2**31:
+        count = int(items)
+    return order_id or None, amount, count
+
+
+def random_payloads(count):
+    rng = random.Random(2)
+
+    def number():
+        whole = rng.choice(["", "-"]) + str(rng.randrange(10 ** rng.choice([0, 2, 9, 12, 19])))
+        fraction = rng.choice(["", f".{rng.randrange(10 ** rng.choice([2, 7, 20]))}"])
+        return whole + fraction + rng.choice(["", "", f"e{rng.randint(-30, 30)}", "E+400"])
+
+    def value(depth):
+        plain = [number(), number(), f'"{number()}"', "null", "true", '""', '"é\\":1.50,"']
+        if depth and rng.random() < 0.25:
+            return rng.choice([members(depth - 1), f"[{value(depth - 1)} ,{value(depth - 1)}]"])
+        return rng.choice(plain)
+
+    def members(depth):
+        keys = rng.choices(["order_id", "revenue", "items", "price"], k=rng.randrange(5))
+        return "{" + ", ".join(f'"{key}": {value(depth)}' for key in keys) + "}"
+
+    for _ in range(count):
+        text = members(3)
+        cut = rng.randrange(4 * len(text))
+        yield text[:cut] + text[cut + 1 :]
+
+
+@pytest.mark.parametrize(("count", "depth"), [(5000, 1), (400, 1200)])
+def test_staged_properties_agree_with_python_at_any_depth(spark, count, depth):
+    nested = '{"nested":' + "[" * depth + "]" * depth + ","
+    payloads = [text.replace("{", nested, 1) for text in random_payloads(count)]
+    events = frame(spark, [event("01", "u", "app_open", properties=text) for text in payloads])
+    found = tuples(stg_events(events), "event_id", "order_id", "revenue", "items")
+    for payload, row in zip(payloads, found, strict=True):
+        assert row[1:] == read_by_python(payload), payload[len(nested) :]
+
+
+@pytest.mark.parametrize(
+    ("member", "odd_keys"),
+    [
+        ('"price":{"x":{"a":1,"a":2}}', []),
+        ('"price":' + "[" * 5000 + "]" * 5000, []),
+        ('"note":' + '{"a":' * 1500 + "1" + "}" * 1500, []),
+        (f'"note":{"7" * 3000}', []),
+        (f'"{"K" * 60_000}":1', ["K" * 60_000]),
+    ],
+    ids=["repeated inner key", "deep array", "deep object", "long number", "long key"],
+)
+def test_all_readers_keep_the_order_beside_an_extreme_member(spark, member, odd_keys):
+    payload = f'{{{member},"order_id":"a","revenue":999999999999.999999}}'
+    events = frame(spark, [event("01", "u", "purchase_completed", properties=payload)])
+    plan = frame(spark, [("purchase_completed", "revenue", "numeric", True, None)], TRACKING_PLAN)
+    expected = [("a", Decimal("999999999999.999999"))]
+    assert tuples(stg_events(events), "order_id", "revenue") == expected
+    assert tuples(fct_orders(events), "order_id", "revenue") == expected
+    violations = tuples(tracking.tracking_violations(events, plan), "rule", "property")
+    assert violations == [("key_style", key) for key in odd_keys]
+    texts = {payload: True, payload[:-1]: False}
+    assert applied(spark, formats.is_json, texts) == texts
 
 
 def test_very_long_text_full_of_escapes_is_read_whole(spark):
