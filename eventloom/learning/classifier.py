@@ -37,7 +37,9 @@ class Classifier:
         return scored.select(*examples.columns, clipped.alias(name))
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], prior_deviation: float = PRIOR_DEVIATION
+) -> Classifier:
     """Learn the 0/1 `label` from numeric, boolean and text columns. A null feature adds nothing."""
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="_features", numFeatures=HASHED_FEATURES
@@ -49,7 +51,7 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
             regression = LogisticRegression(
                 featuresCol="_features",
                 probabilityCol="_probabilities",
-                regParam=1 / (PRIOR_DEVIATION**2 * count),
+                regParam=1 / (prior_deviation**2 * count),
                 standardization=False,
                 tol=1e-5,
             ).fit(hasher.transform(training))

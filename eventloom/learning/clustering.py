@@ -5,109 +5,116 @@ MLlib's k-means ignores weights when it picks its starting centres and takes non
 so a single shared account could claim a segment. The steps are therefore written out here.
 """
 
+import json
+from functools import cache
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.labels import named
 from eventloom.operators.journeys import FUNNEL
-from eventloom.sources.scratch import cached, staged
+from eventloom.sources.scratch import staged
 
 COUNTS = ("opens", "views", "cart_adds", "checkouts", "purchases")
-SEEDING_POINTS = 2000
-SEEDING_STARTS = 20
-MAX_STEPS = 50
+RESTARTS = 16
 # Centres have settled once none moves further than this, in units of ln(1 + count).
 SETTLED = 1e-3
+GRID = 2**20
 
+# The centres of each restart, by its number. All restarts advance in the same Spark job.
+Restarts = dict[int, np.ndarray]
 
-def _seeding_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and weights of a priority sample (Duffield, Lund and Thorup, 2007).
 
-    Heavy points are sure to be in it, and light ones stand in for those left out.
-    """
-    uniform = (F.pmod(F.xxhash64(*COUNTS), F.lit(2**40)) + 1) / 2**40
-    ranked = points.withColumn("priority", F.col("users") / uniform)
-    rows = ranked.orderBy(F.desc("priority"), *COUNTS).take(SEEDING_POINTS + 1)
-    threshold = rows.pop().priority if len(rows) > SEEDING_POINTS else 0.0
-    positions = np.log1p([[row[count] for count in COUNTS] for row in rows])
-    return positions, np.array([max(row.users, threshold) for row in rows])
-
-
-def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((positions[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _seeding_run(
-    positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Weighted k-means++ on the sample. It stops short of a step that would empty a cluster."""
-    centres, pull = positions[:0], weights
-    while len(centres) < k:
-        centres = np.vstack([centres, random.choice(positions, p=pull / pull.sum())])
-        pull = weights * _squared_distances(positions, centres).min(axis=1)
-    nearest = _squared_distances(positions, centres).argmin(axis=1)
-    for _ in range(MAX_STEPS):
-        moved = np.array([np.average(positions, 0, weights * (nearest == n)) for n in range(k)])
-        nearest = _squared_distances(positions, moved).argmin(axis=1)
-        if np.allclose(moved, centres) or len(set(nearest)) < k:
-            break
-        centres = moved
-    return centres
-
-
-def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
-    """The best of several runs on a sample, least active first; every point, if there are few."""
-    positions, weights = _seeding_sample(points)
-    best = positions
-    if len(positions) > k:
-        random = np.random.default_rng(0)
-        runs = [_seeding_run(positions, weights, k, random) for _ in range(SEEDING_STARTS)]
-        best = min(runs, key=lambda run: weights @ _squared_distances(positions, run).min(axis=1))
-    return np.array(sorted(best, key=sum))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    position = [F.log1p(count) for count in COUNTS]
-    distances = F.array(
-        *[
-            sum((value - float(at)) ** 2 for value, at in zip(position, centre, strict=True))
-            for centre in centres
-        ]
-    )
+def _on_grid(value: Column) -> Column:
+    """Doubles on a binary grid add up exactly, so their sums do not depend on the partitioning."""
+    return F.rint(value * GRID) / GRID
+
+
+def _with_position(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("position", F.array([_on_grid(F.log1p(name)) for name in COUNTS]))
+
+
+@cache
+def _squared_distances(k: int) -> Column:
+    """From a row's `position` to each of its `centres`; null for those that it still lacks."""
+    position, axes = F.col("position"), range(len(COUNTS))
+    gaps = ([position[axis] - F.get("centres", n)[axis] for axis in axes] for n in range(k))
+    return F.array([sum(gap * gap for gap in to_centre) for to_centre in gaps])
+
+
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One k-means step over all points. Decimal sums make it independent of the partitioning."""
-    users = F.col("users")
-    means = [F.sum(F.log1p(count).cast("decimal(12,9)") * users) / F.sum(users) for count in COUNTS]
-    rows = sorted(points.groupBy(_nearest(centres)).agg(*means).collect())
-    return np.array([row[1:] for row in rows], dtype=float)
+def _measured(points: DataFrame, restarts: Restarts, k: int) -> DataFrame:
+    """Each point once per restart, with its `distances` to that restart's centres.
 
+    The centres are one constant of the plan, so every step reuses the same compiled code.
+    """
+    listed = json.dumps([{"restart": n, "centres": each.tolist()} for n, each in restarts.items()])
+    known = F.from_json(F.lit(listed), "array<struct<restart: int, centres: array<array<double>>>>")
+    return points.select("*", F.inline(known)).withColumn("distances", _squared_distances(k))
+
+
+def _seeded(points: DataFrame, restarts: Restarts, k: int, step: int) -> Restarts:
+    """Fill each restart up to `k` centres by k-means++ over all points.
 
-def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Step until the centres rest, and return the last ones that all had members."""
-    populated = centres
-    for _ in range(MAX_STEPS):
-        moved = _means(points, centres)
-        if len(moved) < len(centres):
-            break
-        populated, centres = centres, moved
-        if np.abs(centres - populated).max() < SETTLED:
-            break
-    return populated
+    A point is drawn with a chance in proportion to its users and its squared distance: each draws
+    an exponential waiting time at that rate, and the shortest wins.
+    """
+    while lacking := {number: found for number, found in restarts.items() if len(found) < k}:
+        draw = F.xxhash64("restart", F.lit(step), "distances", "position")
+        rate = F.col("users") * F.coalesce(F.array_min("distances"), F.lit(1.0))
+        wait = F.try_divide(-F.log((F.pmod(draw, F.lit(2**52)) + 0.5) / 2**52), rate)
+        first = F.min_by("position", wait)
+        drawn = _measured(points, lacking, k).groupBy("restart").agg(first).collect()
+        restarts = restarts | {number: np.vstack([lacking[number], new]) for number, new in drawn}
+    return restarts
+
+
+def _stepped(points: DataFrame, restarts: Restarts, k: int) -> tuple[Restarts, dict[int, float]]:
+    """The means of the clusters that have members, and the cost of the centres as they stand."""
+    axes = [F.col("position")[axis] for axis in range(len(COUNTS))]
+    sums = [F.sum(each * F.col("users")) for each in (_on_grid(F.array_min("distances")), *axes)]
+    clusters = _measured(points, restarts, k).groupBy("restart", _nearest(F.col("distances")))
+    table = np.array(sorted(clusters.agg(F.sum("users"), *sums).collect()), float)
+    numbers, costs, means = table[:, 0], table[:, 3], table[:, 4:] / table[:, [2]]
+    return (
+        {number: means[numbers == number] for number in restarts},
+        {number: costs[numbers == number].sum() for number in restarts},
+    )
+
+
+def _best_centres(points: DataFrame, k: int) -> np.ndarray:
+    """Run every restart until it has settled, and return the cheapest, least active first.
+
+    A cluster that runs empty gets a new centre. Every step lowers the cost, so each restart ends.
+    """
+    running, settled = dict.fromkeys(range(RESTARTS), np.empty((0, len(COUNTS)))), []
+    for step in count():
+        if not running:
+            return np.array(sorted(min(settled)[-1], key=sum))
+        seeded = _seeded(points, running, k, step)
+        running, costs = _stepped(points, seeded, k)
+        for number, centres in seeded.items():
+            if len(running[number]) == k and np.abs(running[number] - centres).max() < SETTLED:
+                settled.append((costs[number], number, centres))
+                del running[number]
 
 
 def behaviour_segments(events: DataFrame, k: int = 4) -> DataFrame:
     """Each user's funnel counts and their `segment`, numbered from least to most active.
 
-    Users are clustered on ln(1 + count). A sample only picks where to start; the centres then
-    settle on all users. The same events always give the same segments.
+    Users are clustered on ln(1 + count). Seeding, every step and the choice among the restarts
+    cover all users. The same events always give the same segments.
     """
     activity = events.groupBy("user_id").agg(*[F.count_if(named(name)) for name in FUNNEL])
     users = staged(activity.toDF("user_id", *COUNTS), "user-activity")
-    with cached(users.groupBy(*COUNTS).agg(F.count("*").alias("users"))) as points:
-        start = _starting_centres(points, k)
-        segment = _nearest(_settled(points, start)) if len(start) else F.lit(0)
-    return users.withColumn("segment", segment)
+    distinct = users.groupBy(*COUNTS).agg(F.count("*").alias("users"))
+    points = staged(_with_position(distinct).drop(*COUNTS), "activity-points")
+    if (k := min(k, points.count())) < 2:
+        return users.withColumn("segment", F.lit(0))
+    measured = _measured(_with_position(users), {0: _best_centres(points, k)}, k)
+    return measured.select(*users.columns, _nearest(F.col("distances")).alias("segment"))

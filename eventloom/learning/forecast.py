@@ -1,4 +1,8 @@
-"""Each event type's normal hourly volume, so that an outage can be told from a quiet hour."""
+"""Each event type's normal hourly volume, so that an outage can be told from a quiet hour.
+
+A forecast is the volume of the day times the share that a name and hour have of such a weekday.
+Every earlier event counts towards both, the more the younger it is.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,70 +10,135 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.frames import single_row, stack
 from eventloom.functions.clock import DAY, HOUR, slot, start_of, utc_day
-from eventloom.functions.stats import ratio
-from eventloom.operators.incidents import filled_hours
+from eventloom.functions.labels import named
+from eventloom.functions.stats import rate_or_zero, ratio, total
+from eventloom.operators.incidents import filled_hours, hourly_counts
+from eventloom.sources.scratch import staged
 from eventloom.vocabulary import EVENT_NAMES
 
 # In the current level, each day counts this much of the day after it.
 LEVEL_DECAY = 0.6
+# In the patterns, a day of this age counts half. The weight then falls, but never to zero.
+PATTERN_HALF_WEIGHT_DAYS = 28
 # Growth or decline is carried forward at no more than this rate per day.
 MAX_DAILY_GROWTH = 0.03
 
+CELL = ["event_name", "weekday", "hour_of_day"]
+# The groups in which a name may depart from the common pattern, and the weights that judge that.
+DEPARTURES = (
+    (["hour_of_day"], "pattern"),
+    (["weekday"], "pattern"),
+    (["weekday", "hour_of_day"], "pattern"),
+    ([], "level"),
+)
+
+
+def _weights() -> dict[str, Column]:
+    age = F.when(F.col("offset") < 0, -F.col("offset"))
+    pattern = 1 / (1 + (age / PATTERN_HALF_WEIGHT_DAYS) ** 4)
+    return {"level": F.pow(F.lit(LEVEL_DECAY), age), "pattern": pattern}
 
-def _overall(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy())
 
+def _summed(value: Column | str, *keys: Column | str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*keys))
 
-def _with_day_factor(grid: DataFrame) -> DataFrame:
-    """Add how busy each day is by its weekday and by long-run growth, as `factor`.
+
+def _day_volumes(history: DataFrame, days: int) -> DataFrame:
+    """The `volume` of each coming day: the current level, carried on by weekday and growth.
 
     A weekday is compared with the week around it, so growth is not taken for a weekly pattern.
+    A week with an empty day, from before opening or in an outage, tells nothing about either.
+    The windows see one row per day.
     """
     offset, past, usual = F.col("offset"), F.col("past"), F.col("usual")
-    trading_since = _overall(F.min(F.when(past > 0, offset)))
-    week_around = F.avg(past).over(Window.orderBy("offset").rangeBetween(-3, 3))
-    weekday = Window.partitionBy(F.pmod(offset, F.lit(7)))
-    weekly = ratio(F.avg(F.when(usual.isNotNull(), past)).over(weekday), F.avg(usual).over(weekday))
-    slope = F.coalesce(_overall(F.regr_slope(F.log(usual), offset)), F.lit(0.0))
+    first = history.agg(F.least(F.min(offset), F.lit(0)).alias("first"))
+    calendar = first.withColumn("offset", F.explode(F.sequence("first", F.lit(days - 1))))
+    around = Window.orderBy("offset").rangeBetween(-3, 3)
+    week_around = F.when(F.count_if(past > 0).over(around) == 7, F.avg(past).over(around))
+    weekday = F.pmod(offset, F.lit(7))
+    weight = F.when(usual > 0, _weights()["pattern"])
+    centred = offset - ratio(_summed(weight * offset), _summed(weight))
+    slope = rate_or_zero(_summed(F.col("lever") * F.log(usual)), _summed(F.col("lever") * offset))
     growth = F.least(F.greatest(slope, F.lit(-MAX_DAILY_GROWTH)), F.lit(MAX_DAILY_GROWTH))
-    return grid.withColumn(
-        "usual", F.when(offset.between(trading_since + 3, -4), week_around)
-    ).withColumn("factor", F.coalesce(weekly, F.lit(1.0)) * F.exp(growth * offset))
-
-
-def _expected(cells_per_day: int) -> Column:
-    offset, past, factor = F.col("offset"), F.col("past"), F.col("factor")
-    recency = F.when(offset < 0, F.pow(F.lit(LEVEL_DECAY), -offset))
-    level = ratio(_overall(F.sum(recency * past)), _overall(F.sum(recency * factor)))
-    hour_share, name_share = (
-        ratio(F.sum(past).over(Window.partitionBy(part)), _overall(F.sum(past)))
-        for part in (F.pmod(slot("hour", HOUR), F.lit(24)), "event_name")
+    weekly = ratio(_summed(weight * past, weekday), _summed(weight * usual, weekday))
+    recency = F.nullif(_weights()["level"], F.lit(0.0))
+    level = rate_or_zero(_summed(recency * past), _summed(recency * F.col("factor")))
+    return (
+        stack(history, calendar)
+        .groupBy("offset")
+        .agg(F.when(offset < 0, total("events")).alias("past"))
+        .withColumn("usual", week_around)
+        .withColumn("lever", weight * F.round(centred, 9))
+        .withColumn("factor", F.coalesce(weekly, F.lit(1.0)) * F.exp(growth * offset))
+        .select("offset", (level * F.col("factor")).alias("volume"))
+        .where(offset >= 0)
     )
-    return F.coalesce(cells_per_day * level * factor * hour_share * name_share, F.lit(0.0))
 
 
-def hourly_volume_forecast(
-    events: DataFrame,
-    first_day: date,
-    days: int = 7,
-    history_days: int = 56,
-    names: Sequence[str] = EVENT_NAMES,
-) -> DataFrame:
-    """Per name and hour from `first_day` on: the actual `events` and those `expected` beforehand.
+def _with_departure(cells: DataFrame, group: Sequence[str], counts: str) -> DataFrame:
+    """Move each `share` towards its group's own count, as far as that count can be believed.
 
-    The forecast is the current daily level, times the day's factor, the hour's share of a day and
-    the name's share of all events. Events are counted once; the windows then work on a grid of
-    names and hours whose size the arguments fix.
+    How much a name really departs from the shares so far is the scatter of its groups beyond
+    Poisson noise. A group's credibility (Bühlmann and Straub, 1970) weighs that against its own
+    noise, so thin counts and names that follow the common pattern stay with that pattern.
     """
+    name, seen, due, noise = "event_name", F.col("seen"), F.col("due"), F.col("noise")
+    excess = _summed((seen - due) ** 2 - noise, name)
+    signal = F.greatest(rate_or_zero(excess, _summed(due**2, name)), F.lit(0.0)) * due**2
+    lift = 1 + rate_or_zero(signal, signal + noise) * (rate_or_zero(seen, due) - 1)
+    noise_per_event = rate_or_zero(_summed(f"{counts}_variance"), _summed(counts))
+    return (
+        cells.withColumn("due", F.col("share") * _summed(counts, "weekday"))
+        .withColumns({"due": _summed(due, name, *group), "seen": _summed(counts, name, *group)})
+        .withColumn("noise", due * noise_per_event)
+        .withColumn("share", F.col("share") * lift)
+        .withColumn("share", rate_or_zero("share", _summed("share", "weekday")))
+    )
+
+
+def _shares(history: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `share` of a weekday's events that each name has in each hour. The grid is fixed."""
+    axes = zip(CELL, (names, range(7), range(24)), strict=True)
+    grid = single_row(history.sparkSession).withColumns(
+        {axis: F.explode(F.lit(list(values))) for axis, values in axes}
+    )
+    sums = [
+        total(weight**power * F.col("events")).alias(counts + suffix)
+        for counts, weight in _weights().items()
+        for power, suffix in ((1, ""), (2, "_variance"))
+    ]
+    name_share, hour_share = (
+        rate_or_zero(_summed("pattern", part), _summed("pattern"))
+        for part in ("event_name", "hour_of_day")
+    )
+    cells = stack(history, grid).groupBy(CELL).agg(*sums)
+    cells = cells.withColumn("share", name_share * hour_share)
+    for group, counts in DEPARTURES:
+        cells = _with_departure(cells, group, counts)
+    return cells.select(*CELL, "share")
+
+
+def hourly_volume_forecast(
+    events: DataFrame, first_day: date, days: int = 7, names: Sequence[str] = EVENT_NAMES
+) -> DataFrame:
+    """Per name and hour from `first_day` on: the actual `events` and those `expected`."""
     start = start_of(first_day)
     offset = F.datediff(utc_day("hour"), F.lit(first_day))
-    grid = filled_hours(events, names, start - history_days * DAY, start + days * DAY).withColumns(
-        {"offset": offset, "past": F.when(offset < 0, F.col("events"))}
-    )
+    place = {
+        "offset": offset,
+        "weekday": F.pmod(offset, F.lit(7)),
+        "hour_of_day": F.pmod(slot("hour", HOUR), F.lit(24)),
+    }
+    earlier = events.where(named(*names) & (F.col("event_ts") < start))
+    history = staged(hourly_counts(earlier).withColumns(place), "hourly-history")
     return (
-        _with_day_factor(grid)
-        .withColumn("expected", _expected(24 * len(names)))
-        .where(F.col("offset") >= 0)
-        .select("event_name", "hour", "events", "expected")
+        filled_hours(events, names, start, start + days * DAY)
+        .withColumns(place)
+        .join(_day_volumes(history, days), "offset")
+        .join(_shares(history, names), CELL)
+        .select(
+            "event_name", "hour", "events", (F.col("volume") * F.col("share")).alias("expected")
+        )
     )

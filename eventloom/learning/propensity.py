@@ -27,6 +27,9 @@ from eventloom.vocabulary import (
     UNKNOWN,
 )
 
+# A wide prior on the weights, so that each platform and arm is fitted to its own observed rate.
+EFFECT_PRIOR_DEVIATION = 2.5
+
 
 def _log_size(value: Column | str) -> Column:
     """ln(1 + value), with null and negative values taken as 0."""
@@ -165,7 +168,7 @@ def treatment_effect_model(events: DataFrame, experiment_key: str) -> DataFrame:
 
     users = staged(treatment_examples(events, experiment_key), "experiment-users")
     features = ("device", "arm", "device_arm", *_cart_features())
-    model = fit_classifier(under(F.col("variant"), users), features)
+    model = fit_classifier(under(F.col("variant"), users), features, EFFECT_PRIOR_DEVIATION)
     for arm in ARMS:
         users = model.score(under(F.lit(arm), users), f"p_{arm}")
     chances = users.select("user_id", "variant", "platform", "label", "p_control", "p_treatment")

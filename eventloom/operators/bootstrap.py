@@ -11,8 +11,8 @@ from eventloom.functions.stats import COMPARED_DECIMALS, ratio, total
 from eventloom.operators.experiments import AOV_TOLERANCE, of_arm
 from eventloom.vocabulary import ARMS, CONTROL, TREATMENT
 
-# A Poisson(1) draw exceeds this less often than once in ten billion.
-MAX_DRAWS = 12
+# The chance of a greater Poisson(1) draw is below what a 64-bit hash can resolve.
+MAX_DRAWS = 20
 
 
 def _poisson_draw(*seeds: str) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.learning import clustering, forecast, propensity
+from eventloom.operators.journeys import FUNNEL
 from eventloom.plans import learning
 from eventloom.sources.inputs import read_events
 from tests.support import assert_same_rows, at, event, frame, records, stated, tuples
@@ -132,6 +133,22 @@ def test_predicted_effects_match_each_platforms_observed_one(spark, large_shop_d
         assert abs(group.effect.mean() - observed) <= 0.01 + 2 * error
 
 
+def test_a_strong_effect_on_a_small_platform_is_not_shrunk_away(spark):
+    groups = [("ios", "control", 200, 0.8), ("ios", "treatment", 200, 0.0)]
+    groups += [("web", arm, 3000, 0.3) for arm in ("control", "treatment")]
+    rows = [
+        event(when, f"{platform}-{arm}-{number}", name, arm, platform=platform)
+        for platform, arm, users, rate in groups
+        for when, name, share in (
+            ("01", "checkout_started", 1), ("01 01", "purchase_completed", rate)
+        )
+        for number in range(round(users * share))
+    ]
+    users = propensity.treatment_effect_model(frame(spark, rows), "new_checkout")
+    effects = dict(tuples(users.groupBy("platform").agg(F.avg("effect"))))
+    assert effects == pytest.approx({"ios": -0.8, "web": 0.0}, abs=0.01)
+
+
 def scatter(points, segments):
     groups = (points[segments == segment] for segment in set(segments))
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
@@ -153,6 +170,28 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_plain_runs(spark, data):
     assert scatter(points, users.segment.to_numpy()) <= 1.02 * best
 
 
+def test_segments_settle_on_all_of_many_distinct_points(spark):
+    counts = np.random.default_rng(0).geometric(0.15, (6000, 5)) - 1
+    steps = [(str(n), name, int(k)) for n, row in enumerate(counts) for name, k in zip(FUNNEL, row)]
+    steps = frame(spark, steps, "user_id string, event_name string, times int")
+    events = steps.withColumn("copy", F.explode(F.array_repeat("times", "times")))
+    users = clustering.behaviour_segments(events).toPandas()
+    points, segments = np.log1p(users[list(clustering.COUNTS)].to_numpy()), users.segment.to_numpy()
+    means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
+    assert len(np.unique(points, axis=0)) > 5000
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() > 0.998
+    best = min(scatter(points, plain_k_means(points, seed)) for seed in range(10))
+    assert scatter(points, segments) <= 1.005 * best
+
+
+def test_an_emptied_cluster_gets_a_new_centre(spark):
+    points = frame(spark, [([at] * 5, 1) for at in (0, 1, 9)], "position array<double>, users long")
+    moved, _ = clustering._stepped(points, {0: np.array([[0.0] * 5, [99.0] * 5])}, 2)
+    assert len(moved[0]) == 1
+    refilled, _ = clustering._stepped(points, clustering._seeded(points, moved, 2, step=1), 2)
+    assert len(refilled[0]) == 2
+
+
 def test_segments_do_not_depend_on_partitioning(spark, shop_data):
     events = read_events(spark, shop_data)
     assert_same_rows(
@@ -182,6 +221,25 @@ def test_the_forecast_beats_repeating_last_week(spark, data):
     assert sum(abs(events - expected) for _, _, events, expected in week) < naive
 
 
+def test_each_name_gets_its_own_peak_hour_and_old_names_are_not_forgotten(spark):
+    hours, rng = np.arange(-5 * 168, 168), np.random.default_rng(0)
+    counts = {
+        name: rng.poisson(1 + 20 * np.exp(-((hours % 24 - peak) ** 2) / 8))
+        for name, peak in (("app_open", 9), ("purchase_completed", 20))
+    }
+    rows = [
+        (name, at("22") + timedelta(hours=hour))
+        for name, per_hour in counts.items()
+        for hour in np.repeat(hours, per_hour).tolist()
+    ]
+    rows += [("add_to_cart", at("22") - timedelta(age)) for age in (70, 20_000)]
+    events = frame(spark, rows, "event_name string, event_ts timestamp")
+    week = tuples(forecast.hourly_volume_forecast(events, date(2025, 6, 22)))
+    naive = sum(np.abs(per_hour[-168:] - per_hour[-336:-168]).sum() for per_hour in counts.values())
+    assert sum(abs(actual - expected) for _, _, actual, expected in week) < 0.85 * naive
+    assert all(expected > 0 for name, _, _, expected in week if name == "add_to_cart")
+
+
 def test_the_forecast_ignores_its_own_week(spark, awkward_data):
     is_early = F.col("event_ts") < at("22")
     events = read_events(spark, awkward_data).where(~is_early | (F.col("event_name") != "app_open"))
