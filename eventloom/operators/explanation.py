@@ -1,180 +1,254 @@
-"""Why did revenue move from one day to the next, and is the move real?"""
+"""Why did revenue or conversion move from one day to the next, and is the move real?
 
-from collections.abc import Sequence
-from datetime import datetime
+A day's KPI is a sum over channels, and each channel's part is a product with one factor for each
+possible cause. Rates are those that complete tracking would have shown; the last factor,
+`lost_events`, scales them back to what was reported.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
 from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.clock import DAY, day_of, start_of, utc_day, utc_hour
-from eventloom.functions.labels import named
+from eventloom.frames import stack_labelled
+from eventloom.functions.clock import DAY, day_of, follows_within, start_of, utc_day
+from eventloom.functions.labels import named, time_of, variant_label
 from eventloom.functions.payload import with_properties
-from eventloom.functions.stats import Z_95, magnitude, rate_or_zero, ratio, total
+from eventloom.functions.stats import Z_95, magnitude, rate_or_zero, rate_variance, ratio, total
+from eventloom.operators.joins import lookup_join
+from eventloom.operators.kpis import CONVERSION_WINDOW, with_earlier_purchases
+from eventloom.operators.losses import lost_events
 from eventloom.operators.models import is_order
 from eventloom.operators.periods import since
+from eventloom.operators.timeline import on_previous_day
+from eventloom.sources.scratch import staged
 from eventloom.vocabulary import CHECKOUT_STARTED, PURCHASE_COMPLETED, UNKNOWN
 
-# A day's revenue from one channel is the product of one factor for each of these causes.
-CAUSES = (
-    "traffic_volume",
-    "traffic_mix",
-    "checkout_starts",
-    "checkout_completion",
-    "order_value",
-    "lost_events",
-)
-# A silence in which this many events were due is taken for lost tracking. Chance explains one in
-# about 150 such stretches.
-MIN_EVENTS_DUE = 5.0
-
 REAL = "real"
 DATA_ISSUE = "data_issue"
 NOISE = "noise"
 
+MIX = "traffic_mix"
+LOST = "lost_events"
 
-def lost_events(events: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per day, a column `lost_<name>` with the estimated number of events that never arrived.
-
-    A name usually makes up a steady share of the traffic. It is lost in a stretch of hours in
-    which it is absent although the other traffic says that several were due.
-    """
-    # The windows see one row per hour.
-    hourly = events.groupBy(utc_hour("event_ts").alias("hour")).agg(
-        F.count("*").alias("traffic"), *[F.count_if(named(name)).alias(name) for name in names]
-    )
-    all_hours, so_far = Window.partitionBy(), Window.orderBy("hour")
-    for name in names:
-        seen, others = F.col(name), F.col("traffic") - F.col(name)
-        usual_share = rate_or_zero(F.sum(seen).over(all_hours), F.sum(others).over(all_hours))
-        due = F.when(seen == 0, others * usual_share)
-        due_in_silence = F.sum("due").over(Window.partitionBy("silence"))
-        hourly = hourly.withColumns({"due": due, "silence": F.sum(seen).over(so_far)}).withColumn(
-            f"lost_{name}", F.when(due_in_silence >= MIN_EVENTS_DUE, F.col("due"))
-        )
-    return hourly.groupBy(utc_day("hour").alias("day")).agg(
-        *[total(f"lost_{name}").alias(f"lost_{name}") for name in names]
-    )
 
-
-def _channel_days(events: DataFrame) -> DataFrame:
-    """Per day and channel: users, checkouts, orders and revenue, and the share that was tracked."""
+def _channel_days(events: DataFrame, first_day: date) -> DataFrame:
+    """Per day and channel: the counts behind both KPIs. A user has one channel a day."""
     amount = F.when(is_order(), F.col("revenue").cast("double"))
-    measures = {
+    sums = {
         "checkouts": named(CHECKOUT_STARTED).cast("long"),
+        "purchases": named(PURCHASE_COMPLETED).cast("long"),
         "orders": amount.isNotNull().cast("long"),
         "revenue": amount,
-        "variance": amount * amount,
+        "squares": amount * amount,
     }
-    channels = (
-        with_properties(events, "referrer", "order_id", "revenue")
-        .groupBy("user_id", utc_day("event_ts").alias("day"))
-        .agg(F.max("referrer").alias("channel"), *[total(v).alias(k) for k, v in measures.items()])
-        .fillna({"channel": UNKNOWN})
+    recent = with_properties(since(events, start_of(first_day)), "referrer", "order_id", "revenue")
+    user, user_day = Window.partitionBy("user_id"), Window.partitionBy("user_id", "day")
+    checkout, first_purchase = F.col("checkout_ts"), F.col("first_purchase_ts")
+    converted = follows_within(checkout, first_purchase, CONVERSION_WINDOW)
+    return (
+        with_earlier_purchases(recent.withColumn("day", utc_day("event_ts")), events, first_day)
+        .groupBy("user_id", "day", variant_label().alias("variant"))
+        .agg(
+            F.max("referrer").alias("channel"),
+            F.min(time_of(CHECKOUT_STARTED)).alias("checkout_ts"),
+            F.min(time_of(PURCHASE_COMPLETED)).alias("purchase_ts"),
+            *[total(value).alias(name) for name, value in sums.items()],
+        )
+        .withColumn("first_purchase_ts", F.min("purchase_ts").over(user))
+        .withColumn("channel", F.coalesce(F.max("channel").over(user_day), F.lit(UNKNOWN)))
+        .withColumn("stands_for_user", F.col("variant") == F.min("variant").over(user_day))
+        .where(F.col("day").isNotNull())
         .groupBy("day", "channel")
-        .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in measures])
-    )
-    day_totals = channels.groupBy("day").agg(
-        *[F.sum(name).alias(f"all_{name}") for name in ("users", "checkouts", "orders")]
+        .agg(
+            F.count_if("stands_for_user").alias("users"),
+            F.count(checkout).alias("starters"),
+            (F.count(checkout) - F.count_if(first_purchase < checkout)).alias("first_timers"),
+            F.count_if(converted).alias("converters"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
     )
-    losses = lost_events(events, (CHECKOUT_STARTED, PURCHASE_COMPLETED))
-    return channels.join(day_totals.join(losses, "day"), "day")
 
 
-def _factors() -> list[Column]:
-    """One factor per cause. Rates are those that complete tracking would have shown."""
+def _days(events: DataFrame, channels: DataFrame, first_day: date, as_of: datetime) -> DataFrame:
+    """Every day, empty or not, with its losses and each count's total as `all_<count>`."""
+    counts = channels.drop("day", "channel").columns
+    totals = channels.groupBy("day").agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
+    losses = lost_events(events, (CHECKOUT_STARTED, PURCHASE_COMPLETED), first_day, as_of)
+    return losses.join(totals, "day", "left").fillna(0)
+
+
+def _tracked(usable: str, arrived: str, name: str) -> Column:
+    """The share of a day's events of one name that arrived and can be used."""
+    return F.coalesce(ratio(usable, F.col(arrived) + F.col(f"lost_{name}")), F.lit(1.0))
+
 
-    def tracked(count: str, name: str) -> Column:
-        return F.coalesce(ratio(count, F.col(count) + F.col(f"lost_{name}")), F.lit(1.0))
+@dataclass(frozen=True)
+class Kpi:
+    """A day's `value` and its `variance`, and the factors of the whole day and of one channel."""
 
-    tracked_orders = tracked("all_orders", PURCHASE_COMPLETED)
-    checkouts = ratio("checkouts", tracked("all_checkouts", CHECKOUT_STARTED))
+    value: Column
+    variance: Column
+    has_channels: Column
+    day_factors: dict[str, Column]
+    channel_factors: dict[str, Column]
+
+
+def _revenue() -> Kpi:
+    """Order revenue. A purchase without an order id or a readable amount counts as lost."""
+    tracked_orders = _tracked("all_orders", "all_purchases", PURCHASE_COMPLETED)
+    tracked_traffic = _tracked("traffic", "traffic", "traffic")
+    checkouts = ratio("checkouts", _tracked("all_checkouts", "all_checkouts", CHECKOUT_STARTED))
     orders = ratio("orders", tracked_orders)
     # Orders without any checkout still had one each; otherwise their revenue would go missing.
     checkouts = F.when(checkouts > 0, checkouts).when(orders > 0, orders).otherwise(checkouts)
-    return [
-        F.col("all_users").cast("double"),
-        ratio("users", "all_users"),
-        ratio(checkouts, "users"),
-        ratio(orders, checkouts),
-        ratio("revenue", "orders"),
-        tracked_orders,
-    ]
+    return Kpi(
+        value=F.col("all_revenue"),
+        variance=F.col("all_squares"),
+        has_channels=F.col("all_users") > 0,
+        day_factors={"traffic_volume": ratio("all_users", tracked_traffic), LOST: tracked_orders},
+        channel_factors={
+            MIX: ratio("users", "all_users"),
+            "checkout_starts": ratio(checkouts, ratio("users", tracked_traffic)),
+            "checkout_completion": ratio(orders, checkouts),
+            "order_value": ratio("revenue", "orders"),
+        },
+    )
+
+
+def _conversion() -> Kpi:
+    """The conversion mart's rate, variants pooled, or 0. Those who bought before cannot convert."""
+    tracked = F.coalesce(
+        ratio(
+            _tracked("all_purchases", "all_purchases", PURCHASE_COMPLETED),
+            _tracked("all_checkouts", "all_checkouts", CHECKOUT_STARTED),
+        ),
+        F.lit(0.0),
+    )
+    # A lost checkout takes its outcome with it, so it cannot raise the rate.
+    tracked = F.least(tracked, F.lit(1.0))
+    rate = rate_or_zero("all_converters", "all_starters")
+    return Kpi(
+        value=rate,
+        variance=F.coalesce(rate_variance(rate, F.col("all_starters")), F.lit(0.0)),
+        has_channels=(F.col("all_starters") > 0) | (tracked > 0),
+        day_factors={LOST: tracked},
+        channel_factors={
+            MIX: ratio("starters", "all_starters"),
+            "repeat_buyers": ratio("first_timers", "starters"),
+            "checkout_completion": ratio(ratio("converters", "first_timers"), tracked),
+        },
+    )
 
 
-def _effects(before: Column, after: Column) -> list[Column]:
+KPIS: dict[str, Callable[[], Kpi]] = {"revenue": _revenue, "conversion": _conversion}
+
+
+def _effects(old: Sequence[Column], new: Sequence[Column]) -> list[Column]:
     """Split the change of a product among its factors, so that the parts add up exactly.
 
     The factors are switched from their old to their new value one by one, first to last and last
-    to first, and the two are averaged. A factor that is undefined on one day is taken as
-    unchanged, except that a channel without users has no share of the traffic.
+    to first, and the two are averaged.
     """
-
-    def filled(own: Column, other: Column) -> list[Column]:
-        stand_ins = {cause: other[index] for index, cause in enumerate(CAUSES)}
-        stand_ins["traffic_mix"] = F.lit(0.0)
-        return [F.coalesce(own[at], stand_ins[cause], F.lit(0)) for at, cause in enumerate(CAUSES)]
-
-    old, new = filled(before, after), filled(after, before)
     return [
         (new[at] - old[at]) * (prod(new[:at] + old[at + 1 :]) + prod(old[:at] + new[at + 1 :])) / 2
-        for at in range(len(CAUSES))
+        for at in range(len(old))
     ]
 
 
-def _daily_effects(channel_days: DataFrame) -> DataFrame:
-    """Per day: its revenue, the previous day's, their variance, and one column for each cause."""
-    # Each row serves as its own day's `after` and as the next day's `before`.
-    is_before = F.col("age") == 1
-    paired = (
-        channel_days.withColumns({"factors": F.array(*_factors()), "age": F.explode(F.lit([0, 1]))})
+def _daily_effects(channels: DataFrame, days: DataFrame, kpi: Kpi) -> DataFrame:
+    """Per day: the KPI then and the day before, their variance, and one column for each cause.
+
+    A factor that is undefined on one day is taken as unchanged, except that a channel which is
+    absent while others are present has no share of the traffic.
+    """
+    of_day = {"value": kpi.value, "variance": kpi.variance, "has_channels": kpi.has_channels}
+    of_day |= kpi.day_factors
+    day_pairs = days.select("day", *[value.alias(f"new_{name}") for name, value in of_day.items()])
+    day_pairs = day_pairs.withColumns({f"old_{n}": on_previous_day(f"new_{n}", ()) for n in of_day})
+    # Each channel's row serves as the new side of its own day and as the old side of the next.
+    channel_pairs = (
+        lookup_join(channels, days, "day", "inner")
+        .withColumn("age", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("day", "age").alias("day"), "channel")
         .agg(
-            F.max(F.when(is_before, F.col("factors"))).alias("before"),
-            F.max(F.when(~is_before, F.col("factors"))).alias("after"),
-            total(F.when(~is_before, F.col("revenue"))).alias("revenue"),
-            total(F.when(is_before, F.col("revenue"))).alias("previous_revenue"),
-            F.sum("variance").alias("variance"),
+            *[
+                F.max(F.when(F.col("age") == age, factor)).alias(f"{side}_{cause}")
+                for age, side in enumerate(("new", "old"))
+                for cause, factor in kpi.channel_factors.items()
+            ]
         )
     )
-    effects = zip(CAUSES, _effects(F.col("before"), F.col("after")), strict=True)
-    return paired.groupBy("day").agg(
-        *[F.sum(name).alias(name) for name in ("revenue", "previous_revenue", "variance")],
-        *[F.sum(effect).alias(cause) for cause, effect in effects],
+    causes = [*kpi.day_factors, *kpi.channel_factors]
+    filled = {
+        f"{side}_{cause}": F.coalesce(
+            f"{side}_{cause}",
+            F.when(F.col(f"{side}_has_channels") & F.lit(cause == MIX), 0.0),
+            f"{other}_{cause}",
+            F.lit(0.0),
+        )
+        for side, other in (("old", "new"), ("new", "old"))
+        for cause in causes
+    }
+    old, new = ([F.col(f"{side}_{cause}") for cause in causes] for side in ("old", "new"))
+    return (
+        lookup_join(channel_pairs, day_pairs, "day", "inner")
+        .withColumns(filled)
+        .groupBy(
+            "day",
+            F.col("new_value").alias("value"),
+            F.col("old_value").alias("previous_value"),
+            (F.col("old_variance") + F.col("new_variance")).alias("variance"),
+        )
+        .agg(*[F.sum(effect).alias(cause) for cause, effect in zip(causes, _effects(old, new))])
     )
 
 
-def kpi_change_explanation(
-    events: DataFrame, as_of: datetime, days: int = 7, z: float = Z_95
-) -> DataFrame:
-    """Per recent day: the change in revenue on the day before, a verdict, and its ranked causes.
-
-    The six `effect`s of a day add up to its `revenue_change`. The `verdict` is `data_issue` if the
-    day is not over or if lost events explain at least half of the change, `noise` if the change is
-    within `z` standard errors of the orders behind it, and otherwise `real`.
-    """
-    today = day_of(as_of)
-    first_day = today - days * DAY
-    recent = since(events, start_of(first_day - DAY))
-    change = F.col("revenue") - F.col("previous_revenue")
-    z_score = ratio(change, F.sqrt("variance"))
+def _judged(effects: DataFrame, today: date, z: float) -> DataFrame:
+    change = F.col("value") - F.col("previous_value")
     is_complete = F.col("day") < today
     verdict = (
-        F.when(~is_complete | (ratio("lost_events", change) >= 0.5), DATA_ISSUE)
-        .when(F.abs(z_score) >= z, REAL)
+        F.when(~is_complete | (ratio(LOST, change) >= 0.5), DATA_ISSUE)
+        .when((change != 0) & (F.abs(change) >= z * F.sqrt("variance")), REAL)
         .otherwise(NOISE)
     )
     findings = {
-        "revenue_change": change,
-        "z_score": z_score,
+        "change": change,
+        "z_score": ratio(change, F.sqrt("variance")),
         "day_is_complete": is_complete,
         "verdict": verdict,
     }
-    largest_first = Window.partitionBy("day").orderBy(magnitude(F.col("effect")).desc(), "cause")
+    kept = ["day", "value", "previous_value"]
+    causes = effects.drop(*kept, "variance").columns
+    return effects.withColumns(findings).unpivot([*kept, *findings], causes, "cause", "effect")
+
+
+def kpi_change_explanation(
+    events: DataFrame,
+    as_of: datetime,
+    days: int = 7,
+    z: float = Z_95,
+    kpis: Sequence[str] = ("revenue",),
+) -> DataFrame:
+    """Per KPI of `KPIS` and recent day: its change on the day before, a verdict and ranked causes.
+
+    The `effect`s of a day add up to its `change`. The `verdict` is `data_issue` if the day is not
+    over or if lost and unusable events explain at least half of the change, `noise` if the change
+    is within `z` standard errors, and otherwise `real`.
+    """
+    today = day_of(as_of)
+    first_day = today - days * DAY
+    channels = staged(_channel_days(events, first_day - DAY), "channel-days")
+    calendar = staged(_days(events, channels, first_day - DAY, as_of), "days")
+    judged = {
+        name: _judged(_daily_effects(channels, calendar, KPIS[name]()), today, z) for name in kpis
+    }
+    by_size = Window.partitionBy("kpi", "day").orderBy(magnitude(F.col("effect")).desc(), "cause")
     return (
-        _daily_effects(_channel_days(recent))
-        .where(F.col("day").between(first_day, today))
-        .withColumns(findings)
-        .unpivot(["day", "revenue", "previous_revenue", *findings], list(CAUSES), "cause", "effect")
-        .withColumn("rank", F.row_number().over(largest_first))
+        stack_labelled("kpi", judged)
+        .where(F.col("day") >= first_day)
+        .withColumn("rank", F.row_number().over(by_size))
     )

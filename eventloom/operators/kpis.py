@@ -12,42 +12,46 @@ from eventloom.functions.payload import with_properties
 from eventloom.functions.stats import magnitude, money_total, ratio, total
 from eventloom.operators.marts import CONVERSION_HOURS
 from eventloom.operators.models import is_order
-from eventloom.operators.periods import newest_event, since
+from eventloom.operators.periods import before, newest_event, since
 from eventloom.operators.segments import segment_top_deltas
 from eventloom.operators.timeline import on_previous_day
 from eventloom.schemas import MONEY_TOTAL
 from eventloom.vocabulary import ARMS, CHECKOUT_STARTED, PURCHASE_COMPLETED
 
 USER_COUNTS = ("users_exposed", "users_started_checkout", "users_purchased")
+CONVERSION_WINDOW = CONVERSION_HOURS * HOUR
 
 
 def _days_before(as_of: datetime, days: int) -> date:
     return day_of(as_of) - days * DAY
 
 
-def kpi_history(events: DataFrame, first_day: date | None = None) -> DataFrame:
-    """Per day and variant with any event: exposure, checkouts, conversion and order revenue.
+def with_earlier_purchases(recent: DataFrame, events: DataFrame, first_day: date) -> DataFrame:
+    """Add each purchase before `first_day` to the `recent` events, as a row without a `day`.
 
-    One pass serves all measures. Before `first_day` only purchases are read, since an earlier
-    first purchase keeps a later checkout from converting.
+    An earlier first purchase keeps a later checkout from converting. Its payload is not read.
     """
+    purchases = before(events, start_of(first_day)).where(named(PURCHASE_COMPLETED))
+    return stack(recent, purchases.select("user_id", "event_name", "event_ts"))
+
+
+def kpi_history(events: DataFrame, first_day: date | None = None) -> DataFrame:
+    """Per day and variant with any event: exposure, checkouts, conversion and order revenue."""
+    recent = since(events, start_of(first_day)) if first_day else events
+    dated = with_properties(recent, "order_id", "revenue").withColumn("day", utc_day("event_ts"))
     if first_day:
-        is_recent = F.col("event_ts") >= start_of(first_day)
-        events = events.where(is_recent | named(PURCHASE_COMPLETED))
+        dated = with_earlier_purchases(dated, events, first_day)
     first_purchase = F.min("purchase_ts").over(Window.partitionBy("user_id"))
-    converted = follows_within("checkout_ts", first_purchase, CONVERSION_HOURS * HOUR)
     user_days = (
-        with_properties(events, "order_id", "revenue")
-        .groupBy("user_id", utc_day("event_ts").alias("day"), variant_label().alias("variant"))
+        dated.groupBy("user_id", "day", variant_label().alias("variant"))
         .agg(
             F.min(time_of(CHECKOUT_STARTED)).alias("checkout_ts"),
             F.min(time_of(PURCHASE_COMPLETED)).alias("purchase_ts"),
             F.sum(F.when(is_order(), F.col("revenue"))).alias("revenue"),
         )
-        .withColumn("converted", converted)
+        .withColumn("converted", follows_within("checkout_ts", first_purchase, CONVERSION_WINDOW))
+        .where(F.col("day").isNotNull())
     )
-    if first_day:
-        user_days = user_days.where(F.col("day") >= first_day)
     starters, converters = F.count("checkout_ts"), F.count_if("converted")
     return user_days.groupBy("day", "variant").agg(
         F.count("*").alias("users_exposed"),
@@ -202,7 +206,7 @@ def kpi_change_drilldown(events: DataFrame, as_of: datetime, days: int = 7) -> D
             ),
         )
     )
-    top_segments = segment_top_deltas(events, k=1).select(
+    top_segments = segment_top_deltas(events, k=1, first_day=first_day).select(
         "day", F.col("dimension").alias("top_dimension"), F.col("segment").alias("top_segment")
     )
     volumes = daily_event_counts(events, start_of(first_day), days=0)

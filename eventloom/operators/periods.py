@@ -20,6 +20,14 @@ def since(events: DataFrame, instant: datetime) -> DataFrame:
     return recent
 
 
+def before(events: DataFrame, instant: datetime) -> DataFrame:
+    """The events that `since` leaves out."""
+    earlier = events.where(F.col("event_ts") < instant)
+    if "event_date" in events.columns:
+        return earlier.where(F.col("event_date") <= day_of(instant))
+    return earlier
+
+
 def newest_event(events: DataFrame, expected_since: datetime) -> DataFrame:
     """One row with the `max_event_ts` of all events, null if there are none.
 

@@ -1,7 +1,7 @@
 """Conversion by channel, device and country: which segment moved, and did the mix move?"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from eventloom.functions.clock import DAY, day_of, start_of, utc_day
 from eventloom.functions.stats import magnitude, ratio, total
 from eventloom.operators.marts import checkout_starters
 from eventloom.operators.timeline import on_previous_day
+from eventloom.sources.scratch import staged
 from eventloom.vocabulary import SEGMENT_DIMENSIONS
 
 
@@ -23,10 +24,15 @@ def count_by_segment(starters: DataFrame, dimensions: Sequence[str], *keys: str)
 
 
 def segment_top_deltas(
-    events: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS, k: int = 2
+    events: DataFrame,
+    dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
+    k: int = 2,
+    first_day: date | None = None,
 ) -> DataFrame:
     """For each day, the `k` segments whose conversion moved most since the calendar day before."""
     starters = checkout_starters(events, segments=dimensions)
+    if first_day:
+        starters = starters.where(F.col("event_day") >= start_of(first_day - DAY))
     segment = ("dimension", "segment")
     moves = (
         count_by_segment(starters.withColumn("day", utc_day("event_day")), dimensions, "day")
@@ -84,8 +90,10 @@ def traffic_mix_shift(
             ]
         )
     )
-    dimension = Window.partitionBy("dimension")
-    shares = [ratio(f"starters_{p}", F.sum(f"starters_{p}").over(dimension)) for p in periods]
+    counts = staged(counts, "segment-counts")
+    # Every starter is in one segment of each dimension, so any dimension gives the totals.
+    whole = counts.where(F.col("dimension") == dimensions[0])
+    shares = [ratio(f"starters_{p}", whole.agg(F.sum(f"starters_{p}")).scalar()) for p in periods]
     rates = [ratio(f"converters_{p}", f"starters_{p}") for p in periods]
     # A segment that is absent from one period keeps its rate, so its whole effect is mix.
     old_rate, new_rate = F.coalesce(*rates), F.coalesce(*reversed(rates))

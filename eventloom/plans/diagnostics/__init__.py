@@ -58,8 +58,9 @@ def kpi_change_drilldown(spark: SparkSession, data_dir: str, as_of: datetime = A
 def kpi_change_explanation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Whether each recent move in revenue is real, noise or a data issue, and its ranked causes."""
-    return explanation.kpi_change_explanation(read_events(spark, data_dir), as_of)
+    """Whether recent moves in revenue and conversion are real, noise or data issues, and why."""
+    events = read_events(spark, data_dir)
+    return explanation.kpi_change_explanation(events, as_of, kpis=list(explanation.KPIS))
 
 
 def segment_top_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

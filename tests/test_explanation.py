@@ -1,4 +1,4 @@
-"""A revenue move with a planted cause is traced back to that cause."""
+"""A KPI move with a planted cause is traced back to that cause."""
 
 from collections import defaultdict
 from datetime import date, timedelta
@@ -27,13 +27,17 @@ def shop_day(day, search=480, social=480, checkout_every=1, price=50, silent_hou
     return rows
 
 
-def top_finding(spark, **change):
-    events = frame(spark, shop_day("08") + shop_day("09") + shop_day("10", **change))
-    findings = records(kpi_change_explanation(events, at("11 08:00"), days=2))
+def top_of(spark, last_day, kpi="revenue", earlier=()):
+    events = frame(spark, [*earlier, *shop_day("08"), *shop_day("09"), *last_day])
+    findings = records(kpi_change_explanation(events, at("11 08:00"), days=2, kpis=[kpi]))
     (top,) = [row for row in findings if (row["day"], row["rank"]) == (date(2025, 6, 10), 1)]
     return top
 
 
+def top_finding(spark, **change):
+    return top_of(spark, shop_day("10", **change))
+
+
 @pytest.mark.parametrize(
     ("change", "cause", "verdict"),
     [
@@ -49,18 +53,61 @@ def top_finding(spark, **change):
 def test_the_planted_cause_ranks_first(spark, change, cause, verdict):
     top = top_finding(spark, **change)
     assert (top["cause"], top["verdict"]) == (cause, verdict)
-    assert top["effect"] == approx(top["revenue_change"], rel=0.15)
+    assert top["effect"] == approx(top["change"], rel=0.15)
+
+
+@pytest.mark.parametrize(
+    "last_day",
+    [
+        [row for row in shop_day("10") if not 8 <= row["event_ts"].hour < 16],
+        [],
+        shop_day("10", price="50,00"),
+    ],
+    ids=["eight hours of all events", "a whole day", "every amount"],
+)
+def test_a_loss_of_data_is_not_taken_for_a_real_move(spark, last_day):
+    top = top_of(spark, last_day)
+    assert (top["cause"], top["verdict"]) == ("lost_events", "data_issue")
+    assert top["effect"] == approx(top["change"], rel=0.01)
+
+
+@pytest.mark.parametrize(
+    ("last_day", "cause", "verdict"),
+    [
+        (shop_day("10", search=240, social=720), "traffic_mix", "real"),
+        (shop_day("10", silent_hours=range(8, 16)), "lost_events", "data_issue"),
+        ([], "lost_events", "data_issue"),
+    ],
+)
+def test_a_move_in_conversion_is_traced_too(spark, last_day, cause, verdict):
+    top = top_of(spark, last_day, "conversion")
+    assert (top["cause"], top["verdict"], top["previous_value"]) == (cause, verdict, 0.5)
+    assert top["effect"] == approx(top["change"], rel=0.15)
+
+
+def test_returning_buyers_lower_conversion_as_they_cannot_convert(spark):
+    earlier = [
+        event(at("01") - timedelta(30), f"10-search-{n}", "purchase_completed") for n in range(240)
+    ]
+    top = top_of(spark, shop_day("10"), "conversion", earlier)
+    assert (top["cause"], top["verdict"], top["effect"]) == ("repeat_buyers", "real", approx(-0.25))
 
 
 @pytest.mark.parametrize("data", ["shop_data", "awkward_data", "empty_data"])
-def test_effects_add_up_to_the_change_in_reported_revenue(spark, request, data):
+def test_effects_add_up_to_the_change_in_the_reported_kpi(spark, request, data):
     data = request.getfixturevalue(data)
-    revenue = defaultdict(float)
-    for row in stated("kpi_history", data):
-        revenue[row["day"]] += float(row["revenue"])
+    per_day = """
+        SELECT day, sum(revenue)::DOUBLE AS revenue,
+               sum(users_purchased) / greatest(sum(users_started_checkout), 1) AS conversion
+        FROM result GROUP BY day
+    """
+    reported = defaultdict(lambda: defaultdict(float))
+    reported |= {row["day"]: row for row in stated("kpi_history", data, per_day)}
     effects = defaultdict(list)
     for row in records(diagnostics.kpi_change_explanation(spark, data)):
-        effects[row["day"]].append(row["effect"])
-    assert len(effects) == (8 if revenue else 0)
-    for day, parts in effects.items():
-        assert sum(parts) == approx(revenue[day] - revenue[day - timedelta(1)], abs=1e-6)
+        effects[row["kpi"], row["day"]].append(row["effect"])
+    assert len(effects) == (16 if reported else 0)
+    for (kpi, day), parts in effects.items():
+        assert sum(parts) == approx(
+            reported[day][kpi] - reported[day - timedelta(1)][kpi], abs=1e-6
+        )
