@@ -11,13 +11,14 @@ from eventloom.functions.stats import total
 from eventloom.operators.joins import lookup_join
 from eventloom.operators.monitors import HIGH
 from eventloom.operators.percentiles import exact_percentiles
+from eventloom.sources.scratch import staged
 from eventloom.vocabulary import SUCCESS
 
 
 def feed_lateness(feed: DataFrame, percents: Sequence[int] = (50, 99)) -> DataFrame:
     """Per day of arrival: how late deliveries came, and how many past days they changed."""
     delay, event_day = F.col("delay"), F.col("event_day")
-    deliveries = (
+    deliveries = staged(
         feed.where(F.col("event_ts").isNotNull())
         .select("delivery_id", "received_at", "event_ts")
         .distinct()
@@ -25,7 +26,8 @@ def feed_lateness(feed: DataFrame, percents: Sequence[int] = (50, 99)) -> DataFr
             utc_day("received_at").alias("received_day"),
             utc_day("event_ts").alias("event_day"),
             micros_between("event_ts", "received_at").alias("delay"),
-        )
+        ),
+        "delays",
     )
     past_day = F.when(event_day < F.col("received_day"), event_day)
     counts = deliveries.groupBy("received_day").agg(
@@ -79,15 +81,16 @@ def run_coverage(events: DataFrame, runs: DataFrame, alerts: DataFrame) -> DataF
             F.max(wait).alias("max_wait_hours"),
         )
     )
+    coverage = runs.select("run_id", "status").join(covered, "run_id", "left")
+    return with_alert_counts(coverage.fillna({"events_covered": 0}), alerts)
+
+
+def with_alert_counts(runs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add each run's number of `alerts` and of `high_alerts`, repeats included."""
     raised = alerts.groupBy("run_id").agg(
         F.count("*").alias("alerts"), F.count_if(F.col("severity") == HIGH).alias("high_alerts")
     )
-    return (
-        runs.select("run_id", "status")
-        .join(covered, "run_id", "left")
-        .join(raised, "run_id", "left")
-        .fillna(0, ["events_covered", "alerts", "high_alerts"])
-    )
+    return runs.join(raised, "run_id", "left").fillna(0, ["alerts", "high_alerts"])
 
 
 def remap_event_names(events: DataFrame, name_fixes: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.operators.joins import lookup_join
+from eventloom.sources.scratch import staged
+
 # Each bar of a histogram splits into at most 2**20 bars of the next finer one.
 BITS_PER_STEP = 20
 
@@ -30,7 +33,8 @@ def exact_percentiles(
     """Per group, a column `p<percent>` with the value at position ceil(n * percent / 100).
 
     `column` is a non-null bigint. A coarse histogram tells which of its bars holds the position,
-    and two finer ones narrow that bar down to a single value. Only bars are ever sorted.
+    and two finer ones, over just the rows in that bar, narrow it down to a single value. Only bars
+    are ever sorted. The rows are read three times, so stage them if they are costly.
     """
     size = F.sum("count").over(Window.partitionBy(group, "percent"))
     coarse = (
@@ -40,7 +44,11 @@ def exact_percentiles(
     )
     located = _bar_at_position(coarse, group)
     for shift in (BITS_PER_STEP, 0):
-        finer = _histogram(rows, group, column, shift).withColumn(
+        located = staged(located, "located-bars")
+        wanted = located.select(F.struct(group, "found").alias("place")).distinct()
+        place = F.struct(group, F.shiftright(column, shift + BITS_PER_STEP).alias("found"))
+        inside = lookup_join(rows.withColumn("place", place), wanted, "place", "left_semi")
+        finer = _histogram(inside, group, column, shift).withColumn(
             "found", F.shiftright("bar", BITS_PER_STEP)
         )
         located = _bar_at_position(finer.join(located, [group, "found"]), group)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.clock import utc_day
@@ -11,6 +11,7 @@ from eventloom.functions.payload import having_property, with_properties
 from eventloom.functions.stats import from_millionths, to_millionths
 from eventloom.operators.merging import frequent_values, sketch_by
 from eventloom.operators.models import priced_orders
+from eventloom.sources.scratch import staged
 
 # Sketch sizes. Both kinds of distinct count have a standard error below 0.6 percent.
 HLL_BITS = 15
@@ -18,6 +19,9 @@ THETA_BITS = 16
 # Quantiles are off by about 0.1 percentile points at most.
 KLL_SIZE = 4000
 
+PROMOTIONS_PER_BLOCK = 64
+MAX_TILE_TASKS = 10_000
+
 
 def approx_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Per day and variant: distinct users in each trailing window, given in calendar days."""
@@ -84,7 +88,8 @@ def _size(sketch: Column | str) -> Column:
 def approx_promo_overlap(events: DataFrame) -> DataFrame:
     """For each two promotions: the sizes of their audiences, their union and their intersection.
 
-    Events and users are never paired. The matrix is filled from one sketch per promotion.
+    Events and users are never paired. The matrix is filled from one sketch per promotion, in square
+    tiles that are spread over the tasks. A sketch is sent once for each tile of its row and column.
     """
     sketches = sketch_by(
         having_property(events, "promo_id"),
@@ -92,16 +97,19 @@ def approx_promo_overlap(events: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("user_id"), THETA_BITS),
         lambda sketch: F.theta_union_agg(sketch, THETA_BITS),
     )
-    # The window sees one row per promotion.
-    number = F.row_number().over(Window.orderBy("promo_id"))
-    audiences = sketches.select("promo_id", "sketch", number)
-    firsts = audiences.toDF("promo_a", "a", "number")
-    seconds = (
-        audiences.toDF("promo_b", "b", "number")
-        .where(F.col("number") > 1)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
-    )
-    return firsts.join(seconds, "number").select(
+    audiences = staged(sketches.select("promo_id", "sketch"), "audiences")
+    blocks = audiences.count() // PROMOTIONS_PER_BLOCK + 1
+
+    def side(name: str, other: str) -> DataFrame:
+        return audiences.select(
+            F.col("promo_id").alias(f"promo_{name}"),
+            F.col("sketch").alias(name),
+            F.pmod(F.hash("promo_id"), F.lit(blocks)).alias(f"block_{name}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
+        ).repartition(min(blocks**2, MAX_TILE_TASKS), "block_a", "block_b")
+
+    tiles = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"])
+    return tiles.where(F.col("promo_a") < F.col("promo_b")).select(
         "promo_a",
         "promo_b",
         _size("a").alias("users_a"),

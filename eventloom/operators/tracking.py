@@ -8,6 +8,7 @@ from eventloom.functions.formats import are_snake_case, is_snake_case, read_inte
 from eventloom.functions.labels import blank_to_null, labels_where
 from eventloom.functions.payload import member, with_members
 from eventloom.operators.joins import lookup_join
+from eventloom.sources.scratch import staged
 
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "s"
@@ -108,11 +109,13 @@ def property_drift(events: DataFrame, plan: DataFrame) -> DataFrame:
             utc_day(F.max("event_ts")).alias("last_day"),
         )
     )
-    objects = F.max("events").over(Window.partitionBy("event_name"))
+    profile = staged(profile, "property-profile")
+    totals = profile.where(F.col("property").isNull())
+    objects = totals.select("event_name", F.col("events").alias("objects"))
     declarations = plan.select("event_name", "property", F.lit(True).alias("declared")).distinct()
     return (
-        profile.withColumn("coverage", F.col("events") / objects)
-        .where(F.col("property").isNotNull())
+        lookup_join(profile.where(F.col("property").isNotNull()), objects, "event_name")
+        .withColumn("coverage", F.col("events") / F.col("objects"))
         .join(declarations, ["event_name", "property"], "left")
         .select(
             "event_name",
