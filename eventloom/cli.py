@@ -10,38 +10,35 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from eventloom.jobs import build, load, repair
+from eventloom.jobs.answers import ANALYSES, answer
 from eventloom.jobs.daily import Gate, run_daily
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.monitor import run_monitors
-from eventloom.jobs.published import CONVERSION, ORDERS, open_to_sql
+from eventloom.jobs.published import CONVERSION, ORDERS, open_to_sql, renamed_events
 from eventloom.jobs.reports import decision_report, json_report, monitoring_report
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.operators.operations import renaming_effect
 from eventloom.plans.catalog import all_queries
 from eventloom.schemas import EVENT_COLUMNS, EVENTS, FEED, NAME_FIXES
 from eventloom.session import build_session
-from eventloom.sources.exports import write_events_csv
+from eventloom.sources.exports import superseded_exports, write_events_csv
 from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming.activation import start_activation
+from eventloom.streaming.checkouts import Conversion, UnansweredCheckouts
+from eventloom.streaming.counts import Activation, HourlyEventMix
 from eventloom.streaming.ingest import start_buyer_totals, start_csv_ingest, start_feed_ingest
-from eventloom.streaming.ledgers import (
-    DAILY_CONVERSION,
-    HOURLY_EVENT_MIX,
-    UNANSWERED_CHECKOUTS,
-    VISITS,
-)
 from eventloom.streaming.runner import watch_parquet
+from eventloom.streaming.visits import Visits
 
 # Each stream, with the schema of the Parquet files that it watches for. The first reads CSV files.
 STREAMS = {
     "csv": (start_csv_ingest, None),
     "feed": (start_feed_ingest, FEED),
     "buyers": (start_buyer_totals, FEED),
-    "event-mix": (HOURLY_EVENT_MIX.start, FEED),
-    "activation": (start_activation, EVENTS),
-    "conversion": (DAILY_CONVERSION.start, EVENTS),
-    "checkouts": (UNANSWERED_CHECKOUTS.start, EVENTS),
-    "visits": (VISITS.start, EVENTS),
+    "event-mix": (HourlyEventMix().start, FEED),
+    "activation": (Activation().start, EVENTS),
+    "conversion": (Conversion().start, EVENTS),
+    "checkouts": (UnansweredCheckouts().start, EVENTS),
+    "visits": (Visits().start, EVENTS),
 }
 
 
@@ -87,7 +84,7 @@ def _backfill(args: Namespace) -> None:
     """Merge a Parquet feed of replayed events into the store and into all published models."""
     warehouse = _warehouse(args)
     added = load.append_new_events(warehouse, warehouse.spark.read.schema(FEED).parquet(args.feed))
-    build.refresh_models(warehouse)
+    build.publish_models(warehouse, args.as_of, incremental=True)
     print(f"{added.count()} events added")
 
 
@@ -100,7 +97,7 @@ def _build(args: Namespace) -> None:
 
 
 def _monitor(args: Namespace) -> None:
-    """Run the freshness and conversion monitors and keep their alerts."""
+    """Run the freshness and conversion monitors, keep their alerts and record the run."""
     summary = run_monitors(_warehouse(args), args.run_id, args.as_of, _thresholds(args))
     print(monitoring_report(summary, args.as_of))
 
@@ -113,22 +110,31 @@ def _decide(args: Namespace) -> None:
     print(decision_report(verdict.first(), args.as_of))
 
 
+def _answer(args: Namespace) -> None:
+    """Answer an analysis from the published models, and say whether they lag behind the store."""
+    _show(answer(_warehouse(args), args.analysis, args.as_of))
+
+
 def _export(args: Namespace) -> None:
-    """Export the event store as time-ordered CSV files."""
-    print(write_events_csv(_warehouse(args).events.read(), args.exports))
+    """Export the event store as time-ordered CSV files, and name the exports that this replaces."""
+    warehouse = _warehouse(args)
+    print(write_events_csv(warehouse.events.read(), args.exports))
+    for folder in superseded_exports(warehouse.spark, args.exports):
+        print(f"superseded, and free to be removed: {folder}", file=sys.stderr)
 
 
 def _fix_names(args: Namespace) -> None:
-    """Write a copy of the store with wrong event names corrected, and show what changed."""
+    """Correct wrong event names in all later builds, and show what that changes."""
     warehouse = _warehouse(args)
     fixes = warehouse.spark.read.schema(NAME_FIXES).parquet(args.fixes)
-    corrected = repair.correct_event_names(warehouse, fixes)
-    _show(renaming_effect(warehouse.events.read(), corrected, fixes).where("renamed_to > 0"))
+    repair.correct_event_names(warehouse, fixes)
+    effect = renaming_effect(warehouse.events.read(), renamed_events(warehouse), fixes)
+    _show(effect.where("renamed_to > 0"))
 
 
 def _quarantine(args: Namespace) -> None:
-    """Write the events that pass the model checks and those that fail them as two tables."""
-    _, set_aside = repair.quarantine_failing_events(_warehouse(args), args.as_of)
+    """Keep the events that fail the model checks out of all later builds, and count them."""
+    set_aside = repair.quarantine_failing_events(_warehouse(args), args.as_of)
     _show(set_aside.groupBy("reason").count())
 
 
@@ -195,10 +201,11 @@ def _parser() -> ArgumentParser:
     daily = command(_daily, "warehouse inbox", timed, built, monitored)
     daily.add_argument("--gate", type=Gate, choices=list(Gate), default=Gate.STOP)
     command(_load, "warehouse inbox")
-    command(_backfill, "warehouse feed")
+    command(_backfill, "warehouse feed", timed)
     command(_build, "warehouse", timed, built)
     command(_monitor, "warehouse", timed, identified, monitored)
     command(_decide, "warehouse", timed, identified)
+    command(_answer, "warehouse", timed).add_argument("analysis", choices=ANALYSES)
     command(_export, "warehouse exports")
     command(_fix_names, "warehouse fixes")
     command(_quarantine, "warehouse", timed)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from eventloom.frames import stack
 from eventloom.functions.stats import total
-from eventloom.jobs.published import MODELS, Model
+from eventloom.jobs.published import MODELS, Model, renamed_events, usable_events
 from eventloom.jobs.threads import run_together
-from eventloom.operators.model_checks import model_checks
+from eventloom.operators.model_checks import model_checks, with_quarantine_reason
 from eventloom.operators.quality import quality_suite
+from eventloom.sources.scratch import staged
 from eventloom.sources.warehouse import OPS, Warehouse
 from eventloom.vocabulary import FAIL
 
@@ -23,9 +24,16 @@ def unpublished_models(events: DataFrame) -> dict[str, DataFrame]:
     return {model.name: model.of_events(events) for model in MODELS}
 
 
+def _checked(models: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """The results of the model checks. Three of them read the users, which are computed once."""
+    checks, users = model_checks(as_of), "stg_users"
+    columns = sorted({check.column for check in checks if check.model == users})
+    return quality_suite({**models, users: staged(models[users].select(columns), users)}, checks)
+
+
 def check_events(events: DataFrame, as_of: datetime) -> DataFrame:
     """The results of the model checks for a set of events, without publishing anything."""
-    return quality_suite(unpublished_models(events), model_checks(as_of))
+    return _checked(unpublished_models(events), as_of)
 
 
 def failed_checks(results: DataFrame) -> list[str]:
@@ -41,10 +49,16 @@ class ChecksFailed(Exception):
         super().__init__(f"failed checks: {', '.join(failed)}")
 
 
-def rebuild_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+def renew_quarantine(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Judge all stored events, as renamed, and make those that fail the checks the quarantine."""
+    judged = with_quarantine_reason(renamed_events(warehouse), as_of)
+    return warehouse.quarantine.replace(judged.where(F.col("reason").isNotNull()))
+
+
+def _rebuilt(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build all models from one version of the store, each after its parent."""
     version = warehouse.events.version()
-    events = warehouse.events.read(through=version)
+    events = usable_events(warehouse, version)
 
     def publish(model: Model, source: DataFrame) -> dict[str, DataFrame]:
         published = {model.name: model.materialize(warehouse, source, version)}
@@ -58,13 +72,22 @@ def rebuild_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: rows for branch in results for name, rows in branch.items()}
 
 
-def refresh_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+def _refreshed(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Bring all models to where a rebuild would, by merging in only the newly stored events."""
     updates = [partial(model.refresh, warehouse) for model in MODELS]
     refreshed = run_together(warehouse.spark, *updates)
     return {model.name: rows for model, rows in zip(MODELS, refreshed, strict=True)}
 
 
+def publish_models(warehouse: Warehouse, as_of: datetime, incremental: bool) -> dict[
+    str, DataFrame
+]:
+    """Publish every model. Repairs that were set up earlier also cover the events since."""
+    if warehouse.quarantine.version():
+        renew_quarantine(warehouse, as_of)
+    return _refreshed(warehouse) if incremental else _rebuilt(warehouse)
+
+
 @dataclass(frozen=True)
 class Build:
     """The published models by name, and one row for each check that was run on them."""
@@ -98,9 +121,9 @@ class Build:
 
 def build_models(warehouse: Warehouse, as_of: datetime, incremental: bool = False) -> Build:
     """Publish every model, whatever the checks will say, then check them and keep the results."""
-    published = refresh_models(warehouse) if incremental else rebuild_models(warehouse)
+    published = publish_models(warehouse, as_of, incremental)
     for model in MODELS:
         published[model.name].createOrReplaceTempView(model.sql_name)
-    results = quality_suite(published, model_checks(as_of))
+    results = _checked(published, as_of)
     table = warehouse.state_table(OPS, "check_results", results.schema)
     return Build(published, table.replace(results))

@@ -1,24 +1,21 @@
 """The daily job: load, build, check, monitor, decide, and keep a record of the run."""
 
-import traceback
-from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
 from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from eventloom.frames import single_row
 from eventloom.jobs.build import Build, ChecksFailed, build_models, failed_checks
 from eventloom.jobs.decide import write_decision
 from eventloom.jobs.load import load_events_csv
-from eventloom.jobs.monitor import run_monitors
+from eventloom.jobs.monitor import monitor_step
 from eventloom.jobs.published import CONVERSION, ORDERS
 from eventloom.jobs.reports import json_report
+from eventloom.jobs.runs import Run, logged
 from eventloom.jobs.threads import run_together
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds
 from eventloom.sources.warehouse import Warehouse
-from eventloom.vocabulary import FAILED, RUNNING, SUCCESS
 
 
 class Gate(StrEnum):
@@ -28,44 +25,14 @@ class Gate(StrEnum):
     WARN = "warn"
 
 
-@dataclass
-class Run:
-    """What a run has done so far. A figure is None until the step that gives it has finished."""
-
-    run_id: str
-    as_of: datetime
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    ended_at: datetime | None = None
-    status: str = RUNNING
-    refused_files: int | None = None
-    rows_loaded: int | None = None
-    rows_inserted: int | None = None
-    stored_events: int | None = None
-    max_event_ts: datetime | None = None
-    failed_checks: int | None = None
-    alerts: int | None = None
-    uplift: float | None = None
-    decision: str | None = None
-    notes: str | None = None
-
-
-def _record(warehouse: Warehouse, run: Run) -> None:
-    """Insert or update the run's row in the run log. `build_state` holds all of its figures."""
-    values = {**vars(run), "build_state": json_report(run)}
-    row = {name: F.lit(values[name]) for name in warehouse.runs.schema.names}
-    warehouse.runs.merge(single_row(warehouse.spark).withColumns(row))
-
-
-def _finish(warehouse: Warehouse, run: Run, status: str) -> None:
-    run.status, run.ended_at = status, datetime.now(UTC)
-    _record(warehouse, run)
-
-
 def _load(warehouse: Warehouse, run: Run, inbox: str) -> None:
     load = load_events_csv(warehouse, inbox, run.run_id)
     run.refused_files = load.refused_files
     run.rows_loaded, run.rows_inserted = load.rows_loaded, load.rows_inserted
-    run.stored_events, newest = warehouse.events.read().agg(F.count("*"), F.max("event_ts")).first()
+    stored = warehouse.events.read()
+    run.stored_events = stored.count()
+    # The audit has the newest time already, unless there was no file to audit.
+    newest = load.max_event_ts or stored.agg(F.max("event_ts")).first()[0]
     run.max_event_ts = newest.astimezone(UTC) if newest else None
 
 
@@ -81,12 +48,11 @@ def _monitor_and_decide(
     warehouse: Warehouse, run: Run, build: Build, thresholds: Thresholds
 ) -> None:
     conversion, orders = build.models[CONVERSION.name], build.models[ORDERS.name]
-    summary, verdict = run_together(
+    _, verdict = run_together(
         warehouse.spark,
-        lambda: run_monitors(warehouse, run.run_id, run.as_of, thresholds),
+        lambda: monitor_step(warehouse, run, thresholds),
         lambda: write_decision(warehouse, conversion, orders, run.run_id, run.as_of).first(),
     )
-    run.alerts = len(summary.alerts)
     run.uplift, run.decision = verdict.uplift, verdict.decision
 
 
@@ -105,17 +71,10 @@ def run_daily(
     there, and the next run picks up from what was committed. Only a successful run writes
     `run.json`.
     """
-    run = Run(run_id or str(uuid4()), as_of)
-    _record(warehouse, run)
-    try:
+    with logged(warehouse, Run(run_id or str(uuid4()), as_of)) as run:
         _load(warehouse, run, inbox)
         build = build_models(warehouse, as_of, incremental)
         _pass_gate(run, build, Gate(gate))
         _monitor_and_decide(warehouse, run, build, thresholds)
-    except Exception:
-        run.notes = traceback.format_exc()
-        _finish(warehouse, run, FAILED)
-        raise
-    _finish(warehouse, run, SUCCESS)
     warehouse.reports(run.run_id).write_text("run.json", json_report(run))
     return run

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from eventloom.jobs.daily import Gate, Run, run_daily
+from eventloom.jobs.daily import Gate, run_daily
+from eventloom.jobs.runs import Run
 from eventloom.sources.warehouse import Warehouse
 
 # One stop in the middle of the load and one in the middle of the build.

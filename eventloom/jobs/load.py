@@ -13,7 +13,6 @@ from eventloom.functions.stats import total
 from eventloom.jobs.reports import json_report
 from eventloom.jobs.threads import run_together
 from eventloom.operators import ingest
-from eventloom.operators.joins import without_stored
 from eventloom.sources.csv_files import number_records, scan_inbox, split_offsets, with_positions
 from eventloom.sources.scratch import briefly_staged, cached, staged
 from eventloom.sources.tables import AppendTable
@@ -63,7 +62,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, token: str, load_id: str
     ):
         parsed = number_records(scanned, offsets)
         violations = keep(warehouse.refused_lines, ingest.load_violations(parsed))
-        new = ingest.new_file_events(parsed, violations, stored)
+        accepted = ingest.accepted_events(parsed, violations)
+        new = warehouse.known_ids(warehouse.events).unknown(accepted)
         inserted = warehouse.events.append(new, token, version)
         return keep(warehouse.load_audit, ingest.load_audit(parsed, violations, inserted, stored))
 
@@ -99,11 +99,11 @@ def append_new_events(warehouse: Warehouse, feed: DataFrame, token: str | None =
 
         def insert() -> DataFrame:
             version = events.version()
-            new = ingest.new_events(ingest.first_deliveries(checked), events.read(through=version))
+            new = warehouse.known_ids(events).unknown(ingest.first_deliveries(checked))
             return events.append(new, token, version)
 
         def set_aside() -> None:
             rejected = ingest.invalid_deliveries(checked)
-            invalid.append(without_stored(rejected, invalid.read(), "delivery_id"), token)
+            invalid.append(rejected.join(invalid.read(), "delivery_id", "left_anti"), token)
 
         return run_together(feed.sparkSession, insert, set_aside)[0]

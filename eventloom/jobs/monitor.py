@@ -1,15 +1,16 @@
 """Running the monitors on a warehouse and keeping their alerts."""
 
-from datetime import datetime
+from contextlib import nullcontext
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventloom.jobs.published import CONVERSION
+from eventloom.jobs.published import CONVERSION, usable_events
 from eventloom.jobs.reports import monitoring_report
+from eventloom.jobs.runs import Run, is_logged, logged
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS, Thresholds, inspect
 from eventloom.sources.scratch import cached
-from eventloom.sources.tables import AppendTable
 from eventloom.sources.warehouse import Warehouse
 
 
@@ -18,25 +19,48 @@ def _name_based_uuid(*parts: str) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
 
 
-def append_alerts(alerts: DataFrame, run_id: str, as_of: datetime, history: AppendTable) -> None:
-    """Stamp a run's alerts and add them to the history, unless it has alerts of that run."""
-    if history.read().where(F.col("run_id") == run_id).isEmpty():
+def append_alerts(warehouse: Warehouse, alerts: DataFrame, run_id: str, as_of: datetime) -> None:
+    """Stamp a run's alerts and add them to the history, unless it has alerts of that run.
+
+    The run must be in the run log, so that every alert can be traced to one.
+    """
+    if not is_logged(warehouse, run_id):
+        raise ValueError(f"alerts need a logged run, and {run_id} is none")
+    if warehouse.alerts.read().where(F.col("run_id") == run_id).isEmpty():
         stamped = alerts.withColumns({"run_id": F.lit(run_id), "created_at": F.lit(as_of)})
         identified = stamped.withColumn("alert_id", _name_based_uuid("run_id", "subject"))
-        history.append(identified, token=run_id)
+        warehouse.alerts.append(identified, token=run_id)
+
+
+def monitor_step(
+    warehouse: Warehouse, run: Run, thresholds: Thresholds, watched: Warehouse | None = None
+) -> Row:
+    """Within a logged run: check the events and the conversion mart, keep the alerts and report."""
+    watched = watched or warehouse
+    found = inspect(usable_events(watched), CONVERSION.read(watched), run.as_of, thresholds)
+    with cached(found.freshness), cached(found.zscores):
+        summary = found.summary().first()
+        append_alerts(warehouse, found.alerts(), run.run_id, run.as_of)
+    run.alerts = len(summary.alerts)
+    warehouse.reports(run.run_id).write_text("monitoring.md", monitoring_report(summary, run.as_of))
+    return summary
 
 
 def run_monitors(
-    warehouse: Warehouse, run_id: str, as_of: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    warehouse: Warehouse,
+    run_id: str,
+    as_of: datetime,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    watched: Warehouse | None = None,
 ) -> Row:
-    """Check the store and the published conversion mart, keep the alerts and write the report.
+    """Run the monitors on their own, as a run that starts at `as_of`, and return their summary.
 
-    Returns the row of `monitoring_summary`.
+    A failure is recorded and raised again. An id that is logged already keeps its row and gets no
+    alert twice. `watched` is the warehouse to check, if it is not the one that keeps the records.
     """
-    conversion = CONVERSION.read(warehouse)
-    found = inspect(warehouse.events.read(), conversion, as_of, thresholds)
-    with cached(found.freshness), cached(found.zscores):
-        append_alerts(found.alerts(), run_id, as_of, warehouse.alerts)
-        summary = found.summary().first()
-    warehouse.reports(run_id).write_text("monitoring.md", monitoring_report(summary, as_of))
+    run = Run(run_id, as_of, started_at=as_of)
+    with nullcontext() if is_logged(warehouse, run_id) else logged(warehouse, run):
+        summary = monitor_step(warehouse, run, thresholds, watched)
+        newest = summary.max_event_ts
+        run.max_event_ts = newest.astimezone(UTC) if newest else None
     return summary

@@ -7,10 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.operators import incremental, marts, models
+from eventloom.operators.joins import lookup_join
+from eventloom.operators.operations import remap_event_names
 from eventloom.sources.tables import Changes, StateTable
 from eventloom.sources.warehouse import ANALYTICS, STAGING, Warehouse
 
 
+def has_repairs(warehouse: Warehouse) -> bool:
+    """Whether name fixes or a quarantine stand between the store and the models."""
+    return bool(warehouse.name_fixes.version() or warehouse.quarantine.version())
+
+
+def renamed_events(warehouse: Warehouse, through: int | None = None) -> DataFrame:
+    """The stored events, up to a version, with the warehouse's name fixes applied."""
+    events, fixes = warehouse.events.read(through=through), warehouse.name_fixes
+    return remap_event_names(events, fixes.read()) if fixes.version() else events
+
+
+def usable_events(warehouse: Warehouse, through: int | None = None) -> DataFrame:
+    """What models are built from: the `renamed_events` that are not in quarantine."""
+    events, quarantine = renamed_events(warehouse, through), warehouse.quarantine
+    if not quarantine.version():
+        return events
+    return lookup_join(events, quarantine.read().select("event_id"), "event_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class Model:
     """A model, built from the event store or from its `parent` model.
@@ -47,12 +68,17 @@ class Model:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The model as published, from any session. A table that was never built is an error."""
         if self.kind == "view":
-            return self.of_events(warehouse.events.read())
+            return self.of_events(usable_events(warehouse))
         table = self.table(warehouse)
         if not table.version():
             raise FileNotFoundError(f"{self.layer}.{self.name} is not built in {warehouse.root}")
         return table.read()
 
+    def is_stale(self, warehouse: Warehouse) -> bool:
+        """Whether the model's table is missing, or the store has an event that it has not seen."""
+        table = self.table(warehouse)
+        return not (table.version() and warehouse.events.read(table.source_version()).isEmpty())
+
     def materialize(self, warehouse: Warehouse, source: DataFrame, version: int) -> DataFrame:
         """Build the model from `source`, which reflects this version of the store, and return it.
 
@@ -67,16 +93,16 @@ class Model:
     def refresh(self, warehouse: Warehouse) -> DataFrame:
         """Merge the events stored since the model was last written into it, and return it.
 
-        The result equals a rebuild, however late those events are. A missing table is built.
+        The result equals a rebuild, however late those events are. A missing table is built. So is
+        every table of a warehouse with repairs, as those can also change what older events mean.
         """
-        store = warehouse.events
         if self.kind == "view":
-            return self.of_events(store.read())
-        table, version = self.table(warehouse), store.version()
-        if table.version():
-            table.catch_up(store, self.changes)
+            return self.read(warehouse)
+        table, version = self.table(warehouse), warehouse.events.version()
+        if table.version() and not has_repairs(warehouse):
+            table.catch_up(warehouse.events, self.changes)
         else:
-            table.replace(self.of_events(store.read(through=version)), version)
+            table.replace(self.of_events(usable_events(warehouse, version)), version)
         return table.read()
 
 
@@ -134,6 +160,7 @@ def open_to_sql(warehouse: Warehouse) -> None:
         "raw_events": warehouse.events.read(),
         "raw_invalid_deliveries": warehouse.invalid_deliveries.read(),
         **{model.sql_name: model.read(warehouse) for model in MODELS},
+        "raw_quarantined_events": warehouse.quarantine.read(),
         "ops_run_log": warehouse.runs.read(),
         "ops_alert_log": warehouse.alerts.read(),
         "ops_load_audit": warehouse.load_audit.read(),

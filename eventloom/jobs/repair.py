@@ -1,38 +1,31 @@
-"""Writing repaired copies of the events after an incident. The store itself is never changed."""
+"""Repairs after an incident. The store is never changed; later builds read through them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventloom.jobs.build import ChecksFailed, check_events, failed_checks
-from eventloom.jobs.threads import run_together
-from eventloom.operators.model_checks import with_quarantine_reason
-from eventloom.operators.operations import remap_event_names
+from eventloom.jobs.build import ChecksFailed, check_events, failed_checks, renew_quarantine
+from eventloom.jobs.published import usable_events
 from eventloom.schemas import EVENTS
 from eventloom.sources.warehouse import RAW, Warehouse
 
 
-def correct_event_names(warehouse: Warehouse, name_fixes: DataFrame) -> DataFrame:
-    """Write `raw.corrected_events`, the store with its wrong names fixed, and return it."""
-    corrected = remap_event_names(warehouse.events.read(), name_fixes)
-    return warehouse.state_table(RAW, "corrected_events", EVENTS).replace(corrected)
+def correct_event_names(warehouse: Warehouse, name_fixes: DataFrame) -> None:
+    """Make these the warehouse's name fixes, in place of any earlier ones."""
+    warehouse.name_fixes.replace(name_fixes)
 
 
-def quarantine_failing_events(warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split the store into `raw.kept_events` and `raw.quarantined_events` and return both.
+def quarantine_failing_events(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """From now on, keep events that fail the model checks out of the models, and return them.
 
-    The model checks are then run on the kept events, and it is an error if one fails.
+    The checks are then run on the other events, and it is an error if one fails.
     """
-    judged = with_quarantine_reason(warehouse.events.read(), as_of)
-    is_kept = F.col("reason").isNull()
-    kept_table = warehouse.state_table(RAW, "kept_events", EVENTS)
-    quarantine = warehouse.state_table(RAW, "quarantined_events", f"{EVENTS}, reason string")
-    kept, set_aside = run_together(
-        warehouse.spark,
-        lambda: kept_table.replace(judged.where(is_kept)),
-        lambda: quarantine.replace(judged.where(~is_kept)),
-    )
-    if failed := failed_checks(check_events(kept, as_of)):
+    set_aside = renew_quarantine(warehouse, as_of)
+    if failed := failed_checks(check_events(usable_events(warehouse), as_of)):
         raise ChecksFailed(failed)
-    return kept, set_aside
+    return set_aside
+
+
+def write_repaired_events(warehouse: Warehouse) -> DataFrame:
+    """Write `raw.repaired_events`, a copy of what builds read, for readers outside the library."""
+    return warehouse.state_table(RAW, "repaired_events", EVENTS).replace(usable_events(warehouse))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.frames import stack
 from eventloom.functions.clock import DAY, utc_day
-from eventloom.functions.labels import in_arm
+from eventloom.functions.labels import in_arm, variant_label
 from eventloom.functions.stats import (
     COMPARED_DECIMALS,
     Z_95,
@@ -142,7 +142,10 @@ def aov_guardrail(
     return _with_guardrail(order_values, tolerance).select(*by, *GUARDRAIL_COLUMNS)
 
 
-def _decide(arms: DataFrame, z: float, tolerance: float, by: Sequence[str]) -> DataFrame:
+def decide(
+    arms: DataFrame, z: float = Z_95, tolerance: float = AOV_TOLERANCE, by: Sequence[str] = ()
+) -> DataFrame:
+    """The verdict from the stacked rows of `variant_conversion` and `aov_by_variant`."""
     side_by_side = arms.groupBy(*by).agg(*arm_counts(), *_arm_order_values())
     decision = (
         F.when(F.col("ci_low").isNull(), INSUFFICIENT_DATA)
@@ -158,7 +161,7 @@ def ship_decision(
     conversion: DataFrame, orders: DataFrame, z: float = Z_95, tolerance: float = AOV_TOLERANCE
 ) -> DataFrame:
     """The verdict in one row: ship if the whole interval is above 0 and the guardrail holds."""
-    return _decide(stack(variant_conversion(conversion), aov_by_variant(orders)), z, tolerance, ())
+    return decide(stack(variant_conversion(conversion), aov_by_variant(orders)), z, tolerance)
 
 
 def experiment_scorecard(
@@ -172,7 +175,7 @@ def experiment_scorecard(
         aov_by_variant(fct_orders(keyed), by),
         keyed.select(*by).distinct(),
     )
-    return _decide(arms, z, tolerance, by)
+    return decide(arms, z, tolerance, by)
 
 
 def conversion_trend(conversion: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
@@ -221,6 +224,23 @@ def experiment_deep_dive(
     ).select("variant", "starters", "converters", "rate", *EFFECT, "orders", "aov")
 
 
+def daily_overview(conversion: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:
+    """The `conversion_trend` with each row's orders and revenue, and the uplift of all its days."""
+    sales = orders.groupBy(utc_day("order_ts").alias("day"), variant_label().alias("variant")).agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # The window sees one row per recent day and variant.
+    arms = {
+        f"{arm}_{suffix}": F.sum(of_arm(arm, count)).over(Window.partitionBy())
+        for arm in ARMS
+        for suffix, count in (("n", "users_started_checkout"), ("x", "users_purchased_24h"))
+    }
+    days = conversion_trend(conversion, as_of).join(sales, ["day", "variant"], "left")
+    effect = [F.when(F.col("ci_low").isNotNull(), F.col(name)).alias(name) for name in EFFECT]
+    filled = days.fillna({"orders": 0, "revenue": 0})
+    return with_uplift(filled.withColumns(arms)).select(*days.columns, *effect)
+
+
 def cumulative_uplift(conversion: DataFrame, z: float = Z_95) -> DataFrame:
     """Per day: the uplift and interval of that day and all earlier ones together.
 

@@ -16,14 +16,14 @@ BUCKETS = 2**32
 
 
 def assign_variant(
-    users: DataFrame, experiment_key: str, treatment_share: float = 0.5
+    users: DataFrame, experiment_key: Column | str, treatment_share: float = 0.5
 ) -> DataFrame:
     """Set `experiment_key`, `bucket` and `variant` on any table with a `user_id`.
 
     The bucket is a hash of the key and the user. It is the same on every run, independent between
     experiments, and raising the share moves nobody out of treatment.
     """
-    digest = F.md5(F.concat(F.lit(f"{experiment_key}:"), "user_id"))
+    digest = F.md5(F.concat(F.lit(experiment_key), F.lit(":"), "user_id"))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     variant = F.when(bucket < treatment_share * BUCKETS, TREATMENT).otherwise(CONTROL)
     return users.withColumns(

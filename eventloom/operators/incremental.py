@@ -14,15 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.frames import stack
-from eventloom.functions.clock import shifted, utc_day
+from eventloom.functions.clock import utc_day
 from eventloom.functions.labels import named
 from eventloom.operators.joins import lookup_join
-from eventloom.operators.journeys import (
-    PURCHASE_WINDOW,
-    VISIT_GAP,
-    unanswered_checkouts,
-    user_visits,
-)
 from eventloom.operators.marts import (
     RETENTION_OFFSETS,
     activation_daily,
@@ -37,7 +31,8 @@ from eventloom.schemas import DELETED
 from eventloom.vocabulary import APP_OPEN, CHECKOUT_STARTED, PURCHASE_COMPLETED, SIGNUP_COMPLETED
 
 
-def _of_users_in(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
+def of_users_in(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the users who have arrivals."""
     return lookup_join(rows, arrivals.select("user_id").distinct(), "user_id", "left_semi")
 
 
@@ -55,7 +50,7 @@ def _count_changes(
     share out, and with them, to put the new one in.
     """
     signed = stack(
-        _of_users_in(arrivals, history).withColumn("sign", F.explode(F.lit([-1, 1]))),
+        of_users_in(arrivals, history).withColumn("sign", F.explode(F.lit([-1, 1]))),
         arrivals.withColumn("sign", F.lit(1)),
     )
     moved = reduce(or_, [F.sum(F.col("sign") * F.col(measure)) != 0 for measure in measures])
@@ -94,7 +89,6 @@ def conversion_milestones(events: DataFrame) -> DataFrame:
         _steps(events, CHECKOUT_STARTED, PURCHASE_COMPLETED)
         .groupBy("user_id", "event_name", "variant", utc_day("event_ts").alias("day"))
         .agg(F.min("event_ts").alias("event_ts"))
-        .drop("day")
     )
 
 
@@ -129,7 +123,7 @@ def retention_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame
 
 def user_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For the user table. Its rows hold all that matters of the history."""
-    return combine_users(stack(_of_users_in(arrivals, stored), stg_users(arrivals)))
+    return combine_users(stack(of_users_in(arrivals, stored), stg_users(arrivals)))
 
 
 def order_changes(_stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -140,7 +134,7 @@ def order_changes(_stored: DataFrame, _history: DataFrame, arrivals: DataFrame)
 def buyer_changes(stored: DataFrame, _history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For the buyer table, with the orders added since its last rebuild in `streamed_orders`."""
     added = fct_user_purchases(fct_orders(arrivals))
-    known = _of_users_in(arrivals.where(named(PURCHASE_COMPLETED)), stored)
+    known = of_users_in(arrivals.where(named(PURCHASE_COMPLETED)), stored)
     sums = ("orders_count", "total_revenue", "streamed_orders")
     return (
         stack(known, added.withColumn("streamed_orders", F.col("orders_count")))
@@ -160,7 +154,8 @@ def side_by_side(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+def differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn the `stored` rows into the `fresh` ones."""
     return (
         side_by_side(stored, fresh, keys)
         .where(~F.col("before").eqNullSafe(F.col("after")))
@@ -168,37 +163,6 @@ def _differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _within_reach(reach: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The rows of the users in `reach`, from each user's `since` on."""
-    of_those_users = lookup_join(rows, reach, "user_id", "inner")
-    return of_those_users.where(F.col(time) >= F.col("since")).drop("since")
-
-
-def unanswered_checkout_changes(
-    stored: DataFrame, history: DataFrame, arrivals: DataFrame
-) -> DataFrame:
-    """For the checkouts without a purchase. A late purchase takes a checkout off the list."""
-    reach = arrivals.groupBy("user_id").agg(
-        shifted(F.min("event_ts"), -PURCHASE_WINDOW).alias("since")
-    )
-    fresh = unanswered_checkouts(stack(_within_reach(reach, history, "event_ts"), arrivals))
-    return _differences(_within_reach(reach, stored, "checkout_ts"), fresh, ["event_id"])
-
-
-def visit_changes(stored: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For visits, from visit fragments. A late event can extend a visit or join two.
-
-    Visits that ended more than the gap before a user's earliest arrival are left alone.
-    """
-    near_arrivals = arrivals.groupBy("user_id").agg(
-        shifted(F.min("started_at"), -VISIT_GAP).alias("since")
-    )
-    reopened = _within_reach(near_arrivals, stored, "ended_at")
-    reach = reopened.groupBy("user_id").agg(F.min("started_at").alias("since"))
-    fresh = user_visits(stack(_within_reach(reach, history, "started_at"), arrivals))
-    return _differences(reopened, fresh, ["user_id", "started_at"])
-
-
 def conversion_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days and variants whose figures differ between two versions of the conversion mart."""
     figures = [

@@ -15,7 +15,7 @@ from eventloom.functions.formats import (
 )
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
-from eventloom.operators.joins import lookup_join, with_repeat_flag, without_stored
+from eventloom.operators.joins import lookup_join, with_repeat_flag
 from eventloom.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 ACCEPTED = "ACCEPTED"
@@ -90,17 +90,10 @@ def first_per_id(events: DataFrame, *order: str) -> DataFrame:
     return events.groupBy("event_id").agg(first).select("event_id", "first.*")
 
 
-def new_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of events with distinct lower-case ids, those that are not stored in any spelling."""
-    stored_ids = stored.select(F.lower("event_id").alias("event_id"))
-    return without_stored(candidates, stored_ids, "event_id")
-
-
-def new_file_events(parsed: DataFrame, violations: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events that files without a violation add to the store; the earliest file wins."""
+def accepted_events(parsed: DataFrame, violations: DataFrame) -> DataFrame:
+    """The events of the files without a violation, each id once; the earliest file wins."""
     refused = violations.select("file").distinct()
-    accepted = lookup_join(readable_events(parsed), refused, "file", "left_anti")
-    return new_events(first_per_id(accepted, *FILE), stored)
+    return first_per_id(lookup_join(readable_events(parsed), refused, "file", "left_anti"), *FILE)
 
 
 def load_audit(

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +12,13 @@ Key = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_HASHED_ROW = 32
-# The 64-bit words of a Bloom filter, as many as may be broadcast.
-FILTER_WORDS = MAX_BROADCAST_BYTES // BYTES_PER_HASHED_ROW
 
 # A key is hot from this share of the rows on, so there are never more than 1,000 hot keys.
 HOT_SHARE = 0.001
 # Fewer rows than this are no burden for one task, whatever their share.
 MIN_HOT_ROWS = 1000
 MIN_SALTS = 32
+UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -61,45 +60,19 @@ def salted_join(
     if not hot:
         return rows.join(per_key, columns, how)
     salts = F.when(F.xxhash64(*columns).isin(hot), _salts(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if not UNHASHABLE.search(kind)]
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*columns, "_salt"], how).drop("_salt")
 
 
-def _filter_place(key: str) -> dict[str, Column]:
-    """A key's `_word` in the Bloom filter, and its three `_bits` in that word."""
-    digest = F.xxhash64(key)
-    positions = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
-    return {
-        "_word": F.pmod(digest, F.lit(FILTER_WORDS)),
-        "_bits": reduce(lambda one, other: one.bitwiseOR(other), bits),
-    }
-
-
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is in `wanted`, and a few others, found without shuffling them.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join to a table that is usually small: broadcast if it measures so, else a salted shuffle.
 
-    They pass a blocked Bloom filter (Putze, Sanders and Singler, 2007), which never has more than
-    `FILTER_WORDS` rows. With ten million wanted keys it still stops over nine in ten of the others.
-    The key must have the same type on both sides.
+    Measuring reads the lookup once more, so stage one that is costly to compute.
     """
-    place = _filter_place(key)
-    words = wanted.withColumns(place).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    return (
-        rows.withColumns(place)
-        .join(F.broadcast(words), "_word")
-        .where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
-        .select(rows.columns)
-    )
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join to a table that is usually small: broadcast if it measures so, else a salted shuffle."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    if how in ("inner", "left_semi"):
-        rows = likely_among(rows, lookup, key)
     return salted_join(rows, lookup, key, how)
 
 
@@ -116,11 +89,3 @@ def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], unique: str)
         .withColumn("is_repeated", F.sum("_copies").over(whole_key) > 1)
         .drop("_copies", "_stays_behind")
     )
-
-
-def without_stored(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The candidates whose key is not in `stored`. The key is unique on both sides.
-
-    The result is exact. Of a store far larger than the batch, little is shuffled.
-    """
-    return candidates.join(likely_among(stored, candidates, key), key, "left_anti")

@@ -192,15 +192,6 @@ def unanswered_checkouts(events: DataFrame, window: timedelta = PURCHASE_WINDOW)
     )
 
 
-def _span_measures() -> list[Column]:
-    return [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("events"),
-        F.sum("purchases").alias("purchases"),
-    ]
-
-
 def visit_fragments(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Condense events to one row per user, session id and `gap`-long slot of time.
 
@@ -215,22 +206,41 @@ def visit_fragments(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
-def user_visits(fragments: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Join `visit_fragments` into visits, which end after more than `gap` without an event.
+def with_visit_span(
+    fragments: DataFrame, gap: timedelta = VISIT_GAP, by: Sequence[str] = ()
+) -> DataFrame:
+    """Widen the times of `visit_fragments` to those of their visit, within each value of `by`.
 
-    The window that finds the breaks sees one row per slot, however busy the user is.
+    A visit ends after more than `gap` without an event. The windows that find the breaks see one
+    row per slot, however busy the user is.
     """
-    slots = Window.partitionBy("user_id").orderBy("slot")
+    user = [*by, "user_id"]
+    slots, visit = Window.partitionBy(user).orderBy("slot"), Window.partitionBy(*user, "visit")
     pause = micros_between(F.lag("ended_at").over(slots), "started_at")
-    visit_of_slot = (
-        fragments.groupBy("user_id", "slot")
-        .agg(*_span_measures())
+    spans = (
+        fragments.groupBy(*user, "slot")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
         .withColumn("opens_visit", F.coalesce(pause > micros(gap), F.lit(True)))
-        .select("user_id", "slot", F.count_if("opens_visit").over(slots).alias("visit"))
+        .withColumn("visit", F.count_if("opens_visit").over(slots))
+        .select(
+            *user,
+            "slot",
+            F.min("started_at").over(visit).alias("started_at"),
+            F.max("ended_at").over(visit).alias("ended_at"),
+        )
     )
-    return (
-        fragments.join(visit_of_slot, ["user_id", "slot"])
-        .groupBy("user_id", "visit")
-        .agg(*_span_measures(), F.count_distinct("session_id").alias("session_ids"))
-        .select("user_id", "started_at", "ended_at", "events", "session_ids", "purchases")
+    return fragments.drop("started_at", "ended_at").join(spans, [*user, "slot"]).drop("slot")
+
+
+def visit_totals(spanned: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add up the fragments of `with_visit_span` per visit, and per value of any further keys."""
+    return spanned.groupBy("user_id", "started_at", "ended_at", *keys).agg(
+        F.sum("events").alias("events"),
+        F.count_distinct("session_id").alias("session_ids"),
+        F.sum("purchases").alias("purchases"),
     )
+
+
+def user_visits(fragments: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Join `visit_fragments` into visits, which end after more than `gap` without an event."""
+    return visit_totals(with_visit_span(fragments, gap))

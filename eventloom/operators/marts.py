@@ -41,7 +41,7 @@ def with_activation_rate(counts: DataFrame) -> DataFrame:
 
 
 def count_activation(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count each user once per day, variant and step. Works on batches and on streams."""
+    """Count each user once per day, variant and step."""
     return with_activation_rate(
         steps.select(*by, "event_day", "variant", "user_id", "event_name")
         .dropDuplicates()

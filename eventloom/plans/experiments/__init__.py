@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.jobs.decide import write_decision
-from eventloom.operators import bootstrap, experiments, exposure, sketches, trimming
+from eventloom.operators import bootstrap, experiments, exposure, placebo, sketches, trimming
 from eventloom.plans.models import conversion_daily, fct_orders
 from eventloom.plans.snapshot import AS_OF, CHECKOUT_EXPERIMENT
 from eventloom.sources.inputs import read_events
@@ -97,6 +97,11 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.sample_ratio_check(experiment_exposures(spark, data_dir))
 
 
+def aa_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the ship rule finds an effect in 200 random splits of the control users."""
+    return placebo.aa_false_alarms(read_events(spark, data_dir))
+
+
 def user_level_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's purchase uplift with every user counted once."""
     return exposure.user_level_uplift(read_events(spark, data_dir))

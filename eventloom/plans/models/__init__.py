@@ -4,9 +4,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventloom.jobs import published
 from eventloom.operators import identity, journeys, marts, models, sketches
 from eventloom.plans.snapshot import AS_OF
 from eventloom.sources.inputs import read_events
+from eventloom.sources.warehouse import Warehouse
+
+
+def _model(spark: SparkSession, data_dir: str, model: published.Model) -> DataFrame:
+    """A warehouse's published table if it is up to date, and else the model computed afresh."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.events.version():
+        return model.of_events(read_events(spark, data_dir))
+    if model.is_stale(warehouse):
+        return model.of_events(published.usable_events(warehouse))
+    return model.read(warehouse)
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,27 +33,27 @@ def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that carry an order id."""
-    return models.fct_orders(read_events(spark, data_dir))
+    return _model(spark, data_dir, published.ORDERS)
 
 
 def fct_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first order, order count and revenue."""
-    return models.fct_user_purchases(fct_orders(spark, data_dir))
+    return _model(spark, data_dir, published.USER_PURCHASES)
 
 
 def activation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openers, signups and their ratio per day and variant."""
-    return marts.activation_daily(read_events(spark, data_dir))
+    return _model(spark, data_dir, published.ACTIVATION)
 
 
 def conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout-to-purchase conversion within 24 hours per day and variant."""
-    return marts.conversion_daily(read_events(spark, data_dir))
+    return _model(spark, data_dir, published.CONVERSION)
 
 
 def retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-1 and day-7 retention per first-open cohort and variant."""
-    return marts.retention_cohort(read_events(spark, data_dir))
+    return _model(spark, data_dir, published.RETENTION)
 
 
 def retention_curve(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

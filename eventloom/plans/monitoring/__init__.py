@@ -1,8 +1,9 @@
 """Queries that watch freshness, conversion and event volumes."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
-from uuid import uuid4
+from uuid import UUID, uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from eventloom.frames import stack_labelled
 from eventloom.functions.clock import DAY
 from eventloom.jobs.monitor import run_monitors
 from eventloom.jobs.published import CONVERSION
-from eventloom.operators import incidents, monitors, operations
+from eventloom.operators import incidents, losses, monitors, operations
 from eventloom.operators.monitors import DEFAULT_THRESHOLDS
 from eventloom.plans.models import conversion_daily
 from eventloom.plans.snapshot import AS_OF, working_warehouse
 from eventloom.sources.inputs import read_events, read_table
+from eventloom.sources.scratch import scratch_path
+from eventloom.sources.warehouse import Warehouse
 
 SENSITIVE_THRESHOLDS = replace(DEFAULT_THRESHOLDS, min_starters=10, z_threshold=0.5, high_z=2.0)
 
@@ -103,6 +106,23 @@ def monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return stack_labelled("run_name", alerts)
 
 
+def standalone_monitor_runs(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The run log after both monitoring runs, a repeat of one, and a run on a missing store."""
+    warehouse = working_warehouse(spark, data_dir)
+    CONVERSION.refresh(warehouse)
+    for number, name in ((1, "default"), (2, "sensitive"), (2, "sensitive")):
+        delay, thresholds = RUNS[name]
+        run_monitors(warehouse, str(UUID(int=number, version=4)), as_of + delay, thresholds)
+    # The run log keeps the failure, and the result is read from there.
+    with suppress(FileNotFoundError):
+        missing = Warehouse(spark, scratch_path(spark, "missing"))
+        run_monitors(warehouse, str(UUID(int=3, version=4)), as_of, watched=missing)
+    runs = warehouse.runs.read().select("run_id", "started_at", "status", "max_event_ts")
+    return operations.with_alert_counts(runs, warehouse.alerts.read())
+
+
 def hourly_event_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Events per hour and name over the last two days."""
     return incidents.hourly_event_mix(read_events(spark, data_dir), as_of)
@@ -125,6 +145,11 @@ def incident_triage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return incidents.incident_triage(read_events(spark, data_dir), as_of)
 
 
+def incident_impact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Which KPIs cannot be trusted on which days, and how many events were lost or unusable."""
+    return losses.incident_impact(read_events(spark, data_dir), as_of)
+
+
 def event_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every stretch of three or more hours in which one event name stopped."""
     return incidents.event_outages(read_events(spark, data_dir), as_of)

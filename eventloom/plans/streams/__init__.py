@@ -13,8 +13,11 @@ from eventloom.plans.snapshot import AS_OF, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.inputs import read_events, read_table
 from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming import activation, ingest, ledgers
+from eventloom.streaming import ingest
+from eventloom.streaming.checkouts import Conversion, UnansweredCheckouts
+from eventloom.streaming.counts import Activation, HourlyEventMix, ViolationCounts
 from eventloom.streaming.replay import replay_csv_lines, replay_rows
+from eventloom.streaming.visits import Visits
 
 Start = Callable[[Warehouse, DataFrame], StreamingQuery]
 
@@ -61,37 +64,37 @@ def stream_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts per event name from the feed, each event counted once."""
-    live = ledgers.HOURLY_EVENT_MIX
-    return live.table(_replay_feed(spark, data_dir, live.start)).read()
+    live = HourlyEventMix()
+    return live.read(_replay_feed(spark, data_dir, live.start))
 
 
 def stream_activation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activation mart, kept from a stream of events."""
-    warehouse = _replay_events(spark, data_dir, activation.start_activation)
-    return activation.activation_table(warehouse).read()
+    live = Activation()
+    return live.read(_replay_events(spark, data_dir, live.start))
 
 
 def stream_tracking_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of each broken tracking rule, kept from a stream of events."""
-    live = ledgers.violation_counts(read_table(spark, data_dir, "tracking_plan"))
-    return live.table(_replay_events(spark, data_dir, live.start)).read()
+    live = ViolationCounts(read_table(spark, data_dir, "tracking_plan"))
+    return live.read(_replay_events(spark, data_dir, live.start))
 
 
 def stream_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion mart, kept from a stream and corrected as late events arrive."""
-    live = ledgers.DAILY_CONVERSION
-    return live.table(_replay_events(spark, data_dir, live.start)).read()
+    live = Conversion()
+    return live.read(_replay_events(spark, data_dir, live.start))
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits by inactivity, kept from a stream and joined as late events arrive."""
-    live = ledgers.VISITS
-    return live.table(_replay_events(spark, data_dir, live.start)).read()
+    live = Visits()
+    return live.read(_replay_events(spark, data_dir, live.start))
 
 
 def stream_abandoned_checkouts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The checkouts that no purchase followed within 24 hours, kept from a stream."""
-    warehouse = _replay_events(spark, data_dir, ledgers.UNANSWERED_CHECKOUTS.start)
-    return ledgers.abandoned_checkouts(warehouse, as_of)
+    live = UnansweredCheckouts()
+    return live.abandoned(_replay_events(spark, data_dir, live.start), as_of)

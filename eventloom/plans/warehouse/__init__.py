@@ -7,18 +7,23 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.frames import stack_labelled
 from eventloom.functions.clock import utc_midnight
 from eventloom.functions.labels import variant_label
+from eventloom.functions.stats import money_total, total
 from eventloom.jobs import build, load, repair
+from eventloom.jobs.answers import answer
 from eventloom.jobs.daily import Gate, run_daily
 from eventloom.jobs.drill import rehearse_restarts
-from eventloom.jobs.published import ACTIVATION, CONVERSION, RETENTION, USERS, Model
+from eventloom.jobs.published import ACTIVATION, CONVERSION, ORDERS, RETENTION, USERS, Model
 from eventloom.operators import incremental, ingest, operations
+from eventloom.operators.joins import lookup_join
 from eventloom.plans.snapshot import AS_OF, waiting_files, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.exports import read_export, write_events_csv
 from eventloom.sources.inputs import read_events, read_table
 from eventloom.sources.scratch import scratch_path
+from eventloom.sources.warehouse import Warehouse
 
 RUN_FIGURES = (
     "rows_inserted bigint, stored_events bigint, failed_checks bigint, alerts bigint, "
@@ -149,7 +154,8 @@ def refresh_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def remap_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events with corrected names and show the effect on daily counts."""
     warehouse, fixes = working_warehouse(spark, data_dir), read_table(spark, data_dir, "name_fixes")
-    corrected = repair.correct_event_names(warehouse, fixes)
+    repair.correct_event_names(warehouse, fixes)
+    corrected = repair.write_repaired_events(warehouse)
     return operations.renaming_effect(warehouse.events.read(), corrected, fixes)
 
 
@@ -157,5 +163,60 @@ def quarantine_failing_events(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Set aside the events that fail the model checks and list them with their reasons."""
-    _, set_aside = repair.quarantine_failing_events(working_warehouse(spark, data_dir), as_of)
+    warehouse = working_warehouse(spark, data_dir)
+    set_aside = repair.quarantine_failing_events(warehouse, as_of)
+    repair.write_repaired_events(warehouse)
     return set_aside.select("event_id", "event_ts", "reason")
+
+
+def _gated_run(warehouse: Warehouse, inbox: str, as_of: datetime) -> DataFrame:
+    """Run the daily job with its gate on, and describe the warehouse as that run left it."""
+    run_id = str(uuid4())
+    with suppress(build.ChecksFailed):
+        run_daily(warehouse, inbox, as_of, Gate.STOP, run_id=run_id)
+    fixes = warehouse.name_fixes.read().where(F.col("seen_name") != F.col("fixed_name"))
+    wrong_names = fixes.select(F.col("seen_name").alias("event_name"))
+    renamed = lookup_join(warehouse.events.read(), wrong_names, "event_name", "left_semi")
+    conversion, orders = CONVERSION.read(warehouse), ORDERS.read(warehouse)
+    totals = {
+        "renamed": renamed.agg(F.count("*")),
+        "quarantined": warehouse.quarantine.read().agg(F.count("*")),
+        "starters": conversion.agg(total("users_started_checkout")),
+        "converters": conversion.agg(total("users_purchased_24h")),
+        "revenue": orders.agg(money_total("revenue")),
+    }
+    return (
+        warehouse.runs.read()
+        .where(F.col("run_id") == run_id)
+        .withColumn("figures", F.from_json("build_state", RUN_FIGURES))
+        .select("status", "figures.*", *[one.scalar().alias(name) for name, one in totals.items()])
+    )
+
+
+def repair_and_rerun(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A blocked daily job, its rerun after name fixes and quarantine, and one after the feed."""
+    warehouse, inbox = working_warehouse(spark, data_dir), waiting_files(spark, data_dir)
+    runs = {1: _gated_run(warehouse, inbox, as_of)}
+    repair.correct_event_names(warehouse, read_table(spark, data_dir, "name_fixes"))
+    repair.quarantine_failing_events(warehouse, as_of)
+    runs[2] = _gated_run(warehouse, inbox, as_of)
+    load.append_new_events(warehouse, read_table(spark, data_dir, "event_feed"))
+    runs[3] = _gated_run(warehouse, inbox, as_of)
+    counts = ("stored_events", "renamed", "quarantined", "failed_checks", "starters", "converters")
+    return stack_labelled("run_no", runs).select(
+        "run_no", "status", *counts, "revenue", "uplift", "decision"
+    )
+
+
+def answers_from_marts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The daily overview from the published marts after a build, a load and another build."""
+    warehouse, answers = working_warehouse(spark, data_dir), {}
+    steps = {
+        "built": lambda: build.build_models(warehouse, as_of),
+        "loaded": lambda: load.load_events_csv(warehouse, waiting_files(spark, data_dir)),
+        "rebuilt": lambda: build.build_models(warehouse, as_of),
+    }
+    for stage, step in steps.items():
+        step()
+        answers[stage] = answer(warehouse, "daily_overview", as_of)
+    return stack_labelled("stage", answers)

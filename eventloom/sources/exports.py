@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.functions.formats import ISO_OUTPUT
 from eventloom.schemas import EVENT_COLUMNS, EVENTS
-from eventloom.sources.files import Folder
+from eventloom.sources.files import Folder, resolve
 
 # Spark numbers part files with five digits; more files would no longer sort by name.
 MAX_EXPORT_FILES = 100_000
+# Cells may hold line breaks, so each file is read by one task and has to stay small.
+MAX_FILE_ROWS = 2_000_000
 FINISHED = "_FINISHED"
 
 # Quotes within a cell are doubled. A bare empty cell is null and a quoted one the empty string.
@@ -24,13 +26,17 @@ EXPORT_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For each exports folder, the name and stamp of the export that this process last wrote there.
+_own_exports: dict[str, tuple[str, str]] = {}
 
-def _in_time_order(events: DataFrame) -> DataFrame:
+
+def _in_time_order(events: DataFrame, max_file_rows: int) -> DataFrame:
+    """Ranges that fill about half a file each, as their bounds are only estimated."""
     # With the id in the order, a flood of events with one timestamp still splits over files.
     order = ("event_ts", "event_id")
-    if int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_EXPORT_FILES:
-        return events.repartitionByRange(MAX_EXPORT_FILES, *order).sortWithinPartitions(*order)
-    return events.orderBy(*order)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    ranges = min(MAX_EXPORT_FILES, max(cores, 2 * events.count() // max_file_rows))
+    return events.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
 def _export_names(exports: Folder) -> list[str]:
@@ -38,21 +44,34 @@ def _export_names(exports: Folder) -> list[str]:
     return [name for name in exports.names() if re.fullmatch(r"export-\d{6}", name)]
 
 
-def write_events_csv(events: DataFrame, exports: str) -> str:
+def write_events_csv(events: DataFrame, exports: str, max_file_rows: int = MAX_FILE_ROWS) -> str:
     """Export events as CSV files that ascend in time by name, and return their new folder.
 
-    It replaces the `current_export` once it is complete. Earlier exports stay readable for those
-    who are in the middle of one.
+    Once complete, it is the `current_export`. If this process made the one before, that is removed.
+    What other processes made is never deleted; `superseded_exports` lists it.
     """
-    folder = Folder(events.sparkSession, exports)
+    spark = events.sparkSession
+    folder = Folder(spark, exports)
     numbers = [int(name.removeprefix("export-")) for name in _export_names(folder)]
-    name = f"export-{max(numbers, default=0) + 1:06d}"
-    rows = _in_time_order(events.select(*EVENT_COLUMNS))
-    rows.write.options(**EXPORT_FORMAT).csv(folder.path_of(name), nullValue="", emptyValue='""')
-    folder.write_text(f"{name}/{FINISHED}", "")
+    name, stamp = f"export-{max(numbers, default=0) + 1:06d}", uuid4().hex
+    writer = _in_time_order(events.select(*EVENT_COLUMNS), max_file_rows).write
+    writer = writer.options(**EXPORT_FORMAT, maxRecordsPerFile=max_file_rows)
+    writer.csv(folder.path_of(name), nullValue="", emptyValue='""')
+    folder.write_text(f"{name}/{FINISHED}", stamp)
+    _remove_own_export(spark, folder)
+    _own_exports[folder.path] = name, stamp
     return folder.path_of(name)
 
 
+def _remove_own_export(spark: SparkSession, exports: Folder) -> None:
+    """Remove this process's earlier export, if its stamp shows that it is still the same folder."""
+    if exports.path in _own_exports:
+        name, stamp = _own_exports.pop(exports.path)
+        if exports.has(marker := f"{name}/{FINISHED}") and exports.read_text(marker) == stamp:
+            file_system, own_folder = resolve(spark, exports.path_of(name))
+            file_system.delete(own_folder, True)
+
+
 def current_export(spark: SparkSession, exports: str) -> str:
     """The folder of the newest complete export."""
     folder = Folder(spark, exports)
@@ -62,6 +81,12 @@ def current_export(spark: SparkSession, exports: str) -> str:
     raise FileNotFoundError(f"there is no complete export in {folder.path}")
 
 
+def superseded_exports(spark: SparkSession, exports: str) -> list[str]:
+    """The folders of all exports, complete or not, that were begun before the current one."""
+    folder, current = Folder(spark, exports), current_export(spark, exports)
+    return [path for path in map(folder.path_of, _export_names(folder)) if path < current]
+
+
 def read_export(spark: SparkSession, exports: str) -> DataFrame:
     """The events of the `current_export`, exactly as they were written."""
     # The reader only tells null from the empty string if its word for null is one no cell holds.

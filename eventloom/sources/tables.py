@@ -6,8 +6,9 @@ names that folder. Nothing is ever changed or deleted. A table takes one writer
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from itertools import takewhile
 from uuid import uuid4
 
@@ -38,6 +39,8 @@ class Commit:
     token: str | None = None
     # For a derived table: how many commits of its source it reflects.
     source_version: int = 0
+    # The partition folders that the write made.
+    partitions: Sequence[str] = ()
 
 
 def _marker(version: int) -> str:
@@ -66,17 +69,35 @@ class Table:
         self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first. Only those not seen before are read."""
-        known = list(self._known)
-        while self._log.has(name := _marker(len(known) + 1)):
-            known.append(Commit(**json.loads(self._log.read_text(name))))
-        self._known = known
+        """All commits, oldest first. Opening a table with n of them reads about log n markers."""
+        known, newer = self._known, []
+        version = self._last_version(len(known))
+        while (unread := version - len(newer)) > len(known):
+            listed = json.loads(self._log.read_text(_marker(unread)))
+            entries = [*listed.pop("earlier", []), listed]
+            newer[:0] = [Commit(**entry) for entry in entries[len(known) - unread :]]
+        self._known = known = known + newer
         return known
 
+    def _last_version(self, version: int) -> int:
+        """Search on from a version that exists, in strides that double and then halve."""
+        stride = 1
+        while stride:
+            if self._log.has(_marker(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
+
     def version(self) -> int:
         """The number of commits, which is 0 for a table that was never written."""
         return len(self.commits())
 
+    def source_version(self) -> int:
+        """The version of its source that the table reflects, 0 if it was never written."""
+        commits = self.commits()
+        return commits[-1].source_version if commits else 0
+
     def current_commits(self) -> list[Commit]:
         """The last commit that replaced the table, if there is one, and all since."""
         commits = self.commits()
@@ -96,14 +117,20 @@ class Table:
         self._record(0, Commit(Folder(self.spark, path).path, attached=True, replaces=True))
 
     def _record(self, version: int, commit: Commit) -> None:
-        self._log.publish_text(_marker(version + 1), json.dumps(asdict(commit)))
+        """A marker covers as many commits as the greatest power of two that divides its number."""
+        earlier = [asdict(each) for each in self.commits()[version & (version + 1) : version]]
+        listed = asdict(commit) | {"earlier": earlier}
+        self._log.publish_text(_marker(version + 1), json.dumps(listed))
 
     def _write(
         self, rows: DataFrame, commit: Commit, version: int, partition_by: Sequence[str] = ()
     ) -> Commit:
         """Write rows and commit them on top of a version. Fails if the table has moved past it."""
         commit = replace(commit, folder=f"batch={version + 1:06d}-{uuid4().hex[:8]}")
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{commit.folder}")
+        folder = Folder(self.spark, f"{self.path}/{commit.folder}")
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        if partition_by:
+            commit = replace(commit, partitions=folder.names())
         if self._before_commit:
             self._before_commit(self.path)
         self._record(version, commit)
@@ -144,7 +171,11 @@ class AppendTable(Table):
         return len(list(takewhile(lambda commit: commit.token != token, self.commits())))
 
     def append(
-        self, rows: DataFrame, token: str | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        version: int | None = None,
+        source_version: int = 0,
     ) -> DataFrame:
         """Add rows and return them as stored.
 
@@ -156,7 +187,33 @@ class AppendTable(Table):
             return self._scan(earlier)
         rows = self._laid_out(conformed(self._with_partition_columns(rows), self.schema))
         version = self.version() if version is None else version
-        return self._scan([self._write(rows, Commit(token=token), version, self.partition_by)])
+        commit = Commit(token=token, source_version=source_version)
+        return self._scan([self._write(rows, commit, version, self.partition_by)])
+
+
+class DailyTable(AppendTable):
+    """An append-only table that is partitioned by its column `day`."""
+
+    partition_by = ("day",)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "day")
+
+    def days(self, after: int, through: int) -> set[date]:
+        """The days that got rows after one version and up to another. No data is read."""
+        names = {name for commit in self.commits()[after:through] for name in commit.partitions}
+        return {date.fromisoformat(name.removeprefix("day=")) for name in names}
+
+    def read_days(self, days: Iterable[date], through: int | None = None) -> DataFrame:
+        """The rows of some days up to a version. The folders of other days are not even listed."""
+        wanted = {f"day={day}" for day in days}
+        folders = [
+            Commit(f"{commit.folder}/{name}")
+            for commit in self.commits()[:through]
+            for name in commit.partitions
+            if name in wanted
+        ]
+        return self._scan(folders)
 
 
 class StateTable(Table):
@@ -178,11 +235,6 @@ class StateTable(Table):
         self.keys = list(keys)
         self._change_schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
 
-    def source_version(self) -> int:
-        """The version of its source that the table reflects, 0 if it was never written."""
-        commits = self.commits()
-        return commits[-1].source_version if commits else 0
-
     def _scan(self, commit: Commit, schema: StructType) -> DataFrame:
         folder = commit.folder if commit.attached else f"{self.path}/{commit.folder}"
         return self.spark.read.schema(schema).parquet(folder)
@@ -221,12 +273,12 @@ class StateTable(Table):
         if len(self.current_commits()) > MAX_PENDING_MERGES:
             self.replace(self.read(), source_version)
 
-    def catch_up(self, source: AppendTable, changes: Changes) -> None:
-        """Merge in whatever was appended to `source` since the version that the table reflects.
+    def catch_up(self, source: AppendTable, changes: Changes, through: int | None = None) -> None:
+        """Merge in what `source` got since the version that the table reflects, up to `through`.
 
         That version is committed with the rows, so no append is applied twice or skipped.
         """
-        applied, current = self.source_version(), source.version()
+        applied, current = self.source_version(), len(source.commits()[:through])
         if applied < current:
             history, arrivals = source.read(through=applied), source.read(applied, current)
             self.merge(changes(self.read(), history, arrivals), current)

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from eventloom import schemas
 from eventloom.functions.clock import utc_day
 from eventloom.sources.files import Folder
-from eventloom.sources.tables import AppendTable, StateTable, Table
+from eventloom.sources.known_ids import KnownIds
+from eventloom.sources.tables import AppendTable, DailyTable, StateTable, Table
 
 # The layers: events as they came, views on them, facts and marts, the platform's own records,
 # the tables that streams keep, and what those streams remember.
@@ -68,6 +69,15 @@ class Warehouse:
         """An append-only table of this warehouse."""
         return AppendTable(self.spark, f"{self.root}/{layer}/{name}", schema, self._before_commit)
 
+    def daily_table(self, layer: str, name: str, schema: StructType | str) -> DailyTable:
+        """An append-only table of this warehouse that can be read day by day."""
+        return DailyTable(self.spark, f"{self.root}/{layer}/{name}", schema, self._before_commit)
+
+    def known_ids(self, table: AppendTable) -> KnownIds:
+        """The event ids of one of this warehouse's tables."""
+        layer, name = table.path.split("/")[-2:]
+        return KnownIds(table, f"{self.root}/ids/{layer}_{name}")
+
     def state_table(
         self, layer: str, name: str, schema: StructType | str, keys: Sequence[str] = ()
     ) -> StateTable:
@@ -101,6 +111,16 @@ class Warehouse:
         """Feed deliveries that could not be stored, with the reason."""
         return self.append_table(RAW, "invalid_deliveries", INVALID_DELIVERIES)
 
+    @cached_property
+    def name_fixes(self) -> StateTable:
+        """The corrections of event names that every build applies."""
+        return self.state_table(OPS, "name_fixes", schemas.NAME_FIXES)
+
+    @cached_property
+    def quarantine(self) -> StateTable:
+        """The events that builds leave out, with the reason. Once written, each build renews it."""
+        return self.state_table(RAW, "quarantined_events", f"{schemas.EVENTS}, reason string")
+
     @cached_property
     def refused_lines(self) -> AppendTable:
         """Why CSV files were refused: one row per line and broken rule."""
@@ -118,5 +138,5 @@ class Warehouse:
 
     @cached_property
     def runs(self) -> StateTable:
-        """The history of the daily job."""
+        """The history of the daily job and of stand-alone monitoring."""
         return self.state_table(OPS, "run_log", schemas.RUN_LOG, keys=["run_id"])

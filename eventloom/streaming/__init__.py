@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-None of them has a watermark, as an event counts however late it is. Every `start_*` function
+None of them has a watermark, as an event counts however late it is. Starting one
 returns the running query. By default it works off what has arrived and stops; with `every` it
 keeps running at that interval. Either way it resumes from its checkpoint in the warehouse.
 """

@@ -19,7 +19,6 @@ def start_batches(
     checkpoint: str,
     apply: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply` with each batch and a token that names it.
 
@@ -35,7 +34,6 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

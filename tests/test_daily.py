@@ -8,14 +8,15 @@ import pytest
 from eventloom import cli
 from eventloom.jobs.daily import run_daily
 from eventloom.jobs.drill import rehearse_restarts
-from eventloom.jobs.published import MODELS, read_model
+from eventloom.jobs.published import ACTIVATION, MODELS, read_model
 from eventloom.plans.catalog import all_queries
 from eventloom.schemas import EVENT_COLUMNS, NAME_FIXES
 from eventloom.sources.inputs import read_events, read_table, table_path
-from eventloom.streaming.ledgers import VISITS
+from eventloom.streaming.visits import Visits
 from tests.support import (
     assert_same_rows,
     at,
+    deliveries,
     event,
     feed_frame,
     frame,
@@ -23,6 +24,7 @@ from tests.support import (
     stated,
     tuples,
     write_csv,
+    write_tables,
 )
 
 # Late enough for the events below to be stale.
@@ -123,11 +125,63 @@ def test_streams_and_repairs_run_from_the_command_line(spark, warehouse, inbox,
 
     cli.main(["stream", warehouse.root, inbox, "csv"])
     cli.main(["stream", warehouse.root, str(tmp_path / "arrivals"), "visits"])
-    assert (warehouse.events.read().count(), VISITS.table(warehouse).read().count()) == (5, 4)
-    cli.main(["fix-names", warehouse.root, str(tmp_path / "fixes")])
-    assert "app_open" in capsys.readouterr().out
+    assert (warehouse.events.read().count(), Visits().read(warehouse).count()) == (5, 4)
     cli.main(["quarantine", warehouse.root])
     assert "unknown_name" in capsys.readouterr().out
+    cli.main(["fix-names", warehouse.root, str(tmp_path / "fixes")])
+    assert "app_open" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("repair", "openers", "set_aside"), [("fix-names", 3, 0), ("quarantine", 1, 2)]
+)
+def test_a_repair_gets_the_job_through_its_gate_and_covers_later_events(
+    spark, warehouse, inbox, tmp_path, repair, openers, set_aside
+):
+    misnamed = [event("01 12:00", user, "AppOpen") for user in ("c", "d")]
+    frame(spark, [("AppOpen", "app_open")], NAME_FIXES).write.parquet(str(tmp_path / "fixes"))
+    daily = ["daily", warehouse.root, inbox, "--incremental"]
+    write_csv(Path(inbox, "2.csv"), misnamed[:1])
+    assert cli.main(daily) == 1
+    cli.main([repair, warehouse.root, *[str(tmp_path / "fixes")] * (repair == "fix-names")])
+    write_csv(Path(inbox, "3.csv"), misnamed[1:])
+    assert cli.main(daily) == 0
+
+    assert tuples(ACTIVATION.read(warehouse), "users_opened") == [(openers,)]
+    assert warehouse.quarantine.read().count() == set_aside
+    assert_same_rows(warehouse.events.read().select(*EVENT_COLUMNS), EVENTS + misnamed)
+
+
+def test_three_gated_runs_around_a_repair(spark, tmp_path):
+    order = {"order_id": "o2", "revenue": 5}
+    late = [
+        event("01 10:30", "a", "Purchase", **order),
+        event("01 10:45", "b", "purchase_completed", "treatment", order_id="o1", revenue=7),
+    ]
+    stored = [*EVENTS, event("01 10:00", "c", "Checkout"), event("01 12:00", "a", "debug_ping")]
+    tables = {
+        "raw_events": stored,
+        "event_feed": deliveries([*late, stored[-1]]),
+        "name_fixes": [("Checkout", "checkout_started"), ("Purchase", "purchase_completed")],
+    }
+    assert tuples(all_queries()["repair_and_rerun"](spark, write_tables(tmp_path, tables))) == [
+        (1, "FAILED", 6, 0, 0, 1, 2, 1, 20, None, None),
+        (2, "SUCCESS", 6, 1, 1, 0, 3, 1, 20, 1.0, "SHIP"),
+        (3, "SUCCESS", 8, 2, 2, 0, 3, 2, 12, 0.5, "DO_NOT_SHIP"),
+    ]
+
+
+def test_questions_go_to_the_published_mart_while_it_is_current(spark, warehouse, inbox, capsys):
+    def files_read():
+        return " ".join(all_queries()["conversion_trend"](spark, warehouse.root, NOW).inputFiles())
+
+    run_daily(warehouse, inbox, NOW)
+    cli.main(["load", warehouse.root, inbox])
+    assert "analytics/conversion_daily" in files_read() and "raw/events" not in files_read()
+    warehouse.events.append(frame(spark, [event("01 10:00", "c", "checkout_started")]))
+    assert "raw/events" in files_read()
+    cli.main(["answer", warehouse.root, "variant_coverage", "--as-of", NOW.isoformat()])
+    assert capsys.readouterr().out.count("true") == 3
 
 
 def test_queries_give_the_same_results_on_a_warehouse(spark, warehouse, awkward_data):

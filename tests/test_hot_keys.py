@@ -57,20 +57,9 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted, skewed.join(per_key, "key", how))
 
 
-def test_the_bloom_filter_loses_no_key_and_stops_most_others(spark):
-    wanted, stored = spark.range(10_000_000), spark.range(9_900_000, 11_000_000)
-    passed = joins.likely_among(stored, wanted, "id")
-    is_wanted = F.col("id") < 10_000_000
-    found, others = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
-    assert found == 100_000
-    assert others < 100_000
-
-
-def test_a_saturated_bloom_filter_still_gives_the_exact_result(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
-    assert_same_rows(
-        joins.without_stored(spark.range(900), spark.range(300, 5000), "id"), spark.range(300)
-    )
+def test_rows_with_a_map_column_can_be_salted(spark, skewed):
+    tagged = skewed.withColumn("tags", F.create_map("id", "key"))
+    assert joins.salted_join(tagged, frame(spark, [(7,)], "key long"), "key").count() == 4000
 
 
 def largest_share(rows) -> float:

@@ -1,6 +1,7 @@
 """Refreshes and streams take back what late events disprove, and survive a crash in mid-batch."""
 
-from datetime import date
+import re
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,9 +13,13 @@ from eventloom.jobs.published import BUYERS, MODELS, RETENTION
 from eventloom.plans.snapshot import AS_OF
 from eventloom.schemas import EVENTS, FEED
 from eventloom.sources.inputs import read_events
+from eventloom.sources.tables import DailyTable
 from eventloom.sources.warehouse import Warehouse
-from eventloom.streaming import activation, ingest, ledgers
+from eventloom.streaming import ingest
+from eventloom.streaming.checkouts import Conversion, UnansweredCheckouts
+from eventloom.streaming.counts import Activation
 from eventloom.streaming.runner import watch_parquet
+from eventloom.streaming.visits import Visits
 from tests.support import (
     assert_same_rows,
     at,
@@ -74,11 +79,11 @@ def test_a_refresh_catches_up_on_several_appends_exactly_once(spark, warehouse):
 
 
 def test_a_late_first_purchase_withdraws_a_streamed_conversion(warehouse, send):
-    live = ledgers.DAILY_CONVERSION
+    live = Conversion()
 
     def converted(row, crash_at=None):
         send(live.start, [row], crash_at=crash_at)
-        return tuples(live.table(warehouse).read(), "users_started_checkout", "users_purchased_24h")
+        return tuples(live.read(warehouse), "users_started_checkout", "users_purchased_24h")
 
     assert converted(event("05 11:00", "u", "purchase_completed")) == []
     checkout = event("05 10:00", "u", "checkout_started")
@@ -87,19 +92,67 @@ def test_a_late_first_purchase_withdraws_a_streamed_conversion(warehouse, send):
 
 
 def test_a_late_event_joins_two_visits(warehouse, send):
-    live = ledgers.VISITS
+    live = Visits()
     hours = ("10", "11")
     send(live.start, [event(f"05 {hour}:00", "u", "app_open", session_id=hour) for hour in hours])
-    assert live.table(warehouse).read().count() == 2
+    assert live.read(warehouse).count() == 2
     send(live.start, [event("05 10:30", "u", "purchase_completed", session_id="10")])
-    assert tuples(live.table(warehouse).read()) == [("u", at("05 10:00"), at("05 11:00"), 3, 2, 1)]
+    assert tuples(live.read(warehouse)) == [("u", at("05 10:00"), at("05 11:00"), 3, 2, 1)]
+
+
+def test_a_visit_over_several_midnights_counts_each_session_once(spark, warehouse):
+    times = [at("04 23:45") + step * timedelta(minutes=30) for step in range(100)]
+    events = [event(when, "u", "app_open", session_id=str(n % 3)) for n, when in enumerate(times)]
+    live = Visits()
+    live.apply(warehouse, frame(spark, events[:70] + events[71:]), "with a hole")
+    assert tuples(live.read(warehouse), "events", "session_ids") == [(29, 3), (70, 3)]
+    live.apply(warehouse, frame(spark, events[70:71]), "the missing event")
+    assert tuples(live.read(warehouse)) == [("u", times[0], times[-1], 100, 3, 0)]
+
+
+@pytest.mark.parametrize(
+    ("live", "reached"),
+    [
+        (Activation(), {20}),
+        (Visits(), {20}),
+        (Conversion(), {20}),
+        (UnansweredCheckouts(), {19, 20, 21}),
+    ],
+)
+def test_a_small_batch_reads_only_the_days_it_reaches(spark, warehouse, monkeypatch, live, reached):
+    def steps(times):
+        names = {"app_open": "guest", "checkout_started": "guest", "purchase_completed": "buyer"}
+        return frame(spark, [event(when, names[name], name) for when in times for name in names])
+
+    endless = [at("01") + step * timedelta(minutes=20) for step in range(72 * 29)]
+    for batch in range(3):
+        live.apply(
+            warehouse, steps(endless[batch::2] if batch < 2 else [at("20 09:00")]), str(batch)
+        )
+    files, scan = [], DailyTable._scan
+
+    def recording(table, commits):
+        rows = scan(table, commits)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DailyTable, "_scan", recording)
+    live.apply(warehouse, steps([at("20 10:05")]), "small")
+    assert {int(day) for day in re.findall(r"day=2025-06-(\d\d)", " ".join(files))} == reached
+
+
+def test_activation_remembers_users_and_not_events(spark, warehouse):
+    for batch in "abc":
+        opens = [event(f"05 10:{minute:02d}", "u", "app_open") for minute in range(60)]
+        Activation().apply(warehouse, frame(spark, opens), batch)
+    assert spark.read.parquet(f"{warehouse.root}/state/activation_daily").count() == 1
 
 
 def test_a_checkout_is_abandoned_once_expired_unless_a_purchase_turns_up(warehouse, send):
     def abandoned(as_of):
-        return tuples(ledgers.abandoned_checkouts(warehouse, at(as_of)), "user_id")
+        return tuples(UnansweredCheckouts().abandoned(warehouse, at(as_of)), "user_id")
 
-    start = ledgers.UNANSWERED_CHECKOUTS.start
+    start = UnansweredCheckouts().start
     send(start, [event("05 10:00", user, "checkout_started") for user in ("slow", "too slow")])
     assert (abandoned("06 09:59"), abandoned("06 10:00")) == ([], [("slow",), ("too slow",)])
     purchases = [("06 09:59", "slow"), ("06 10:00", "too slow")]
@@ -108,10 +161,10 @@ def test_a_checkout_is_abandoned_once_expired_unless_a_purchase_turns_up(warehou
 
 
 def test_a_user_counts_once_across_batches_and_a_crash(warehouse, send):
-    send(activation.start_activation, [event("05 10:00", "u", "app_open")])
+    send(Activation().start, [event("05 10:00", "u", "app_open")])
     again = [event("05 09:00", user, "app_open") for user in ("u", "v")]
-    send(activation.start_activation, again, crash_at="live/activation_daily")
-    mart = activation.activation_table(warehouse).read()
+    send(Activation().start, again, crash_at="live/activation_daily")
+    mart = Activation().read(warehouse)
     assert tuples(mart) == [(at("05"), "control", 2, 0, 0.0)]
 
 
@@ -135,7 +188,7 @@ def test_a_new_stream_is_not_mistaken_for_a_repeat_of_another(warehouse, send):
 def test_a_stream_can_keep_running(spark, warehouse, tmp_path):
     inbox = tmp_path / "arrivals"
     inbox.mkdir()
-    live = ledgers.DAILY_CONVERSION
+    live = Conversion()
     frame(spark, [event("05 10:00", "u", "checkout_started")]).write.parquet(str(tmp_path / "a"))
     stream = watch_parquet(spark, str(inbox), EVENTS)
     query = live.start(warehouse, stream, every="100 milliseconds")
@@ -144,6 +197,6 @@ def test_a_stream_can_keep_running(spark, warehouse, tmp_path):
         query.processAllAvailable()
         query.processAllAvailable()
         assert query.isActive
-        assert live.table(warehouse).read().count() == 1
+        assert live.read(warehouse).count() == 1
     finally:
         query.stop()

@@ -15,7 +15,12 @@ from eventloom.jobs import load
 from eventloom.operators import ingest
 from eventloom.schemas import CSV_LINES, EVENT_COLUMNS
 from eventloom.sources import csv_files
-from eventloom.sources.exports import current_export, read_export, write_events_csv
+from eventloom.sources.exports import (
+    current_export,
+    read_export,
+    superseded_exports,
+    write_events_csv,
+)
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.ingest import start_csv_ingest
 from tests.support import (
@@ -184,6 +189,32 @@ def test_a_second_export_replaces_the_first_and_can_be_loaded(spark, warehouse,
     assert_same_rows(stored(warehouse), events[2:])
 
 
+def test_after_two_exports_only_the_second_is_left_in_small_files(spark, tmp_path):
+    events = opens(90)
+    write_events_csv(frame(spark, events[:3]), str(tmp_path))
+    write_events_csv(frame(spark, events), str(tmp_path), max_file_rows=4)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["export-000002"]
+    assert max(len(file.read_text().splitlines()) for file in tmp_path.glob("*/*.csv")) <= 1 + 4
+    assert_same_rows(read_export(spark, str(tmp_path)), events)
+
+
+def test_another_process_s_export_is_listed_and_left_alone(spark, tmp_path):
+    write_csv(tmp_path / "export-000001/theirs.csv", opens(1))
+    write_events_csv(frame(spark, opens(1)), str(tmp_path))
+    assert superseded_exports(spark, str(tmp_path)) == [f"file:{tmp_path}/export-000001"]
+    assert (tmp_path / "export-000001/theirs.csv").exists()
+
+
+def test_an_id_resent_with_another_date_is_skipped_under_any_settings(spark, warehouse):
+    old, new = opens(2)
+    load.append_new_events(warehouse, feed_frame(spark, [old]))
+    resent = old | {"event_id": old["event_id"].upper(), "event_ts": at("01") - timedelta(900)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert load.append_new_events(warehouse, feed_frame(spark, [resent, new], 2)).count() == 1
+        assert load.append_new_events(warehouse, feed_frame(spark, [resent, new], 4)).count() == 0
+    assert_same_rows(stored(warehouse), [old, new])
+
+
 def test_merging_a_feed_twice_changes_nothing(spark, warehouse):
     old, new, bad = opens(3)
     warehouse.events.append(frame(spark, [old]))

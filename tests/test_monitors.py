@@ -6,7 +6,7 @@ from uuid import UUID
 import pytest
 
 from eventloom.functions.clock import DAY, SECOND
-from eventloom.jobs.monitor import run_monitors
+from eventloom.jobs.monitor import append_alerts, run_monitors
 from eventloom.jobs.published import CONVERSION
 from eventloom.operators import incidents, monitors
 from tests.support import at, event, frame, only, records, tuples
@@ -89,6 +89,21 @@ def test_an_empty_store_raises_one_alert_however_often_the_run_is_repeated(wareh
 def test_monitoring_needs_a_built_mart(warehouse):
     with pytest.raises(FileNotFoundError, match="conversion_daily"):
         run_monitors(warehouse, "run", NOW)
+    (logged,) = records(warehouse.runs.read())
+    assert (logged["status"], logged["started_at"]) == ("FAILED", NOW)
+    assert "is not built" in logged["notes"]
+
+
+def test_every_alert_points_to_a_logged_run(spark, warehouse):
+    CONVERSION.refresh(warehouse)
+    run_monitors(warehouse, "run", NOW)
+    before = records(warehouse.runs.read())
+    run_monitors(warehouse, "run", at("01"))
+    assert records(warehouse.runs.read()) == before
+    assert tuples(warehouse.runs.read(), "run_id", "status") == [("run", "SUCCESS")]
+    with pytest.raises(ValueError, match="logged run"):
+        append_alerts(warehouse, warehouse.alerts.read(), "never logged", NOW)
+    assert tuples(warehouse.alerts.read(), "run_id") == [("run",)]
 
 
 def test_events_from_long_ago_still_give_the_newest_time(spark):

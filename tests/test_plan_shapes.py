@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventloom.operators import joins, marts, models
+from eventloom.operators import marts, models, sketches
 from eventloom.operators.periods import since
 from eventloom.plans.catalog import all_queries
 from eventloom.sources.inputs import read_events
-from tests.support import at, event, frame, records, session_settings
+from tests.support import at, event, frame, session_settings, tuples
 
 ANALYSES = {
     f"eventloom.plans.{topic}"
@@ -26,11 +27,50 @@ def plan(spark, shop_data):
     return lambda name: plan_of(all_queries()[name](spark, shop_data))
 
 
+@pytest.fixture
+def all_plans(spark, shop_data, monkeypatch):
+    """The plans of everything that a query writes or collects on its way, and of its result."""
+    frames, kind = [], type(spark.range(0))
+
+    def noting(action):
+        return lambda rows: frames.append(plan_of(rows)) or action(rows)
+
+    monkeypatch.setattr(kind, "collect", noting(kind.collect))
+    monkeypatch.setattr(kind, "write", property(noting(kind.write.fget)))
+    return lambda name: "\n".join([plan_of(all_queries()[name](spark, shop_data)), *frames])
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in all_queries().items() if query.__module__ in ANALYSES]
 )
-def test_no_analysis_pairs_all_rows_or_leaves_the_jvm(plan, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(name))
+def test_no_step_of_an_analysis_pairs_all_rows_or_leaves_the_jvm(all_plans, name):
+    found = set(re.findall(r"CartesianProduct|NestedLoopJoin|\w+EvalPython", all_plans(name)))
+    # Trimming hands one bounded histogram per arm to NumPy.
+    assert found <= ({"ArrowEvalPython"} if name == "trimmed_aov" else set())
+
+
+def test_the_checks_aggregate_the_users_once(all_plans):
+    assert len(re.findall(r"partial_min\(first_event_ts", all_plans("quality_suite"))) == 1
+
+
+def test_the_feed_is_read_once_for_its_lateness(all_plans):
+    assert all_plans("feed_lateness").count("event_feed.parquet") == 1
+
+
+def test_pairs_of_many_promotions_are_made_by_many_tasks(spark):
+    promo, user = F.col("id") % 500, F.col("id") % 500 + F.floor(F.col("id") / 500)
+    events = spark.range(5000).select(
+        user.cast("string").alias("user_id"),
+        F.format_string('{"promo_id":"%03d"}', promo).alias("properties"),
+    )
+    pairs = sketches.approx_promo_overlap(events).withColumn("task", F.spark_partition_id())
+    assert "SinglePartition" not in plan_of(pairs)
+    shared = F.greatest(
+        10 - (F.col("promo_b").cast("int") - F.col("promo_a").cast("int")), F.lit(0)
+    )
+    is_right = (F.col("users_both") == shared) & (F.col("users_either") == 20 - shared)
+    per_task = [right for _, right in tuples(pairs.groupBy("task").agg(F.count_if(is_right)))]
+    assert sum(per_task) == 500 * 499 // 2 and max(per_task) < sum(per_task) / 8
 
 
 @pytest.mark.parametrize(
@@ -74,14 +114,22 @@ def test_a_look_back_prunes_the_stores_partitions(spark, warehouse):
     assert recent.count() == 1
 
 
-def test_of_the_store_only_ids_that_may_be_in_the_batch_are_shuffled(spark, shop_data):
-    stored = read_events(spark, shop_data)
-    batch = frame(spark, [event("01", "u", "app_open"), *records(stored.limit(2))])
-    assert joins.likely_among(stored, batch, "event_id").count() == 2
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        text = plan_of(joins.without_stored(batch, stored, "event_id"))
-    above_the_scan = text[: text.index("FileScan")]
-    assert "Exchange" not in above_the_scan[above_the_scan.index("BroadcastHashJoin") :]
+@pytest.mark.parametrize("name", ["daily_kpis", "yesterday_pulse", "funnel_stage_rates"])
+def test_recent_kpis_read_no_older_payload(spark, warehouse, name):
+    warehouse.events.append(frame(spark, [event(day, "u", "app_open") for day in ("01", "28")]))
+    text = plan_of(all_queries()[name](spark, warehouse.root))
+    (scan,) = re.findall("FileScan.*properties.*", text)
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-06-2", scan)
+
+
+@pytest.mark.parametrize("size", [1, 10**10])
+def test_stored_ids_are_neither_shuffled_nor_sorted_for_a_batch_of_any_size(spark, warehouse, size):
+    warehouse.events.append(frame(spark, [event("01", "u", "app_open")]))
+    batch = spark.range(size).select(F.col("id").cast("string").alias("event_id"))
+    text = plan_of(warehouse.known_ids(warehouse.events).unknown(batch))
+    below_exchanges = re.findall(r"Exchange.*\n(?:.*(?:Project|Filter).*\n)*\W*(\w+)", text)
+    assert set(below_exchanges) == {"Range"}
+    assert "Bucketed: true" in text and "Sort" not in text
 
 
 @pytest.mark.parametrize(

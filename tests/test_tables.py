@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from eventloom.sources import tables
+from eventloom.sources.files import Folder
 from eventloom.sources.scratch import briefly_staged, scratch_path
 from eventloom.sources.tables import AppendTable, StateTable
 from tests.support import frame, tuples
@@ -30,6 +31,21 @@ def test_appends_accumulate_and_can_be_read_by_version(spark, tmp_path):
     assert tuples(table.read(after=1, through=2), "key") == [(2,)]
 
 
+def test_opening_a_table_reads_few_of_its_markers(spark, tmp_path, monkeypatch):
+    writer, follower = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for version in range(50):
+        writer._record(version, tables.Commit(token=str(version)))
+        if version % 7 == 0:
+            assert follower.version() == version + 1
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(
+        Folder, "read_text", lambda *place: opened.append(place) or read_text(*place)
+    )
+    commits = AppendTable(spark, str(tmp_path), SCHEMA).commits()
+    assert [commit.token for commit in commits] == list(map(str, range(50))) and len(opened) == 3
+    assert follower.commits() == commits
+
+
 def test_a_token_is_written_once(spark, tmp_path):
     AppendTable(spark, str(tmp_path), SCHEMA).append(frame(spark, [(1, "a")], SCHEMA), "batch")
     reopened = AppendTable(spark, str(tmp_path), SCHEMA)
