@@ -36,17 +36,19 @@ def store_records(records: DataFrame, path: str) -> None:
     """
     content = F.coalesce("payload", F.lit(b""))
     named = F.regexp_extract(F.lower(header_field("WARC-Payload-Digest")), r"^sha256:(\w{64})$", 1)
+    revisits = header_field("WARC-Type").eqNullSafe("revisit") & (F.length(content) == 0)
     described = records.select(
         "head",
         F.sha2(content, 256).alias("computed"),
         named.alias("declared"),
-        (header_field("WARC-Type").eqNullSafe("revisit") & (F.length(content) == 0)).alias("revisits"),
+        revisits.alias("revisits"),
     )
     is_reference = F.col("revisits") & (F.col("declared") != "")
+    complaint = F.concat(F.lit("a payload does not match its digest "), "declared")
     digest = (
         F.when(is_reference, F.col("declared"))
         .when(F.coalesce("declared", F.lit("")).isin("", F.col("computed")), F.col("computed"))
-        .otherwise(F.raise_error(F.concat(F.lit("a payload does not match its digest "), "declared")))
+        .otherwise(F.raise_error(complaint))
     )
     flag = F.coalesce(is_reference, F.lit(False)).alias("is_reference")
     described.select("head", digest.alias("digest"), flag).write.parquet(f"{path}/headers")

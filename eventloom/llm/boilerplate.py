@@ -21,7 +21,7 @@ def _content(line: Column) -> Column:
 
 def _line_hashes(text: Column) -> Column:
     filled = F.array_remove(F.transform(F.split(text, "\n"), _content), "")
-    return F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
+    return F.sort_array(F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line))))
 
 
 def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:

@@ -24,6 +24,7 @@ from eventloom.sources.scratch import staged
 SLOTS_PER_KEY = 1024
 MAX_SIEVE_SLOTS = 2**24
 SECOND_SLOT_SHIFT = 32
+ALIGNED = "doc_id long, item_id long, item_words long, points long, first_word long, end_word long"
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,9 @@ def _passages(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame
         ngrams = ngram_hashes(terms.values, overlap.seed_words)
         hits, levels = _sifted(sieve.value, ngrams)
         owners = np.searchsorted(terms.bounds, hits, side="right") - 1
-        found = np.column_stack([owners, levels, (hits - terms.bounds[owners]) >> levels, ngrams[hits]])
+        found = np.column_stack(
+            [owners, levels, (hits - terms.bounds[owners]) >> levels, ngrams[hits]]
+        )
         found = np.unique(found[hits + overlap.seed_words <= terms.bounds[owners + 1]], axis=0)
         stretches, seeds_in_each = np.unique(found[:, :3], axis=0, return_counts=True)
         owners, levels, numbers = stretches.T
@@ -201,10 +204,9 @@ def benchmark_matches(
     seeded = lookup_join(hits, seeds, "key", "inner").select("passage", "item").distinct()
     with_items = lookup_join(seeded, items.drop("ngrams"), "item", "inner")
     pairs = passages.drop("keys").join(with_items, "passage")
-    schema = "doc_id long, item_id long, item_words long, points long, first_word long, end_word long"
     score = (F.col("points") / (MATCH * F.col("item_words"))).alias("score")
     return (
-        map_slices(pairs, _align_all, schema, by="passage_words")
+        map_slices(pairs, _align_all, ALIGNED, by="passage_words")
         .where(F.col("points") >= overlap.needed_points(F.col("item_words")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(score, "first_word", "end_word")).alias("best"))
@@ -212,13 +214,17 @@ def benchmark_matches(
     )
 
 
-def contamination_report(docs: DataFrame, matches: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def contamination_report(
+    docs: DataFrame, matches: DataFrame, id_column: str = "doc_id"
+) -> DataFrame:
     """Per row: whether it is `contaminated`, by `n_items`, and the columns of its best match.
 
     A clean row has the score 0. Of items with equal scores, the one with the greatest id is named.
     """
     best = F.max(F.struct("score", "item_id", "first_word", "end_word")).alias("best")
-    found = matches.groupBy(F.col("doc_id").alias("matched")).agg(F.count("*").alias("n_items"), best)
+    found = matches.groupBy(F.col("doc_id").alias("matched")).agg(
+        F.count("*").alias("n_items"), best
+    )
     return (
         docs.select(F.col(id_column).alias("doc_id"))
         .join(found, F.col("doc_id").eqNullSafe(F.col("matched")), "left")

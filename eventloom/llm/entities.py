@@ -34,6 +34,8 @@ TITLES = """Mr Mrs Ms Mx Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+INTERNATIONAL_PHONE = r"\+\d(?:[ .()-]{0,2}\d){7,14}"
 NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
 # The first pattern that matches wins. Every repeat is bounded, so no text takes quadratic time.
 PATTERNS = {
@@ -42,7 +44,7 @@ PATTERNS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+    "phone": f"{NORTH_AMERICAN_PHONE}|{INTERNATIONAL_PHONE}",
 }
 # Kinds whose spaces and punctuation are only layout.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
@@ -77,18 +79,22 @@ def mention_pattern(names: Column) -> Column:
     numbers = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
     formats = rf"{WORD_START}(?:{PATTERNS['email']}|(?=[\d(+A-Z])(?:{numbers})"
     recurring = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(names, "|"), F.lit(")"))
-    return F.concat_ws("", F.lit(formats), F.when(F.size(names) > 0, recurring), F.lit(f"){WORD_END}"))
+    return F.concat_ws(
+        "", F.lit(formats), F.when(F.size(names) > 0, recurring), F.lit(f"){WORD_END}")
+    )
 
 
 def kind_of(mention: Column, given_names: GivenNames) -> Column:
     """Which of `KINDS` a mention is."""
-    formats = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
+    formats = [
+        F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()
+    ]
     given = F.when(F.lower(mention).isin(all_names(given_names)), "given_name")
     return F.coalesce(*formats, given, F.lit("surname"))
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """A mention in lower case and without layout. A phone number gets the country 1 if it has none."""
+    """A mention in lower case and without layout. A national phone number gets the country 1."""
     bare = F.regexp_replace(F.lower(mention), "[^0-9a-z]", "")
     is_national = (kind == "phone") & (F.length(bare) == 10) & ~mention.startswith("+")
     return (

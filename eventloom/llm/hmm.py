@@ -96,12 +96,12 @@ def _total_counts(sequences: DataFrame, chain: Chain) -> np.ndarray:
     symbols, states = chain.emissions.shape
 
     def count(batches: Batches) -> Batches:
-        total = sum(
-            chain.expected_counts(Ragged.of_binaries(column[part], SYMBOL_TYPE).cut(TRAINING_STRETCH))
-            for column in (batch["symbols"] for batch in batches)
-            for part in slices(column, TRAINING_SLICE_BYTES)
-        )
-        if isinstance(total, np.ndarray):
+        total = np.zeros((1 + states + symbols, states))
+        for batch in batches:
+            for part in slices(batch["symbols"], TRAINING_SLICE_BYTES):
+                whole = Ragged.of_binaries(batch["symbols"][part], SYMBOL_TYPE)
+                total += chain.expected_counts(whole.cut(TRAINING_STRETCH))
+        if total.any():
             yield pa.record_batch({"cell": np.arange(total.size), "uses": total.ravel()})
 
     partial = map_partitions(sequences.select("symbols"), count, "cell long, uses double")

@@ -88,9 +88,9 @@ def _address(identity: Column, seed: Column, extra: int) -> Column:
 def lookalike(kind: Column, identity: Column, key: bytes, attempt: int, extra: int) -> Column:
     """An identity of the same kind, script and form, with `extra` more characters.
 
-    A phone number keeps its country, a card its first digit and Luhn remainder, an IBAN its country,
-    and a surname its gendered ending. IBANs come out valid. An email address keeps its top-level
-    domain, and addresses that share a domain go on sharing one.
+    A phone number and an IBAN keep their country, a card its first digit and Luhn remainder, and a
+    surname its gendered ending. IBANs come out valid. An email address keeps its top-level domain,
+    and addresses that share a domain go on sharing one.
     """
     seed = keyed_digest(key, F.concat_ws(":", kind, F.lit(attempt), identity))
 

@@ -58,10 +58,12 @@ class HashTables:
             costs = (step_costs[..., None] + costs[:, :, None]).reshape(*home.shape, -1)
             buckets = (moves[..., None] + buckets[:, :, None]).reshape(*home.shape, -1)
             best = np.argsort(costs, axis=2, kind="stable")[..., :count]
-            costs, buckets = np.take_along_axis(costs, best, 2), np.take_along_axis(buckets, best, 2)
+            costs, buckets = (np.take_along_axis(each, best, 2) for each in (costs, buckets))
         return buckets
 
-    def fitted(self, queries: np.ndarray, neighbours: np.ndarray, probes: int, recall: float) -> Self:
+    def fitted(
+        self, queries: np.ndarray, neighbours: np.ndarray, probes: int, recall: float
+    ) -> Self:
         """These tables with slots just wide enough to find `recall` of the given true pairs."""
         distances = np.linalg.norm(queries - neighbours, axis=1)
         if not distances.any():

@@ -97,12 +97,13 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = 4096) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` for an attention mask."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -80,7 +80,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
     guess = fit_languages(docs.where(~held_out)).predict(spark, "text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies, by four-word shingles, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates(docs, Similarity(shingle_words=4))
 
@@ -138,7 +140,7 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with stand-ins for personal data, and how many of each kind it got.
 
     The key is the session's setting `spark.eventloom.surrogate.secret`. Without it, a public key
-    is used, with a warning: that is fine for a trial, but lets anyone test guesses at the originals.
+    is used, with a warning: fine for a trial, but it lets anyone test guesses at the originals.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
     if key == TRIAL_SURROGATE_KEY:

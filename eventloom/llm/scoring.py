@@ -83,7 +83,7 @@ def _lexicon(vocabulary: DataFrame, texts: int) -> Lexicon:
 
 
 def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text's symbols, what its common words and its end add to the sums, and its other words."""
+    """Each text's symbols, the sums over its common words and its end, and its other words."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -93,7 +93,8 @@ def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         common = entries < len(known.hashes)
         common[common] = known.hashes[entries[common]] == hashes[common]
         counts = np.zeros(len(hashes))
-        counts[common], symbols[common] = known.counts[entries[common]], known.symbols[entries[common]]
+        counts[common] = known.counts[entries[common]]
+        symbols[common] = known.symbols[entries[common]]
         spelled = words.spread(symbols)
         ended = np.insert(spelled.values, spelled.bounds[1:], END)
         rare = words.spread(hashes).where(words.spread(~common).values)

@@ -71,7 +71,8 @@ FORMAT_RULES = (
     Rule(
         "private_key",
         ("-----BEGIN ",),
-        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!----))++-----END \1-----",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[^-]++|-(?!----))++-----END \1-----",
     ),
     Rule("url_login", ("://",), r"://[^\s:/@]{1,256}:[^\s/@]{3,256}@"),
 )

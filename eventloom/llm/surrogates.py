@@ -16,7 +16,9 @@ from eventloom.sources.scratch import staged
 ATTEMPTS_PER_LENGTH = 4
 
 
-def surrogate_table(found: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+def surrogate_table(
+    found: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """One `surrogate` for each distinct `kind` and `identity` that was found.
 
     No two entities get the same, and none gets an identity that occurs in `found`. Entities that
@@ -46,7 +48,7 @@ def surrogate_table(found: DataFrame, key: bytes, given_names: GivenNames = GIVE
 
 
 def _mentions(texts: DataFrame, text: Column, given_names: GivenNames) -> DataFrame:
-    """Each mention with its text's `source`, its `place` among that text's mentions, and its entity.
+    """Each mention with its `source` text, its `place` among the mentions there, and its entity.
 
     The first mention of a text also carries the text's `names`.
     """

@@ -51,7 +51,9 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit(f"<{PAGE_URN}"), page_id.cast("string"), F.lit(">"))
 
 
-def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100) -> DataFrame:
+def page_records(
+    pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100
+) -> DataFrame:
     """A record for each page (`page_id`, `url`, `html`), with the HTML in UTF-8 as its payload.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a
@@ -93,7 +95,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
         },
     )
     head = F.concat(warc, http).cast("binary")
-    return lookup_join(payloads, originals, "digest").select(head.alias("head"), held.alias("payload"))
+    judged = lookup_join(payloads, originals, "digest")
+    return judged.select(head.alias("head"), held.alias("payload"))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
