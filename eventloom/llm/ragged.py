@@ -45,6 +45,14 @@ class Ragged:
         bounds = _bounds(lengths)
         return cls(values[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)], bounds)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The sequences of one part after those of another. There must be at least one part."""
+        values = np.concatenate([part.values for part in parts])
+        shifts = _bounds([len(part.values) for part in parts])
+        ends = [part.bounds[1:] + shift for part, shift in zip(parts, shifts)]
+        return cls(values, np.concatenate([[0], *ends]))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

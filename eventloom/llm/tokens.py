@@ -17,8 +17,9 @@ from eventloom.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 48 * 1024 * 1024
-# The tokenizer's results take about a hundred times the memory of the text.
-BYTES_PER_CALL = 64 * 1024
+# The tokenizer's results take a hundred times the memory of the text, and should stay in cache.
+BYTES_PER_CALL = 2048
+DIVIDER = "~"
 
 
 class Encoder:
@@ -28,21 +29,33 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._divider_ids = self._each([DIVIDER]).values
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = Ragged.of_lengths(np.empty(0, ID_TYPE), [])
 
+    def _each(self, texts: list[str]) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), ID_TYPE)
+        return Ragged.of_lengths(ids, list(map(len, encoded)))
+
+    def _as_one_text(self, words: list[str]) -> Ragged:
+        """The ids of each word, from one text with a divider after each, which costs far less.
+
+        That is given up if the divider's id does not turn up exactly once per word.
+        """
+        ids = self._each([f" {DIVIDER} ".join([*words, ""])]).values
+        divides = np.isin(ids, self._divider_ids)
+        if divides.sum() != len(words):
+            return self._each(words)
+        return Ragged.of_lengths(ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+
     def whole(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for part in slices(texts, BYTES_PER_CALL):
-            strings = texts[part].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(text.ids for text in encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return Ragged.of_lengths(np.concatenate(ids), lengths)
+        parts = slices(texts, BYTES_PER_CALL)
+        return Ragged.joined([self._each(texts[part].to_pylist()) for part in parts])
 
     def word_by_word(self, texts: pa.Array) -> Ragged:
         """The ids of each text's words, one after another. Only new words reach the tokenizer."""
@@ -54,12 +67,10 @@ class Encoder:
         entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new_words = words.vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        new_ids = self.whole(new_words)
+        parts = slices(new_words, BYTES_PER_CALL)
+        new_ids = [self._as_one_text(new_words[part].to_pylist()) for part in parts]
+        self._ids = Ragged.joined([self._ids, *new_ids])
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(
-            np.append(self._ids.values, new_ids.values),
-            np.append(self._ids.bounds, len(self._ids.values) + new_ids.bounds[1:]),
-        )
         return words.texts.expand(self._ids.take(entries))
 
 
