@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.frames import single_row, stack
 from eventloom.functions.clock import DAY, HOUR, slot, start_of, utc_day
 from eventloom.functions.labels import named
-from eventloom.functions.stats import rate_or_zero, ratio, total
+from eventloom.functions.stats import COMPARED_DECIMALS, rate_or_zero, ratio, total
 from eventloom.operators.incidents import filled_hours, hourly_counts
 from eventloom.sources.scratch import staged
 from eventloom.vocabulary import EVENT_NAMES
@@ -45,32 +45,43 @@ def _summed(value: Column | str, *keys: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy(*keys))
 
 
+def _calendar(history: DataFrame, days: int) -> DataFrame:
+    """Every day from the first event on: its `past` events, and the `usual` of the week around it.
+
+    A week with more empty days than is typical, from before opening or in an outage, has no usual.
+    """
+    offset, past, active = F.col("offset"), F.col("past"), F.col("active")
+    span = history.agg(F.sequence(F.least(F.min(offset), F.lit(0)), F.lit(days - 1)).alias("span"))
+    around = Window.orderBy(offset).rangeBetween(-3, 3)
+    is_whole_week = F.count(past).over(around) == 7
+    typical = F.median(F.when(active > 1, active)).over(Window.partitionBy())
+    return (
+        stack(history, span.select(F.explode("span").alias("offset")))
+        .groupBy(offset)
+        .agg(F.when(offset < 0, total("events")).alias("past"))
+        .withColumn("active", F.when(is_whole_week, F.count_if(past > 0).over(around)))
+        .withColumn("usual", F.when(active >= typical, F.avg(past).over(around)))
+    )
+
+
 def _day_volumes(history: DataFrame, days: int) -> DataFrame:
     """The `volume` of each coming day: the current level, carried on by weekday and growth.
 
     A weekday is compared with the week around it, so growth is not taken for a weekly pattern.
-    A week with an empty day, from before opening or in an outage, tells nothing about either.
     The windows see one row per day.
     """
-    offset, past, usual = F.col("offset"), F.col("past"), F.col("usual")
-    first = history.agg(F.least(F.min(offset), F.lit(0)).alias("first"))
-    calendar = first.withColumn("offset", F.explode(F.sequence("first", F.lit(days - 1))))
-    around = Window.orderBy("offset").rangeBetween(-3, 3)
-    week_around = F.when(F.count_if(past > 0).over(around) == 7, F.avg(past).over(around))
+    offset, past, usual, lever = map(F.col, ("offset", "past", "usual", "lever"))
     weekday = F.pmod(offset, F.lit(7))
     weight = F.when(usual > 0, _weights()["pattern"])
     centred = offset - ratio(_summed(weight * offset), _summed(weight))
-    slope = rate_or_zero(_summed(F.col("lever") * F.log(usual)), _summed(F.col("lever") * offset))
+    slope = rate_or_zero(_summed(lever * F.log(usual)), _summed(lever * offset))
     growth = F.least(F.greatest(slope, F.lit(-MAX_DAILY_GROWTH)), F.lit(MAX_DAILY_GROWTH))
     weekly = ratio(_summed(weight * past, weekday), _summed(weight * usual, weekday))
     recency = F.nullif(_weights()["level"], F.lit(0.0))
     level = rate_or_zero(_summed(recency * past), _summed(recency * F.col("factor")))
     return (
-        stack(history, calendar)
-        .groupBy("offset")
-        .agg(F.when(offset < 0, total("events")).alias("past"))
-        .withColumn("usual", week_around)
-        .withColumn("lever", weight * F.round(centred, 9))
+        _calendar(history, days)
+        .withColumn("lever", weight * F.round(centred, COMPARED_DECIMALS))
         .withColumn("factor", F.coalesce(weekly, F.lit(1.0)) * F.exp(growth * offset))
         .select("offset", (level * F.col("factor")).alias("volume"))
         .where(offset >= 0)

@@ -91,7 +91,7 @@ def linked_user_ids(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("linked_ids"), F.bit_or("arms").alias("group_arms"))
         .where(F.col("linked_ids") > 1)
     )
-    return lookup_join(users, groups, "person_id").select(
+    return lookup_join(users, staged(groups, "people"), "person_id").select(
         "user_id",
         "person_id",
         F.coalesce("linked_ids", F.lit(1)).alias("linked_ids"),

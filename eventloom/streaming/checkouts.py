@@ -29,6 +29,19 @@ def _new_first_purchases(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _first_purchases_before(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
+    """Each buyer's first purchase without the arrivals.
+
+    The stored table trails the mart by one batch, so that a repeated batch sees the same rows.
+    """
+    firsts = warehouse.state_table(STATE, "first_purchases", FIRST_PURCHASES, ["user_id"])
+    if (covered := firsts.source_version()) < arrivals.applied:
+        earlier = arrivals.ledger.read(covered, arrivals.applied)
+        changed = _new_first_purchases(of_users_in(earlier, firsts.read()), earlier)
+        firsts.merge(changed, arrivals.applied)
+    return firsts.read()
+
+
 def _days_of(changed: DataFrame) -> list[date]:
     days = changed.select(F.explode(F.array(utc_day("first_purchase_ts"), utc_day("replaces"))))
     return days.toDF("day").agg(F.collect_set("day")).first()[0]
@@ -53,17 +66,11 @@ class Conversion(LiveTable):
 
     def update(self, warehouse: Warehouse, arrivals: Arrivals) -> None:
         table, new = self.table(warehouse), arrivals.rows()
-        firsts = warehouse.state_table(STATE, "first_purchases", FIRST_PURCHASES, ["user_id"])
-        if (covered := firsts.source_version()) < arrivals.applied:
-            earlier = arrivals.ledger.read(covered, arrivals.applied)
-            changed = _new_first_purchases(of_users_in(earlier, firsts.read()), earlier)
-            firsts.merge(changed, arrivals.applied)
-        with briefly_staged(of_users_in(new, firsts.read()), "first-purchases") as known:
+        firsts = of_users_in(new, _first_purchases_before(warehouse, arrivals))
+        with briefly_staged(firsts, "first-purchases") as known:
             days = arrivals.days() | neighbouring(_days_of(_new_first_purchases(known, new)), -1)
-            purchases = known.toDF("user_id", "event_ts").withColumn(
-                "event_name", F.lit(PURCHASE_COMPLETED)
-            )
-            history = stack(arrivals.history(days), purchases)
+            event = {"event_ts": known.first_purchase_ts, "event_name": F.lit(PURCHASE_COMPLETED)}
+            history = stack(arrivals.history(days), known.withColumns(event))
             table.merge(conversion_changes(table.read(), history, new), arrivals.version)
 
 

@@ -221,10 +221,12 @@ def test_the_forecast_beats_repeating_last_week(spark, data):
     assert sum(abs(events - expected) for _, _, events, expected in week) < naive
 
 
-def test_each_name_gets_its_own_peak_hour_and_old_names_are_not_forgotten(spark):
+@pytest.mark.parametrize("open_days", [7, 5])
+def test_each_name_gets_its_own_peak_hour_and_old_names_are_not_forgotten(spark, open_days):
     hours, rng = np.arange(-5 * 168, 168), np.random.default_rng(0)
+    is_open = hours // 24 % 7 < open_days
     counts = {
-        name: rng.poisson(1 + 20 * np.exp(-((hours % 24 - peak) ** 2) / 8))
+        name: is_open * rng.poisson(1 + 20 * np.exp(-((hours % 24 - peak) ** 2) / 8))
         for name, peak in (("app_open", 9), ("purchase_completed", 20))
     }
     rows = [
@@ -237,7 +239,8 @@ def test_each_name_gets_its_own_peak_hour_and_old_names_are_not_forgotten(spark)
     week = tuples(forecast.hourly_volume_forecast(events, date(2025, 6, 22)))
     naive = sum(np.abs(per_hour[-168:] - per_hour[-336:-168]).sum() for per_hour in counts.values())
     assert sum(abs(actual - expected) for _, _, actual, expected in week) < 0.85 * naive
-    assert all(expected > 0 for name, _, _, expected in week if name == "add_to_cart")
+    remembered = [expected > 0 for name, _, _, expected in week if name == "add_to_cart"]
+    assert remembered == is_open[-168:].tolist()
 
 
 def test_the_forecast_ignores_its_own_week(spark, awkward_data):

@@ -84,7 +84,14 @@ def test_marts_scan_once_filter_in_the_scan_and_skip_the_payload(spark, shop_dat
 
 
 @pytest.mark.parametrize(
-    "name", ["approx_active_users", "check_relationships", "ordered_funnel", "user_level_uplift"]
+    "name",
+    [
+        "approx_active_users",
+        "check_relationships",
+        "funnel_stage_rates",
+        "ordered_funnel",
+        "user_level_uplift",
+    ],
 )
 def test_queries_that_need_no_property_do_not_read_the_payload(plan, name):
     assert "properties" not in plan(name)
@@ -114,7 +121,7 @@ def test_a_look_back_prunes_the_stores_partitions(spark, warehouse):
     assert recent.count() == 1
 
 
-@pytest.mark.parametrize("name", ["daily_kpis", "yesterday_pulse", "funnel_stage_rates"])
+@pytest.mark.parametrize("name", ["daily_kpis", "yesterday_pulse"])
 def test_recent_kpis_read_no_older_payload(spark, warehouse, name):
     warehouse.events.append(frame(spark, [event(day, "u", "app_open") for day in ("01", "28")]))
     text = plan_of(all_queries()[name](spark, warehouse.root))
