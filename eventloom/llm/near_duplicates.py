@@ -12,7 +12,6 @@
 No step lists pairs of documents: a task returns at most one link per document that it holds.
 """
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -153,11 +152,10 @@ def _grouped_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similari
     return map_groups(present, ["cell"], group, f"{members.schema.toDDL()}, group long")
 
 
-def _visits(grouped: DataFrame) -> DataFrame:
-    """Each document with every `other` block that may hold a partner which it has not yet met.
+def _open_postings(grouped: DataFrame) -> DataFrame:
+    """The entries of the posting lists whose documents are neither all connected nor all compared.
 
-    In a posting list, documents outside the group of its most typical one are *strays*. Only they
-    can add a link, so the others visit just the blocks that hold strays of the list.
+    A document is a *stray* in a list if it is outside the group of the list's most typical one.
     """
     postings = grouped.withColumn("token", F.explode("prefix"))
     open_lists = staged(
@@ -169,15 +167,28 @@ def _visits(grouped: DataFrame) -> DataFrame:
         .where("is_open"),
         "open-lists",
     )
-    entries = staged(
-        lookup_join(postings.select("token", "doc_id", "block", "group"), open_lists, "token", "inner")
-        .withColumn("is_stray", F.col("group") != F.col("main_group"))
-        .select("token", "is_stray", "doc_id", "block"),
-        "open-postings",
+    entries = postings.select("token", "doc_id", "block", "group")
+    return lookup_join(entries, open_lists, "token", "inner").select(
+        "token", (F.col("group") != F.col("main_group")).alias("is_stray"), "doc_id", "block"
     )
-    visitors = F.explode(F.array(F.lit(True), ~F.col("is_stray"))).alias("is_stray")
-    hosts = entries.select("token", visitors, F.col("block").alias("other")).distinct()
-    return salted_join(entries, hosts, ["token", "is_stray"]).select("doc_id", "other").distinct()
+
+
+def _visits(entries: DataFrame) -> DataFrame:
+    """Each document with every `other` block that may hold a partner which it has not yet met.
+
+    Only strays can add a link. They visit all blocks of their list, and the others only those with
+    strays. The lists of a crowd mostly send to the same set of blocks, a *route*, so a document
+    collects its distinct routes before those are spelled out.
+    """
+    sender = ["token", "is_stray"]
+    blocks = entries.groupBy("token", "block").agg(F.bool_or("is_stray").alias("has_stray"))
+    visitors = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("has_stray"))))
+    stops = blocks.select("token", visitors.alias("is_stray"), F.col("block").alias("other"))
+    routes = stops.groupBy(sender).agg(F.bit_xor("other").alias("route"))
+    travellers = salted_join(entries, routes, sender).select("doc_id", "route").distinct()
+    itineraries = stops.join(routes, sender).select("route", "other").distinct()
+    visits = salted_join(staged(travellers, "travellers"), itineraries, "route")
+    return visits.select("doc_id", "other").distinct()
 
 
 def _links_across_blocks(grouped: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,8 +198,9 @@ def _links_across_blocks(grouped: DataFrame, sets: DataFrame, similarity: Simila
     left_over = (F.col("blocks") > 1) & (F.col("group") != F.col("leader"))
     moved = _in_blocks(grouped.where(left_over), "left over")
     grouped = staged(stack(grouped.where(~left_over), moved), "regrouped")
+    visits = _visits(staged(_open_postings(grouped), "open-postings"))
     present = (
-        grouped.join(_visits(grouped), "doc_id")
+        grouped.join(visits, "doc_id")
         .where(left_over | (F.col("other") != F.col("block")))
         .withColumn("cell", F.xxhash64(F.least("block", "other"), F.greatest("block", "other")))
         .select("doc_id", "cell", "group", "met", "typicality", "prefix")
@@ -217,7 +229,9 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     links = (
         stack(copies, grouped.select("doc_id", "group"), across)
         .where(F.col("doc_id") != F.col("group"))
-        .select(F.greatest("doc_id", "group").alias("node"), F.least("doc_id", "group").alias("peer"))
+        .select(
+            F.greatest("doc_id", "group").alias("node"), F.least("doc_id", "group").alias("peer")
+        )
     )
     return connected_components(links).toDF("doc_id", "component_id")
 
