@@ -6,7 +6,7 @@ one position at a time, so each step is one small matrix product.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,16 @@ class Lanes:
         lengths = sequences.lengths
         lane = np.argsort(np.argsort(-lengths, kind="stable"))
         still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        starts = np.concatenate([[0], np.cumsum(still_running)])
+        self._starts = np.concatenate([[0], np.cumsum(still_running)])
         self.count = len(lengths)
-        self.steps = [slice(start, end) for start, end in pairwise(starts.tolist())]
-        self.places = starts[sequences.places()] + np.repeat(lane, lengths)
+        self.places = self._starts[sequences.places()] + np.repeat(lane, lengths)
         self.symbols = np.empty(len(sequences.values), np.intp)
         self.symbols[self.places] = sequences.values
 
+    def steps(self) -> Iterator[slice]:
+        """The stretch of `symbols` for each position in turn."""
+        return starmap(slice, pairwise(self._starts))
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -51,7 +54,7 @@ class Chain:
     def _forward(self, lanes: Lanes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Per step: the state given the symbols so far, and the newest symbol's chance."""
         expected, ones = np.tile(self.start, (lanes.count, 1)), np.ones(len(self.start))
-        for step in lanes.steps:
+        for step in lanes.steps():
             belief = self.emissions.take(lanes.symbols[step], axis=0)
             belief *= expected[: len(belief)]
             scale = belief @ ones
@@ -83,7 +86,7 @@ class Chain:
             ahead *= backward[: len(belief)]
             ahead /= scale[:, None]
         emitted = [np.bincount(lanes.symbols, share, len(self.emissions)) for share in posterior]
-        first = posterior[:, lanes.steps[0]].sum(axis=1)
+        first = posterior[:, next(lanes.steps())].sum(axis=1)
         return np.vstack([first, moves * self.transitions, np.transpose(emitted)])
 
 
