@@ -60,7 +60,8 @@ def test_sound_events_pass_all_checks(spark):
 
 def test_quarantine_splits_the_store_without_losing_anything(spark, warehouse, awkward_data):
     warehouse.events.attach(table_path(awkward_data, "raw_events"))
-    kept, set_aside = repair.quarantine_failing_events(warehouse, AS_OF)
+    set_aside = repair.quarantine_failing_events(warehouse, AS_OF)
+    kept = repair.write_repaired_events(warehouse)
     assert len(set(tuples(set_aside, "reason"))) == 6
     assert_same_rows(kept.union(set_aside.drop("reason")), read_events(spark, awkward_data))
 
@@ -68,6 +69,7 @@ def test_quarantine_splits_the_store_without_losing_anything(spark, warehouse, a
 def test_name_fixes_apply_once_and_leave_the_store_alone(spark, warehouse):
     warehouse.events.append(frame(spark, [event("01 10:00", "u", name) for name in "abA"]))
     fixes = frame(spark, [("a", "b"), ("b", "c")], NAME_FIXES)
-    corrected = repair.correct_event_names(warehouse, fixes)
+    repair.correct_event_names(warehouse, fixes)
+    corrected = repair.write_repaired_events(warehouse)
     assert tuples(corrected, "event_name") == [("A",), ("b",), ("c",)]
     assert tuples(warehouse.events.read(), "event_name") == [("A",), ("a",), ("b",)]
