@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.corpus import whole_text
-from eventloom.llm.tasks import Batches, map_partitions, ship_library, slices
+from eventloom.llm.tasks import Batches, map_partitions, prepare_session, slices
 from eventloom.llm.words import GOLDEN, Words, characters_of, split_words
 
 UNDETERMINED = "und"
@@ -72,7 +72,7 @@ class LanguageModel:
         A tie goes to the first language by name. A text that is null or has no letter gets `und`
         and 0, as does every text if the model has learned nothing.
         """
-        ship_library(spark)
+        prepare_session(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang string, score double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm import checksums
 from eventloom.llm.corpus import whole_text
-from eventloom.llm.tasks import ship_library
+from eventloom.llm.tasks import prepare_session
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ def find_secrets(
     The matches of one rule are leftmost and do not overlap, counting those that it then rejects.
     Those of different rules may overlap.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:

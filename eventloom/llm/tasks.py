@@ -18,10 +18,10 @@ Batches = Iterable[pa.RecordBatch]
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 3 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, by way of a zip file in the shared scratch folder."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -39,6 +39,18 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path.toString())
 
 
+@cache
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready to run this library's Python code in its tasks.
+
+    Spark's own limit lets a batch of texts grow to 64 MB, and a task holds several copies of it
+    outside the heap. Unless the session has chosen a limit, it is lowered to one slice.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of strings or binaries that hold at most `size` bytes, apart from their last value."""
     lengths = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
@@ -48,8 +60,15 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply `work` to the batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    prepare_session(rows.sparkSession)
+
+    def each_partition(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and allocators would keep each task's peak for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(each_partition, schema)
 
 
 def map_slices(
@@ -67,7 +86,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Apply `work` to each group, which the caller keeps small. It returns columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def each_group(group: pa.Table) -> pa.Table:
         return pa.table(work(group.combine_chunks().to_batches()[0]))
