@@ -3,9 +3,9 @@
 1. Documents with the same shingle set are linked at once, and one of them goes on.
 2. Each is posted under its coordinate-value pairs, its *tokens*. Two documents that collide often
    enough share one of their rarest tokens, their *prefix*. Most documents have a prefix to
-   themselves, and are finished here without their text ever being shuffled.
-3. The others gather in *blocks* of bounded size around the most typical document of their longest
-   posting list. Each block counts its collisions and confirms them on the full sets.
+   themselves, and are finished here without their full set ever being stored.
+3. The others gather in *blocks* of bounded size around a typical document of their long posting
+   lists. Each block counts its collisions and confirms them on the full sets.
 4. Posting lists whose documents are by now all connected, or all compared, are skipped. For the
    rest, each document visits the other blocks in which it may still have a partner.
 
@@ -122,14 +122,22 @@ def _in_blocks(members: DataFrame, purpose: str) -> DataFrame:
 
 
 def _with_leaders(prefixes: DataFrame) -> DataFrame:
-    """Add the most typical document of each document's longest posting list."""
-    leaders = (
-        prefixes.withColumn("token", F.explode("prefix"))
+    """Add a `leader`, found by twice following the longest posting list to its most typical entry.
+
+    The second step brings in the fringe of a crowd. Its documents would otherwise form many tiny
+    blocks, each of which the whole crowd has to visit.
+    """
+    starts = prefixes.withColumn("longest", F.element_at("prefix", -1))
+    heads = staged(
+        starts.withColumn("token", F.explode("prefix"))
         .groupBy("token")
-        .agg(F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader"))
+        .agg(F.max(F.struct("typicality", "doc_id", "longest")).alias("head")),
+        "list-heads",
     )
-    by_longest = prefixes.withColumn("token", F.element_at("prefix", -1))
-    return salted_join(by_longest, leaders, "token").drop("token")
+    nearby = salted_join(starts.withColumnRenamed("longest", "token"), heads, "token")
+    onward = staged(nearby.withColumn("token", F.col("head.longest")).drop("head"), "onward")
+    led = salted_join(onward, heads, "token")
+    return led.select(*prefixes.columns, F.col("head.doc_id").alias("leader"))
 
 
 def _grouped_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
