@@ -6,8 +6,9 @@
    themselves, and are finished here without their full set ever being stored.
 3. The others gather in *blocks* of bounded size around a typical document of their long posting
    lists. Each block counts its collisions and confirms them on the full sets.
-4. Posting lists whose documents are by now all connected, or all compared, are skipped. For the
-   rest, each document visits the other blocks in which it may still have a partner.
+4. Posting lists whose documents are by now all connected, or all compared, are skipped, and so are
+   documents with too many shingles of their own. Each of the rest visits the other blocks in which
+   it may still have a partner.
 
 No step lists pairs of documents: a task returns at most one link per document that it holds.
 """
@@ -164,6 +165,7 @@ def _open_postings(grouped: DataFrame) -> DataFrame:
     """The entries of the posting lists whose documents are neither all connected nor all compared.
 
     A document is a *stray* in a list if it is outside the group of the list's most typical one.
+    `smallest` is the size of the list's smallest set.
     """
     postings = grouped.withColumn("token", F.explode("prefix"))
     open_lists = staged(
@@ -171,13 +173,45 @@ def _open_postings(grouped: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("typicality", "doc_id", "group"))["group"].alias("main_group"),
             ((F.min("group") < F.max("group")) & (F.min("met") < F.max("met"))).alias("is_open"),
+            F.min("n_shingles").alias("smallest"),
         )
         .where("is_open"),
         "open-lists",
     )
     entries = postings.select("token", "doc_id", "block", "group")
+    is_stray = (F.col("group") != F.col("main_group")).alias("is_stray")
     return lookup_join(entries, open_lists, "token", "inner").select(
-        "token", (F.col("group") != F.col("main_group")).alias("is_stray"), "doc_id", "block"
+        "token", is_stray, "doc_id", "block", "smallest"
+    )
+
+
+def _within_reach(grouped: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that may still gain a link.
+
+    Both ends of a missing link are in one open list. A shingle that only one document of those
+    lists holds is in no intersection, and no partner is smaller than the smallest of its list. That
+    bounds the similarity from above, and settles the pages of a filled-in template in linear work.
+    """
+    unsettled = staged(
+        _open_postings(grouped).groupBy("doc_id").agg(F.min("smallest").alias("smallest")),
+        "unsettled",
+    )
+    own = (
+        among(sets, "doc_id", unsettled.select("doc_id"))
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
+    return (
+        grouped.join(unsettled, "doc_id")
+        .join(own, "doc_id", "left")
+        .where(100 * most_shared >= similarity.min_percent * least_union)
+        .select(grouped.columns)
     )
 
 
@@ -202,6 +236,9 @@ def _visits(entries: DataFrame) -> DataFrame:
 def _links_across_blocks(grouped: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the groups that the blocks found."""
     grouped = grouped.withColumn("met", F.col("block"))
+    grouped = staged(_within_reach(grouped, sets, similarity), "within-reach")
+    if grouped.isEmpty():
+        return grouped.select("doc_id", "group")
     # Those who did not join the leader of a crowd move together, so that few blocks hold strays.
     left_over = (F.col("blocks") > 1) & (F.col("group") != F.col("leader"))
     moved = _in_blocks(grouped.where(left_over), "left over")

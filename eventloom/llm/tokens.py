@@ -1,6 +1,5 @@
 """Turning texts into pieces of token ids that fit a training sequence."""
 
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -74,11 +73,6 @@ class Encoder:
         return words.texts.expand(self._ids.take(entries))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -99,10 +93,11 @@ def token_pieces(
     white space and drop it. It is wrong for those that make spaces part of their tokens.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy, and the words in it, from task to task until other work comes.
+    shared = context.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _worker_encoder(definition.value)
+        encoder = shared.value
         ids = (encoder.word_by_word if word_by_word else encoder.whole)(batch["text"])
         ended = Ragged.of_lengths(np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1)
         pieces = ended.cut(max_length)

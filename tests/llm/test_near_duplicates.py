@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.llm import near_duplicates as module
@@ -36,6 +37,19 @@ def all_pairs(texts, n=5):
     return [(doc, len(sets[doc]), root, doc == root) for doc, root in enumerate(roots)]
 
 
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of documents in each cell that a task has compared."""
+    sizes, map_groups = [], module.map_groups
+
+    def counting(rows, keys, work, schema):
+        sizes.extend(size for (size,) in tuples(rows.groupBy(*keys).count(), "count"))
+        return map_groups(rows, keys, work, schema)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    return sizes
+
+
 def test_coordinates_collide_independently_at_the_rate_of_the_similarity():
     similarity = Similarity(shingle_words=1)
     texts = [
@@ -81,20 +95,29 @@ def test_no_link_is_lost_between_small_blocks(spark, monkeypatch, nothing_fits_b
     assert tuples(near_duplicates(corpus(spark, texts).repartition(5))) == expected
 
 
-def test_a_crowd_of_near_copies_is_spread_and_each_is_sent_about_once(spark, monkeypatch):
-    cell_sizes, map_groups = [], module.map_groups
-
-    def counting(rows, keys, work, schema):
-        cell_sizes.extend(size for (size,) in tuples(rows.groupBy(*keys).count(), "count"))
-        return map_groups(rows, keys, work, schema)
-
-    monkeypatch.setattr(module, "map_groups", counting)
+def test_a_crowd_of_near_copies_is_spread_and_each_is_sent_about_once(spark, monkeypatch, cell_sizes):
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 200_000)
     texts = [*(edited(prose(0, 200), 4, seed) for seed in range(3000)), prose(0, 200)]
     assert tuples(near_duplicates(corpus(spark, texts)).agg(F.max("component_id"))) == [(0,)]
     assert max(cell_sizes) < 250 and sum(cell_sizes) < 1.05 * len(texts)
 
 
+def test_template_pages_are_sent_about_once_and_lose_no_link(spark, monkeypatch, cell_sizes):
+    def page(*fields):
+        words = prose(0, 184).split()
+        words[20:170:30] = [f"field{place}_{value}" for place, value in enumerate(fields)]
+        return " ".join(words)
+
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 70_000)
+    # Pages with one equal field share 160 of 200 shingles, which is exactly the limit.
+    texts = [page(n, n, n, n, n) for n in range(600)]
+    texts += [page(n, *[f"other{n}"] * 4) for n in range(8)]
+    expected = all_pairs(texts)
+    assert [row[2] for row in expected] == [*range(600), *range(8)]
+    assert tuples(near_duplicates(corpus(spark, texts))) == expected
+    assert sum(cell_sizes) < 1.1 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, "x"), (8, None), (9, None)]

@@ -1,5 +1,6 @@
 """Token pieces against the tokenizer itself, and the bins against a list-based best fit."""
 
+import gc
 import os
 import random
 import zlib
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from eventloom.llm import queries, tokens
 from eventloom.llm.packing import OpenBins, assemble_sequences, pack
+from eventloom.llm.tasks import map_partitions
 from eventloom.llm.tokens import token_pieces
 from tests.llm.support import ODD_TEXTS, corpus, prose, table_rows, with_clashing_columns
 from tests.support import arrow_table, frame, records, tuples
@@ -77,6 +79,18 @@ def test_a_full_memory_of_words_is_emptied_without_changing_ids(monkeypatch):
         assert list(map(list, encoder.word_by_word(texts))) == list(map(list, encoder.whole(texts)))
 
 
+def test_workers_let_go_of_the_tokenizer_when_other_work_comes(spark):
+    def count_encoders(batches):
+        for batch in batches:
+            held = sum(type(each) is tokens.Encoder for each in gc.get_objects())
+            yield batch.append_column("held", [held] * len(batch))
+
+    docs = corpus(spark, ["some words"] * 32).repartition(16)
+    assert token_pieces(docs, tokenizer_file(), 1, 64).count() == 32
+    found = map_partitions(docs.select("doc_id"), count_encoders, "doc_id long, held long")
+    assert set(tuples(found, "held")) == {(0,)}
+
+
 def test_sequences_can_be_cut_back_into_the_pieces(spark):
     texts = [prose(seed, seed % 23) for seed in range(80)]
     packed = pack(token_pieces(corpus(spark, texts), tokenizer_file(), 1, 64), 64)
