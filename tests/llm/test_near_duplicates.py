@@ -95,7 +95,7 @@ def test_no_link_is_lost_between_small_blocks(spark, monkeypatch, nothing_fits_b
     assert tuples(near_duplicates(corpus(spark, texts).repartition(5))) == expected
 
 
-def test_a_crowd_of_near_copies_is_spread_and_each_is_sent_about_once(spark, monkeypatch, cell_sizes):
+def test_a_crowd_of_near_copies_is_spread_and_sent_about_once(spark, monkeypatch, cell_sizes):
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 200_000)
     texts = [*(edited(prose(0, 200), 4, seed) for seed in range(3000)), prose(0, 200)]
     assert tuples(near_duplicates(corpus(spark, texts)).agg(F.max("component_id"))) == [(0,)]
