@@ -8,6 +8,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+# Looking a value up takes several 64-bit positions for each value that it brings.
+LOOKUPS_AT_ONCE = 32 * 1024
+
 
 def _bounds(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -95,8 +98,12 @@ class Ragged:
 
     def expand(self, table: Self) -> Self:
         """Replace each value with the whole sequence of `table` that it numbers."""
-        parts = table.take(self.values)
-        return type(self)(parts.values, parts.bounds[self.bounds])
+        ends = _bounds(table.lengths[self.values])
+        values = np.empty(ends[-1], table.values.dtype)
+        for start in range(0, len(self.values), LOOKUPS_AT_ONCE):
+            part = table.take(self.values[start : start + LOOKUPS_AT_ONCE]).values
+            values[ends[start] : ends[start] + len(part)] = part
+        return type(self)(values, ends[self.bounds])
 
     def cut(self, size: int) -> Self:
         """Cut each sequence into pieces of `size` values and a shorter rest. Empty ones vanish."""

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -58,15 +59,29 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """In a worker: let Arrow and NumPy reuse each other's memory, and give back what is free after.
+
+    Workers outlive their tasks, and two allocators would each keep their own peak for good.
+    """
+    own_pool, shared_pool = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared_pool)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own_pool)
+        own_pool.release_unused()
+        shared_pool.release_unused()
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply `work` to the batches of each partition."""
     prepare_session(rows.sparkSession)
 
     def each_partition(batches: Batches) -> Batches:
-        yield from work(batches)
-        # Workers outlive their tasks, and allocators would keep each task's peak for good.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        with lean_memory():
+            yield from work(batches)
 
     return rows.mapInArrow(each_partition, schema)
 

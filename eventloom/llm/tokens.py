@@ -16,11 +16,41 @@ from eventloom.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 48 * 1024 * 1024
+WORDS_PER_PAGE = 32 * 1024
 # The tokenizer's results take a hundred times the memory of the text, and should stay in cache.
 BYTES_PER_CALL = 2048
 DIVIDER = "~"
 
 
+class WordMemory:
+    """Words and their ids, in pages, so that adding words never copies more than one page."""
+
+    def __init__(self):
+        self._pages: list[tuple[pa.Array, Ragged]] = []
+
+    @property
+    def nbytes(self) -> int:
+        """All the memory that the pages hold."""
+        return sum(text.nbytes + ids.values.nbytes + ids.bounds.nbytes for text, ids in self._pages)
+
+    def add(self, words: pa.Array, ids: Ragged) -> None:
+        """Remember words that are not known yet."""
+        if self._pages and len(self._pages[-1][0]) < WORDS_PER_PAGE:
+            last_words, last_ids = self._pages.pop()
+            words, ids = pa.concat_arrays([last_words, words]), Ragged.joined([last_ids, ids])
+        self._pages.append((words, ids))
+
+    def recall(self, vocabulary: pa.Array) -> tuple[np.ndarray, list[Ragged]]:
+        """The positions of the known words in a vocabulary, and their ids in that order."""
+        known = pa.chunked_array([words for words, _ in self._pages], pa.string())
+        positions, found, start = pc.index_in(known, vocabulary), [], 0
+        for _, ids in self._pages:
+            wanted = positions[start : start + len(ids)].is_valid().to_numpy()
+            found.append(ids.take(np.flatnonzero(wanted)))
+            start += len(ids)
+        return positions.drop_null().to_numpy(), found
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the ids of the words that it has seen."""
 
@@ -29,11 +59,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider_ids = self._each([DIVIDER]).values
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged.of_lengths(np.empty(0, ID_TYPE), [])
+        self._memory = WordMemory()
 
     def _each(self, texts: list[str]) -> Ragged:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -58,19 +84,19 @@ class Encoder:
 
     def word_by_word(self, texts: pa.Array) -> Ragged:
         """The ids of each text's words, one after another. Only new words reach the tokenizer."""
-        if self._words.nbytes + self._ids.values.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        if self._memory.nbytes > MAX_REMEMBERED_BYTES:
+            self._memory = WordMemory()
         words = split_words(texts.cast(pa.string()))
-        in_batch = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(words.vocabulary), -1)
-        entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        known, known_ids = self._memory.recall(words.vocabulary)
+        entries = np.full(len(words.vocabulary), -1, np.int32)
+        entries[known] = np.arange(len(known))
         new_words = words.vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        entries[entries < 0] = len(known) + np.arange(len(new_words))
         parts = slices(new_words, BYTES_PER_CALL)
-        new_ids = [self._as_one_text(new_words[part].to_pylist()) for part in parts]
-        self._ids = Ragged.joined([self._ids, *new_ids])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return words.texts.expand(self._ids.take(entries))
+        encoded = [self._as_one_text(new_words[part].to_pylist()) for part in parts]
+        new_ids = Ragged.joined([self._each([]), *encoded])
+        self._memory.add(new_words, new_ids)
+        return words.spread(entries).expand(Ragged.joined([*known_ids, new_ids]))
 
 
 def token_pieces(
