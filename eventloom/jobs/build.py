@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventloom.frames import stack
 from eventloom.functions.stats import total
-from eventloom.jobs.published import MODELS, Model, renamed_events, usable_events
+from eventloom.jobs.published import MODELS, ORDERS, Model, renamed_events, usable_events
 from eventloom.jobs.threads import run_together
 from eventloom.operators.model_checks import model_checks, with_quarantine_reason
 from eventloom.operators.quality import quality_suite
@@ -33,7 +33,8 @@ def _checked(models: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
 
 def check_events(events: DataFrame, as_of: datetime) -> DataFrame:
     """The results of the model checks for a set of events, without publishing anything."""
-    return _checked(unpublished_models(events), as_of)
+    models = unpublished_models(events)
+    return _checked({**models, ORDERS.name: staged(models[ORDERS.name], ORDERS.name)}, as_of)
 
 
 def failed_checks(results: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.operators import incremental, marts, models
-from eventloom.operators.joins import lookup_join
+from eventloom.operators.joins import without_keys
 from eventloom.operators.operations import remap_event_names
 from eventloom.sources.tables import Changes, StateTable
 from eventloom.sources.warehouse import ANALYTICS, STAGING, Warehouse
@@ -29,7 +29,7 @@ def usable_events(warehouse: Warehouse, through: int | None = None) -> DataFrame
     events, quarantine = renamed_events(warehouse, through), warehouse.quarantine
     if not quarantine.version():
         return events
-    return lookup_join(events, quarantine.read().select("event_id"), "event_id", "left_anti")
+    return without_keys(events, quarantine.read(), "event_id")
 
 
 @dataclass(frozen=True)

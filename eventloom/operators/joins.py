@@ -12,6 +12,8 @@ Key = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_HASHED_ROW = 32
+# So many 64-bit words of a bitmap fit a broadcast.
+BITMAP_WORDS = 2**19
 
 # A key is hot from this share of the rows on, so there are never more than 1,000 hot keys.
 HOT_SHARE = 0.001
@@ -76,6 +78,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return salted_join(rows, lookup, key, how)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `unwanted`, for a key that few rows share.
+
+    If the keys are too many to broadcast, a bitmap of their hashes is sent in their place. Only the
+    rows that it cannot clear are shuffled and compared with the keys themselves.
+    """
+    keys = unwanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    place = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.bit_get("_bits", place).eqNullSafe(1)
+    compared = probed.where(is_marked).join(keys, key, "left_anti")
+    return probed.where(~is_marked).unionByName(compared).select(*rows.columns)
+
+
 def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], unique: str) -> DataFrame:
     """Add `is_repeated`: whether another row has the same keys. `unique` tells such rows apart.
 

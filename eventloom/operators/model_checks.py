@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.labels import in_arm, named
 from eventloom.functions.payload import with_properties
-from eventloom.operators.joins import salted_join
+from eventloom.operators.joins import lookup_join
 from eventloom.operators.quality import (
     AcceptedValues,
     Check,
@@ -17,6 +17,7 @@ from eventloom.operators.quality import (
     Unique,
 )
 from eventloom.schemas import EVENT_COLUMNS
+from eventloom.sources.scratch import staged
 from eventloom.vocabulary import ARMS, EVENT_NAMES, PURCHASE_COMPLETED
 
 # How far a device's clock may run ahead.
@@ -59,26 +60,28 @@ def _envelope_reason(as_of: datetime) -> Column:
     )
 
 
-def _judge_purchases(purchases: DataFrame) -> DataFrame:
-    """Add the reasons that concern orders. The first sound order with an id keeps it."""
+def _judge_purchases(suspects: DataFrame) -> DataFrame:
+    """Judge the rows without a reason as purchases. The first sound order with an id keeps it."""
     has_id = F.col("order_id").isNotNull()
     order_reason = F.when(
         has_id & (F.col("revenue").isNull() | (F.col("revenue") < 0)), "bad_revenue"
     ).when(has_id & (F.col("items") <= 0), "bad_items")
-    judged = (
-        with_properties(purchases, "order_id", "revenue", "items", for_filtering=True)
+    judged = staged(
+        with_properties(suspects, "order_id", "revenue", "items", for_filtering=True)
         .withColumn("reason", F.coalesce("reason", order_reason))
-        .select(*EVENT_COLUMNS, "reason", "order_id")
+        .select(*EVENT_COLUMNS, "reason", "order_id"),
+        "judged-events",
     )
     is_sound_order = has_id & F.col("reason").isNull()
     sound, position = judged.where(is_sound_order), F.struct("event_ts", "event_id")
-    repeated_ids = (
+    repeated_ids = staged(
         sound.groupBy("order_id")
         .agg(F.min(position).alias("first"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .where(F.col("copies") > 1),
+        "repeated-orders",
     )
     return (
-        salted_join(sound, repeated_ids, "order_id", "left")
+        lookup_join(sound, repeated_ids, "order_id")
         .withColumn("reason", F.when(position != F.col("first"), "repeated_order"))
         .select(*judged.columns)
         .unionByName(judged.where(~is_sound_order))
@@ -90,8 +93,12 @@ def with_quarantine_reason(events: DataFrame, as_of: datetime) -> DataFrame:
     """Every event with the first `reason` to set it aside, or null if it can stay.
 
     Models built from the events without a reason pass all `model_checks`. Only orders are
-    shuffled; every other event is judged where it is read.
+    shuffled. One pass stages the purchases and whatever else has a reason, so picking out the
+    events with a reason does not read the others again.
     """
-    judged = events.select(*EVENT_COLUMNS, _envelope_reason(as_of).alias("reason"))
-    purchases = _judge_purchases(judged.where(named(PURCHASE_COMPLETED)))
-    return judged.where(~named(PURCHASE_COMPLETED)).unionByName(purchases)
+    judged = events.where(F.col("event_name").isNotNull()).select(
+        *EVENT_COLUMNS, _envelope_reason(as_of).alias("reason")
+    )
+    is_suspect = named(PURCHASE_COMPLETED) | F.col("reason").isNotNull()
+    cleared = judged.where(~is_suspect).withColumn("reason", F.lit(None).cast("string"))
+    return cleared.unionByName(_judge_purchases(judged.where(is_suspect)))
