@@ -15,7 +15,7 @@ from eventloom.functions.formats import (
 )
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
-from eventloom.operators.joins import lookup_join, with_repeat_flag
+from eventloom.operators.joins import lookup_join, possibly_repeated, with_repeat_flag
 from eventloom.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 ACCEPTED = "ACCEPTED"
@@ -72,15 +72,20 @@ def unreadable_records(parsed: DataFrame) -> DataFrame:
 
 
 def load_violations(parsed: DataFrame, file: Sequence[str] = FILE) -> DataFrame:
-    """One row per line and broken rule, with `duplicate_id` for an id repeated within a file."""
+    """One row per line and broken rule, with `duplicate_id` for an id repeated within a file.
+
+    The ids are read more than once, so stage lines that are costly to parse.
+    """
     line = (*file, "line_no")
     written_id = F.col("event_id")
-    records = _records(parsed).select(*line, written_id, "rules")
-    is_duplicate = F.col("is_repeated") & is_uuid(written_id)
-    rules = F.concat("rules", labels_where({"duplicate_id": is_duplicate}))
-    return with_repeat_flag(records, [*file, F.lower(written_id)], "line_no").select(
-        *line, F.explode(rules).alias("rule"), written_id
+    records, id_in_file = _records(parsed), [*file, F.lower(written_id)]
+    suspects = possibly_repeated(records.select(*line, written_id), *id_in_file)
+    duplicates = (
+        with_repeat_flag(suspects, id_in_file, "line_no")
+        .where(F.col("is_repeated") & is_uuid(written_id))
+        .select(*line, F.lit("duplicate_id").alias("rule"), written_id)
     )
+    return stack(records.select(*line, F.explode("rules").alias("rule"), written_id), duplicates)
 
 
 def first_per_id(events: DataFrame, *order: str) -> DataFrame:

@@ -110,3 +110,18 @@ def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], unique: str)
         .withColumn("is_repeated", F.sum("_copies").over(whole_key) > 1)
         .drop("_copies", "_stays_behind")
     )
+
+
+def possibly_repeated(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """All rows whose keys occur more than once, and usually few others, for an exact check.
+
+    Only 64-bit hashes are shuffled. If the repeated ones are too many to broadcast, all rows stay.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    found = repeated.count()
+    if not found:
+        return rows.limit(0)
+    if found * BYTES_PER_HASHED_ROW > MAX_BROADCAST_BYTES:
+        return rows
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")

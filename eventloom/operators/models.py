@@ -63,10 +63,12 @@ def stg_users(events: DataFrame) -> DataFrame:
 
 def combine_users(sightings: DataFrame) -> DataFrame:
     """Fold any number of partial user rows into one per user. Order and repeats do not matter."""
-    return sightings.groupBy("user_id").agg(
+    # Spark sorts to find the greatest text, and a hash sorts faster than ids that begin alike.
+    users = sightings.groupBy(F.xxhash64("user_id").alias("_hash"), "user_id").agg(
         *[F.min(column).alias(column) for column in USER_TIMES],
         *[F.max(column).alias(column) for column in USER_ATTRIBUTES],
     )
+    return users.drop("_hash")
 
 
 def is_order() -> Column:

@@ -5,6 +5,8 @@ Only `check_not_null` objects to nulls; every other check lets them pass.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from eventloom.frames import stack
 from eventloom.functions.labels import labels_where
 from eventloom.functions.stats import total
-from eventloom.operators.joins import salted_join
+from eventloom.operators.joins import possibly_repeated, salted_join
 from eventloom.vocabulary import FAIL, PASS
 
 
@@ -116,29 +118,41 @@ def _result(check: Check, failures: Column) -> Column:
 
 
 def _run_row_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Run all checks that look at one row at a time in a single scan.
+    """Run checks that look at one row at a time in a single scan, which keeps only failing rows.
 
-    Rows are first grouped by their unlisted values, which are null nearly everywhere. That leaves
-    next to nothing for the distinct counts to expand and shuffle.
+    Those are first grouped by their unlisted values. That leaves next to nothing for the distinct
+    counts to expand and shuffle.
     """
-    unlisted, counts, results = [], [F.count("*")], []
+    faults, unlisted, counts, results = [], [], [F.count("*")], []
     for index, check in enumerate(checks):
         value, name = F.col(check.column), f"check_{index}"
         if isinstance(check, AcceptedValues):
-            unlisted.append(F.when(~value.isin(*check.values), value).alias(name))
+            fails = ~value.isin(*check.values)
+            unlisted.append(F.when(fails, value).alias(name))
             results.append(_result(check, F.count_distinct(name)))
         else:
-            holds = check.condition if isinstance(check, Expression) else value.isNotNull()
-            counts.append(F.count_if(~holds).alias(name))
+            fails = ~check.condition if isinstance(check, Expression) else value.isNull()
+            counts.append(F.count_if(fails).alias(name))
             results.append(_result(check, total(name)))
-    failures = rows.groupBy(*unlisted).agg(*counts).agg(F.array(*results).alias("results"))
+        faults.append(fails)
+    failing = rows.where(reduce(or_, faults))
+    failures = failing.groupBy(*unlisted).agg(*counts).agg(F.array(*results).alias("results"))
     return failures.select(F.inline("results"))
 
 
+def _by_scan(checks: Sequence[Check]) -> list[list[Check]]:
+    """Set apart the columns that are only checked for nulls, which Parquet can skip unread."""
+    needed = {check.column for check in checks if not isinstance(check, NotNull)}
+    of_values = [check for check in checks if check.column in needed]
+    of_nulls = [check for check in checks if check.column not in needed]
+    return [group for group in (of_nulls, of_values) if group]
+
+
 def _run_key_check(models: Mapping[str, DataFrame], check: Unique | Relationship) -> DataFrame:
     rows = models[check.model]
     if isinstance(check, Unique):
-        offenders, failures = check_unique(rows, check.column), F.count("*")
+        suspects = possibly_repeated(rows.select(check.column), check.column)
+        offenders, failures = check_unique(suspects, check.column), F.count("*")
     else:
         keys = _occurrences(rows.where(F.col(check.column).isNotNull()), check.column)
         known = models[check.parent].select(F.col(check.column).alias("value")).distinct()
@@ -152,7 +166,6 @@ def quality_suite(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
     results = [_run_key_check(models, check) for check in key_checks]
     for name, rows in models.items():
         row_checks = [check for check in checks if check.model == name and check not in key_checks]
-        if row_checks:
-            results.append(_run_row_checks(rows, row_checks))
+        results += [_run_row_checks(rows, group) for group in _by_scan(row_checks)]
     status = F.when(F.col("failures") == 0, PASS).otherwise(FAIL)
     return stack(*results).withColumn("status", status)

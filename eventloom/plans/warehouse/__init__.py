@@ -22,7 +22,7 @@ from eventloom.plans.snapshot import AS_OF, waiting_files, working_warehouse
 from eventloom.schemas import EVENT_COLUMNS
 from eventloom.sources.exports import read_export, write_events_csv
 from eventloom.sources.inputs import read_events, read_table
-from eventloom.sources.scratch import scratch_path
+from eventloom.sources.scratch import scratch_path, staged
 from eventloom.sources.warehouse import Warehouse
 
 RUN_FIGURES = (
@@ -85,7 +85,8 @@ def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything in the waiting CSV files that would have one refused."""
     parsed = ingest.parse_lines(read_table(spark, data_dir, "csv_lines"))
-    return ingest.load_violations(parsed, file=["file_id"])
+    checked = staged(parsed.select("file_id", "line_no", "event_id", "rules"), "csv-lines")
+    return ingest.load_violations(checked, file=["file_id"])
 
 
 def load_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
